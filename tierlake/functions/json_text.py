@@ -1,6 +1,6 @@
 """Strict reading of one line of JSON."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -27,23 +27,27 @@ def is_blank(text: Column | str, padding: str = " \t") -> Column:
     return F.btrim(text, F.lit(padding)) == ""
 
 
-def json_object(line: Column | str, fields: StructType | MapType) -> Column:
-    """The line read as `fields`, or null unless the whole line is one JSON object that fits them.
+def with_json_object(
+    rows: DataFrame, name: str, line: str, fields: StructType | MapType
+) -> DataFrame:
+    """Add the column `line` read as `fields`; null unless it is exactly one object that fits them.
 
     `from_json` stops after the first value and ignores whatever follows it. The line is therefore
     parsed inside a wrapper, whose end is only reached if nothing follows.
-
-    The result is a generator, so select it on its own. That also keeps the optimizer from copying
-    the parser into each filter that looks at the result.
     """
     wrapper = StructType().add("line", ArrayType(fields)).add("end", "boolean").add("error", "string")
-    text = F.concat(F.lit('{"line":['), line, F.lit('],"end":true}'))
+    parse = F.from_json(F.concat(F.lit('{"line":['), line, F.lit('],"end":true}')), wrapper, _STRICT)
+    parsed = F.col(name)
+    whole = parsed["error"].isNull() & parsed["end"] & (F.array_size(parsed["line"]) == 1)
+    # Filters cannot pass a generator, so the optimizer does not copy the parser into each of them.
+    once = rows.withColumn(name, F.explode(F.array(parse)))
+    return once.withColumn(name, F.when(whole, parsed["line"][0]))
 
-    def unwrap(parsed: Column) -> Column:
-        whole = parsed["error"].isNull() & parsed["end"] & (F.array_size(parsed["line"]) == 1)
-        return F.when(whole, parsed["line"][0])
 
-    return F.explode(F.transform(F.array(F.from_json(text, wrapper, _STRICT)), unwrap))
+def json_shape(line: str) -> Column:
+    """A text that is equal only for lines with the same field names and types at every depth."""
+    wrapped = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":true}')))
+    return F.coalesce(F.schema_of_variant(wrapped), F.concat(F.lit("unparsed "), line))
 
 
 def iso_date(text: Column) -> Column:
@@ -51,8 +55,7 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
 
 
-def json_kind(variant_type: Column) -> Column:
-    """The JSON kind for a result of `schema_of_variant`; null for JSON's null."""
-    return F.coalesce(
-        *(F.when(variant_type.startswith(prefix), kind) for prefix, kind in _KINDS.items())
-    )
+def json_kind(value: Column | str) -> Column:
+    """A variant's kind: 'string', 'number', 'boolean', 'object' or 'array'; null for JSON's null."""
+    kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
+    return kinds[F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)]

@@ -93,10 +93,9 @@ def _priority(dimension: Dimension) -> list[str]:
 
 
 def _covering(history: DataFrame, dimension: Dimension) -> DataFrame:
-    rows = history.select(*dimension.keys, *_priority(dimension), END)
-    for name in (*dimension.keys, dimension.effective):
-        rows = rows.where(F.isnotnull(name))
-    return rows.where(F.isnull(END) | (F.col(END) > F.col(dimension.effective)))
+    start = F.col(dimension.effective)
+    covers = dimension.has_key() & start.isNotNull() & (F.isnull(END) | (F.col(END) > start))
+    return history.where(covers).select(*dimension.keys, *_priority(dimension), END)
 
 
 def _claim_days(versions: Column) -> Column:

@@ -15,6 +15,8 @@ NEW = "new"
 CHANGED = "changed"
 UNCHANGED = "unchanged"
 
+LAST_SEEN = "last_seen"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -42,6 +44,22 @@ class Dimension:
         """The columns that a version takes from the feed."""
         return [*self.keys, *self.tracked, *self.carried, self.effective]
 
+    def recency(self, feed: DataFrame) -> list[str]:
+        """The columns by which one row of the feed is later than another."""
+        ties = [name for name in self.tie_breakers if name in feed.columns]
+        return [self.effective, *ties, *self.tracked]
+
+    def has_key(self) -> Column:
+        return reduce(operator.and_, map(F.isnotnull, self.keys))
+
+    def differ(self, old: Column, new: Column) -> Column:
+        """Whether two structs both exist and differ in a tracked value; never null."""
+        differences = [
+            ~old[name].eqNullSafe(new[name]) if self.null_safe else old[name] != new[name]
+            for name in self.tracked
+        ]
+        return old.isNotNull() & new.isNotNull() & reduce(operator.or_, differences).eqNullSafe(True)
+
 
 def active_versions(history: DataFrame) -> DataFrame:
     """The current versions. A null flag is neither active nor expired."""
@@ -57,13 +75,9 @@ def latest_rows(feed: DataFrame, dimension: Dimension) -> DataFrame:
 
     Reducing a result together with newer rows gives the same as reducing the whole feed.
     """
-    ties = [name for name in dimension.tie_breakers if name in feed.columns]
-    keyed = feed.where(reduce(operator.and_, map(F.isnotnull, dimension.keys)))
-    return latest_per_key(
-        keyed.select(*dict.fromkeys([*dimension.columns, *ties])),
-        dimension.keys,
-        [dimension.effective, *ties, *dimension.tracked],
-    )
+    order = dimension.recency(feed)
+    keyed = feed.where(dimension.has_key()).select(*dict.fromkeys([*dimension.columns, *order]))
+    return latest_per_key(keyed, dimension.keys, order)
 
 
 def open_versions(latest: DataFrame, dimension: Dimension) -> DataFrame:
@@ -115,11 +129,7 @@ def merge_versions(history: DataFrame, latest: DataFrame, dimension: Dimension)
     keys = list(dimension.keys)
     update = F.col("_update")
     updates = latest.select(*keys, F.struct(*dimension.tracked, dimension.effective).alias("_update"))
-    differences = [
-        ~F.col(name).eqNullSafe(update[name]) if dimension.null_safe else F.col(name) != update[name]
-        for name in dimension.tracked
-    ]
-    closes = (update.isNotNull() & reduce(operator.or_, differences)).eqNullSafe(True)
+    closes = dimension.differ(F.struct(*dimension.tracked), update)
     end = F.when(closes, update[dimension.effective]).otherwise(F.col(END))
     # A left join, unlike a full one, lets adaptive execution split a key with many active rows.
     reviewed = (
@@ -138,6 +148,44 @@ def merge_versions(history: DataFrame, latest: DataFrame, dimension: Dimension)
     )
 
 
+def advance_versions(active: DataFrame | None, batch: DataFrame, dimension: Dimension) -> DataFrame:
+    """The active versions after a batch of the feed, and those that it closed, in one shuffle.
+
+    `active` must be the active rows of this function's last result. They remember the key's latest
+    row in `LAST_SEEN`, so the outcome is that of merging the latest rows of all batches so far.
+    Comparing with the version itself would not do: after Basic in January and again in March, a
+    late Premium dated February must be ignored.
+    """
+    keys = dimension.keys
+    values = [name for name in dimension.columns if name not in keys]
+    arriving = F.struct(*dict.fromkeys([*dimension.recency(batch), *values]))
+    rows = batch.where(dimension.has_key()).select(*keys, arriving.alias(LAST_SEEN))
+    if active is not None:
+        stored = active.select(*keys, LAST_SEEN, F.struct(*values).alias("_held"))
+        rows = rows.unionByName(stored, allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("_held", F.lit(None).cast(batch.select(*values).schema))
+
+    seen, held = F.col(LAST_SEEN), F.col("_held")
+    closes = dimension.differ(held, seen)
+
+    def version(source: Column, is_active: bool) -> Column:
+        return F.struct(
+            *(source[name].alias(name) for name in values),
+            F.lit(is_active).alias(ACTIVE),
+            F.when(F.lit(not is_active), seen[dimension.effective]).alias(END),
+            F.when(F.lit(is_active), seen).alias(LAST_SEEN),
+        )
+
+    versions = (
+        F.when(closes, F.array(version(held, False), version(seen, True)))
+        .when(held.isNull(), F.array(version(seen, True)))
+        .otherwise(F.array(version(held, True)))
+    )
+    folded = rows.groupBy(*keys).agg(F.max(seen).alias(LAST_SEEN), F.max(held).alias("_held"))
+    return folded.select(*keys, F.inline(versions))
+
+
 def versions_from_observations(
     observations: DataFrame, dimension: Dimension, order_by: Sequence[str] = ()
 ) -> DataFrame:

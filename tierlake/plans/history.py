@@ -14,7 +14,7 @@ from tierlake.operators.scd2 import (
 )
 from tierlake.quality.history import repaired_history, spliced_history, unplaceable_versions
 from tierlake.schema import ACTIVE
-from tierlake.sources.table import Part, Table, read_table
+from tierlake.sources.table import Table, read_table
 
 # The label of parts without an active row. No merge changes those, so none reads or rewrites them.
 _SETTLED = "settled"
@@ -32,20 +32,20 @@ def refresh_history(
     bronze, silver = Table(spark, bronze_path), Table(spark, silver_path)
     latest = latest_table(silver)
     _catch_up(latest, bronze, dimension)
-    if silver.notes.get("merged") != [latest.lineage, silver.version]:
-        silver.notes["merged"] = [latest.lineage, silver.version + 1]
-        merge_history(silver, latest.read(), dimension)
+    if silver.notes.get("merged") == [latest.lineage, silver.version]:
+        return
+    silver.notes["merged"] = [latest.lineage, silver.version + 1]
+    if silver.exists:
+        publish_versions(silver, merge_versions(_read_unsettled(silver), latest.read(), dimension))
+    else:
+        silver.replace(open_versions(latest.read(), dimension))
 
 
-def merge_history(silver: Table, latest: DataFrame, dimension: Dimension = TIER_HISTORY) -> None:
-    """Publish the versions that `latest`, one row per key, closes and opens, in one commit."""
-    if not silver.exists:
-        silver.replace(open_versions(latest, dimension))
-        return
+def publish_versions(silver: Table, versions: DataFrame) -> None:
+    """Replace all of silver but its settled parts with `versions`, closed and open ones at once."""
     settled = [part for part in silver.parts if part.label == _SETTLED]
-    merged = merge_versions(silver.read(_unsettled(silver)), latest, dimension)
-    staged = silver.stage(merged, label=F.when(F.col(ACTIVE), "active").otherwise(_SETTLED))
-    silver.commit([*settled, *staged], merged.schema, rows_kept=False)
+    staged = silver.stage(versions, label=F.when(F.col(ACTIVE), "active").otherwise(_SETTLED))
+    silver.commit([*settled, *staged], versions.schema, rows_kept=False)
 
 
 def latest_table(silver: Table) -> Table:
@@ -55,7 +55,7 @@ def latest_table(silver: Table) -> Table:
 
 def read_active(silver: Table) -> DataFrame:
     """The active versions, without even listing the files that hold only closed ones."""
-    return active_versions(silver.read(_unsettled(silver)))
+    return active_versions(_read_unsettled(silver))
 
 
 def backfill_history(
@@ -99,5 +99,5 @@ def _catch_up(latest: Table, bronze: Table, dimension: Dimension) -> None:
     latest.replace(latest_rows(feed, dimension))
 
 
-def _unsettled(silver: Table) -> list[Part]:
-    return [part for part in silver.parts if part.label != _SETTLED]
+def _read_unsettled(silver: Table) -> DataFrame:
+    return silver.read([part for part in silver.parts if part.label != _SETTLED])

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierlake.functions.json_text import is_blank, iso_date, json_object
+from tierlake.functions.json_text import is_blank, iso_date, with_json_object
 from tierlake.schema import DATE, EVENT_COLUMNS, FILE, LINE, LINE_NO, TIER, USER
 from tierlake.sources.scratch import materialize
 from tierlake.sources.table import Table
@@ -30,8 +30,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
     fields = StructType([StructField(name, StringType()) for name in EVENT_COLUMNS])
     return (
-        lines.where(~is_blank(LINE))
-        .select("*", json_object(LINE, fields).alias("sent"))
+        with_json_object(lines.where(~is_blank(LINE)), "sent", LINE, fields)
         .withColumns({USER: sent[USER], TIER: sent[TIER], DATE: day, "reason": reason})
         .withColumn(LINE, F.when(F.isnotnull("reason"), F.col(LINE)))
         .drop("sent")

@@ -1,12 +1,15 @@
-"""The closing job of a run: can every layer be read, and how many rows does it hold?"""
+"""Jobs that check the stored layers: can each be read, and do they agree?"""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.functions.pricing import LIST_PRICES, Prices
 from tierlake.plans.revenue import preview_report
-from tierlake.quality.layers import require
+from tierlake.quality.layers import check_schemas, reconcile_counts, reconcile_mrr, require
 from tierlake.schema import ACTIVE
 from tierlake.sources.literals import literal_rows
 from tierlake.sources.table import read_table
@@ -28,7 +31,7 @@ class Validation:
 def validate_layers(
     spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str, *, strict: bool = False
 ) -> Validation:
-    """Count each layer in one pass. A layer that cannot be read is reported with the real cause.
+    """Count the layers side by side. One that cannot be read is reported with the real cause.
 
     All layers are always tried; with `strict`, a failure among them then fails the job.
     """
@@ -39,18 +42,43 @@ def validate_layers(
         "silver": (silver_path, total | flags),
         "gold": (gold_path, total),
     }
+
+    def measure(layer: str) -> tuple[Row, list[Row]]:
+        path, metrics = layers[layer]
+        values = read_table(spark, path).agg(*metrics.values()).first()
+        return values, preview_report(spark, path).collect() if layer == "gold" else []
+
+    with ThreadPoolExecutor(len(layers)) as pool:
+        jobs = {layer: pool.submit(inheritable_thread_target(spark)(measure), layer) for layer in layers}
+
     results, preview = [], []
-    for layer, (path, metrics) in layers.items():
-        try:
-            values = read_table(spark, path).agg(*metrics.values()).first()
-            if layer == "gold":
-                preview = preview_report(spark, path).collect()
-        except Exception as error:
+    for layer, (_, metrics) in layers.items():
+        if error := jobs[layer].exception():
             cause = f"{type(error).__name__}: {error}"
             results += [(layer, metric, None, FAILED, cause) for metric in metrics]
         else:
+            values, top_rows = jobs[layer].result()
             results += [(layer, *measured, SUCCESS, None) for measured in zip(metrics, values)]
+            preview += top_rows
     report = literal_rows(spark, results, _REPORT_SCHEMA)
     if strict:
         require(report, F.col("status") == SUCCESS, "the validation of the layers")
     return Validation(report, preview)
+
+
+def reconcile_layers(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    gold_path: str,
+    prices: Prices = LIST_PRICES,
+    *,
+    strict: bool = False,
+) -> dict[str, DataFrame]:
+    """The thorough checks, which read all of bronze: 'schemas', 'counts' and 'mrr'."""
+    bronze, silver, gold = (read_table(spark, path) for path in (bronze_path, silver_path, gold_path))
+    return {
+        "schemas": check_schemas({"bronze": bronze, "silver": silver}, strict=strict),
+        "counts": reconcile_counts(bronze, silver, gold, strict=strict),
+        "mrr": reconcile_mrr(bronze, gold, prices, strict=strict),
+    }

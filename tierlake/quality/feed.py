@@ -25,9 +25,7 @@ def schema_drift(lines: DataFrame, baseline_before: date) -> DataFrame:
     }
     return (
         top_level_fields(lines.select(FILE, LANDED, LINE))
-        .groupBy("field_name", F.schema_of_variant("value").alias("variant_type"), FILE)
-        .agg(F.count("*").alias("lines"), F.min(LANDED).alias(LANDED))
-        .groupBy("field_name", json_kind(F.col("variant_type")).alias("json_kind"))
+        .groupBy("field_name", json_kind("value").alias("json_kind"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .where(F.isnotnull("json_kind"))
         .withColumn("drift", F.when(known_field, "new_kind").otherwise("new_field"))

@@ -13,7 +13,7 @@ from tierlake.analytics.timeline import (
     per_user,
     tier_versions,
 )
-from tierlake.functions.dates import between_cutoffs
+from tierlake.functions.dates import cutoffs_passed
 from tierlake.operators.intervals import attach_versions
 from tierlake.operators.latest import latest_per_key, number_newest_first
 from tierlake.operators.merge import MergeRule, conflicting_keys
@@ -38,6 +38,7 @@ from tierlake.sources.dataset import Dataset
 from tierlake.sources.landing import good_events
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table, read_table
+from tierlake.streaming.replay import replay_to_table
 
 BILLING_HISTORY = Dimension(
     keys=(USER,),
@@ -95,9 +96,8 @@ def silver_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_scd2_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver after four runs, with half a year of events appended to bronze before each."""
     events, lake = Dataset(spark, data_dir).events, Lake.under(scratch_folder(spark, "runs"))
-    bronze = Table(spark, lake.bronze)
-    for in_batch in between_cutoffs(LANDED, [date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1)]):
-        bronze.append(events.where(in_batch))
+    batch = cutoffs_passed(LANDED, [date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1)])
+    for _ in replay_to_table(events, batch, lake.bronze, batch_count=4):
         refresh_history(spark, lake.bronze, lake.silver)
     return read_table(spark, lake.silver)
 
@@ -107,10 +107,9 @@ def scd2_multi_column_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, lake = Dataset(spark, data_dir).lines, Lake.under(scratch_folder(spark, "billing"))
     fields = StructType().add("channel", "string").add("billing", VariantType())
     cycle = F.try_variant_get("billing", "$.cycle", "string")
-    bronze = Table(spark, lake.bronze)
-    for in_drop in between_cutoffs(LANDED, DROP_CUTOFFS):
-        events = good_events(lines.where(in_drop), fields)
-        bronze.append(events.withColumn("billing_cycle", cycle).drop("billing"))
+    events = good_events(lines, fields).withColumn("billing_cycle", cycle).drop("billing")
+    drop = cutoffs_passed(LANDED, DROP_CUTOFFS)
+    for _ in replay_to_table(events, drop, lake.bronze, batch_count=len(DROP_CUTOFFS) + 1):
         refresh_history(spark, lake.bronze, lake.silver, BILLING_HISTORY)
     return read_table(spark, lake.silver)
 

@@ -20,13 +20,13 @@ from tierlake.sources.landing import export_events, good_events, read_exported_e
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import read_table
 from tierlake.streaming.ingest import ingest, learn_schema
-from tierlake.streaming.replay import replay
+from tierlake.streaming.replay import replay_to_folder
 
 
 def land_in_drops(spark: SparkSession, data_dir: str, landing_path: str) -> Iterator[int]:
     """Deliver the pending lines as JSON-lines files, pausing after each drop."""
-    lines = Dataset(spark, data_dir).lines
-    return replay(lines, cutoffs_passed(LANDED, DROP_CUTOFFS), landing_path, [LINE], "text")
+    drop = cutoffs_passed(LANDED, DROP_CUTOFFS)
+    return replay_to_folder(Dataset(spark, data_dir).lines, drop, landing_path, [LINE], "text")
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bronze = read_table(spark, lake.bronze)
     amount = variant_at(bronze.schema, "billing", "amount")
-    is_number = json_kind(F.schema_of_variant(amount)) == "number"
+    is_number = json_kind(amount) == "number"
     addons = variant_at(bronze.schema, "addons").try_cast("array<variant>")
     return bronze.where(F.isnull(CORRUPT)).select(
         *EVENT_COLUMNS,

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.dates import between_cutoffs
+from tierlake.functions.dates import cutoffs_passed
 from tierlake.plans.lake import Lake, refresh_with_audit, run_lake
 from tierlake.plans.revenue import refresh_report
 from tierlake.plans.validation import validate_layers
@@ -15,6 +15,7 @@ from tierlake.schema import LANDED
 from tierlake.sources.dataset import Dataset
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table, read_table
+from tierlake.streaming.replay import replay_to_table
 
 
 def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +32,9 @@ def lake_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "audit")
     lake, audit_path = Lake.under(root), f"{root}/audit"
     Table(spark, lake.silver).adopt(data.history_path)
-    bronze = Table(spark, lake.bronze)
-    for in_batch in between_cutoffs(LANDED, [date(2024, 1, 1), date(2024, 7, 1)]):
-        bronze.append(data.events.where(in_batch))
+    batch = cutoffs_passed(LANDED, [date(2024, 1, 1), date(2024, 7, 1)])
+    for _ in replay_to_table(data.events, batch, lake.bronze, batch_count=4):
         refresh_with_audit(spark, lake, audit_path, EVENT_PERIOD.end)
-    refresh_with_audit(spark, lake, audit_path, EVENT_PERIOD.end)
     return read_table(spark, audit_path)
 
 

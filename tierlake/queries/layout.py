@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.functions.dates import between_cutoffs
+from tierlake.functions.dates import cutoffs_passed
 from tierlake.operators.layout import into_ranges
 from tierlake.plans.maintenance import (
     cluster,
@@ -18,6 +18,7 @@ from tierlake.schema import DATE, LANDED, TIER, USER
 from tierlake.sources.dataset import Dataset
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table
+from tierlake.streaming.replay import replay_to_table
 
 _ROWS_PER_SMALL_FILE = 250_000
 
@@ -52,12 +53,11 @@ def incremental_reclustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "reclustering")
     target_bytes = file_size_for(spark, data.events_path, files_per_core=2)
-    first_pass = {}
-    for pass_no, in_batch in enumerate(between_cutoffs(LANDED, STREAM_CUTOFFS), start=1):
-        Table(spark, path).append(data.events.where(in_batch))
+    batch, first_pass = cutoffs_passed(LANDED, STREAM_CUTOFFS), {}
+    for number in replay_to_table(data.events, batch, path, batch_count=len(STREAM_CUTOFFS) + 1):
         recluster(spark, path, DATE, target_bytes)
         for part in Table(spark, path).parts:
-            first_pass.setdefault(part.folder, pass_no)
+            first_pass.setdefault(part.folder, number + 1)
     address = F.col("_metadata.file_path")
     passes = (F.when(address.contains(folder), no) for folder, no in first_pass.items())
     files = F.col("_metadata.file_name").alias("data_file")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import cutoffs_passed
 from tierlake.queries.settings import DROP_CUTOFFS, STREAM_CUTOFFS
-from tierlake.schema import LANDED
+from tierlake.schema import HISTORY_COLUMNS, LANDED
 from tierlake.sources.dataset import Dataset
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import read_table
 from tierlake.streaming import feed, subscribers
-from tierlake.streaming.replay import replay
+from tierlake.streaming.replay import replay_to_folder
 from tierlake.streaming.runner import stream_folder
 
 
@@ -34,7 +34,7 @@ def stream_scd2_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     quarter = F.year(LANDED) * 4 + F.quarter(LANDED)
     for events in _batches(Dataset(spark, data_dir).events, quarter):
         subscribers.keep_history(events, path)
-    return read_table(spark, path)
+    return read_table(spark, path).select(*HISTORY_COLUMNS)
 
 
 def stream_mrr_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +94,5 @@ def _batches(rows: DataFrame, batch: Column) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")
     stream = stream_folder(spark, inbox, rows.schema)
-    for _ in replay(rows, batch, inbox):
+    for _ in replay_to_folder(rows, batch, inbox):
         yield stream

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
-from tierlake.functions.json_text import is_blank, iso_date, json_object
+from tierlake.functions.json_text import is_blank, iso_date, json_shape, with_json_object
 from tierlake.schema import CORRUPT, DATE, EVENT_COLUMNS, EVENT_SCHEMA, LINE
 from tierlake.sources.json_schema import parsed_form, stored_form
 from tierlake.sources.location import Location
@@ -41,14 +41,16 @@ def parse_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFra
     others = [name for name in lines.columns if name != LINE]
     columns = stored_form(fields, reserved=[CORRUPT, *others])
 
-    sent = F.col("_sent").cast(columns)
-    day = iso_date(sent[DATE])
+    sent, day = F.col("_sent"), F.col("_day")
     good = sent.isNotNull() & (sent[DATE].isNull() | day.isNotNull())
     return (
-        lines.where(~is_blank(LINE))
-        .select("*", json_object(LINE, fields).alias("_sent"))
-        .withColumn("_event", F.when(good, sent.withField(DATE, day)))
-        .select("_event.*", F.when(F.isnull("_event"), F.col(LINE)).alias(CORRUPT), *others)
+        with_json_object(lines.where(~is_blank(LINE)), "_sent", LINE, fields)
+        .withColumn("_sent", sent.cast(columns))
+        .withColumn("_day", iso_date(sent[DATE]))
+        .withColumn("_event", F.when(good, sent))
+        .select("_event.*", F.when(F.isnull("_event"), F.col(LINE)).alias(CORRUPT), *others, day)
+        .withColumn(DATE, day)
+        .drop("_day")
     )
 
 
@@ -58,17 +60,24 @@ def good_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFram
 
 
 def top_level_fields(lines: DataFrame) -> DataFrame:
-    """One row per field of each line that is a JSON object: `field_name` and a variant `value`.
+    """The fields of the lines that are JSON objects: `field_name`, a variant `value` and `lines`.
 
-    If a line gives a name twice, its last value counts, as it does in `parse_events`.
+    Lines of the same shape, which also agree in the other columns, are counted in `lines`, and
+    only one of them is taken apart; so `value` is an example of its type. If a line gives a name
+    twice, its last value counts, as it does in `parse_events`.
     """
     others = [name for name in lines.columns if name != LINE]
-    fields = json_object(LINE, MapType(StringType(), VariantType()))
+    # The hash comes first because it sorts much faster than the shapes, which all begin alike.
+    examples = (
+        lines.withColumn("_shape", json_shape(LINE))
+        .groupBy(F.xxhash64("_shape", *others), "_shape", *others)
+        .agg(F.first(LINE).alias(LINE), F.count("*").alias("lines"))
+    )
     later_names = F.slice("_names", F.col("_at") + 2, F.array_size("_names"))
     return (
-        lines.select(*others, fields.alias("_fields"))
-        .withColumn("_names", F.nullif(F.map_keys("_fields"), F.array_distinct(F.map_keys("_fields"))))
-        .select(*others, "_names", F.posexplode("_fields").alias("_at", "field_name", "value"))
-        .where(F.isnull("_names") | ~F.array_contains(later_names, F.col("field_name")))
-        .select(*others, "field_name", "value")
+        with_json_object(examples, "_fields", LINE, MapType(StringType(), VariantType()))
+        .withColumn("_names", F.map_keys("_fields"))
+        .select("*", F.posexplode("_fields").alias("_at", "field_name", "value"))
+        .where(~F.array_contains(later_names, F.col("field_name")))
+        .select(*others, "field_name", "value", "lines")
     )

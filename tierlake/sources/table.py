@@ -153,6 +153,17 @@ class Table:
         self.version += 1
         self.schema, self.parts, self.lineage = schema, list(parts), lineage
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """Data folders that none of the last `keep_versions` needs, for a retention job to remove.
+
+        A write that is still under way is listed too, so ask only while no job writes the table.
+        """
+        kept = range(max(1, self.version - keep_versions + 1), self.version)
+        tables = [self, *(Table(self.spark, self.root.uri, version) for version in kept)]
+        used = {p.folder.split("/")[1] for table in tables for p in table.parts if not p.foreign}
+        data = self.root / _DATA
+        return [(data / name).uri for name in data.names() if name not in used]
+
     def _scan(self, parts: Sequence[Part], extra: Sequence[Column]) -> DataFrame:
         first = parts[0]
         written = StructType.fromJson(json.loads(first.schema_json))

@@ -1,39 +1,41 @@
 """Streams about the feed itself: each event once, counts per day, and the quality of its lines.
 
-These use Spark's own streaming state, and no watermark: one event dated far ahead would move it,
-and Spark would then drop every ordinary event as late.
+None uses a watermark: one event dated far ahead would move it, and Spark would then drop every
+ordinary event as late. The counts need none, since their state is a row per day (and tier).
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.operators.sets import union_feeds
 from tierlake.schema import CORRUPT, DATE, EVENT_COLUMNS, LANDED, LINE, TIER, USER
 from tierlake.sources.landing import parse_events
 from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def store_distinct_events(events: DataFrame, distinct_path: str) -> None:
     """Append each distinct user, tier and date once, however long after it a repeat arrives.
 
-    `dropDuplicates` would shuffle all copies of an event to one task. An aggregation folds them
-    first, and an event is new if the only batch that ever saw it is the current one.
+    `dropDuplicates` would keep a second copy of the table as state, and send all copies of an
+    event to one task. Here the table is its own memory: a batch is grouped together with the
+    stored events of its dates, which folds copies before the shuffle.
     """
-    fresh = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*EVENT_COLUMNS)
-        .agg(F.min(LANDED).alias(LANDED), (F.min("batch_time") == F.max("batch_time")).alias("new"))
-        .where("new")
-        .drop("new")
-    )
-    with _state_on_disk(events.sparkSession):
-        feed_table(fresh, distinct_path, Table.append, "update")
+
+    def append_new(distinct: Table, batch: DataFrame) -> None:
+        feeds = {"batch": batch}
+        if distinct.exists:
+            feeds["stored"] = distinct.read().where(_on_dates_of(batch)).select(*EVENT_COLUMNS)
+        distinct.append(
+            union_feeds(feeds)
+            .groupBy(*EVENT_COLUMNS)
+            .agg(F.min(LANDED).alias(LANDED), F.every(F.col("origin") == "batch").alias("new"))
+            .where("new")
+            .drop("new")
+            .sortWithinPartitions(DATE)
+        )
+
+    feed_table(events, distinct_path, append_new)
 
 
 def count_daily_events(
@@ -71,14 +73,8 @@ def watch_line_quality(lines: DataFrame, quality_path: str, window_days: int = 7
     feed_table(windows, quality_path, Table.replace, "complete")
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state that grows with the events off the heap, unless the session names its own store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _on_dates_of(batch: DataFrame) -> Column:
+    """A filter for null and the batch's dates, as constants that Parquet can skip data by."""
+    days = batch.select(F.unix_date(DATE)).dropna().distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
+    return F.isnull(DATE) | F.expr(f"{DATE} IN ({listed or 'NULL'})")

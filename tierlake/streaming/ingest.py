@@ -98,8 +98,8 @@ def _profile_fields(lines: DataFrame) -> list[Row]:
         .groupBy(F.col("field_name").alias("name"))
         .agg(
             F.schema_of_variant_agg("value").alias("type"),
-            F.count("*").alias("present"),
-            F.count_if(F.is_variant_null("value")).alias("null"),
+            F.sum("lines").alias("present"),
+            F.sum(F.col("lines") * F.is_variant_null("value").cast("int")).alias("null"),
         )
         .collect()
     )

@@ -1,14 +1,16 @@
-"""Replaying recorded rows into a watched folder, to backfill a stream or rehearse its runs."""
+"""Replaying recorded rows batch by batch, to backfill a job or to rehearse its runs."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 
 from tierlake.sources.location import Location
+from tierlake.sources.table import Table
 
 
-def replay(
+def replay_to_folder(
     rows: DataFrame,
     batch: Column,
     path: str,
@@ -31,3 +33,20 @@ def replay(
         yield number
     if not numbers:
         yield 0
+
+
+def replay_to_table(rows: DataFrame, batch: Column, path: str, batch_count: int) -> Iterator[int]:
+    """Append the rows of batches 0 to `batch_count` - 1 to a table, pausing after each.
+
+    All batches are written in one pass, and each is then published by a commit of its own.
+    """
+    spark = rows.sparkSession
+    staged = Table(spark, path).stage(rows, label=batch)
+    if beyond := {part.label for part in staged} - set(map(str, range(batch_count))):
+        raise ValueError(f"rows belong to batches that would never be delivered: {sorted(beyond)}")
+    for number in range(batch_count):
+        table = Table(spark, path)
+        parts = [part for part in staged if part.label == str(number)]
+        added = [replace(part, label="", added_in=table.version + 1) for part in parts]
+        table.commit([*table.parts, *added], rows.schema, rows_kept=True)
+        yield number

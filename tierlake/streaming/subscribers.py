@@ -12,8 +12,8 @@ from tierlake.analytics.arrivals import known_tier_changes
 from tierlake.analytics.revenue import mrr_by_tier
 from tierlake.analytics.timeline import TIER_HISTORY, complete_events, latest_events, per_user
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
-from tierlake.operators.scd2 import Dimension, active_versions, latest_rows
-from tierlake.plans.history import latest_table, merge_history
+from tierlake.operators.scd2 import Dimension, active_versions, advance_versions
+from tierlake.plans.history import latest_table, publish_versions, read_active
 from tierlake.schema import DATE, EVENT_COLUMNS, LANDED, TIER, USER
 from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table, with_stored_rows
@@ -27,12 +27,12 @@ def keep_latest(events: DataFrame, latest_path: str) -> None:
 def keep_history(events: DataFrame, silver_path: str, dimension: Dimension = TIER_HISTORY) -> None:
     """Merge the history after each batch, as if every merge had reread all events so far.
 
-    Comparing new events with the active version would not do: after Basic in January and again in
-    March, a late Premium dated February must be ignored. So the latest events are kept as well.
+    The stream builds silver from nothing, and its active rows have the extra column `last_seen`.
     """
 
     def merge(silver: Table, batch: DataFrame) -> None:
-        merge_history(silver, _fold_latest(latest_table(silver), batch, dimension), dimension)
+        active = read_active(silver) if silver.exists else None
+        publish_versions(silver, advance_versions(active, batch, dimension))
 
     feed_table(events, silver_path, merge)
 
@@ -115,7 +115,7 @@ def keep_activity_spells(events: DataFrame, spells_path: str, max_gap_days: int
     feed_table(events, spells_path, extend)
 
 
-def _fold_latest(latest: Table, batch: DataFrame, dimension: Dimension = TIER_HISTORY) -> DataFrame:
+def _fold_latest(latest: Table, batch: DataFrame) -> DataFrame:
     """Store and return the latest rows with the batch included. Doing it twice does no harm."""
-    latest.replace(latest_rows(with_stored_rows(latest, batch), dimension))
+    latest.replace(latest_events(with_stored_rows(latest, batch)))
     return latest.read()
