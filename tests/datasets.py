@@ -36,6 +36,7 @@ _TIERS = ["Basic", "Premium", "Ultra"] * 5 + [
     *(None, None, "", " ", "null", "Trial", "Cancelled", "basic", "Basic>Ultra"),
     *(" ULTRA\t", "Premium ", "Prémium", "Ｕｌｔｒａ", "🌟 Ultra"),
 ]
+_ODD_DAYS = [None, None, date(1970, 1, 1), date(2099, 12, 31), date(2024, 12, 31)]
 _BROKEN_LINES = [
     *("", " \t ", "null", "17", '"text"', "plain text", '[{"user_id": "1"}]', "{'user_id': '1'}"),
     *('{"user_id": "1"', '{"user_id": "1"} tail', '{"user_id": "1"}{"user_id": "2"}', "{},{}"),
@@ -46,7 +47,8 @@ def write_dataset(folder: Path, **tables: list[tuple]) -> str:
     """Write the named tables, and all others without rows."""
     for name, columns in _COLUMNS.items():
         records = [dict(zip(columns, row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(records, pa.schema(columns))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -82,7 +84,7 @@ def _events(random: Random, moments: list[datetime]) -> list[tuple]:
         landed = random.choice(moments)
         day = landed.date() - timedelta(days=random.choice([0, 0, 0, 1, 2, 7, 8, 45, 46, 400, -3]))
         if random.random() < 0.04:
-            day = random.choice([None, None, date(1970, 1, 1), date(2099, 12, 31), date(2024, 12, 31)])
+            day = random.choice(_ODD_DAYS)
         rows.append((random.choice(_USERS), random.choice(_TIERS), day, landed))
     rows += random.choices(rows, k=100) + [("hot", "Basic", date(2023, 5, 5), moments[5])] * 130
     return rows + [("undated", "Basic", None, moments[0]), ("untiered", None, None, moments[1])]
@@ -108,7 +110,8 @@ def _versions(random: Random) -> list[tuple]:
 def _lines(random: Random) -> list[tuple]:
     files = {}
     for number in range(24):
-        landed = datetime(2025, 1, 1) + timedelta(days=random.choice([3, 30.99, 31, 40, 59, 67.1, 80]))
+        days_in = random.choice([3, 30.99, 31, 40, 59, 67.1, 80])
+        landed = datetime(2025, 1, 1) + timedelta(days=days_in)
         files[f"{number}.json"] = landed, [_line(random, landed.month) for _ in range(25)]
     texts = files["0.json"][1]
     late = datetime(2025, 3, 30)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.analytics.timeline import TIER_HISTORY, complete_events, per_user
+from tierlake.analytics.timeline import TIER_HISTORY, complete_events, hot_users, per_user
 from tierlake.operators.scd2 import versions_from_observations
-from tierlake.operators.skew import COPIES, PRECEDING, KeyLoad, running_aggregate
+from tierlake.operators.skew import COPIES, PRECEDING, aggregate_within_keys, running_aggregate
 from tierlake.schema import DATE, HISTORY_COLUMNS, LANDED, TIER, USER
 
 NEXT_RUN = "next_run"
@@ -28,9 +28,8 @@ def known_tier_changes(events: DataFrame, known: DataFrame | None = None) -> Dat
         # The latest event of an arrival goes first, so that none of the others can win in between.
         order_by=["arrival", F.desc(DATE), F.desc(TIER)],
         blocks=_hour_of("arrival"),
-        aggregate=F.max,
-        value=event,
-        hot=KeyLoad(events, [USER]).is_hot(),
+        measure=(F.max, event),
+        hot=hot_users(events),
     )
     changes = previous.isNull() | ((event > previous) & (F.col(TIER) != previous[TIER]))
     return compared.where(F.isnotnull("arrival") & changes).select(
@@ -45,7 +44,8 @@ def lateness_by_day(events: DataFrame, grace_days: int = 1) -> DataFrame:
     """
     rows = events.where(F.isnotnull(USER) & F.isnotnull(DATE)).select(USER, LANDED, DATE)
     # Within one arrival dates ascend, so a later date can only come from an earlier arrival.
-    compared = running_aggregate(rows, [USER], [LANDED, DATE], _hour_of(LANDED), F.max, F.col(DATE))
+    latest_date = F.max, F.col(DATE)
+    compared = running_aggregate(rows, [USER], [LANDED, DATE], _hour_of(LANDED), latest_date)
     lag = F.datediff(F.to_date(LANDED), DATE)
 
     def events_where(condition: Column) -> Column:
@@ -105,17 +105,19 @@ def history_after_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
     """
     by_run = per_user("opened_at")
     event = F.col("event")
-    applied = (
-        with_next_run(events.where(F.isnotnull(USER)), runs)
-        .where(F.isnotnull(NEXT_RUN))
-        .groupBy(USER, F.col(NEXT_RUN).alias("opened_at"))
-        .agg(F.max(F.struct(DATE, LANDED, TIER)).alias("event"))
-        .withColumns({"event": F.max(event).over(by_run), "first": F.first(event).over(by_run)})
-        # A merge sees no change to or from null: a null first tier stays, and a later one is skipped.
-        .where((event == F.col("first")) | (event[TIER].isNotNull() & F.isnotnull(f"first.{TIER}")))
-        .select(USER, "event.*", "opened_at")
+    newly_seen = aggregate_within_keys(
+        with_next_run(events.where(F.isnotnull(USER)), runs).where(F.isnotnull(NEXT_RUN)),
+        [USER],
+        [F.col(NEXT_RUN).alias("opened_at")],
+        {"event": (F.max, F.struct(DATE, LANDED, TIER))},
+        hot_users(events),
     )
-    versions = versions_from_observations(applied, TIER_HISTORY, order_by=["opened_at"])
+    seen_so_far = {"event": F.max(event).over(by_run), "first": F.first(event).over(by_run)}
+    # A merge sees no change to or from null: a null first tier stays, and a later one is skipped.
+    noticed = (event == F.col("first")) | (event[TIER].isNotNull() & F.isnotnull(f"first.{TIER}"))
+    applied = newly_seen.withColumns(seen_so_far).where(noticed)
+    observations = applied.select(USER, "event.*", "opened_at")
+    versions = versions_from_observations(observations, TIER_HISTORY, order_by=["opened_at"])
     return versions.select(*HISTORY_COLUMNS, "opened_at")
 
 

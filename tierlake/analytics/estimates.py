@@ -121,4 +121,7 @@ def _sketch_users() -> Column:
 
 
 def _estimate_users() -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+    users = F.hll_union_agg("users")
+    # A sketch that was never merged estimates from the order in which its users came. Merging it
+    # with itself leaves only the set of users, so partitioning and repeats cannot move the result.
+    return F.hll_sketch_estimate(F.hll_union(users, users)).alias("approx_users")

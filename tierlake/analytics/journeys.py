@@ -111,13 +111,13 @@ def paying_survival(events: DataFrame, through: date, prices: Prices = LIST_PRIC
     A user's spell runs from their first paid tier to the first unpaid one after it. Users who
     still pay on `through` are at risk until then, but do not count as leaving.
     """
-    paid = is_paid(TIER, prices)
+    paid, first = is_paid(TIER, prices), F.col("first")
     first_paid = F.min(F.when(paid, F.struct(DATE, TIER))).over(per_user(DATE))
     spells = (
         daily_tiers(events, through)
         .withColumn("first", first_paid)
-        .where(F.isnotnull("first"))
-        .groupBy(USER, F.col("first")[TIER].alias("first_tier"), F.col("first")[DATE].alias("start"))
+        .where(first.isNotNull())
+        .groupBy(USER, first[TIER].alias("first_tier"), first[DATE].alias("start"))
         .agg(F.min(F.when(~paid, F.col(DATE))).alias("stop"))
     )
     duration = F.datediff(F.coalesce("stop", F.lit(through)), "start")
@@ -152,7 +152,9 @@ def lifetimes(events: DataFrame, period: Period, prices: Prices = LIST_PRICES) -
             F.sum(F.when(billed, F.datediff(until, since)).otherwise(0)).alias("paid_days"),
             (charge.cast("double") / TICKS_PER_MONTH).alias("revenue"),
         )
-        .select(USER, "first_date", "current_tier", "upgrades", "downgrades", "paid_days", "revenue")
+        .select(
+            USER, "first_date", "current_tier", "upgrades", "downgrades", "paid_days", "revenue"
+        )
     )
 
 

@@ -8,11 +8,13 @@ from tierlake.analytics.timeline import (
     complete_events,
     each_month,
     group_by_month,
+    hot_users,
     month_end_spans,
     per_user,
 )
 from tierlake.functions.dates import Period, month_end, month_of, month_start
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
+from tierlake.operators.skew import aggregate_within_keys
 from tierlake.schema import DATE, LANDED, TIER, USER
 
 _CAUSES = ("new", "reactivation", "expansion", "contraction", "churned")
@@ -64,14 +66,14 @@ def restated_mrr(events: DataFrame, period: Period, prices: Prices = LIST_PRICES
     months, views = period.months, ("reported", "restated")
     dated = F.greatest(month_of(DATE), F.lit(months.start))
     event = F.struct(DATE, LANDED, TIER)
-    newest = (
+    entries = (
         complete_events(events)
         .withColumns({"restated": dated, "reported": F.greatest(dated, month_of(LANDED))})
         .withColumn(MONTH, F.explode(F.array("restated", F.nullif("reported", "restated"))))
         .where(F.col(MONTH) < months.stop)
-        .groupBy(USER, MONTH)
-        .agg(*(F.max(F.when(F.col(view) == F.col(MONTH), event)).alias(view) for view in views))
     )
+    last_entered = {view: (F.max, F.when(F.col(view) == F.col(MONTH), event)) for view in views}
+    newest = aggregate_within_keys(entries, [USER], [MONTH], last_entered, hot_users(events))
     timeline = per_user(MONTH)
     levels = (
         newest.withColumns({view: F.max(view).over(timeline) for view in views})
@@ -94,8 +96,8 @@ def restated_mrr(events: DataFrame, period: Period, prices: Prices = LIST_PRICES
 
 
 def cohorts(events: DataFrame, period: Period, prices: Prices = LIST_PRICES) -> DataFrame:
-    """For the users first seen in each month: how many pay, and how much, at each later month end."""
-    spans = month_end_spans(events, period.months, first_date=F.min(DATE)).withColumns(
+    """Of the users first seen in a month: how many pay, and how much, at each later month end."""
+    spans = month_end_spans(events, period.months, first_date=(F.min, F.col(DATE))).withColumns(
         {
             "cohort": month_of(F.first("first_date").over(per_user(MONTH))),
             "mrr": price_of(TIER, prices),

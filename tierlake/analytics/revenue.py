@@ -45,7 +45,8 @@ def daily_mrr(history: DataFrame, period: Period, prices: Prices = LIST_PRICES)
     total of these steps, one row per tier and day, is spread over the calendar.
     """
     spans = clip_spans(effective_spans(history, TIER_HISTORY), period)
-    steps = spans.select(TIER, F.stack(F.lit(2), SINCE, F.lit(1), UNTIL, F.lit(-1)).alias(SINCE, "step"))
+    up_and_down = F.stack(F.lit(2), SINCE, F.lit(1), UNTIL, F.lit(-1))
+    steps = spans.select(TIER, up_and_down.alias(SINCE, "step"))
     by_day = Window.partitionBy(TIER).orderBy(SINCE)
     levels = (
         steps.groupBy(TIER, SINCE)
@@ -66,7 +67,7 @@ def prorated_revenue(history: DataFrame, period: Period, prices: Prices = LIST_P
     return (
         clip_spans(effective_spans(history, TIER_HISTORY), period)
         .withColumn("month", F.explode(months))
-        # The spans are already partitioned by user, so this counts distinct users without a shuffle.
+        # The spans are already partitioned by user, so counting distinct users needs no shuffle.
         .groupBy(USER, "month", TIER)
         .agg(F.sum(days).alias("days"))
         .groupBy(month_start(month).alias("month_start"), TIER)
@@ -161,4 +162,5 @@ def _active_users(history: DataFrame) -> DataFrame:
 
 def _priced(counts: DataFrame, prices: Prices) -> DataFrame:
     price = price_of(TIER, prices)
-    return counts.withColumns({"tier_price": money(price), "total_mrr": money(F.col(USERS) * price)})
+    amounts = {"tier_price": money(price), "total_mrr": money(F.col(USERS) * price)}
+    return counts.withColumns(amounts)

@@ -1,8 +1,8 @@
 """From raw events to the tier that each user held: now, by day and by month end.
 
-Every timeline starts by reducing the events to one per user and day (or month), which tasks do
-before the shuffle. The windows that follow therefore see a calendar's worth of rows per user,
-even for an account that sends a third of the feed.
+Every timeline starts by reducing the events to one per user and day (or month). The windows that
+follow therefore see a calendar's worth of rows per user, even for an account that sends a third of
+the feed, and they need no shuffle of their own.
 """
 
 from datetime import date
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import month_of, month_start
-from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import Dimension, latest_rows, versions_from_observations
+from tierlake.operators.skew import KeyLoad, Measure, aggregate_within_keys
 from tierlake.schema import DATE, LANDED, TIER, USER
 
 TIER_HISTORY = Dimension(keys=(USER,), tracked=(TIER,), effective=DATE, tie_breakers=(LANDED,))
@@ -30,6 +30,11 @@ def per_user(*order_by: str) -> WindowSpec:
     return Window.partitionBy(USER).orderBy(*order_by)
 
 
+def hot_users(events: DataFrame) -> Column:
+    """True for the accounts that flood the feed. Runs a job that reads only the ids."""
+    return KeyLoad(events, [USER]).is_hot()
+
+
 def complete_events(events: DataFrame, through: date | None = None) -> DataFrame:
     """The rows that have a user, a tier and a date, the date being no later than `through`."""
     dated = F.isnotnull(DATE) if through is None else F.col(DATE) <= through
@@ -42,10 +47,11 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 
 def daily_tiers(events: DataFrame, through: date | None = None) -> DataFrame:
-    """The event that decides the tier, for each user and date with a complete event."""
-    order = event_order(events)
-    complete = complete_events(events, through).select(USER, *order)
-    return latest_per_key(complete, [USER, DATE], order[1:]).select(USER, TIER, DATE)
+    """The tier that each user ended the day on, for each date with a complete event."""
+    last_of_day = {"event": (F.max, F.struct(*event_order(events)[1:]))}
+    complete = complete_events(events, through)
+    days = aggregate_within_keys(complete, [USER], [DATE], last_of_day, hot_users(events))
+    return days.select(USER, f"event.{TIER}", DATE)
 
 
 def tier_versions(events: DataFrame, through: date | None = None) -> DataFrame:
@@ -53,20 +59,21 @@ def tier_versions(events: DataFrame, through: date | None = None) -> DataFrame:
     return versions_from_observations(daily_tiers(events, through), TIER_HISTORY)
 
 
-def month_end_spans(events: DataFrame, months: range, **totals: Column) -> DataFrame:
-    """The last event of each user and `MONTH`; its tier holds at all month ends before `NEXT_MONTH`.
+def month_end_spans(events: DataFrame, months: range, **totals: Measure) -> DataFrame:
+    """Each user's last event of a `MONTH`, whose tier holds at all month ends before `NEXT_MONTH`.
 
-    Events before `months` count towards the first month. `totals` are further aggregates over the
+    Events before `months` count towards the first month. `totals` are further measures over the
     events of the user and month.
     """
-    order = event_order(events)
-    dated = (
-        complete_events(events)
-        .where(F.col(DATE) < month_start(F.lit(months.stop)))
-        .select(USER, F.greatest(month_of(DATE), F.lit(months.start)).alias(MONTH), *order)
+    monthly = aggregate_within_keys(
+        complete_events(events).where(F.col(DATE) < month_start(F.lit(months.stop))),
+        [USER],
+        [F.greatest(month_of(DATE), F.lit(months.start)).alias(MONTH)],
+        {"event": (F.max, F.struct(*event_order(events))), **totals},
+        hot_users(events),
     )
-    monthly = latest_per_key(dated, [USER, MONTH], order, **totals)
-    return monthly.withColumn(NEXT_MONTH, F.lead(MONTH, 1, months.stop).over(per_user(MONTH)))
+    next_month = F.lead(MONTH, 1, months.stop).over(per_user(MONTH)).alias(NEXT_MONTH)
+    return monthly.select(USER, MONTH, f"event.{TIER}", f"event.{DATE}", *totals, next_month)
 
 
 def each_month(spans: DataFrame) -> DataFrame:

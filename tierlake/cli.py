@@ -58,7 +58,8 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """show the status and row counts of the layers, and the top of gold"""
-    _show_validation(validate_layers(spark, args.bronze, args.silver, args.gold, strict=args.strict))
+    layers = args.bronze, args.silver, args.gold
+    _show_validation(validate_layers(spark, *layers, strict=args.strict))
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:

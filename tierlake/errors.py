@@ -14,7 +14,7 @@ class ConcurrentWriteError(LakeError):
 
 
 class LostProgressError(LakeError):
-    """A table holds streamed rows, but the record of which input they came from is gone."""
+    """A streamed table and the record of which input it has taken no longer belong together."""
 
 
 class MergeConflictError(LakeError):

@@ -35,8 +35,9 @@ def with_json_object(
     `from_json` stops after the first value and ignores whatever follows it. The line is therefore
     parsed inside a wrapper, whose end is only reached if nothing follows.
     """
-    wrapper = StructType().add("line", ArrayType(fields)).add("end", "boolean").add("error", "string")
-    parse = F.from_json(F.concat(F.lit('{"line":['), line, F.lit('],"end":true}')), wrapper, _STRICT)
+    wrapped = F.concat(F.lit('{"line":['), line, F.lit('],"end":true}'))
+    wrapper = StructType().add("line", ArrayType(fields)).add("end", "boolean")
+    parse = F.from_json(wrapped, wrapper.add("error", "string"), _STRICT)
     parsed = F.col(name)
     whole = parsed["error"].isNull() & parsed["end"] & (F.array_size(parsed["line"]) == 1)
     # Filters cannot pass a generator, so the optimizer does not copy the parser into each of them.
@@ -56,6 +57,6 @@ def iso_date(text: Column) -> Column:
 
 
 def json_kind(value: Column | str) -> Column:
-    """A variant's kind: 'string', 'number', 'boolean', 'object' or 'array'; null for JSON's null."""
+    """A variant's kind: 'string', 'number', 'boolean', 'object', 'array', or null for a null."""
     kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
     return kinds[F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)]

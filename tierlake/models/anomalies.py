@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierlake.analytics.timeline import per_user
+from tierlake.operators.skew import aggregate_within_keys
 from tierlake.schema import DATE, LANDED, TIER, USER
 from tierlake.sources.table import Table, read_table
 
@@ -26,21 +27,22 @@ def account_signals(events: DataFrame) -> DataFrame:
     timeline = per_user(DATE)
     implausible = F.abs(F.datediff(F.to_date(LANDED), DATE)) > _PLAUSIBLE_LAG_DAYS
     crowded = F.datediff(DATE, F.lag(DATE).over(timeline)) <= _CROWDED_WITHIN_DAYS
+    per_day = {
+        "events": (F.sum, F.lit(1)),
+        "implausible_dates": (F.sum, F.when(implausible, 1).otherwise(0)),
+        "least_tier": (F.min, F.col(TIER)),
+        "greatest_tier": (F.max, F.col(TIER)),
+        "last": (F.max, F.struct(LANDED, TIER)),
+    }
+    last_tier = F.col("last")[TIER]
     return (
-        events.where(F.isnotnull(USER))
-        .groupBy(USER, DATE)
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(implausible).alias("implausible_dates"),
-            (F.min(TIER) != F.max(TIER)).alias("conflict"),
-            F.max(F.struct(LANDED, TIER))[TIER].alias(TIER),
-        )
-        .withColumns({"crowded": crowded, "switch": F.col(TIER) != F.lag(TIER).over(timeline)})
+        aggregate_within_keys(events.where(F.isnotnull(USER)), [USER], [DATE], per_day)
+        .withColumns({"crowded": crowded, "switch": last_tier != F.lag(last_tier).over(timeline)})
         .groupBy(USER)
         .agg(
             F.sum("events").alias("events"),
             F.count_if("crowded").alias("crowded_days"),
-            F.count_if("conflict").alias("conflict_days"),
+            F.count_if(F.col("least_tier") != F.col("greatest_tier")).alias("conflict_days"),
             F.count_if(F.col("crowded") & F.col("switch")).alias("quick_switches"),
             F.sum("implausible_dates").alias("implausible_dates"),
         )
@@ -48,15 +50,13 @@ def account_signals(events: DataFrame) -> DataFrame:
 
 
 def fit_normal_behaviour(spark: SparkSession, signals: DataFrame, baseline_path: str) -> None:
-    """Store each signal's usual level and scale. Quantiles keep the outliers from hiding themselves."""
+    """Store each signal's usual level and scale, as quantiles that outliers cannot shift."""
     rows = []
     for signal in SIGNALS:
         quantiles = F.percentile_approx(F.log1p(signal), [0.5, _UPPER_QUANTILE], 1_000)
         # Without a floor, a single occurrence of something very rare would outrank everything.
-        scale = F.greatest(quantiles[1] - quantiles[0], F.lit(1.0))
-        rows.append(
-            F.struct(F.lit(signal).alias("signal"), quantiles[0].alias("usual"), scale.alias("scale"))
-        )
+        scale = F.greatest(quantiles[1] - quantiles[0], F.lit(1.0)).alias("scale")
+        rows.append(F.struct(F.lit(signal).alias("signal"), quantiles[0].alias("usual"), scale))
     baseline = signals.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
     Table(spark, baseline_path).replace(baseline.fillna(0.0))
 
@@ -74,9 +74,8 @@ def rank_accounts(
         signal: F.greatest((F.log1p(signal) - usual) / scale, F.lit(0.0))
         for signal, usual, scale in read_table(spark, baseline_path).collect()
     }
-    largest = F.greatest(
-        *(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excesses.items())
-    )
+    named = [F.struct(size.alias("size"), F.lit(n).alias("name")) for n, size in excesses.items()]
+    largest = F.greatest(*named)
     scored = signals.withColumns(
         {
             "anomaly_score": F.round(F.sqrt(sum(size * size for size in excesses.values())), 3),
@@ -89,7 +88,8 @@ def rank_accounts(
         .count()
         .select("anomaly_score", (F.zeroifnull(F.sum("count").over(higher)) + 1).alias("place"))
     )
-    return scored.join(places, "anomaly_score").select(
+    # The logarithm of a 64-bit count is below 44, so there are fewer than 100,000 distinct scores.
+    return scored.join(F.broadcast(places), "anomaly_score").select(
         "place",
         USER,
         "anomaly_score",

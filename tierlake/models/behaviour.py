@@ -34,7 +34,7 @@ _HISTORY_MONTHS = 24
 
 @dataclass(frozen=True)
 class Examples:
-    """`past` has the features and outcome of earlier month ends, `present` the features of the last."""
+    """`past` has the features and outcomes of earlier month ends, `present` today's features."""
 
     past: DataFrame
     present: DataFrame
@@ -43,7 +43,7 @@ class Examples:
 def month_end_examples(
     events: DataFrame, as_of: date, months_ahead: int, prices: Prices = LIST_PRICES
 ) -> Examples:
-    """Describe each user at each month end up to `as_of`, from the events that had landed by then."""
+    """Describe each user at each month end up to `as_of`, from the events landed by that day."""
     now = month_number(as_of)
     known = events.where((F.to_date(LANDED) <= as_of) & (F.col(DATE) <= as_of))
     timeline, month = per_user(MONTH), F.col(MONTH)
@@ -53,8 +53,8 @@ def month_end_examples(
         month_end_spans(
             known,
             range(now - _HISTORY_MONTHS, now + 1),
-            first_date=F.min(DATE),
-            lapsed=F.bool_or(~is_paid(TIER, prices)),
+            first_date=(F.min, F.col(DATE)),
+            lapsed=(F.max, ~is_paid(TIER, prices)),
         )
         .withColumn(STATE, tier_state(TIER, prices))
         .withColumn("left_state", F.when(before != F.col(STATE), before))
@@ -94,10 +94,12 @@ def fit_state_model(past: DataFrame, model_path: str, prices: Prices = LIST_PRIC
     states = _states(prices)
     # One made-up example of every move keeps all chances positive, also with little or no past.
     moves = [(state, outcome, 1) for state in states for outcome in states]
-    prior = literal_rows(past.sparkSession, moves, f"{STATE} string, {_OUTCOME} string, weight long")
-    training = _with_terms(past.unionByName(prior, allowMissingColumns=True)).withColumn(
-        "label", F.array_position(F.lit(states), F.col(_OUTCOME)) - 1
-    )
+    schema = f"{STATE} string, {_OUTCOME} string, weight long"
+    prior = literal_rows(past.sparkSession, moves, schema)
+    examples = past.unionByName(prior, allowMissingColumns=True)
+    label = F.array_position(F.lit(states), F.col(_OUTCOME)) - 1
+    # The bands bound the number of rows, and one partition makes each iteration a single task.
+    training = _with_terms(examples).withColumn("label", label).repartition(1)
     encoder = FeatureHasher(numFeatures=2048, inputCols=_term_names(), outputCol="features")
     learner = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4
@@ -149,7 +151,7 @@ def churn_risks(
 
 
 def _with_terms(examples: DataFrame) -> DataFrame:
-    """Cross each feature with the state: a long silence means one thing on Basic, another on none."""
+    """Cross each feature with the state: silence means one thing on Basic, another when unpaid."""
     terms = (F.concat_ws(":", STATE, feature) for feature in _FEATURES)
     return examples.withColumns(dict(zip(_term_names(), terms)))
 

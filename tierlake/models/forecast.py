@@ -68,7 +68,7 @@ def project_users(
 def lifetime_values(
     events: DataFrame, period: Period, discount: float = 0.99, prices: Prices = LIST_PRICES
 ) -> DataFrame:
-    """What a user in each state is worth: this month's price plus the discounted value of the next."""
+    """What a user in each state is worth: this month's price plus next month's discounted value."""
     chain = TierChain.fit(events, period, prices)
     values = np.linalg.solve(np.eye(len(chain.states)) - discount * chain.chances, chain.prices)
     rows = zip(chain.states, chain.chances.diagonal(), values)

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.analytics.timeline import complete_events
+from tierlake.analytics.timeline import complete_events, hot_users
 from tierlake.functions.pricing import LIST_PRICES, UNPAID, Prices, tier_state
-from tierlake.schema import EVENT_COLUMNS, TIER, USER
+from tierlake.operators.skew import aggregate_within_keys
+from tierlake.schema import DATE, TIER, USER
 from tierlake.sources.literals import literal_rows
 from tierlake.sources.scratch import materialize
 from tierlake.sources.table import Table, read_table
@@ -26,7 +27,10 @@ def tier_shares(events: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
         (F.count_if(state == name) / F.count("*")).alias(f"{name.lower()}_share")
         for name in (*prices, UNPAID)
     ]
-    return complete_events(events).select(*EVENT_COLUMNS).distinct().groupBy(USER).agg(*shares)
+    copies = {"copies": (F.sum, F.lit(1))}
+    complete = complete_events(events)
+    distinct = aggregate_within_keys(complete, [USER], [TIER, DATE], copies, hot_users(events))
+    return distinct.groupBy(USER).agg(*shares)
 
 
 def fit_segments(spark: SparkSession, shares: DataFrame, centres_path: str, count: int = 5) -> None:

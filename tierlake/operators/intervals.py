@@ -52,7 +52,8 @@ def effective_spans(history: DataFrame, dimension: Dimension) -> DataFrame:
 
 def clip_spans(spans: DataFrame, period: Period) -> DataFrame:
     """The parts of `spans` that lie inside the period."""
-    inside = {SINCE: F.greatest(SINCE, F.lit(period.first)), UNTIL: F.least(UNTIL, F.lit(period.end))}
+    first, end = F.lit(period.first), F.lit(period.end)
+    inside = {SINCE: F.greatest(SINCE, first), UNTIL: F.least(UNTIL, end)}
     return spans.withColumns(inside).where(F.col(SINCE) < F.col(UNTIL))
 
 
@@ -77,8 +78,7 @@ def attach_versions(
         keys,
         order_by=order,
         blocks=order,
-        aggregate=F.max,
-        value=F.col("_span"),
+        measure=(F.max, F.col("_span")),
         hot=KeyLoad(facts, keys).is_hot(),
     )
     last = F.col(PRECEDING)

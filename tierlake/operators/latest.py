@@ -43,8 +43,7 @@ def number_newest_first(
     `running_aggregate` for `blocks`.
     """
     newest_first = [F.desc(column) for column in order_by]
-    counted = running_aggregate(
-        rows, keys, newest_first, blocks, F.sum, F.col(COPIES), blocks_descend=True
-    )
+    row_count = F.sum, F.col(COPIES)
+    counted = running_aggregate(rows, keys, newest_first, blocks, row_count, blocks_descend=True)
     number = F.coalesce(PRECEDING, F.lit(0)) + F.col(COPY_NO)
     return expand_copies(counted).select(*rows.columns, number.alias(name))

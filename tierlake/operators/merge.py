@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.errors import MergeConflictError
+from tierlake.operators.skew import aggregate_within_keys
 
 Expression = Column | str
 
@@ -43,6 +44,11 @@ class MergeRule:
             return _column(self.on)
         return reduce(operator.and_, (_target(name) == _source(name) for name in self.on))
 
+    def match_columns(self, side: DataFrame) -> list[str]:
+        """The columns of `side` that the match may depend on: all whose name occurs in it."""
+        text = str(self.on).lower()
+        return [name for name in side.columns if name.lower() in text]
+
 
 def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """The target after the merge: one row per target row and per inserted row.
@@ -56,7 +62,9 @@ def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
         insert = {f.name: _source(f.name) for f in fields if f.name in source.columns}
     if unknown := {*rule.update, *insert} - {f.name for f in fields}:
         raise ValueError(f"the target has no column named {', '.join(sorted(unknown))}")
-    _refuse_conflicts(target, source, rule)
+    # Rows that agree on the columns of the match behave alike, so each such group is joined once.
+    target_keys = target.select(*rule.match_columns(target)).distinct().alias("target")
+    _refuse_conflicts(target_keys, source, rule)
 
     updated = F.col("_matched") & _column(rule.update_if)
     old_rows, new_rows = [], []
@@ -71,10 +79,10 @@ def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
         old_rows.append(F.when(updated, "updated").otherwise("kept").alias(rule.action_column))
         new_rows.append(F.lit("inserted").alias(rule.action_column))
 
-    target = target.alias("target")
     source = source.withColumn("_matched", F.lit(True)).alias("source")
-    unmatched = source.join(target, rule.match, "left_anti").where(_column(rule.insert_if))
-    return target.join(source, rule.match, "left").select(*old_rows).union(unmatched.select(*new_rows))
+    reviewed = target.alias("target").join(source, rule.match, "left")
+    unmatched = source.join(target_keys, rule.match, "left_anti").where(_column(rule.insert_if))
+    return reviewed.select(*old_rows).union(unmatched.select(*new_rows))
 
 
 def conflicting_keys(
@@ -86,10 +94,9 @@ def conflicting_keys(
     is 1, dropping repeats settles the conflict. Both sides are counted before they are joined.
     """
     updates = (
-        source.groupBy(*keys, *values)
-        .count()
+        aggregate_within_keys(source, keys, values, {"_copies": (F.sum, F.lit(1))})
         .groupBy(*keys)
-        .agg(F.sum("count").alias("source_rows"), F.count("*").alias("distinct_updates"))
+        .agg(F.sum("_copies").alias("source_rows"), F.count("*").alias("distinct_updates"))
         .where(F.col("source_rows") > 1)
     )
     stored = target.groupBy(*keys).agg(F.count("*").alias("target_rows"))
@@ -98,19 +105,11 @@ def conflicting_keys(
     )
 
 
-def _refuse_conflicts(target: DataFrame, source: DataFrame, rule: MergeRule) -> None:
-    # Rows that agree on every column named in the match behave alike. Counting them before the
-    # join keeps a key that is frequent on both sides from producing all its pairs.
-    text = str(rule.on).lower()
-    target_keys = [name for name in target.columns if name.lower() in text]
-    source_keys = [name for name in source.columns if name.lower() in text]
-    counted = source.groupBy(*source_keys).agg(F.count("*").alias("_rows"))
+def _refuse_conflicts(target_keys: DataFrame, source: DataFrame, rule: MergeRule) -> None:
+    counted = source.groupBy(*rule.match_columns(source)).agg(F.count("*").alias("_rows"))
     conflict = (
-        target.select(*target_keys)
-        .distinct()
-        .alias("target")
-        .join(counted.alias("source"), rule.match)
-        .groupBy(*map(_target, target_keys))
+        target_keys.join(counted.alias("source"), rule.match)
+        .groupBy(*map(_target, target_keys.columns))
         .agg(F.sum("_rows").alias("source_rows"))
         .where(F.col("source_rows") > 1)
         .first()

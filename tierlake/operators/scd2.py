@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tierlake.operators.latest import latest_per_key
 from tierlake.schema import ACTIVE, END
 
+ACTION = "action"
 NEW = "new"
 CHANGED = "changed"
 UNCHANGED = "unchanged"
@@ -58,7 +59,8 @@ class Dimension:
             ~old[name].eqNullSafe(new[name]) if self.null_safe else old[name] != new[name]
             for name in self.tracked
         ]
-        return old.isNotNull() & new.isNotNull() & reduce(operator.or_, differences).eqNullSafe(True)
+        any_differs = reduce(operator.or_, differences).eqNullSafe(True)
+        return old.isNotNull() & new.isNotNull() & any_differs
 
 
 def active_versions(history: DataFrame) -> DataFrame:
@@ -112,24 +114,31 @@ def classify_changes(history: DataFrame, latest: DataFrame, dimension: Dimension
     return latest.join(stored, list(dimension.keys), "left").select(
         *latest.columns,
         F.coalesce(rows, F.lit(0)).alias("active_rows"),
-        action(differs).alias("action"),
+        action(differs).alias(ACTION),
         action(differs + null_differs).alias("null_safe_action"),
     )
 
 
-def merge_versions(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
-    """The history after applying `latest`, which has one row per key.
+def pending_changes(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of `latest` that open a version, with their `action`: 'new' or 'changed'."""
+    action = F.col("null_safe_action" if dimension.null_safe else ACTION)
+    classified = classify_changes(history, latest, dimension).where(action != UNCHANGED)
+    return classified.select(*dimension.columns, action.alias(ACTION))
 
-    Active versions that differ from their key's row are closed on its date. The row opens a
-    version if it closed one or its key has no active version. Everything else stays as it is, so
-    merging the same rows again changes nothing. Dates are not compared with the history's.
 
-    `latest` is read twice; pass a stored table where it is costly to compute.
+def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """The history after its `pending_changes`; none are pending afterwards.
+
+    Each change opens a version, and closes on its date those active versions of its key that
+    differ from it. Everything else stays as it is. Dates are not compared with the history's.
+
+    `changes` is read twice, so pass a stored table. Spark then also knows its size, and while few
+    keys change it leaves the history unshuffled.
     """
-    keys = list(dimension.keys)
-    update = F.col("_update")
-    updates = latest.select(*keys, F.struct(*dimension.tracked, dimension.effective).alias("_update"))
-    closes = dimension.differ(F.struct(*dimension.tracked), update)
+    keys, update = list(dimension.keys), F.col("_update")
+    values = F.struct(*dimension.tracked, dimension.effective)
+    updates = changes.where(F.col(ACTION) == CHANGED).select(*keys, values.alias("_update"))
+    closes = dimension.differ(values, update)
     end = F.when(closes, update[dimension.effective]).otherwise(F.col(END))
     # A left join, unlike a full one, lets adaptive execution split a key with many active rows.
     reviewed = (
@@ -138,9 +147,6 @@ def merge_versions(history: DataFrame, latest: DataFrame, dimension: Dimension)
         .withColumns({ACTIVE: ~closes, END: end})
         .drop("_update")
     )
-
-    action = F.col("null_safe_action" if dimension.null_safe else "action")
-    changes = classify_changes(history, latest, dimension).where(action != UNCHANGED)
     return (
         history.where(~F.col(ACTIVE).eqNullSafe(True))
         .unionByName(reviewed)

@@ -1,15 +1,19 @@
-"""Ordered work per key that holds up when one key, or one repeated row, is much of the table.
+"""Work per key that holds up when one key, or one repeated row, is much of the table.
 
-A window sorts each key in a single task. Here hot keys are found first, and only they take a
-longer route: their repeats are folded into a count, their rows are cut into consecutive blocks
-that are sorted side by side, and each block starts from the total of the blocks before it.
+A window sorts each key in a single task. So hot keys are found first, and only they take a longer
+route, on which many tasks share their rows. All other keys are shuffled once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# An aggregate that gives the same result when applied in steps, such as `F.sum` or `F.max`.
+Combine = Callable[[Column | str], Column]
+# How to combine, and the value that each row brings: `(F.sum, F.lit(1))` counts rows.
+Measure = tuple[Combine, Column]
+
 COPIES = "_copies"
 COPY_NO = "_copy_no"
 PRECEDING = "_preceding"
@@ -41,26 +45,51 @@ class KeyLoad:
         return self.may_exceed(max(MIN_HOT_ROWS, 4 * self.total / SLOTS))
 
 
+def aggregate_within_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    group_by: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+    hot: Column | None = None,
+) -> DataFrame:
+    """Aggregate by `keys` and `group_by`, leaving all groups of a key in one partition.
+
+    Windows and aggregates over the key can then follow without another shuffle. A hot key is
+    aggregated before its rows are brought together, so it arrives as one row per group. `hot`
+    tells those keys and is measured if left out; it changes the speed, never the answer.
+    """
+    if hot is None:
+        hot = KeyLoad(rows, keys).is_hot()
+    inputs = [value.alias(name) for name, (_, value) in measures.items()]
+    values = rows.select(*keys, *group_by, *inputs)
+
+    def aggregate(part: DataFrame) -> DataFrame:
+        groups = part.groupBy(*(name for name in part.columns if name not in measures))
+        return groups.agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+
+    return aggregate(values.where(~hot).union(aggregate(values.where(hot))).repartition(*keys))
+
+
 def running_aggregate(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     blocks: Sequence[Column | str],
-    aggregate: Callable[[Column], Column],
-    value: Column,
+    measure: Measure,
     *,
     blocks_descend: bool = False,
     hot: Column | None = None,
 ) -> DataFrame:
-    """Add `PRECEDING`: the `aggregate` of `value` over the key's earlier rows, null for the first.
+    """Add `PRECEDING`: the `measure` over the key's earlier rows, null for the first.
 
-    `aggregate` must give the same result when applied in steps, as `F.sum`, `F.min` and `F.max`
-    do. `blocks` is a coarser form of `order_by`, such as the day of a timestamp. `hot` tells the
-    keys to split and is measured if left out; it changes the speed, never the answer.
+    A hot key is cut into `blocks`, a coarser form of `order_by` such as the day of a timestamp.
+    They are sorted side by side, and each starts from the total of the blocks before it. `hot`
+    is as in `aggregate_within_keys`.
 
     Identical rows of a hot key come back as one. `COPIES` says how many rows each returned row
-    stands for, and `value` may use it.
+    stands for, and the measure may use it.
     """
+    aggregate, value = measure
     if hot is None:
         hot = KeyLoad(rows, keys).is_hot()
     whole = (

@@ -1,51 +1,86 @@
 """Jobs that keep silver, the stored tier history."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.analytics.arrivals import history_after_runs
 from tierlake.analytics.timeline import TIER_HISTORY
 from tierlake.operators.scd2 import (
+    ACTION,
+    NEW,
     Dimension,
     active_versions,
+    apply_changes,
     latest_rows,
-    merge_versions,
     open_versions,
+    pending_changes,
 )
 from tierlake.quality.history import repaired_history, spliced_history, unplaceable_versions
 from tierlake.schema import ACTIVE
-from tierlake.sources.table import Table, read_table
+from tierlake.sources.table import Part, Table, read_table
 
 # The label of parts without an active row. No merge changes those, so none reads or rewrites them.
 _SETTLED = "settled"
 
 
+@dataclass(frozen=True)
+class StagedRefresh:
+    """A refresh whose files are written, but which no reader of silver sees before `publish`.
+
+    `changes` holds the events that open a version, with their `action`: 'new' or 'changed'.
+    """
+
+    changes: DataFrame
+    publish: Callable[[], None]
+
+
 def refresh_history(
     spark: SparkSession, bronze_path: str, silver_path: str, dimension: Dimension = TIER_HISTORY
-) -> None:
+) -> DataFrame:
     """Apply each key's latest bronze event to silver, creating silver only if it is missing.
 
     The outcome is that of reducing all of bronze on every run: changes undone between two runs
     leave no trace, and neither does an event older than the key's latest. But the latest events
     are kept between runs, so a run reads only what was appended to bronze since the last one.
+
+    Returns the events that opened a version.
     """
+    refresh = stage_refresh(spark, bronze_path, silver_path, dimension)
+    refresh.publish()
+    return refresh.changes
+
+
+def stage_refresh(
+    spark: SparkSession, bronze_path: str, silver_path: str, dimension: Dimension = TIER_HISTORY
+) -> StagedRefresh:
+    """Do all of `refresh_history` but its last step, so that the changes can be looked at first."""
     bronze, silver = Table(spark, bronze_path), Table(spark, silver_path)
     latest = latest_table(silver)
     _catch_up(latest, bronze, dimension)
+    everyone = latest.read().select(*dimension.columns, F.lit(NEW).alias(ACTION))
     if silver.notes.get("merged") == [latest.lineage, silver.version]:
-        return
+        return StagedRefresh(everyone.limit(0), publish=lambda: None)
+
     silver.notes["merged"] = [latest.lineage, silver.version + 1]
     if silver.exists:
-        publish_versions(silver, merge_versions(_read_unsettled(silver), latest.read(), dimension))
+        stored = silver.companion("changes")
+        stored.replace(pending_changes(read_active(silver), latest.read(), dimension))
+        changes = stored.read()
+        versions = apply_changes(_read_unsettled(silver), changes, dimension)
+        parts = _stage_versions(silver, versions)
     else:
-        silver.replace(open_versions(latest.read(), dimension))
+        changes, versions = everyone, open_versions(everyone, dimension)
+        parts = silver.stage(versions)
+    return StagedRefresh(changes, partial(silver.commit, parts, versions.schema, rows_kept=False))
 
 
 def publish_versions(silver: Table, versions: DataFrame) -> None:
     """Replace all of silver but its settled parts with `versions`, closed and open ones at once."""
-    settled = [part for part in silver.parts if part.label == _SETTLED]
-    staged = silver.stage(versions, label=F.when(F.col(ACTIVE), "active").otherwise(_SETTLED))
-    silver.commit([*settled, *staged], versions.schema, rows_kept=False)
+    silver.commit(_stage_versions(silver, versions), versions.schema, rows_kept=False)
 
 
 def latest_table(silver: Table) -> Table:
@@ -61,7 +96,7 @@ def read_active(silver: Table) -> DataFrame:
 def backfill_history(
     spark: SparkSession, bronze_path: str, runs: DataFrame, silver_path: str
 ) -> None:
-    """Replace silver with what the successful `runs` would have left; refreshes can go on from it."""
+    """Replace silver with what the successful `runs` would have left; refreshes can follow."""
     Table(spark, silver_path).replace(history_after_runs(read_table(spark, bronze_path), runs))
 
 
@@ -99,5 +134,11 @@ def _catch_up(latest: Table, bronze: Table, dimension: Dimension) -> None:
     latest.replace(latest_rows(feed, dimension))
 
 
+def _stage_versions(silver: Table, versions: DataFrame) -> list[Part]:
+    settled = [part for part in silver.parts if part.label == _SETTLED]
+    label = F.when(F.col(ACTIVE), "active").otherwise(_SETTLED)
+    return [*settled, *silver.stage(versions, label)]
+
+
 def _read_unsettled(silver: Table) -> DataFrame:
     return silver.read([part for part in silver.parts if part.label != _SETTLED])

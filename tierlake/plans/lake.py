@@ -5,14 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tierlake.analytics.timeline import TIER_HISTORY
 from tierlake.functions.pricing import LIST_PRICES, Prices, money
-from tierlake.operators.scd2 import CHANGED, NEW, UNCHANGED, classify_changes
+from tierlake.operators.scd2 import ACTION, CHANGED, NEW
 from tierlake.operators.sets import union_feeds
-from tierlake.plans.history import latest_table, read_active, refresh_history
+from tierlake.plans.history import latest_table, refresh_history
 from tierlake.plans.revenue import refresh_report
 from tierlake.plans.validation import Validation, validate_layers
 from tierlake.schema import ACTIVE
@@ -58,29 +57,30 @@ def refresh_with_audit(
     prices: Prices = LIST_PRICES,
 ) -> None:
     """Refresh silver and gold, and append one row to the audit table on what the run changed."""
-    before = Table(spark, lake.silver)
-    refresh_history(spark, lake.bronze, lake.silver)
+    changes = refresh_history(spark, lake.bronze, lake.silver)
     refresh_report(spark, lake.silver, lake.gold, report_date, prices)
 
-    after, audit = Table(spark, lake.silver), Table(spark, audit_path)
-    was_active = read_active(before) if before.exists else after.read([])
-    actions = classify_changes(was_active, latest_table(after).read(), TIER_HISTORY)
-    layers = {
+    silver, audit = Table(spark, lake.silver), Table(spark, audit_path)
+    tables = {
         "bronze": read_table(spark, lake.bronze).select(),
-        "merge": actions.select("action"),
-        "silver": after.read().select(ACTIVE),
+        "users": latest_table(silver).read().select(),
+        "changes": changes.select(ACTION),
+        "silver": silver.read().select(ACTIVE),
         "gold": read_table(spark, lake.gold).select("total_mrr"),
     }
+
+    def rows_in(table: str) -> Column:
+        return F.count_if(F.col("table") == table)
+
     audit.notes["runs"] = audit.notes.get("runs", 0) + 1
     audit.append(
-        union_feeds(layers, "layer").agg(
+        union_feeds(tables, "table").agg(
             F.lit(audit.notes["runs"]).alias("run_no"),
-            F.count_if(F.col("layer") == "bronze").alias("bronze_rows"),
-            *(
-                F.count_if(F.col("action") == action).alias(f"{action}_users")
-                for action in (NEW, CHANGED, UNCHANGED)
-            ),
-            F.count_if(F.col("layer") == "silver").alias("silver_rows"),
+            rows_in("bronze").alias("bronze_rows"),
+            F.count_if(F.col(ACTION) == NEW).alias("new_users"),
+            F.count_if(F.col(ACTION) == CHANGED).alias("changed_users"),
+            (rows_in("users") - rows_in("changes")).alias("unchanged_users"),
+            rows_in("silver").alias("silver_rows"),
             F.count_if(ACTIVE).alias("active_rows"),
             F.count_if(~F.col(ACTIVE)).alias("expired_rows"),
             money(F.sum("total_mrr")).alias("total_mrr"),

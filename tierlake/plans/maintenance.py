@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.errors import TableNotFoundError
@@ -102,14 +102,6 @@ def file_size_for(spark: SparkSession, path: str, files_per_core: int = 1) -> in
     return min(TARGET_FILE_BYTES, max(_MIN_FILE_BYTES, Location(spark, path).size() // files))
 
 
-def row_place() -> Column:
-    """A hash of where a row is stored.
-
-    It tells identical rows apart and, unlike a random number, is the same when a task is retried.
-    """
-    return F.xxhash64("_metadata.file_name", "_metadata.row_index")
-
-
 def data_files(table: Table) -> list[DataFile]:
     """The table's files and their sizes. Spark lists them in parallel; no file is opened."""
     if not table.exists:
@@ -129,10 +121,12 @@ def data_files(table: Table) -> list[DataFile]:
 
 
 def read_with_files(spark: SparkSession, path: str) -> DataFrame:
-    """The table's rows with `data_file`, and `file_no`: that file's place among those of its write."""
-    rows = Table(spark, path).read(extra=[F.col("_metadata.file_name").alias("data_file")])
-    place = F.substring_index(F.substring_index("data_file", "-", 2), "-", -1)
-    return rows.withColumn("file_no", place.try_cast("int"))
+    """The table's rows with their `data_file` and `file_no`, its place among those of its write."""
+    name = F.col("_metadata.file_name")
+    # Spark names a file after the partition that it holds: part-00007-<job>.parquet.
+    number = F.substring_index(F.substring_index(name, "-", 2), "-", -1).try_cast("int")
+    address = F.substring_index("_metadata.file_path", "/", -2)
+    return Table(spark, path).read(extra=[address.alias("data_file"), number.alias("file_no")])
 
 
 def _value_ranges(
@@ -173,7 +167,9 @@ def _stage_clustered(
 ) -> list[Part]:
     if not picked:
         return []
-    rows = table.read(_parts(picked, files), [row_place().alias("_place")])
+    # Tells identical rows apart and, unlike a random number, is the same when a task is retried.
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    rows = table.read(_parts(picked, files), [place.alias("_place")])
     ordered = into_z_order(rows, columns, "_place", count)
     return _stage(table, ordered, picked, _clustered_label(columns))
 

@@ -13,7 +13,8 @@ from tierlake.sources.table import Table
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Give each line that is not blank its typed event, and the first `reason` to refuse it.
 
-    A numeric id, an unknown tier and extra fields are no faults. Only refused lines keep their text.
+    A numeric id, an unknown tier and extra fields are no faults. Only refused lines keep their
+    text.
     """
     sent = F.col("sent")
     day = iso_date(sent[DATE])

@@ -19,5 +19,7 @@ def merge_into(spark: SparkSession, path: str, source: DataFrame, rule: MergeRul
 def table_changes(spark: SparkSession, path: str, since_version: int | None = None) -> DataFrame:
     """The rows that differ between the table and an earlier version, by default the one before."""
     table = Table(spark, path)
-    earlier = Table(spark, path, max(table.version - 1, 0) if since_version is None else since_version)
+    if since_version is None:
+        since_version = max(table.version - 1, 0)
+    earlier = Table(spark, path, since_version)
     return diff_rows(earlier.read() if earlier.exists else table.read([]), table.read())

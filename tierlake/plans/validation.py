@@ -49,7 +49,8 @@ def validate_layers(
         return values, preview_report(spark, path).collect() if layer == "gold" else []
 
     with ThreadPoolExecutor(len(layers)) as pool:
-        jobs = {layer: pool.submit(inheritable_thread_target(spark)(measure), layer) for layer in layers}
+        in_session = inheritable_thread_target(spark)
+        jobs = {layer: pool.submit(in_session(measure), layer) for layer in layers}
 
     results, preview = [], []
     for layer, (_, metrics) in layers.items():
@@ -76,7 +77,8 @@ def reconcile_layers(
     strict: bool = False,
 ) -> dict[str, DataFrame]:
     """The thorough checks, which read all of bronze: 'schemas', 'counts' and 'mrr'."""
-    bronze, silver, gold = (read_table(spark, path) for path in (bronze_path, silver_path, gold_path))
+    paths = bronze_path, silver_path, gold_path
+    bronze, silver, gold = (read_table(spark, path) for path in paths)
     return {
         "schemas": check_schemas({"bronze": bronze, "silver": silver}, strict=strict),
         "counts": reconcile_counts(bronze, silver, gold, strict=strict),

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.analytics.timeline import complete_events, per_user
+from tierlake.analytics.timeline import complete_events, hot_users, per_user
 from tierlake.functions.json_text import json_kind
+from tierlake.operators.skew import aggregate_within_keys
 from tierlake.schema import DATE, FILE, LANDED, LINE, TIER, USER
 from tierlake.sources.landing import top_level_fields
 
@@ -70,15 +71,16 @@ def conflicting_dates(events: DataFrame) -> DataFrame:
     timeline = per_user(DATE, LANDED, TIER)
     same_date = Window.partitionBy(USER, DATE)
     arrival = F.struct(DATE, LANDED)
-    tied = F.lag(arrival).over(timeline) == arrival
-    candidates = (
-        complete_events(events)
-        .groupBy(USER, DATE, TIER)
-        .agg(F.count("*").alias("events"), F.max(LANDED).alias(LANDED))
-        .withColumns({"next_date": F.lead(DATE).over(timeline), "tied": tied})
-        .withColumns(
-            {"event_count": F.sum("events").over(same_date), "tier_count": F.count("*").over(same_date)}
-        )
+    measures = {"events": (F.sum, F.lit(1)), LANDED: (F.max, F.col(LANDED))}
+    candidates = aggregate_within_keys(
+        complete_events(events), [USER], [DATE, TIER], measures, hot_users(events)
+    ).withColumns(
+        {
+            "next_date": F.lead(DATE).over(timeline),
+            "tied": F.lag(arrival).over(timeline) == arrival,
+            "event_count": F.sum("events").over(same_date),
+            "tier_count": F.count("*").over(same_date),
+        }
     )
     wins = ~F.col("next_date").eqNullSafe(F.col(DATE))
     return candidates.where(wins & (F.col("tier_count") > 1)).select(
@@ -108,14 +110,13 @@ def volume_anomalies(
         .count()
         .withColumn("quiet_until", F.coalesce(F.date_sub(F.lead(day).over(by_day), 1), day))
     )
+    recent = F.collect_list(count).over(by_day.rowsBetween(-baseline_days, -1))
     days = (
         busy_days.select(
             "count", F.posexplode(F.sequence(day, "quiet_until")).alias("offset", "landing_day")
         )
         .withColumn("event_count", F.when(F.col("offset") == 0, F.col("count")).otherwise(0))
-        .withColumn(
-            "recent", F.sort_array(F.collect_list(count).over(by_day.rowsBetween(-baseline_days, -1)))
-        )
+        .withColumn("recent", F.sort_array(recent))
     )
     size = F.array_size("recent")
     lower, upper = (F.get("recent", (place / 2).cast("int")) for place in (size - 1, size))

@@ -8,6 +8,7 @@ from tierlake.functions.dates import after_all_dates
 from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import versions_from_observations
 from tierlake.operators.sets import union_feeds
+from tierlake.operators.skew import aggregate_within_keys
 from tierlake.schema import ACTIVE, DATE, END, EVENT_COLUMNS, HISTORY_COLUMNS, TIER, USER
 
 
@@ -88,12 +89,18 @@ def repaired_history(history: DataFrame) -> DataFrame:
 
 
 def spliced_history(history: DataFrame, events: DataFrame) -> DataFrame:
-    """The history rebuilt from its own starts and all events, so that late events find their place.
+    """The history rebuilt from its own starts and all events, late ones taking their place.
 
     On the same date an event beats a stored row. `origin` says which of the two starts a version.
     """
     order = event_order(events)
     feeds = {"event": events.select(USER, *order), "silver": history.select(*EVENT_COLUMNS)}
-    observed = complete_events(union_feeds(feeds)).withColumn("is_event", F.col("origin") == "event")
-    daily = latest_per_key(observed, [USER, DATE], ["is_event", *order[1:], "origin"])
+    strength = F.struct((F.col("origin") == "event").alias("is_event"), *order[1:])
+    observed = complete_events(union_feeds(feeds))
+    daily = aggregate_within_keys(observed, [USER], [DATE], {"winner": (F.max, strength)}).select(
+        USER,
+        f"winner.{TIER}",
+        DATE,
+        F.when(F.col("winner.is_event"), "event").otherwise("silver").alias("origin"),
+    )
     return versions_from_observations(daily, TIER_HISTORY).select(*HISTORY_COLUMNS, "origin")

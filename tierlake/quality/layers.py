@@ -60,7 +60,8 @@ def reconcile_counts(
     bronze: DataFrame, silver: DataFrame, gold: DataFrame, *, strict: bool = False
 ) -> DataFrame:
     """Compare the numbers of users in the three layers: one row per pair that should be equal."""
-    ids = union_feeds({"bronze": bronze.select(USER), "silver": active_versions(silver).select(USER)})
+    active = active_versions(silver)
+    ids = union_feeds({"bronze": bronze.select(USER), "silver": active.select(USER)})
     users = ids.groupBy(USER).agg(
         F.bool_or(F.col("origin") == "bronze").alias("in_bronze"),
         F.count_if(F.col("origin") == "silver").alias("active_rows"),
@@ -122,9 +123,10 @@ def _check_column(rows: DataFrame, expected: StructField) -> Column:
         status = F.when(unfilled, "incomplete").otherwise("ok")
         if actual != expected.dataType:
             status = F.lit("wrong_type")
+    type_name = None if actual is None else actual.simpleString()
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.lit(None if actual is None else actual.simpleString()).cast("string").alias("actual_type"),
+        F.lit(type_name).cast("string").alias("actual_type"),
         nulls.cast("long").alias("null_rows"),
         blanks.cast("long").alias("blank_rows"),
         status.alias("status"),

@@ -20,7 +20,18 @@ from tierlake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingestion, lake, layout, history, journeys, quality, revenue, streams, estimates, models)
+_MODULES = (
+    ingestion,
+    lake,
+    layout,
+    history,
+    journeys,
+    quality,
+    revenue,
+    streams,
+    estimates,
+    models,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

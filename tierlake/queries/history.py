@@ -18,11 +18,13 @@ from tierlake.operators.intervals import attach_versions
 from tierlake.operators.latest import latest_per_key, number_newest_first
 from tierlake.operators.merge import MergeRule, conflicting_keys
 from tierlake.operators.scd2 import (
+    ACTION,
     CHANGED,
     Dimension,
     active_versions,
     classify_changes,
     expired_versions,
+    pending_changes,
 )
 from tierlake.plans.history import (
     backfill_history,
@@ -122,8 +124,9 @@ def scd2_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest events that will close an active version at the next merge."""
-    classified = scd2_change_classification(spark, data_dir)
-    return classified.where(F.col("action") == CHANGED).select(*EVENT_COLUMNS)
+    data = Dataset(spark, data_dir)
+    changes = pending_changes(data.history, latest_events(data.events), TIER_HISTORY)
+    return changes.where(F.col(ACTION) == CHANGED).select(*EVENT_COLUMNS)
 
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +140,7 @@ def closed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_tier_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table of current tiers after taking in the latest events that are newer, with no history."""
+    """A table of current tiers, without history, after taking in the newer latest events."""
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "current-tiers")
     Table(spark, path).replace(active_versions(data.history).select(*EVENT_COLUMNS))
     merge_into(spark, path, latest_events(data.events).drop(LANDED), TAKE_NEWER_TIER)
@@ -183,7 +186,9 @@ def point_in_time_tier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     version = F.col("version")
     return attach_versions(data.events, data.history, TIER_HISTORY, DATE).select(
-        *data.events.columns, version[TIER].alias("silver_tier"), version[DATE].alias("version_start")
+        *data.events.columns,
+        version[TIER].alias("silver_tier"),
+        version[DATE].alias("version_start"),
     )
 
 

@@ -21,8 +21,10 @@ SILVER_SCD2_MERGE = f"SELECT * FROM {sql.merged('user_profiles', sql.latest())}"
 
 SILVER_SNAPSHOT_DIFF = f"""
 SELECT {sql.VERSION_COLUMNS},
-       count(*) FILTER (side = 'old') AS copies_before, count(*) FILTER (side = 'new') AS copies_after
-FROM (SELECT *, 'old' AS side FROM user_profiles UNION ALL SELECT *, 'new' FROM ({SILVER_SCD2_MERGE}))
+       count(*) FILTER (side = 'old') AS copies_before,
+       count(*) FILTER (side = 'new') AS copies_after
+FROM (SELECT *, 'old' AS side FROM user_profiles
+      UNION ALL SELECT *, 'new' FROM ({SILVER_SCD2_MERGE}))
 GROUP BY ALL HAVING copies_before <> copies_after
 """
 
@@ -58,7 +60,8 @@ GROUP BY 1, 2, 3
 
 PENDING_TIER_CHANGES = f"""
 SELECT user_id, subscription_tier, transaction_date FROM {sql.latest()} e
-SEMI JOIN {sql.ACTIVE_USERS} s ON s.user_id = e.user_id AND s.subscription_tier <> e.subscription_tier
+SEMI JOIN {sql.ACTIVE_USERS} s
+    ON s.user_id = e.user_id AND s.subscription_tier <> e.subscription_tier
 """
 
 CURRENT_VERSIONS = "SELECT * FROM user_profiles WHERE is_active"
@@ -94,14 +97,16 @@ SELECT {sql.VERSION_COLUMNS},
 FROM {sql.versions(sql.daily())}
 """
 
-_SUCCESSFUL_RUNS = "(SELECT DISTINCT started_at AS run_at FROM job_runs WHERE outcome = 'succeeded')"
+_SUCCESSFUL_RUNS = """(
+    SELECT DISTINCT started_at AS run_at FROM job_runs WHERE outcome = 'succeeded')"""
 
 # A run can only change something for a user if one of their events landed since the run before.
 _SEEN_NIGHTLY = f"""(
     SELECT DISTINCT user_id, run_at, unnest(best) FROM (
         SELECT user_id, run_at,
                first({{subscription_tier: subscription_tier, transaction_date: transaction_date}}
-                     ORDER BY {sql.NEWEST_FIRST}) OVER (PARTITION BY user_id ORDER BY run_at) AS best
+                     ORDER BY {sql.NEWEST_FIRST})
+                   OVER (PARTITION BY user_id ORDER BY run_at) AS best
         FROM subscription_events ASOF JOIN {_SUCCESSFUL_RUNS} ON landed_at <= run_at
         WHERE user_id IS NOT NULL))"""
 
@@ -126,7 +131,8 @@ WITH kept AS (
            if(NOT is_active AND end_date > transaction_date, end_date, NULL) AS left_on
     FROM user_profiles WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY user_id, transaction_date ORDER BY
-        is_active DESC NULLS LAST, end_date DESC NULLS FIRST, subscription_tier DESC NULLS LAST) = 1),
+        is_active DESC NULLS LAST, end_date DESC NULLS FIRST,
+        subscription_tier DESC NULLS LAST) = 1),
 last_rows AS (
     SELECT user_id, left_on AS last_end FROM kept
     QUALIFY transaction_date = max(transaction_date) OVER (PARTITION BY user_id))

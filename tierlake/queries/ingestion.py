@@ -48,7 +48,7 @@ def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel, billing and add-ons of each good line, from a bronze table that found them itself."""
+    """Channel, billing and add-ons of each good line, from a bronze table that discovered them."""
     lake = Lake.under(scratch_folder(spark, "evolution"))
     for _ in land_in_drops(spark, data_dir, lake.landing):
         ingest(spark, lake.landing, lake.bronze, evolve=True)
@@ -84,5 +84,6 @@ def landing_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_drifted_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events and good pending lines as one feed, null where a side lacks a column."""
     data = Dataset(spark, data_dir)
-    pending = good_events(data.lines.select(LANDED, FILE, LINE), StructType().add("channel", "string"))
+    fields = StructType().add("channel", "string")
+    pending = good_events(data.lines.select(LANDED, FILE, LINE), fields)
     return union_feeds({"bronze": data.events, "landing": pending})

@@ -11,7 +11,8 @@ WITH moves AS (
            {sql.price("to_tier")} - {sql.price("from_tier")} AS step
     FROM {sql.daily()})
 SELECT month_start, from_tier, to_tier,
-       CASE sign(step) WHEN 1 THEN 'upgrade' WHEN -1 THEN 'downgrade' ELSE 'lateral' END AS direction,
+       CASE sign(step) WHEN 1 THEN 'upgrade' WHEN -1 THEN 'downgrade' ELSE 'lateral' END
+           AS direction,
        count(*) AS changes, count(DISTINCT user_id) AS users, sum(step)::DOUBLE AS mrr_change
 FROM moves WHERE from_tier <> to_tier GROUP BY ALL
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import cutoffs_passed
+from tierlake.plans.history import stage_refresh
 from tierlake.plans.lake import Lake, refresh_with_audit, run_lake
 from tierlake.plans.revenue import refresh_report
 from tierlake.plans.validation import validate_layers
@@ -15,6 +16,7 @@ from tierlake.schema import LANDED
 from tierlake.sources.dataset import Dataset
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table, read_table
+from tierlake.streaming.ingest import ingest
 from tierlake.streaming.replay import replay_to_table
 
 
@@ -27,8 +29,26 @@ def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, lake.gold)
 
 
+def lake_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after a recovery drill, in which runs are cut short and then started again.
+
+    The second run gets as far as ingest. The third leaves silver's new files written but not
+    published. Neither stop leaves a trace in the history.
+    """
+    lake = Lake.under(scratch_folder(spark, "restart"))
+    stages = (
+        lambda: ingest(spark, lake.landing, lake.bronze),
+        lambda: stage_refresh(spark, lake.bronze, lake.silver),
+    )
+    for drop in land_in_drops(spark, data_dir, lake.landing):
+        for stage_before_the_stop in stages[:drop]:
+            stage_before_the_stop()
+        run_lake(spark, lake)
+    return read_table(spark, lake.silver)
+
+
 def lake_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audit of three runs that catch the stored history up, and of a fourth with nothing new."""
+    """The audit of three runs that catch the stored history up, and a fourth with nothing new."""
     data, root = Dataset(spark, data_dir), scratch_folder(spark, "audit")
     lake, audit_path = Lake.under(root), f"{root}/audit"
     Table(spark, lake.silver).adopt(data.history_path)

@@ -8,12 +8,15 @@ _SEEN_AFTER_DROPS = sql.seen_by_runs(
     order="transaction_date DESC NULLS LAST, subscription_tier DESC NULLS LAST",
 )
 
-HISTORY_AFTER_DROPS = f"SELECT {sql.VERSION_COLUMNS} FROM {sql.merged_by_runs(_SEEN_AFTER_DROPS)}"
+_HISTORY_AFTER_DROPS = f"SELECT {sql.VERSION_COLUMNS} FROM {sql.merged_by_runs(_SEEN_AFTER_DROPS)}"
 
 LAKE_END_TO_END = sql.report(
-    f"({HISTORY_AFTER_DROPS} WHERE is_active)", "DATE '2025-04-01' AS report_date"
+    f"({_HISTORY_AFTER_DROPS} WHERE is_active)", "DATE '2025-04-01' AS report_date"
 )
 
+# Stops must leave no trace, so the result is the history of unbroken runs.
+LAKE_RESTART_AFTER_STOP = _HISTORY_AFTER_DROPS
+
 
 def _audited_run(run_no: int, sees_before: str) -> str:
     stored = f"FROM silver_{run_no - 1} s WHERE s.user_id = e.user_id AND is_active"

@@ -1,37 +1,37 @@
-"""Compacting and clustering the events. Each query returns all rows and the file that holds them."""
+"""Compacting and clustering the events. Each query returns all rows with their files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import cutoffs_passed
-from tierlake.operators.layout import into_ranges
 from tierlake.plans.maintenance import (
+    TARGET_FILE_BYTES,
     cluster,
     compact,
     file_size_for,
     read_with_files,
     recluster,
-    row_place,
 )
 from tierlake.queries.settings import STREAM_CUTOFFS
 from tierlake.schema import DATE, LANDED, TIER, USER
 from tierlake.sources.dataset import Dataset
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table
-from tierlake.streaming.replay import replay_to_table
+from tierlake.streaming.replay import replay_at_once, replay_to_table
 
 _ROWS_PER_SMALL_FILE = 250_000
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events stored in small files by landing week, as frequent ingests leave them, compacted."""
+    """The events stored in small files by landing week, as ingests leave them, then compacted."""
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "compaction")
     week = F.trunc(F.to_date(LANDED), "week")
-    weekly = data.events.withColumns({"week": week, "place": row_place()})
-    writer = into_ranges(weekly, ["week"], "place", spark.sparkContext.defaultParallelism).write
-    writer.option("maxRecordsPerFile", _ROWS_PER_SMALL_FILE).parquet(path, partitionBy="week")
+    table = replay_at_once(data.events, week, path, _ROWS_PER_SMALL_FILE)
 
-    rewrite = compact(spark, path, file_size_for(spark, path))
+    # A file gets at least four weeks, even if a small table then has fewer files than cores.
+    four_weeks = 4 * table.root.size() // max(len(table.parts), 1)
+    target_bytes = max(file_size_for(spark, path), min(four_weeks, TARGET_FILE_BYTES))
+    rewrite = compact(spark, path, target_bytes)
     files_before = F.lit(rewrite.files_before).cast("long").alias("files_before")
     return read_with_files(spark, path).select(*data.events.columns, "data_file", files_before)
 

@@ -26,7 +26,7 @@ def mrr_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For users who paid at the end of September 2024, the chance of not paying at the year's end."""
+    """For users who paid on 30 September 2024, the chance of not paying at the year's end."""
     events, models_path = Dataset(spark, data_dir).events, scratch_folder(spark, "models")
     return behaviour.churn_risks(events, date(2024, 9, 30), models_path, months_ahead=3)
 

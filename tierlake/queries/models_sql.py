@@ -1,4 +1,4 @@
-"""What the forecasts return, and the facts that the learnt models are tested on, in DuckDB's SQL."""
+"""What the forecasts return, and the facts that the learnt models must match, in DuckDB's SQL."""
 
 from tierlake.queries import shared_sql as sql
 
@@ -8,7 +8,8 @@ _STATE = f"if(subscription_tier IN {sql.PAID_TIERS}, subscription_tier, 'Other')
 _CHAIN = f"""
 names AS (SELECT unnest(['Basic', 'Premium', 'Ultra', 'Other']) AS state),
 steps AS (
-    SELECT {_STATE} AS state, lead(state) OVER (PARTITION BY user_id ORDER BY month_end) AS next_state
+    SELECT {_STATE} AS state,
+           lead(state) OVER (PARTITION BY user_id ORDER BY month_end) AS next_state
     FROM {sql.tiers_on(_MONTH_ENDS)}),
 moves AS (FROM steps WHERE next_state IS NOT NULL),
 chances AS MATERIALIZED (
@@ -39,7 +40,8 @@ future AS (
     SELECT tier_state, months_ahead + 1, next_state, sum(0.99 * weight * chance)
     FROM future JOIN chances USING (state) WHERE months_ahead < 3000 GROUP BY ALL)
 SELECT tier_state,
-       coalesce((SELECT chance FROM chances c WHERE c.state = tier_state AND next_state = tier_state),
+       coalesce((SELECT chance FROM chances c
+                 WHERE c.state = tier_state AND next_state = tier_state),
                 0) AS stay_chance,
        sum(weight * {sql.price("state")}) AS lifetime_value
 FROM future GROUP BY tier_state

@@ -53,7 +53,8 @@ GROUP BY subscription_tier
 HISTORY_INTERVAL_CHECK = """
 WITH ordered AS (
     SELECT *, if(transaction_date IS NULL, NULL, lead(transaction_date) OVER (
-        PARTITION BY user_id ORDER BY transaction_date NULLS FIRST, end_date NULLS LAST)) AS next_start
+        PARTITION BY user_id
+        ORDER BY transaction_date NULLS FIRST, end_date NULLS LAST)) AS next_start
     FROM user_profiles WHERE user_id IS NOT NULL),
 faults AS (
     SELECT user_id,
@@ -89,7 +90,8 @@ FROM kinds ANTI JOIN baseline USING (field_name, json_kind) GROUP BY field_name,
 
 REDELIVERED_FILES = """
 SELECT file_name,
-       first_value(file_name) OVER (PARTITION BY content ORDER BY landed, file_name) AS original_file,
+       first_value(file_name) OVER (PARTITION BY content ORDER BY landed, file_name)
+           AS original_file,
        len(content) AS line_count
 FROM (SELECT file_name, min(landed_at) AS landed, list(raw_line ORDER BY raw_line) AS content
       FROM landing_lines GROUP BY file_name)
@@ -98,13 +100,15 @@ QUALIFY file_name <> original_file
 
 SAME_DAY_CONFLICTS = f"""
 WITH events AS (
-    SELECT *, landed_at = max(landed_at) OVER (PARTITION BY user_id, transaction_date) AS landed_last,
+    SELECT *,
+           landed_at = max(landed_at) OVER (PARTITION BY user_id, transaction_date) AS landed_last,
            transaction_date = max(transaction_date) OVER (PARTITION BY user_id) AS is_latest
     FROM subscription_events WHERE {sql.COMPLETE})
 SELECT user_id, transaction_date, count(*) AS event_count,
        count(DISTINCT subscription_tier) AS tier_count,
        max(subscription_tier) FILTER (landed_last) AS winning_tier,
-       if(count(DISTINCT subscription_tier) FILTER (landed_last) = 1, 'arrival', 'tier') AS decided_by,
+       if(count(DISTINCT subscription_tier) FILTER (landed_last) = 1, 'arrival', 'tier')
+           AS decided_by,
        is_latest
 FROM events GROUP BY ALL HAVING tier_count > 1
 """
@@ -127,7 +131,8 @@ WITH states AS (
            lead(landed_at) OVER (PARTITION BY user_id ORDER BY landed_at) AS known_until
     FROM {sql.known_tiers("subscription_events")} WHERE tier IS DISTINCT FROM from_tier)
 SELECT * FROM states WHERE known_until IS NOT NULL AND NOT EXISTS (
-    FROM job_runs WHERE outcome = 'succeeded' AND started_at >= known_from AND started_at < known_until)
+    FROM job_runs
+    WHERE outcome = 'succeeded' AND started_at >= known_from AND started_at < known_until)
 """
 
 LANDING_VOLUME_ANOMALIES = """

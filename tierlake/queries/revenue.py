@@ -63,7 +63,7 @@ def unpriced_tier_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mrr_monthly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in MRR as new business, reactivation, expansion, contraction and churn."""
+    """Each month's change in MRR by cause: new, reactivated, expanded, contracted or churned."""
     return movements.monthly_movements(Dataset(spark, data_dir).events, EVENT_PERIOD)
 
 
@@ -73,7 +73,7 @@ def mrr_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each monthly cohort of first-seen users, who pays and how much at each later month end."""
+    """For each monthly cohort of first-seen users, who pays how much at each later month end."""
     return movements.cohorts(Dataset(spark, data_dir).events, EVENT_PERIOD)
 
 

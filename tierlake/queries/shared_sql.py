@@ -77,7 +77,7 @@ def merged_by_runs(seen: str) -> str:
     noticed = f"""(
         SELECT * FROM {seen} WINDOW w AS (PARTITION BY user_id ORDER BY run_at)
         QUALIFY row_number() OVER w = 1
-             OR (subscription_tier IS NOT NULL AND first_value(subscription_tier) OVER w NOTNULL))"""
+             OR (subscription_tier NOTNULL AND first_value(subscription_tier) OVER w NOTNULL))"""
     return versions(noticed, order="run_at")
 
 
@@ -90,7 +90,8 @@ def merged(history: str, source: str) -> str:
                    is_active AND stored.subscription_tier <> source.subscription_tier AS closes
             FROM stored LEFT JOIN source USING (user_id))
         SELECT user_id, subscription_tier, transaction_date,
-               if(closes, false, is_active) AS is_active, if(closes, event_date, end_date) AS end_date
+               if(closes, false, is_active) AS is_active,
+               if(closes, event_date, end_date) AS end_date
         FROM paired
         UNION ALL
         SELECT user_id, subscription_tier, transaction_date, true, NULL FROM source

@@ -44,7 +44,8 @@ WITH gaps AS (
               OVER (PARTITION BY user_id ORDER BY transaction_date) AS gap
     FROM subscription_events WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 45) OVER (PARTITION BY user_id ORDER BY transaction_date) AS spell
+    SELECT *,
+           count(*) FILTER (gap > 45) OVER (PARTITION BY user_id ORDER BY transaction_date) AS spell
     FROM gaps)
 SELECT user_id, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
        count(*) AS event_count

@@ -14,6 +14,7 @@ readable. Ordinary Parquet data at the location counts as version 0. One job wri
 from __future__ import annotations
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -28,6 +29,8 @@ from tierlake.functions.conversion import conform
 from tierlake.sources.literals import literal_rows
 from tierlake.sources.location import Location
 
+logger = logging.getLogger(__name__)
+
 _DATA = "_data"
 _VERSIONS = "_versions"
 _LABEL = "part_label"
@@ -122,15 +125,19 @@ class Table:
         part = Part(Location(self.spark, path).absolute(), schema.json(), self.version + 1)
         self.commit([part], schema, rows_kept=False)
 
-    def stage(self, rows: DataFrame, label: Column | None = None) -> list[Part]:
-        """Write `rows` where no reader sees them yet; with `label`, as one part per value."""
+    def stage(self, rows: DataFrame, label: Column | None = None, **options: object) -> list[Part]:
+        """Write `rows` where no reader sees them yet; with `label`, as one part per value.
+
+        `options` go to Spark's Parquet writer.
+        """
         folder = f"{_DATA}/{uuid4().hex}"
         target = self.root / folder
         schema_json = rows.schema.toNullable().json()
         if label is None:
-            rows.write.parquet(target.uri)
+            rows.write.options(**options).parquet(target.uri)
             return [Part(folder, schema_json, self.version + 1)]
-        rows.withColumn(_LABEL, label).write.partitionBy(_LABEL).parquet(target.uri)
+        labelled = rows.withColumn(_LABEL, label)
+        labelled.write.options(**options).parquet(target.uri, partitionBy=_LABEL)
         return [
             Part(f"{folder}/{name}", schema_json, self.version + 1, name.partition("=")[2])
             for name in target.names()
@@ -152,6 +159,7 @@ class Table:
             raise ConcurrentWriteError(f"{self.root.uri} changed after it was opened") from error
         self.version += 1
         self.schema, self.parts, self.lineage = schema, list(parts), lineage
+        logger.info("published version %d of %s", self.version, self.root.uri)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that none of the last `keep_versions` needs, for a retention job to remove.

@@ -56,7 +56,7 @@ def count_daily_events(
 
 
 def watch_line_quality(lines: DataFrame, quality_path: str, window_days: int = 7) -> None:
-    """Keep the counts of corrupt and keyless lines for a sliding window that starts every midnight."""
+    """Keep counts of corrupt and keyless lines for sliding windows that start every midnight."""
     total, corrupt = F.count("*"), F.count(CORRUPT)
     windows = (
         parse_events(lines.select(LANDED, LINE))

@@ -92,7 +92,7 @@ def stored_schema(bronze: Table) -> StructType | None:
 
 
 def _profile_fields(lines: DataFrame) -> list[Row]:
-    """One row per top-level field name, with the type that holds all its values, nested ones too."""
+    """One row per top-level field name, with the type that holds all its values at any depth."""
     return (
         top_level_fields(lines.select(LINE))
         .groupBy(F.col("field_name").alias("name"))

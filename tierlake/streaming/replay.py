@@ -50,3 +50,12 @@ def replay_to_table(rows: DataFrame, batch: Column, path: str, batch_count: int)
         added = [replace(part, label="", added_in=table.version + 1) for part in parts]
         table.commit([*table.parts, *added], rows.schema, rows_kept=True)
         yield number
+
+
+def replay_at_once(rows: DataFrame, batch: Column, path: str, max_rows_per_file: int) -> Table:
+    """Store `rows` in the many small files that an append per `batch` would have left."""
+    table = Table(rows.sparkSession, path)
+    staged = table.stage(rows, label=batch, maxRecordsPerFile=max_rows_per_file)
+    added = [replace(part, label="") for part in staged]
+    table.commit([*table.parts, *added], rows.schema, rows_kept=True)
+    return table

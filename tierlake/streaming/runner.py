@@ -5,6 +5,7 @@ with the number of the last batch it took, so a batch that is replayed after a s
 The checkpoint lives in the table's folder, since neither is of use without the other.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tierlake.sources.literals import literal_rows
 from tierlake.sources.location import Location
 from tierlake.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 BatchWriter = Callable[[Table, DataFrame], None]
 
 _BATCH_ID = "batch_id"
@@ -48,8 +51,7 @@ def feed_table(
     spark = stream.sparkSession
     checkpoint = Location(spark, path) / _CHECKPOINT
     last_batch = Table(spark, path).notes.get(_BATCH_ID)
-    if last_batch is not None and not (checkpoint / "offsets" / str(last_batch)).exists():
-        raise LostProgressError(f"{checkpoint.uri} no longer says which input {path} has taken")
+    _check_progress(checkpoint, last_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = Table(batch.sparkSession, path)
@@ -57,6 +59,7 @@ def feed_table(
             table.notes[_BATCH_ID] = batch_id
             write(table, batch)
         else:
+            logger.info("%s took batch %d before a stop and skips it now", path, batch_id)
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
 
@@ -78,3 +81,14 @@ def feed_table(
 def with_stored_rows(table: Table, rows: DataFrame) -> DataFrame:
     """`rows` together with what the table holds so far."""
     return table.read().unionByName(rows, allowMissingColumns=True) if table.exists else rows
+
+
+def _check_progress(checkpoint: Location, last_batch: int | None) -> None:
+    """Refuse to go on where Spark would take input twice, or never again, without a word."""
+    finished = max(map(int, (checkpoint / "commits").names()), default=-1)
+    if finished > (-1 if last_batch is None else last_batch):
+        raise LostProgressError(f"the table has lost batch {finished} of {checkpoint.uri}")
+    if last_batch is not None:
+        records = checkpoint / "offsets" / str(last_batch), checkpoint / "sources"
+        if not all(record.exists() for record in records):
+            raise LostProgressError(f"{checkpoint.uri} no longer says which input the table took")

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from tierlake.analytics.arrivals import known_tier_changes
 from tierlake.analytics.revenue import mrr_by_tier
-from tierlake.analytics.timeline import TIER_HISTORY, complete_events, latest_events, per_user
+from tierlake.analytics.timeline import (
+    TIER_HISTORY,
+    complete_events,
+    hot_users,
+    latest_events,
+    per_user,
+)
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
 from tierlake.operators.scd2 import Dimension, active_versions, advance_versions
+from tierlake.operators.skew import aggregate_within_keys
 from tierlake.plans.history import latest_table, publish_versions, read_active
 from tierlake.schema import DATE, EVENT_COLUMNS, LANDED, TIER, USER
 from tierlake.sources.table import Table
@@ -85,30 +92,34 @@ def alert_tier_changes(
 def keep_activity_spells(events: DataFrame, spells_path: str, max_gap_days: int = 45) -> None:
     """Keep each user's spells of events that lie at most `max_gap_days` apart.
 
-    Each new day of a user enters as a spell of its own and is joined with its neighbours, so a
-    late event can bridge two stored spells.
+    Each new event enters as a spell of its own and is joined with its neighbours, so a late event
+    can bridge two stored spells.
     """
-    timeline = per_user("first_date", "last_date")
+    timeline = per_user("first_date")
     reach = F.max("last_date").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    measures = [
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("event_count").alias("event_count"),
-    ]
+    measures = {
+        "last_date": (F.max, F.col("last_date")),
+        "event_count": (F.sum, F.col("event_count")),
+    }
 
     def extend(spells: Table, batch: DataFrame) -> None:
-        days = (
-            batch.where(F.isnotnull(USER) & F.isnotnull(DATE))
-            .groupBy(USER, F.col(DATE).alias("first_date"))
-            .agg(F.count("*").alias("event_count"))
-            .withColumn("last_date", F.col("first_date"))
+        arrived = batch.where(F.isnotnull(USER) & F.isnotnull(DATE)).select(
+            USER,
+            F.col(DATE).alias("first_date"),
+            F.col(DATE).alias("last_date"),
+            F.lit(1).alias("event_count"),
         )
+        pieces = with_stored_rows(spells, arrived)
         spells.replace(
-            with_stored_rows(spells, days)
+            aggregate_within_keys(pieces, [USER], ["first_date"], measures, hot_users(batch))
             .withColumn("breaks", F.datediff("first_date", reach) > max_gap_days)
             .withColumn("spell", F.count_if("breaks").over(timeline))
             .groupBy(USER, "spell")
-            .agg(*measures)
+            .agg(
+                F.min("first_date").alias("first_date"),
+                F.max("last_date").alias("last_date"),
+                F.sum("event_count").alias("event_count"),
+            )
             .drop("spell")
         )
 
