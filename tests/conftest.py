@@ -4,17 +4,24 @@ import os
 
 import pytest
 
-from tests.datasets import write_empty_dataset, write_messy_dataset
+from tests import datasets
 from tierlake import Lake, build_session
-from tierlake.operators import skew
+from tierlake.operators.skew import MIN_HOT_ROWS
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # The zone is not UTC and has daylight saving, to show that no result depends on it.
-    session = build_session(8, {"spark.sql.session.timeZone": "America/New_York"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "3g",
+        # Not UTC, and with daylight saving, to show that no result depends on the zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        # Keys of a few dozen rows then take the route for hot keys.
+        MIN_HOT_ROWS: "40",
+    }
+    session = build_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -31,12 +38,17 @@ def medium_dir():
 
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
-    return write_messy_dataset(tmp_path_factory.mktemp("messy"))
+    return datasets.write_messy_dataset(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def population_dir(tmp_path_factory):
+    return datasets.write_population(tmp_path_factory.mktemp("population"))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_empty_dataset(tmp_path_factory.mktemp("empty"))
+    return datasets.write_dataset(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture
@@ -48,9 +60,3 @@ def lake(tmp_path):
 def path(tmp_path):
     """A location for one table; the space shows that addresses are not mangled."""
     return str(tmp_path / "a table")
-
-
-@pytest.fixture
-def split_small_keys(monkeypatch):
-    """Send keys of a few dozen rows down the route for hot keys."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 40)

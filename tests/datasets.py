@@ -4,7 +4,7 @@ All rows are made up for the tests, the corrupted lines included.
 """
 
 import json
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 from random import Random
 
@@ -52,10 +52,6 @@ def write_dataset(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
-def write_empty_dataset(folder: Path) -> str:
-    return write_dataset(folder)
-
-
 def write_messy_dataset(folder: Path, seed: int = 1) -> str:
     random = Random(seed)
     # Few distinct moments make ties common. Some lie on a cut-off or in an hour that clocks skip.
@@ -78,9 +74,36 @@ def write_messy_dataset(folder: Path, seed: int = 1) -> str:
     )
 
 
-def _events(random: Random, moments: list[datetime]) -> list[tuple]:
+def write_population(folder: Path, users: int = 3_000, seed: int = 2) -> str:
+    """Subscribers whose habits can be learnt, among them a few accounts that are not people.
+
+    Restless users change tier and cancel far more often than steady ones. The account 'shared'
+    sends a third of all events, and 'script' flips its tier every day.
+    """
+    random = Random(seed)
+    rows = []
+    for user in range(users):
+        restlessness = random.choice([0.01, 0.01, 0.3])
+        day = date(2023, 1, 1) + timedelta(days=random.randrange(600))
+        tier = random.choice(["Basic", "Basic", "Premium", "Ultra", "Trial"])
+        while day.year < 2025:
+            delay = timedelta(seconds=random.expovariate(1 / 20_000))
+            rows.append((f"{user:010d}", tier, day, datetime.combine(day, time()) + delay))
+            day += timedelta(days=30)
+            if random.random() < restlessness:
+                tier = random.choice(["Basic", "Premium", "Ultra", "Cancelled", "Cancelled"])
+    rows += [("shared", random.choice(_TIERS), *row[2:]) for row in rows[::2]]
+    for number in range(300):
+        moment = datetime(2024, 1, 1) + timedelta(days=number)
+        rows.append(("script", ("Basic", "Ultra")[number % 2], moment.date(), moment))
+    rows += _events(random, [row[3] for row in random.sample(rows, 80)], count=300)
+    known = [(f"{user:010d}", "Basic", date(2022, 1, 1), True, None) for user in range(0, users, 2)]
+    return write_dataset(folder, subscription_events=rows, user_profiles=known + _versions(random))
+
+
+def _events(random: Random, moments: list[datetime], count: int = 1_500) -> list[tuple]:
     rows = []
-    for _ in range(1_500):
+    for _ in range(count):
         landed = random.choice(moments)
         day = landed.date() - timedelta(days=random.choice([0, 0, 0, 1, 2, 7, 8, 45, 46, 400, -3]))
         if random.random() < 0.04:
@@ -149,6 +172,7 @@ def _line(random: Random, month: int) -> str:
         choices["billing"] += [{"cycle": 12, "amount": 9.99}, {"amount": "9.99"}, "none"]
         choices["addons"] += [["vault", None], [1, {"a": 2}], "[1]"]
         choices["Channel"] = ["shouted"]
+        choices["plan"] = ["Basic", "Ultra", "Gold", ["Basic"]]
     fields = [(name, random.choice(values)) for name, values in choices.items()]
     sent = dict(random.sample(fields, len(fields) - random.choice([0, 0, 1, 3])))
     return random.choice(["", " \t"]) + json.dumps(sent, ensure_ascii=random.random() < 0.5)

@@ -1,13 +1,17 @@
 """Comparing results, and building small tables."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tierlake import Table
 from tierlake.sources.literals import literal_rows
 
 TABLES = ("subscription_events", "landing_lines", "user_profiles", "tier_prices", "job_runs")
@@ -30,6 +34,41 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return literal_rows(spark, [tuple(map(read, row, kinds)) for row in rows], schema)
 
 
+def store(spark: SparkSession, path: str, schema: str, rows: Iterable[Sequence]) -> Table:
+    """Append a few rows to the table at `path`."""
+    table = Table(spark, path)
+    table.append(frame(spark, schema, rows).coalesce(2))
+    return table
+
+
+def land(folder: str, name: str, *lines: tuple | dict | str, ending: str = "\n") -> None:
+    """Drop a landing file. A tuple stands for user, tier and date, and text is sent as it is."""
+
+    def as_text(line: tuple | dict | str) -> str:
+        if isinstance(line, tuple):
+            line = dict(zip(("user_id", "subscription_tier", "transaction_date"), line))
+        return line if isinstance(line, str) else json.dumps(line)
+
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    Path(folder, name).write_text("\n".join(map(as_text, lines)) + ending, encoding="utf-8")
+
+
+def failing(rows: DataFrame, condition: str) -> DataFrame:
+    """The same rows, but a job that reaches one which meets the `condition` fails."""
+    return rows.where(F.assert_true(~F.expr(condition), F.lit("made to fail")).isNull())
+
+
+def corrupt_files(folder: str) -> None:
+    """Overwrite the Parquet files below a folder with made-up bytes, so that reading one fails."""
+    for file in Path(folder).rglob("part-*.parquet"):
+        file.write_bytes(b"made-up bytes in place of Parquet")
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, without the first draft that adaptive execution prints after it."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame) -> Counter:
     """The rows with their numbers of copies; dates and timestamps come as ISO text."""
     return Counter(
@@ -55,6 +94,19 @@ def run_sql(data_dir: str, statement: str) -> list[tuple]:
         return connection.execute(statement).fetchall()
 
 
+def fail_once(monkeypatch, path: str) -> None:
+    """Stop the next job that is about to publish the table at `path`, as a crash would."""
+    commit = Table.commit
+
+    def stop(table: Table, *args, **kwargs) -> None:
+        if table.root.uri != path:
+            return commit(table, *args, **kwargs)
+        monkeypatch.setattr(Table, "commit", commit)
+        raise InterruptedError("made to stop")
+
+    monkeypatch.setattr(Table, "commit", stop)
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Same column names, types and rows; doubles may differ in their last few digits."""
     with connect(data_dir) as connection:

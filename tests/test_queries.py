@@ -1,49 +1,61 @@
-"""Every query with a fully determined result equals its SQL, on real, messy and empty tables."""
+"""Every query with a fully determined result equals its SQL on real, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from tierlake.queries.catalog import QUERIES
 
 # Plan nodes that pair all rows with each other or send rows through Python.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# What the queries without SQL return for empty tables, where that is more than no row.
+ROWS_WITHOUT_INPUT = {
+    "layer_validation_report": 10,
+    "approx_distinct_users": 1,
+    "approx_rolling_users": 731,
+    "sampled_mrr_estimate": 3,
+}
+
 
 def sql_of(name):
     module = f"{QUERIES[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-WITH_SQL = [name for name in QUERIES if sql_of(name)]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_recorded_tables(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
-    assert_matches_sql(result, small_dir, sql_of(name))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
-
-
-@pytest.mark.usefixtures("split_small_keys")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), messy_dir, sql_of(name))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, empty_dir, sql_of(name))
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not [node for node in UNSCALABLE_NODES if node in plan_of(result)]
+    if statement := sql_of(name):
+        assert_matches_sql(result, data_dir, statement)
     else:
-        fixed_rows = {
-            "layer_validation_report": 10,
-            "approx_distinct_users": 1,
-            "approx_rolling_users": 731,
-            "sampled_mrr_estimate": 3,
-        }
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+        assert len(result.collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, run side by side because one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["dataset"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (dataset, name): pool.submit(check, spark, request.getfixturevalue(f"{dataset}_dir"), name)
+        for dataset, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(
+    ("dataset", "name"),
+    [
+        (dataset, name)
+        for dataset in ("small", "messy", "empty")
+        for name in QUERIES
+        if sql_of(name) or dataset == "empty"
+    ],
+)
+def test_query(outcomes, dataset, name):
+    outcomes[dataset, name].result()
