@@ -81,6 +81,24 @@ def with_next_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return dated.join(calendar, picks_up, "left").select(*rows.columns, NEXT_RUN)
 
 
+def waits_by_run(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per successful run that found new events: how many, and how long they had waited for it.
+
+    Long waits show where failed or missing runs left the reports stale. Events that no run has
+    picked up yet are counted in a row with a null `run_started_at`.
+    """
+    seconds = (F.col(NEXT_RUN) - F.col(LANDED)).cast("long")
+    return (
+        with_next_run(events.select(LANDED), runs)
+        .groupBy(F.col(NEXT_RUN).alias("run_started_at"))
+        .agg(
+            F.count("*").alias("event_count"),
+            (F.avg(seconds) / 3600).alias("mean_wait_hours"),
+            (F.max(seconds) / 3600).alias("max_wait_hours"),
+        )
+    )
+
+
 def unrecorded_tiers(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Tiers that became known and were replaced before any successful run could record them.
 

@@ -132,6 +132,66 @@ def paying_survival(events: DataFrame, through: date, prices: Prices = LIST_PRIC
     )
 
 
+def trial_outcomes(
+    events: DataFrame,
+    through: date,
+    trial_tier: str = "Trial",
+    within_days: int = 45,
+    prices: Prices = LIST_PRICES,
+) -> DataFrame:
+    """Per month in which users began their first trial: how many went on to pay, and how soon.
+
+    `first_mrr` totals the prices of the first tiers they paid for. Trials that began less than
+    `within_days` before `through` can still add to `converted_in_time`.
+    """
+    first_trial = F.min(F.when(F.col(TIER) == trial_tier, F.col(DATE))).over(per_user(DATE))
+    paid = F.col("first_paid")
+    days = F.datediff(paid[DATE], "trial_start")
+    return (
+        daily_tiers(events, through)
+        .withColumn("trial_start", first_trial)
+        .where(F.isnotnull("trial_start"))
+        .groupBy(USER, "trial_start")
+        .agg(F.min(F.when(is_paid(TIER, prices), F.struct(DATE, TIER))).alias("first_paid"))
+        .groupBy(F.trunc("trial_start", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("trials"),
+            F.count(paid).alias("converted"),
+            F.count_if(days <= within_days).alias("converted_in_time"),
+            F.avg(days).alias("mean_days_to_convert"),
+            money(F.sum(price_of(paid[TIER], prices))).alias("first_mrr"),
+        )
+    )
+
+
+def win_backs(events: DataFrame, through: date, prices: Prices = LIST_PRICES) -> DataFrame:
+    """Per month and unpaid tier that paying users left for: the MRR lost, and how much came back.
+
+    Every lapse counts, also several of one user. It is won back by the user's next paid tier up
+    to `through`, at that tier's price.
+    """
+    timeline, price, price_before = per_user(DATE), F.col("price"), F.col("price_before")
+    turning_points = (
+        daily_tiers(events, through)
+        .withColumn("price", price_of(TIER, prices))
+        .withColumn("price_before", F.lag(price).over(timeline))
+        .where((price > 0) != (price_before > 0))
+    )
+    back = F.col("back")
+    return (
+        turning_points.withColumn("back", F.lead(F.struct(DATE, price)).over(timeline))
+        .where(price_before > 0)
+        .groupBy(F.trunc(DATE, "month").alias("month_start"), F.col(TIER).alias("left_for"))
+        .agg(
+            F.count("*").alias("lapses"),
+            money(F.sum(price_before)).alias("lost_mrr"),
+            F.count(back).alias("won_back"),
+            money(F.sum(back["price"])).alias("won_back_mrr"),
+            F.avg(F.datediff(back[DATE], DATE)).alias("mean_days_away"),
+        )
+    )
+
+
 def lifetimes(events: DataFrame, period: Period, prices: Prices = LIST_PRICES) -> DataFrame:
     """Each user's life up to the end of the period, and the days and revenue paid within it."""
     price = F.col("price")

@@ -1,14 +1,14 @@
 """Monthly recurring revenue (MRR) from the tier history. Users are counted first, priced after."""
 
-import string
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.analytics.timeline import TIER_HISTORY
 from tierlake.functions.dates import Period, days_in_month, month_of, month_start
 from tierlake.functions.pricing import LIST_PRICES, Prices, is_paid, money, price_of
+from tierlake.functions.text import plain_name
 from tierlake.operators.intervals import SINCE, UNTIL, clip_spans, effective_spans, versions_on
 from tierlake.operators.scd2 import active_versions
 from tierlake.schema import DATE, TIER, USER
@@ -16,8 +16,10 @@ from tierlake.schema import DATE, TIER, USER
 USERS = "total_active_users"
 REPORT_DATE = "report_date"
 
-# Space, tab and no-break space.
-_PADDING = " \t "
+
+def active_subscribers(history: DataFrame) -> DataFrame:
+    """The rows of a history that count towards MRR: the active versions that have a user."""
+    return active_versions(history).where(F.isnotnull(USER))
 
 
 def mrr_by_tier(subscribers: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
@@ -76,46 +78,12 @@ def prorated_revenue(history: DataFrame, period: Period, prices: Prices = LIST_P
     )
 
 
-def mrr_under_price_books(history: DataFrame, price_books: DataFrame, list_day: date) -> DataFrame:
-    """MRR of the active versions under each price book.
-
-    `list_mrr` charges everyone the price of `list_day`, and `locked_mrr` the price of the day on
-    which their version began. A price holds until the book's next one for the tier; without a
-    price the tier is free.
-    """
-    schedules = price_books.groupBy("price_book", TIER).agg(
-        F.collect_list(F.struct("valid_from", "tier_price")).alias("schedule")
-    )
-
-    def price_on(day: Column) -> Column:
-        started = F.filter("schedule", lambda price: price["valid_from"] <= day)
-        return F.array_max(started)["tier_price"]
-
-    books = price_books.agg(F.collect_set("price_book")).scalar()
-    rows, list_price = F.col("count"), price_on(F.lit(list_day))
-    return (
-        _active_users(history)
-        .groupBy(TIER, DATE)
-        .count()
-        .withColumn("books", books)
-        .withColumn("price_book", F.explode("books"))
-        .join(schedules, ["price_book", TIER], "left")
-        .groupBy("price_book", TIER)
-        .agg(
-            F.sum(rows).alias(USERS),
-            money(F.max(list_price)).alias("list_price"),
-            money(F.sum(rows * list_price)).alias("list_mrr"),
-            money(F.sum(rows * price_on(F.col(DATE)))).alias("locked_mrr"),
-        )
-    )
-
-
 def mrr_subtotals(history: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
     """MRR of the active versions by tier and start year, with all subtotals and the grand total.
 
     `all_tiers` and `all_years` tell a subtotal from a group whose tier or year is null.
     """
-    active = _active_users(history).select(
+    active = active_subscribers(history).select(
         USER, TIER, F.year(DATE).alias("start_year"), price_of(TIER, prices).alias("price")
     )
     # Spark's cube of no rows has no grand total, so one row that counts for nothing is added.
@@ -140,14 +108,10 @@ def unpriced_tiers(history: DataFrame, prices: Prices = LIST_PRICES) -> DataFram
 
     A misspelling differs from a priced tier by padding and by the case of the letters A to Z.
     """
-
-    def fold(tier: Column) -> Column:
-        trimmed = F.btrim(tier, F.lit(_PADDING))
-        return F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-
-    likely = F.coalesce(*(F.when(fold(F.col(TIER)) == fold(F.lit(tier)), tier) for tier in prices))
+    spelling = plain_name(TIER)
+    likely = F.coalesce(*(F.when(spelling == plain_name(F.lit(tier)), tier) for tier in prices))
     return (
-        _active_users(history)
+        active_subscribers(history)
         .where(F.isnull(TIER) | ~is_paid(TIER, prices))
         .groupBy(TIER)
         .agg(F.count("*").alias("active_rows"))
@@ -156,10 +120,6 @@ def unpriced_tiers(history: DataFrame, prices: Prices = LIST_PRICES) -> DataFram
     )
 
 
-def _active_users(history: DataFrame) -> DataFrame:
-    return active_versions(history).where(F.isnotnull(USER))
-
-
 def _priced(counts: DataFrame, prices: Prices) -> DataFrame:
     price = price_of(TIER, prices)
     amounts = {"tier_price": money(price), "total_mrr": money(F.col(USERS) * price)}

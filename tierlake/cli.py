@@ -1,5 +1,6 @@
 """The jobs as commands. Locations may be any address that Spark can read and write."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -26,6 +27,8 @@ _MEGABYTE = 1024**2
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a job refused to go on or a strict check failed."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tierlake").setLevel(logging.INFO)
     try:
         args.command(build_session(args.local), args)
     except LakeError as error:

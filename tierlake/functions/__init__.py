@@ -1 +1 @@
-"""Column expressions: prices, calendar arithmetic, JSON lines and type conversion."""
+"""Column expressions: prices, calendar arithmetic, text, JSON lines and type conversion."""

@@ -22,11 +22,6 @@ _KINDS = {
 }
 
 
-def is_blank(text: Column | str, padding: str = " \t") -> Column:
-    """Whether the text is empty or holds nothing but `padding` characters."""
-    return F.btrim(text, F.lit(padding)) == ""
-
-
 def with_json_object(
     rows: DataFrame, name: str, line: str, fields: StructType | MapType
 ) -> DataFrame:

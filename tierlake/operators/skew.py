@@ -19,8 +19,8 @@ COPY_NO = "_copy_no"
 PRECEDING = "_preceding"
 
 SLOTS = 16_384
-# A key with fewer rows than this is never worth splitting.
-MIN_HOT_ROWS = 50_000
+# The session setting for the number of rows up to which a key is never worth splitting.
+MIN_HOT_ROWS = "spark.tierlake.minHotRows"
 
 
 class KeyLoad:
@@ -34,6 +34,7 @@ class KeyLoad:
         self._slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
         sizes = rows.groupBy(self._slot.alias("slot")).count().toArrow().to_pydict()
         self._sizes = dict(zip(sizes["slot"], sizes["count"]))
+        self._min_hot_rows = _min_hot_rows(rows)
         self.total = sum(sizes["count"])
 
     def may_exceed(self, row_count: float) -> Column:
@@ -42,7 +43,7 @@ class KeyLoad:
 
     def is_hot(self) -> Column:
         """True for keys that are far busier than the rest, and large enough for it to matter."""
-        return self.may_exceed(max(MIN_HOT_ROWS, 4 * self.total / SLOTS))
+        return self.may_exceed(max(self._min_hot_rows, 4 * self.total / SLOTS))
 
 
 def aggregate_within_keys(
@@ -103,6 +104,8 @@ def running_aggregate(
         rows.where(hot)
         .groupBy(*rows.columns)
         .agg(F.count("*").alias(COPIES))
+        # Always true. Both uses below then need the count, so they share one scan and shuffle.
+        .where(F.col(COPIES) > 0)
         .withColumns({"_block": F.struct(*blocks), "_value": value})
     )
     # One extra row per block, sorted to its front, brings in the total of the earlier blocks.
@@ -123,7 +126,7 @@ def running_aggregate(
 
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row `COPIES` times, numbered from 1 in `COPY_NO`; many tasks share a long run."""
-    chunk = MIN_HOT_ROWS
+    chunk = _min_hot_rows(rows)
     copies = F.col(COPIES)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     short_runs = rows.where(copies <= chunk).withColumn("_from", F.lit(1).cast("long"))
@@ -137,6 +140,10 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return short_runs.union(long_runs).withColumn(COPY_NO, F.explode(numbers)).drop("_from")
 
 
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "50000"))
+
+
 def _earlier(partition_by: Sequence[str], order_by: Sequence[Column | str]) -> WindowSpec:
     window = Window.partitionBy(*partition_by).orderBy(*order_by)
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tierlake.functions.json_text import is_blank, iso_date, with_json_object
+from tierlake.functions.json_text import iso_date, with_json_object
+from tierlake.functions.text import is_blank
 from tierlake.schema import DATE, EVENT_COLUMNS, FILE, LINE, LINE_NO, TIER, USER
 from tierlake.sources.scratch import materialize
 from tierlake.sources.table import Table

@@ -1,15 +1,26 @@
-"""Checks of what the senders deliver: field types, resent files, conflicts and volume."""
+"""Checks of what the senders deliver: fields, ids, resent files, conflicts and volume."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
-from tierlake.analytics.timeline import complete_events, hot_users, per_user
-from tierlake.functions.json_text import json_kind
+from tierlake.analytics.timeline import (
+    complete_events,
+    event_order,
+    hot_users,
+    latest_events,
+    per_user,
+)
+from tierlake.functions.json_text import json_kind, with_json_object
+from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
+from tierlake.functions.text import plain_id
 from tierlake.operators.skew import aggregate_within_keys
 from tierlake.schema import DATE, FILE, LANDED, LINE, TIER, USER
 from tierlake.sources.landing import top_level_fields
+from tierlake.sources.scratch import materialize
 
 
 def schema_drift(lines: DataFrame, baseline_before: date) -> DataFrame:
@@ -35,6 +46,49 @@ def schema_drift(lines: DataFrame, baseline_before: date) -> DataFrame:
     )
 
 
+def stand_in_fields(lines: DataFrame, field: str, values: Collection[str]) -> DataFrame:
+    """The fields that hold one of `field`'s usual `values` in lines that give it none.
+
+    This is what a renamed field looks like. Ingest reads such lines without complaint, and with
+    null in the field.
+    """
+    sent = F.col("sent")
+    texts = MapType(StringType(), StringType())
+    return (
+        with_json_object(lines.select(LANDED, LINE), "sent", LINE, texts)
+        .where(sent[field].isNull())
+        .select(LANDED, sent[USER].alias(USER), F.explode(sent).alias("field_name", "value"))
+        .where(F.col("value").isin(list(values)))
+        .groupBy("field_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(USER).alias("users"),
+            F.min(LANDED).alias("first_landed_at"),
+        )
+    )
+
+
+def duplicate_ids(events: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
+    """Ids that differ from another only by padding or leading zeros, so that MRR counts both.
+
+    Of an account's spellings, the one with the latest event is its `kept_id`. Each other one gets
+    a row with its own latest tier, and with that tier's price as `extra_mrr`.
+    """
+    newest = F.max(F.struct(*event_order(events), USER))
+    named = latest_events(events).withColumn("account", plain_id(USER))
+    spellings = materialize(named.where(F.col("account") != ""), "spellings")
+    split_accounts = (
+        spellings.groupBy("account")
+        .agg(newest[USER].alias("kept_id"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        spellings.join(split_accounts, "account")
+        .where(F.col(USER) != F.col("kept_id"))
+        .select(USER, "kept_id", TIER, money(price_of(TIER, prices)).alias("extra_mrr"))
+    )
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Files with the same lines, equally often and in any order, as a file that landed earlier.
 
@@ -43,7 +97,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
     and no text is shuffled. Two different files collide with a chance of about 2**-120.
     """
     slices = [F.conv(F.substring("digest", at, 15), 16, 10).cast("decimal(20,0)") for at in (1, 16)]
-    files = (
+    fingerprints = (
         lines.withColumn("digest", F.sha2(LINE, 256))
         .groupBy(FILE)
         .agg(
@@ -52,7 +106,7 @@ def resent_files(lines: DataFrame) -> DataFrame:
             F.array(*map(F.sum, slices)).alias("sums"),
         )
     )
-    content = ["line_count", "sums"]
+    files, content = materialize(fingerprints, "fingerprints"), ["line_count", "sums"]
     first = F.min(F.struct(LANDED, FILE))[FILE]
     originals = files.groupBy(*content).agg(first.alias("original_file"))
     return (

@@ -10,8 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tierlake.analytics.revenue import USERS, mrr_by_tier
 from tierlake.analytics.timeline import latest_events
 from tierlake.errors import CheckFailedError
-from tierlake.functions.json_text import is_blank
 from tierlake.functions.pricing import LIST_PRICES, Prices, money
+from tierlake.functions.text import is_blank
 from tierlake.operators.scd2 import active_versions
 from tierlake.operators.sets import union_feeds
 from tierlake.schema import END, EVENT_SCHEMA, HISTORY_SCHEMA, TIER, USER

@@ -32,6 +32,16 @@ def paying_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.paying_survival(Dataset(spark, data_dir).events, EVENT_PERIOD.last)
 
 
+def trial_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of first trial: how many users went on to pay, how soon, and with what MRR."""
+    return journeys.trial_outcomes(Dataset(spark, data_dir).events, EVENT_PERIOD.last)
+
+
+def win_back_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and way of leaving: the MRR that lapsed, and how much of it came back how soon."""
+    return journeys.win_backs(Dataset(spark, data_dir).events, EVENT_PERIOD.last)
+
+
 def user_lifetime_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first date, current tier, upgrades, downgrades, paid days and revenue."""
     return journeys.lifetimes(Dataset(spark, data_dir).events, EVENT_PERIOD)

@@ -91,3 +91,34 @@ SELECT user_id, subscription_tier, transaction_date AS last_event_date,
        {sql.price()}::DOUBLE AS mrr_at_risk
 FROM {sql.latest()} WHERE mrr_at_risk > 0 AND days_silent > 90
 """
+
+TRIAL_CONVERSION = f"""
+WITH days AS {sql.daily("2024-12-31")},
+trials AS (
+    SELECT user_id, min(transaction_date) AS began FROM days
+    WHERE subscription_tier = 'Trial' GROUP BY user_id),
+outcomes AS (
+    SELECT began, min(transaction_date) - began AS waited,
+           arg_min(subscription_tier, transaction_date) AS first_paid
+    FROM trials LEFT JOIN days ON days.user_id = trials.user_id AND transaction_date > began
+         AND subscription_tier IN {sql.PAID_TIERS}
+    GROUP BY trials.user_id, began)
+SELECT date_trunc('month', began)::DATE AS month_start, count(*) AS trials,
+       count(waited) AS converted, count(*) FILTER (waited <= 45) AS converted_in_time,
+       avg(waited) AS mean_days_to_convert, sum({sql.price("first_paid")})::DOUBLE AS first_mrr
+FROM outcomes GROUP BY ALL
+"""
+
+WIN_BACK_REPORT = f"""
+WITH days AS (SELECT *, {sql.price()} AS price FROM {sql.daily("2024-12-31")}),
+lapses AS (
+    SELECT *, lag(price) OVER (PARTITION BY user_id ORDER BY transaction_date) AS lost
+    FROM days QUALIFY lost > 0 AND price = 0)
+SELECT date_trunc('month', l.transaction_date)::DATE AS month_start,
+       l.subscription_tier AS left_for, count(*) AS lapses, sum(lost)::DOUBLE AS lost_mrr,
+       count(back.price) AS won_back, coalesce(sum(back.price), 0)::DOUBLE AS won_back_mrr,
+       avg(back.transaction_date - l.transaction_date) AS mean_days_away
+FROM lapses l ASOF LEFT JOIN (FROM days WHERE price > 0) back
+     ON back.user_id = l.user_id AND l.transaction_date < back.transaction_date
+GROUP BY ALL
+"""

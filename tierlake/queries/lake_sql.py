@@ -47,3 +47,11 @@ SELECT run_no, bronze_rows, new_users, changed_users,
        silver_rows, active_rows, expired_rows, mrr::DOUBLE AS total_mrr
 FROM (FROM audit_1 UNION ALL FROM audit_2 UNION ALL FROM audit_3 UNION ALL FROM audit_4)
 """
+
+# The five values of a validation report in which every layer can be read.
+LAYER_COUNTS = f"""
+SELECT (SELECT count(*) FROM subscription_events),
+       count(*), count(*) FILTER (is_active), count(*) FILTER (NOT is_active),
+       (SELECT count(*) FROM ({sql.report("(FROM user_profiles WHERE is_active)")}))
+FROM user_profiles
+"""

@@ -68,13 +68,17 @@ SELECT user_id, {_STATE} AS state FROM {sql.tiers_on(sql.month_ends("2024-12-31"
 """
 
 
-def states_known_on(day: str, landed_before: str) -> str:
-    """Each user's state on `day`, by the events that landed before the other date."""
+def _states_known_on(day: str, landed_before: str) -> str:
     known = f"""(FROM subscription_events WHERE {sql.COMPLETE}
                  AND transaction_date <= DATE '{day}' AND landed_at < DATE '{landed_before}')"""
     return f"SELECT user_id, {_STATE} AS state FROM {sql.latest(known)}"
 
 
+# Each user's state at a month end, as far as the churn model and the next-tier model can know it.
+STATES_IN_SEPTEMBER = _states_known_on("2024-09-30", landed_before="2024-10-01")
+STATES_IN_OCTOBER = _states_known_on("2024-10-31", landed_before="2024-12-01")
+STATES_IN_NOVEMBER = _states_known_on("2024-11-30", landed_before="2024-12-01")
+
 TIER_SHARES = f"""
 SELECT user_id, avg((state = 'Basic')::INT) AS basic_share,
        avg((state = 'Premium')::INT) AS premium_share, avg((state = 'Ultra')::INT) AS ultra_share,

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.analytics.arrivals import lateness_by_day, unrecorded_tiers
+from tierlake.analytics.arrivals import lateness_by_day, unrecorded_tiers, waits_by_run
 from tierlake.analytics.revenue import mrr_by_tier
+from tierlake.functions.pricing import LIST_PRICES
 from tierlake.operators.scd2 import active_versions
-from tierlake.quality.feed import conflicting_dates, resent_files, schema_drift, volume_anomalies
+from tierlake.quality import feed
 from tierlake.quality.history import history_faults
 from tierlake.quality.layers import check_schemas, reconcile_counts, reconcile_mrr
 from tierlake.queries.revenue import gold_mrr_report
 from tierlake.queries.settings import DROP_CUTOFFS
+from tierlake.schema import TIER
 from tierlake.sources.dataset import Dataset
 
 
@@ -37,17 +39,27 @@ def history_interval_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields and value kinds that the first drop of landing files did not have."""
-    return schema_drift(Dataset(spark, data_dir).lines, baseline_before=DROP_CUTOFFS[0])
+    return feed.schema_drift(Dataset(spark, data_dir).lines, baseline_before=DROP_CUTOFFS[0])
+
+
+def renamed_tier_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that name a paid tier in lines without a tier, whose revenue the report misses."""
+    return feed.stand_in_fields(Dataset(spark, data_dir).lines, TIER, LIST_PRICES)
+
+
+def duplicate_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Padded or zero-led spellings of another user's id, and the MRR counted twice for them."""
+    return feed.duplicate_ids(Dataset(spark, data_dir).events)
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing files that repeat an earlier one under a new name, which ingest would load twice."""
-    return resent_files(Dataset(spark, data_dir).lines)
+    return feed.resent_files(Dataset(spark, data_dir).lines)
 
 
 def same_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates on which a user has several tiers, and what decides between them."""
-    return conflicting_dates(Dataset(spark, data_dir).events)
+    return feed.conflicting_dates(Dataset(spark, data_dir).events)
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +73,12 @@ def missed_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrecorded_tiers(data.events, data.runs)
 
 
+def refresh_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per successful run, the events it picked up and how many hours they had waited for it."""
+    data = Dataset(spark, data_dir)
+    return waits_by_run(data.events, data.runs)
+
+
 def landing_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's landed events against the median of the four weeks before: outages and replays."""
-    return volume_anomalies(Dataset(spark, data_dir).events)
+    return feed.volume_anomalies(Dataset(spark, data_dir).events)

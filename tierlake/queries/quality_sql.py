@@ -148,3 +148,30 @@ SELECT *, if(count(*) OVER w >= 7, median(event_count) OVER w, NULL) AS baseline
             WHEN event_count > baseline * 2 THEN 'high' ELSE 'ok' END AS status
 FROM counts WINDOW w AS (ORDER BY landing_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
 """
+
+RENAMED_TIER_FIELDS = f"""
+SELECT field_name, count(*) AS line_count, count(DISTINCT user_id) AS users,
+       min(landed_at) AS first_landed_at
+FROM (SELECT user_id, landed_at, unnest(json_keys(doc)) AS field_name,
+             unnest(doc ->> '$.*') AS field_value
+      FROM {sql.PARSED_LINES} WHERE doc IS NOT NULL AND subscription_tier IS NULL)
+WHERE field_value IN {sql.PAID_TIERS} GROUP BY field_name
+"""
+
+DUPLICATE_ACCOUNT_IDS = f"""
+SELECT user_id,
+       first_value(user_id) OVER (PARTITION BY account ORDER BY {sql.NEWEST_FIRST}, user_id DESC)
+           AS kept_id,
+       subscription_tier, {sql.price()}::DOUBLE AS extra_mrr
+FROM (SELECT *, ltrim(trim(user_id, ' ' || chr(9) || chr(160)), '0') AS account FROM {sql.latest()})
+WHERE account <> '' QUALIFY user_id <> kept_id
+"""
+
+REFRESH_WAIT_REPORT = """
+SELECT started_at AS run_started_at, count(*) AS event_count,
+       avg(floor(epoch(started_at - landed_at))) / 3600 AS mean_wait_hours,
+       max(floor(epoch(started_at - landed_at))) / 3600 AS max_wait_hours
+FROM subscription_events
+ASOF LEFT JOIN (FROM job_runs WHERE outcome = 'succeeded') ON landed_at <= started_at
+GROUP BY started_at
+"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.analytics import movements, revenue
+from tierlake.analytics import movements, price_books, revenue
 from tierlake.analytics.timeline import latest_events
 from tierlake.functions.dates import Period
 from tierlake.plans.revenue import preview_report, refresh_daily_series, refresh_report
@@ -49,7 +49,13 @@ def prorated_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def mrr_by_price_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR under each price book, at list price and at the price when each version began."""
     data = Dataset(spark, data_dir)
-    return revenue.mrr_under_price_books(data.history, data.price_books, HISTORY_PERIOD.last)
+    return price_books.mrr_under_price_books(data.history, data.price_books, HISTORY_PERIOD.last)
+
+
+def mrr_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in MRR under each price book, split into user growth and repricing."""
+    data = Dataset(spark, data_dir)
+    return price_books.price_and_volume_effects(data.history, data.price_books, HISTORY_PERIOD)
 
 
 def mrr_cube(spark: SparkSession, data_dir: str) -> DataFrame:

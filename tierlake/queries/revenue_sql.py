@@ -121,3 +121,25 @@ SELECT month_end, count(base) AS base_users, coalesce(sum(base), 0)::DOUBLE AS b
 FROM {sql.month_ends("2024-01-01", "2024-12-31")} LEFT JOIN pairs USING (month_end)
 GROUP BY month_end
 """
+
+MRR_PRICE_VOLUME_BRIDGE = f"""
+WITH ends AS (SELECT month_end AS day FROM {sql.month_ends("2020-12-31", "2023-06-30")}),
+users AS (
+    SELECT day, subscription_tier, count(*) AS users FROM {sql.versions_on("ends")} GROUP BY ALL),
+cells AS (
+    SELECT price_book, subscription_tier, day AS month_end,
+           last_day(day - INTERVAL 1 MONTH) AS opened,
+           coalesce(arg_max(tier_price, valid_from) FILTER (valid_from <= opened), 0) AS old_price,
+           coalesce(arg_max(tier_price, valid_from) FILTER (valid_from <= day), 0) AS new_price
+    FROM tier_prices JOIN ends ON day > DATE '2020-12-31' GROUP BY 1, 2, 3, 4),
+counted AS (
+    SELECT cells.*, coalesce(old.users, 0) AS old_users, coalesce(new.users, 0) AS new_users
+    FROM cells
+    LEFT JOIN users old ON old.day = opened AND old.subscription_tier = cells.subscription_tier
+    LEFT JOIN users new ON new.day = month_end AND new.subscription_tier = cells.subscription_tier)
+SELECT price_book, month_end, sum(old_users * old_price)::DOUBLE AS opening_mrr,
+       sum((new_users - old_users) * old_price)::DOUBLE AS volume_effect,
+       sum(new_users * (new_price - old_price))::DOUBLE AS price_effect,
+       sum(new_users * new_price)::DOUBLE AS closing_mrr
+FROM counted WHERE old_users + new_users > 0 GROUP BY ALL
+"""

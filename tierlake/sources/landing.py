@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
-from tierlake.functions.json_text import is_blank, iso_date, json_shape, with_json_object
+from tierlake.functions.json_text import iso_date, json_shape, with_json_object
+from tierlake.functions.text import is_blank
 from tierlake.schema import CORRUPT, DATE, EVENT_COLUMNS, EVENT_SCHEMA, LINE
 from tierlake.sources.json_schema import parsed_form, stored_form
 from tierlake.sources.location import Location
