@@ -2,10 +2,12 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, land
+from tests.support import EVENT, LANDED_EVENT, VERSION, assert_matches_sql, assert_rows, land, store
 from tierlake import cli, read_table
 from tierlake.queries.revenue_sql import MRR_CUBE
 
+JAN, FEB, MAR = "2026-01-01", "2026-02-01", "2026-03-01"
+
 
 @pytest.fixture
 def tierlake(spark, monkeypatch):
@@ -50,3 +52,64 @@ def test_a_missing_table_is_a_message_and_an_exit_code(tierlake, path, capsys):
 def test_a_query_is_written_where_asked(spark, tierlake, messy_dir, path):
     assert tierlake("query", "mrr_cube", messy_dir, "--output", path) == 0
     assert_matches_sql(spark.read.parquet(path), messy_dir, MRR_CUBE)
+
+
+def test_exported_events_are_judged_by_the_quarantine(spark, tierlake, lake, tmp_path):
+    # The corrupt line is made up for the test.
+    rows = [("1", "Basic", JAN, None), ("2", None, JAN, None), (None, None, None, "cut off")]
+    store(spark, lake.bronze, f"{EVENT}, corrupt_record string", rows)
+    assert tierlake("export", lake.bronze, lake.landing) == 0
+    assert tierlake("quarantine", lake.landing, tmp_path / "accepted", tmp_path / "refused") == 0
+    assert_rows(read_table(spark, tmp_path / "accepted").select("user_id"), [("1",)])
+    assert_rows(read_table(spark, tmp_path / "refused").select("reason"), [("no_tier",)])
+
+
+def test_a_history_is_rebuilt_corrected_and_reported_by_day(spark, tierlake, lake, tmp_path):
+    events = [("1", "Basic", JAN, JAN), ("1", "Basic", MAR, FEB), ("1", "Ultra", FEB, MAR)]
+    runs, series, changes = (str(tmp_path / name) for name in ("runs", "series", "changes"))
+    store(spark, lake.bronze, LANDED_EVENT, events)
+    store(spark, runs, "started_at timestamp_ntz, outcome string", [(JAN, "succeeded")])
+    assert tierlake("backfill", lake.bronze, runs, lake.silver) == 0
+    assert tierlake("series", lake.silver, series, "2026-01-31", FEB) == 0
+    assert tierlake("splice", lake.bronze, lake.silver) == 0
+    assert tierlake("series", lake.silver, series, "2026-01-31", FEB) == 0
+
+    assert tierlake("diff", series, "--output", changes) == 0
+    restated = spark.read.parquet(changes).select("report_date", "total_mrr", "copies_after")
+    assert_rows(restated, [(FEB, 9.99, 0), (FEB, 29.99, 1)])
+
+
+def test_a_merge_is_given_as_sql(spark, tierlake, lake, path, capsys):
+    target = store(spark, path, EVENT, [("1", "Basic", JAN), ("2", "Basic", MAR)])
+    store(spark, lake.bronze, EVENT, [(user, "Ultra", FEB) for user in "123"])
+    match = "--on", "target.user_id = source.user_id"
+    newer = "--update-if", "source.transaction_date > target.transaction_date"
+    update = "--set", "subscription_tier", "upper(source.subscription_tier)"
+    assert tierlake("merge", path, lake.bronze, *match, *newer, *update) == 0
+    expected = [("1", "ULTRA", JAN), ("2", "Basic", MAR), ("3", "Ultra", FEB)]
+    assert_rows(read_table(spark, path), expected)
+
+    assert tierlake("unused", path, "--keep-versions", 1) == 0
+    assert capsys.readouterr().out.splitlines() == target.paths(target.parts[0])
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        ("latest", "subscription_tier", ["Ultra"]),
+        ("history", "is_active", [True]),
+        ("spells", "event_count", [3]),
+        ("distinct", "subscription_tier", ["Basic", "Ultra"]),
+        ("report", "total_mrr", [29.99]),
+        ("alerts", "mrr_change", [10.0]),
+        ("daily", "event_count", [2, 1]),
+        ("quality", "corrupt_share", [0.25] * 7),
+    ],
+)
+def test_each_stream_runs_on_landing_files(spark, tierlake, lake, path, job, column, expected):
+    # Dated ahead, so that no event is late. The cut-off line is made up for the test.
+    sign_up, upgrade = ("1", "Basic", "2099-01-01"), ("1", "Ultra", "2099-02-01")
+    land(lake.landing, "1.json", sign_up, sign_up, upgrade, "{")
+    store(spark, lake.silver, VERSION, [("1", "Premium", JAN, True, None)])
+    assert tierlake("stream", job, lake.landing, path, "--history", lake.silver) == 0
+    assert_rows(read_table(spark, path).select(column), [(value,) for value in expected])

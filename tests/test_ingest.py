@@ -14,7 +14,7 @@ from tierlake import Table, compact, export_events, ingest, learn_schema, read_t
 from tierlake.errors import LostProgressError
 from tierlake.plans.quarantine import quarantine_lines
 from tierlake.sources.json_schema import stored_form, widen
-from tierlake.sources.landing import parse_events
+from tierlake.sources.landing import parse_events, read_numbered_lines
 
 ANN = ("101", "Basic", "2026-01-01")
 BOB = ("102", "Premium", "2026-01-02")
@@ -192,6 +192,19 @@ def test_exported_events_are_ingested_unchanged(spark, lake):
     assert_rows(events_in(spark, lake), first + second)
 
 
+def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, lake):
+    texts = {"large.json": [f"line {n}" if n % 7 else "" for n in range(500)], "small.json": ["x"]}
+    for name, lines in texts.items():
+        land(lake.landing, name, *lines)
+    in_blocks = spark.newSession()
+    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", 300)
+    numbered = read_numbered_lines(in_blocks, lake.landing)
+    assert_rows(
+        numbered.select(F.substring_index("file_name", "/", -1), "line_no", "raw_line"),
+        [(name, *line) for name, lines in texts.items() for line in enumerate(lines, start=1)],
+    )
+
+
 def test_quarantine_completes_a_stopped_run_and_repeats_nothing(spark, tmp_path, monkeypatch):
     accepted, refused = str(tmp_path / "accepted"), str(tmp_path / "refused")
     good = '{"user_id": 1, "subscription_tier": "Gold", "transaction_date": "2026-01-01"}'

@@ -11,8 +11,9 @@ from tierlake.operators.skew import (
     COPIES,
     MIN_HOT_ROWS,
     PRECEDING,
-    KeyLoad,
     aggregate_within_keys,
+    find_busy_keys,
+    hot_keys,
     running_aggregate,
 )
 from tierlake.sources.dataset import Dataset
@@ -46,9 +47,10 @@ def largest_partition(result):
 
 
 def test_every_busy_key_is_found(rows):
-    load = KeyLoad(rows, ["key"])
-    assert load.total == ROWS
-    assert {row.key for row in rows.where(load.is_hot()).collect()} == {"hot", None}
+    busy = find_busy_keys(rows, ["key"], share=0.25)
+    assert busy.total_rows == ROWS
+    assert {row.key for row in rows.where(busy.matches).collect()} == {"hot"}
+    assert {row.key for row in rows.where(hot_keys(rows, ["key"])).collect()} == {"hot", None}
 
 
 @pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'"])

@@ -7,8 +7,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import LANDED_EVENT, assert_matches_sql, assert_rows, fail_once, frame
+from tests.support import (
+    LANDED_EVENT,
+    VERSION,
+    assert_matches_sql,
+    assert_rows,
+    fail_once,
+    frame,
+    store,
+)
 from tierlake import read_table
+from tierlake.errors import LostProgressError
 from tierlake.functions.dates import cutoffs_passed
 from tierlake.queries import streams_sql
 from tierlake.sources.dataset import Dataset
@@ -90,6 +99,12 @@ def test_a_streamed_history_ignores_an_event_behind_a_renewal(spark, run_with_st
     )
 
 
+def test_a_stream_refuses_a_history_that_it_did_not_build(spark, lake):
+    store(spark, lake.silver, VERSION, [("1", "Basic", "2026-01-01", True, None)])
+    with pytest.raises(LostProgressError):
+        subscribers.keep_history(stream_folder(spark, lake.landing, LANDED_EVENT), lake.silver)
+
+
 def test_rows_are_either_counted_or_set_aside(spark, tmp_path):
     counted = [("1", None, "2099-12-31", "2026-01-09"), (None, "Basic", "2026-01-02", "2026-01-09")]
     set_aside = [("1", "Basic", day, "2026-01-09 00:00:00") for day in ("2026-01-01", None)]

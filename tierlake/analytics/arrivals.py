@@ -115,6 +115,30 @@ def unrecorded_tiers(events: DataFrame, runs: DataFrame) -> DataFrame:
     return states.where(F.isnotnull("known_until"))
 
 
+def loss_by_cadence(events: DataFrame) -> DataFrame:
+    """How many of the tiers that became known a run per day, week, month or quarter would miss.
+
+    A run at the end of each such period records only a user's last tier in it. Weeks begin on
+    Monday. This is what less frequent runs cost in history, against what they save in compute.
+    """
+    day = F.to_date(LANDED)
+    periods = {"day": day, **{unit: F.trunc(day, unit) for unit in ("week", "month", "quarter")}}
+    known, missed = F.sum("count"), F.sum("count") - F.count("*")
+    return (
+        known_tier_changes(events)
+        .withColumns(periods)
+        .unpivot(USER, list(periods), "cadence", "period_start")
+        .groupBy(USER, "cadence", "period_start")
+        .count()
+        .groupBy("cadence")
+        .agg(
+            known.alias("known_tiers"),
+            missed.alias("missed_tiers"),
+            (missed / known).alias("missed_share"),
+        )
+    )
+
+
 def history_after_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
     """The history that one merge per successful run would have left, computed in a single pass.
 

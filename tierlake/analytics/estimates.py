@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierlake.analytics.timeline import complete_events, latest_events
 from tierlake.functions.dates import Period
 from tierlake.functions.pricing import LIST_PRICES, Prices, is_paid, money, price_of
-from tierlake.operators.skew import KeyLoad
+from tierlake.operators.skew import find_busy_keys
 from tierlake.schema import DATE, LANDED, TIER, USER
 
 # HyperLogLog with 2**14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
@@ -79,14 +79,13 @@ def heavy_users(events: DataFrame, share: float = 0.001) -> DataFrame:
     slot is heavy, so the result is exact although no count is kept for anyone else.
     """
     keyed = events.where(F.isnotnull(USER))
-    load = KeyLoad(keyed, [USER])
-    threshold = share * load.total
+    busy = find_busy_keys(keyed, [USER], share)
     return (
-        keyed.where(load.may_exceed(threshold))
+        keyed.where(busy.matches)
         .groupBy(USER)
         .agg(F.count("*").alias("approx_events"))
-        .where(F.col("approx_events") > threshold)
-        .withColumn("total_events", F.lit(load.total).cast("long"))
+        .where(F.col("approx_events") > share * busy.total_rows)
+        .withColumn("total_events", F.lit(busy.total_rows).cast("long"))
     )
 
 

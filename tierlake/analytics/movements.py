@@ -1,4 +1,4 @@
-"""How month-end MRR moves: by cause, by cohort, over a year, and once late events are counted."""
+"""How MRR moves: by cause, by cohort, over a year, and once late or pending events are counted."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tierlake.analytics.timeline import (
     MONTH,
     complete_events,
     each_month,
+    event_order,
     group_by_month,
     hot_users,
     month_end_spans,
@@ -14,6 +15,7 @@ from tierlake.analytics.timeline import (
 )
 from tierlake.functions.dates import Period, month_end, month_of, month_start
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
+from tierlake.operators.sets import union_feeds
 from tierlake.operators.skew import aggregate_within_keys
 from tierlake.schema import DATE, LANDED, TIER, USER
 
@@ -148,6 +150,36 @@ def yearly_retention(events: DataFrame, period: Period, prices: Prices = LIST_PR
     )
 
 
+def pending_impact(
+    events: DataFrame, pending: DataFrame, prices: Prices = LIST_PRICES
+) -> DataFrame:
+    """Per tier, how MRR from each user's latest event moves once the `pending` events are added.
+
+    A user who changes tier leaves one and joins another; a new user only joins.
+    """
+    event, now, after = F.struct(*event_order(events)), F.col("now"), F.col("after")
+    if_stored = F.when(F.col("origin") == "stored", event)
+    is_now, moves = F.col("view") == "now", F.col("moves")
+    gained = F.col("users_after") - F.col("users_now")
+    return (
+        union_feeds({"stored": events, "pending": pending})
+        .where(F.isnotnull(USER))
+        .groupBy(USER)
+        .agg(F.max(if_stored).alias("now"), F.max(event).alias("after"))
+        .withColumn("moves", now.isNull() | ~now[TIER].eqNullSafe(after[TIER]))
+        .unpivot("moves", ["now", "after"], "view", "event")
+        .where(F.isnotnull("event"))
+        .groupBy(F.col("event")[TIER].alias(TIER))
+        .agg(
+            F.count_if(is_now).alias("users_now"),
+            F.count_if(~is_now & moves).alias("joining"),
+            F.count_if(is_now & moves).alias("leaving"),
+            F.count_if(~is_now).alias("users_after"),
+        )
+        .withColumn("mrr_change", money(gained * price_of(TIER, prices)))
+    )
+
+
 def _carry_forward(changes: DataFrame, months: range) -> DataFrame:
     """Repeat monthly changes for every later month, so that summing a month gives its level."""
     later = F.explode(F.sequence("changed_in", F.lit(months[-1])))

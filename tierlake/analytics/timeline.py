@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import month_of, month_start
 from tierlake.operators.scd2 import Dimension, latest_rows, versions_from_observations
-from tierlake.operators.skew import KeyLoad, Measure, aggregate_within_keys
+from tierlake.operators.skew import Measure, aggregate_within_keys, hot_keys
 from tierlake.schema import DATE, LANDED, TIER, USER
 
 TIER_HISTORY = Dimension(keys=(USER,), tracked=(TIER,), effective=DATE, tie_breakers=(LANDED,))
@@ -32,7 +32,7 @@ def per_user(*order_by: str) -> WindowSpec:
 
 def hot_users(events: DataFrame) -> Column:
     """True for the accounts that flood the feed. Runs a job that reads only the ids."""
-    return KeyLoad(events, [USER]).is_hot()
+    return hot_keys(events, [USER])
 
 
 def complete_events(events: DataFrame, through: date | None = None) -> DataFrame:

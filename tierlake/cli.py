@@ -7,22 +7,42 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tierlake.errors import LakeError
+from tierlake.functions.dates import Period
 from tierlake.functions.pricing import LIST_PRICES, Prices
-from tierlake.plans import maintenance
-from tierlake.plans.history import refresh_history, repair_history
+from tierlake.operators.merge import MergeRule
+from tierlake.plans import history, maintenance
 from tierlake.plans.lake import Lake, run_lake
-from tierlake.plans.revenue import refresh_report
+from tierlake.plans.quarantine import quarantine_lines
+from tierlake.plans.revenue import refresh_daily_series, refresh_report
+from tierlake.plans.upsert import merge_into, table_changes
 from tierlake.plans.validation import Validation, reconcile_layers, validate_layers
 from tierlake.queries.catalog import QUERIES
+from tierlake.schema import CORRUPT, EVENT_COLUMNS, HISTORY_SCHEMA
 from tierlake.session import build_session
+from tierlake.sources.landing import export_events, good_events, read_numbered_lines
+from tierlake.sources.literals import literal_rows
 from tierlake.sources.table import Table, read_table
-from tierlake.streaming.ingest import ingest, learn_schema
+from tierlake.streaming import feed, subscribers
+from tierlake.streaming.ingest import ingest, learn_schema, stream_lines
 
+Handler = Callable[[SparkSession, Namespace], None]
+# An argument's name, and its settings for `ArgumentParser.add_argument`.
+Argument = tuple[str, dict]
+
+_COMMANDS: dict[str, tuple[Handler, list[Argument]]] = {}
 _MEGABYTE = 1024**2
 
+# The streams that need nothing but events and the location of their table.
+_EVENT_STREAMS = {
+    "latest": subscribers.keep_latest,
+    "history": subscribers.keep_history,
+    "spells": subscribers.keep_activity_spells,
+    "distinct": feed.store_distinct_events,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if a job refused to go on or a strict check failed."""
@@ -30,131 +50,258 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tierlake").setLevel(logging.INFO)
     try:
-        args.command(build_session(args.local), args)
+        args.handler(build_session(args.local), args)
     except LakeError as error:
         print(f"tierlake: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def _run(spark: SparkSession, args: Namespace) -> None:
-    """ingest, history, report and validate, on the layers below one folder"""
-    _show_validation(run_lake(spark, Lake.under(args.root), args.report_date, _prices(args)))
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tierlake", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for argument, settings in arguments:
+            command.add_argument(argument, **settings)
+    return parser
+
+
+def _argument(name: str, **settings: object) -> Argument:
+    return name, settings
+
 
+def _command(name: str, *arguments: Argument | str) -> Callable[[Handler], Handler]:
+    """Offer a function as a command, with its docstring as help. Plain names are positional."""
 
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = handler, [_argument(a) if isinstance(a, str) else a for a in arguments]
+        return handler
+
+    return register
+
+
+_REPORT_DATE = _argument("--report-date", type=date.fromisoformat, help="default: today")
+_PRICE = _argument(
+    "--price",
+    nargs=2,
+    action="append",
+    metavar=("TIER", "AMOUNT"),
+    help="in place of the list prices; repeat it for each paid tier",
+)
+_STRICT = _argument("--strict", action="store_true", help="fail on any fault")
+_BATCH_FILES = _argument("--batch-files", type=int, help="commit after this many files at most")
+_OUTPUT = _argument("--output", help="write all rows to this new folder, as ordinary Parquet")
+_FILE_MB = _argument(
+    "--file-mb", type=int, default=maintenance.TARGET_FILE_BYTES // _MEGABYTE, help="target size"
+)
+
+
+@_command("run", "root", _REPORT_DATE, _PRICE, _argument("--audit", help="a table of all runs"))
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Run ingest, history, report and validate on the layers below one folder."""
+    lake = Lake.under(args.root)
+    _show_validation(run_lake(spark, lake, args.report_date, _prices(args), args.audit))
+
+
+@_command(
+    "ingest",
+    "landing",
+    "bronze",
+    _argument("--infer-schema", action="store_true", help="infer it on the first run"),
+    _argument("--evolve", action="store_true", help="add new fields as they appear"),
+    _argument("--record-arrival", action="store_true", help="add the column landed_at"),
+    _BATCH_FILES,
+)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """append the landing files not seen before to bronze"""
+    """Append the landing files not seen before to bronze."""
     if args.infer_schema and not Table(spark, args.bronze).exists:
         learn_schema(spark, args.landing, args.bronze).show(truncate=False)
-    ingest(spark, args.landing, args.bronze, evolve=args.evolve, record_arrival=args.record_arrival)
+    ingest(
+        spark,
+        args.landing,
+        args.bronze,
+        evolve=args.evolve,
+        record_arrival=args.record_arrival,
+        max_files_per_batch=args.batch_files,
+    )
 
 
+@_command("quarantine", "landing", "accepted", "refused")
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Split landing lines into complete events, and refused lines with their place and reason."""
+    quarantine_lines(spark, read_numbered_lines(spark, args.landing), args.accepted, args.refused)
+
+
+@_command("export", "table", "landing")
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a table's events as JSON lines that ingest can read; corrupt lines are left out."""
+    events = read_table(spark, args.table)
+    if CORRUPT in events.columns:
+        events = events.where(events[CORRUPT].isNull())
+    export_events(events.select(*EVENT_COLUMNS), args.landing)
+
+
+@_command("history", "bronze", "silver")
 def _history(spark: SparkSession, args: Namespace) -> None:
-    """create silver, or merge each user's latest event into it"""
-    refresh_history(spark, args.bronze, args.silver)
+    """Create silver, or merge each user's latest event into it."""
+    history.refresh_history(spark, args.bronze, args.silver)
+
 
+@_command("backfill", "bronze", "runs", "silver")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild silver as a table of past runs would have left it; bronze needs landed_at."""
+    history.backfill_history(spark, args.bronze, read_table(spark, args.runs), args.silver)
 
+
+@_command("splice", "bronze", "silver")
+def _splice(spark: SparkSession, args: Namespace) -> None:
+    """Correct silver with all events, placing late ones where they belong."""
+    history.splice_late_events(spark, args.bronze, args.silver)
+
+
+@_command("repair", "silver", "quarantine")
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Rid silver of repeats, gaps, overlaps and extra active rows."""
+    history.repair_history(spark, args.silver, args.quarantine)
+
+
+@_command(
+    "merge",
+    "target",
+    "source",
+    _argument("--on", required=True, metavar="SQL", help="such as target.id = source.id"),
+    _argument("--set", nargs=2, action="append", metavar=("COLUMN", "SQL"), help="an update"),
+    _argument("--update-if", default="true", metavar="SQL"),
+    _argument("--insert-if", default="true", metavar="SQL"),
+)
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Update a table's rows from the matching rows of another, and insert the unmatched ones."""
+    update = dict(args.set or [])
+    rule = MergeRule(args.on, update, update_if=args.update_if, insert_if=args.insert_if)
+    merge_into(spark, args.target, read_table(spark, args.source), rule)
+
+
+@_command("report", "silver", "gold", _REPORT_DATE, _PRICE)
 def _report(spark: SparkSession, args: Namespace) -> None:
-    """replace gold with MRR by tier"""
+    """Replace gold with MRR by tier."""
     refresh_report(spark, args.silver, args.gold, args.report_date, _prices(args))
 
 
+@_command(
+    "series",
+    "silver",
+    "series",
+    _argument("first_day", type=date.fromisoformat),
+    _argument("last_day", type=date.fromisoformat),
+    _PRICE,
+)
+def _series(spark: SparkSession, args: Namespace) -> None:
+    """Store MRR by tier for each day of a period, and keep the stored days outside it."""
+    period = Period(args.first_day, args.last_day)
+    refresh_daily_series(spark, args.silver, args.series, period, _prices(args))
+
+
+@_command("validate", "bronze", "silver", "gold", _STRICT)
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """show the status and row counts of the layers, and the top of gold"""
+    """Show the status and row counts of the layers, and the top of gold."""
     layers = args.bronze, args.silver, args.gold
     _show_validation(validate_layers(spark, *layers, strict=args.strict))
 
 
+@_command("reconcile", "bronze", "silver", "gold", _PRICE, _STRICT)
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
-    """check the layers' schemas, and that their users and MRR agree"""
+    """Check the layers' schemas, and that their users and MRR agree."""
     layers = args.bronze, args.silver, args.gold
     for report in reconcile_layers(spark, *layers, _prices(args), strict=args.strict).values():
         report.show(1_000, truncate=False)
 
 
-def _repair(spark: SparkSession, args: Namespace) -> None:
-    """rid silver of repeats, gaps, overlaps and extra active rows"""
-    repair_history(spark, args.silver, args.quarantine)
+@_command(
+    "stream",
+    _argument("job", choices=[*_EVENT_STREAMS, "report", "alerts", "daily", "quality"]),
+    "landing",
+    "table",
+    _argument("--history", metavar="SILVER", help="for alerts: the tiers known at the start"),
+    _argument("--set-aside", metavar="TABLE", help="for daily; default: <table>-set-aside"),
+    _PRICE,
+    _BATCH_FILES,
+)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring one of the streamed tables up to date with the landing files it has not seen."""
+    lines = stream_lines(spark, args.landing, args.batch_files)
+    events = good_events(lines)
+    if args.job == "quality":
+        feed.watch_line_quality(lines, args.table)
+    elif args.job == "daily":
+        set_aside_path = args.set_aside or f"{args.table.rstrip('/')}-set-aside"
+        feed.count_daily_events(events, args.table, set_aside_path)
+    elif args.job == "report":
+        subscribers.keep_report(events, args.table, _prices(args))
+    elif args.job == "alerts":
+        nobody = literal_rows(spark, [], HISTORY_SCHEMA)
+        known = read_table(spark, args.history) if args.history else nobody
+        subscribers.alert_tier_changes(events, known, args.table, _prices(args))
+    else:
+        _EVENT_STREAMS[args.job](events, args.table)
 
 
+@_command("compact", "table", _FILE_MB)
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """join a table's small files"""
+    """Join a table's small files."""
     print(maintenance.compact(spark, args.table, args.file_mb * _MEGABYTE))
 
 
+@_command("cluster", "table", _argument("columns", nargs="+"), _FILE_MB)
 def _cluster(spark: SparkSession, args: Namespace) -> None:
-    """rewrite a table in the order of one column, or the Z-order of several"""
+    """Rewrite a table in the order of one column, or the Z-order of several."""
     print(maintenance.cluster(spark, args.table, args.columns, args.file_mb * _MEGABYTE))
 
 
+@_command("recluster", "table", "column", _FILE_MB)
 def _recluster(spark: SparkSession, args: Namespace) -> None:
-    """cluster only a table's new, small or badly placed files"""
+    """Cluster only a table's new, small or badly placed files."""
     print(maintenance.recluster(spark, args.table, args.column, args.file_mb * _MEGABYTE))
 
 
-def _show(spark: SparkSession, args: Namespace) -> None:
-    """print the first rows of a table, or of an earlier version of it"""
-    read_table(spark, args.table, args.version).show(truncate=False)
+@_command("unused", "table", _argument("--keep-versions", type=int, default=2))
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a table's last versions do not need. Nothing is removed."""
+    for folder in Table(spark, args.table).unused_folders(args.keep_versions):
+        print(folder)
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """run a ready-made query over a recorded dataset"""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+@_command("show", "table", _argument("--version", type=int), _OUTPUT)
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Print the first rows of a table, or of an earlier version of it."""
+    _deliver(read_table(spark, args.table, args.version), args.output)
 
 
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tierlake", description=__doc__)
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+@_command("diff", "table", _argument("--since-version", type=int), _OUTPUT)
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Print rows that differ between a table and an earlier version, by default the last."""
+    _deliver(table_changes(spark, args.table, args.since_version), args.output)
 
-    def command(function: Callable, *positionals: str) -> ArgumentParser:
-        subparser = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__)
-        subparser.set_defaults(command=function)
-        for name in positionals:
-            subparser.add_argument(name)
-        return subparser
-
-    run = command(_run, "root")
-    loading = command(_ingest, "landing", "bronze")
-    command(_history, "bronze", "silver")
-    report = command(_report, "silver", "gold")
-    validate = command(_validate, "bronze", "silver", "gold")
-    reconcile = command(_reconcile, "bronze", "silver", "gold")
-    command(_repair, "silver", "quarantine")
-    compact = command(_compact, "table")
-    cluster = command(_cluster, "table")
-    recluster = command(_recluster, "table", "column")
-    show = command(_show, "table")
-    query = command(_query)
-
-    loading.add_argument("--infer-schema", action="store_true", help="infer it on the first run")
-    loading.add_argument("--evolve", action="store_true", help="add new fields as they appear")
-    loading.add_argument("--record-arrival", action="store_true", help="add the column landed_at")
-    cluster.add_argument("columns", nargs="+")
-    show.add_argument("--version", type=int)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new folder, as Parquet")
-    for subparser in (run, report):
-        subparser.add_argument("--report-date", type=date.fromisoformat, help="default: today")
-    for subparser in (run, report, reconcile):
-        subparser.add_argument("--price", nargs=2, action="append", metavar=("TIER", "AMOUNT"))
-    for subparser in (validate, reconcile):
-        subparser.add_argument("--strict", action="store_true", help="fail on any fault")
-    for subparser in (compact, cluster, recluster):
-        default = maintenance.TARGET_FILE_BYTES // _MEGABYTE
-        subparser.add_argument("--file-mb", type=int, default=default, help="target file size")
-    return parser
+
+@_command("query", _argument("name", choices=sorted(QUERIES), metavar="name"), "data_dir", _OUTPUT)
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a recorded dataset."""
+    _deliver(QUERIES[args.name](spark, args.data_dir), args.output)
 
 
 def _prices(args: Namespace) -> Prices:
     return {tier: Decimal(amount) for tier, amount in args.price} if args.price else LIST_PRICES
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
 def _show_validation(validation: Validation) -> None:
     validation.report.show(truncate=False)
     for row in validation.preview:

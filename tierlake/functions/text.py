@@ -11,7 +11,8 @@ _PADDING = " \t\u00a0"
 
 def is_blank(text: Column | str, padding: str = " \t") -> Column:
     """Whether the text is empty or holds nothing but `padding` characters."""
-    return F.btrim(text, F.lit(padding)) == ""
+    # Trimming on the right as well would decode every character of every text.
+    return F.ltrim(text, F.lit(padding)) == ""
 
 
 def plain_name(name: Column | str) -> Column:

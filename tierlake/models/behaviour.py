@@ -98,8 +98,8 @@ def fit_state_model(past: DataFrame, model_path: str, prices: Prices = LIST_PRIC
     prior = literal_rows(past.sparkSession, moves, schema)
     examples = past.unionByName(prior, allowMissingColumns=True)
     label = F.array_position(F.lit(states), F.col(_OUTCOME)) - 1
-    # The bands bound the number of rows, and one partition makes each iteration a single task.
-    training = _with_terms(examples).withColumn("label", label).repartition(1)
+    # The bands bound the number of rows; once rebalanced, an iteration needs very few tasks.
+    training = _with_terms(examples).withColumn("label", label).hint("rebalance")
     encoder = FeatureHasher(numFeatures=2048, inputCols=_term_names(), outputCol="features")
     learner = LogisticRegression(
         family="multinomial", weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.dates import Period, after_all_dates, before_all_dates
 from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import Dimension
-from tierlake.operators.skew import PRECEDING, KeyLoad, expand_copies, running_aggregate
+from tierlake.operators.skew import PRECEDING, expand_copies, hot_keys, running_aggregate
 from tierlake.schema import END
 
 SINCE = "since"
@@ -79,7 +79,7 @@ def attach_versions(
         order_by=order,
         blocks=order,
         measure=(F.max, F.col("_span")),
-        hot=KeyLoad(facts, keys).is_hot(),
+        hot=hot_keys(facts, keys),
     )
     last = F.col(PRECEDING)
     matched = timeline.where(is_fact).withColumn(

@@ -119,11 +119,17 @@ def classify_changes(history: DataFrame, latest: DataFrame, dimension: Dimension
     )
 
 
-def pending_changes(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows of `latest` that open a version, with their `action`: 'new' or 'changed'."""
-    action = F.col("null_safe_action" if dimension.null_safe else ACTION)
-    classified = classify_changes(history, latest, dimension).where(action != UNCHANGED)
-    return classified.select(*dimension.columns, action.alias(ACTION))
+def with_action(history: DataFrame | None, latest: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the `action` that the dimension's own rule gives; without a history all keys are new."""
+    if history is None:
+        return latest.withColumn(ACTION, F.lit(NEW))
+    action = F.col("null_safe_action" if dimension.null_safe else ACTION).alias(ACTION)
+    return classify_changes(history, latest, dimension).select(*latest.columns, action)
+
+
+def pending_changes(classified: DataFrame, dimension: Dimension) -> DataFrame:
+    """Those rows of `with_action` that open a version: the 'new' and the 'changed' ones."""
+    return classified.where(F.col(ACTION) != UNCHANGED).select(*dimension.columns, ACTION)
 
 
 def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
@@ -132,8 +138,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension)
     Each change opens a version, and closes on its date those active versions of its key that
     differ from it. Everything else stays as it is. Dates are not compared with the history's.
 
-    `changes` is read twice, so pass a stored table. Spark then also knows its size, and while few
-    keys change it leaves the history unshuffled.
+    `changes` is read twice, so take it from a stored table.
     """
     keys, update = list(dimension.keys), F.col("_update")
     values = F.struct(*dimension.tracked, dimension.effective)

@@ -5,6 +5,7 @@ route, on which many tasks share their rows. All other keys are shuffled once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,27 +24,38 @@ SLOTS = 16_384
 MIN_HOT_ROWS = "spark.tierlake.minHotRows"
 
 
-class KeyLoad:
-    """Row counts for a fixed number of hash slots, to find busy keys without counting every key.
+class BusyKeys(NamedTuple):
+    """`matches` is true for every busy key, and for the few that share a hash slot with one."""
 
-    A key has at most as many rows as its slot, so no busy key is missed. This is one stage of the
-    multistage filter of Estan and Varghese (SIGCOMM 2002). Building it runs one job.
-    """
+    matches: Column
+    total_rows: int
+
+
+def find_busy_keys(
+    rows: DataFrame, keys: Sequence[str], share: float, min_rows: int = 0
+) -> BusyKeys:
+    """Find the keys with over `share` of the rows and over `min_rows`, without counting each key.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
-        sizes = rows.groupBy(self._slot.alias("slot")).count().toArrow().to_pydict()
-        self._sizes = dict(zip(sizes["slot"], sizes["count"]))
-        self._min_hot_rows = _min_hot_rows(rows)
-        self.total = sum(sizes["count"])
+    One job counts the rows of a fixed number of hash slots. A key has at most as many rows as its
+    slot, so none is missed (the multistage filter of Estan and Varghese, SIGCOMM 2002, with one
+    stage). Only the busy slots, fewer than 1 / `share`, are brought back.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+    large = F.when(F.col("count") > min_rows, F.struct("slot", "count"))
+    busy = F.filter("large", lambda entry: entry["count"] > share * F.col("total"))
+    slots, total_rows = (
+        rows.groupBy(slot.alias("slot"))
+        .count()
+        .agg(F.collect_list(large).alias("large"), F.zeroifnull(F.sum("count")).alias("total"))
+        .select(busy["slot"], "total")
+        .first()
+    )
+    return BusyKeys(slot.isin(sorted(slots)), total_rows)
 
-    def may_exceed(self, row_count: float) -> Column:
-        """True for every key with more than `row_count` rows, and for the few in the same slots."""
-        return self._slot.isin(sorted(s for s, size in self._sizes.items() if size > row_count))
 
-    def is_hot(self) -> Column:
-        """True for keys that are far busier than the rest, and large enough for it to matter."""
-        return self.may_exceed(max(self._min_hot_rows, 4 * self.total / SLOTS))
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """True for keys that are far busier than the rest, and large enough for it to matter."""
+    return find_busy_keys(rows, keys, 4 / SLOTS, _min_hot_rows(rows)).matches
 
 
 def aggregate_within_keys(
@@ -60,7 +72,7 @@ def aggregate_within_keys(
     tells those keys and is measured if left out; it changes the speed, never the answer.
     """
     if hot is None:
-        hot = KeyLoad(rows, keys).is_hot()
+        hot = hot_keys(rows, keys)
     inputs = [value.alias(name) for name, (_, value) in measures.items()]
     values = rows.select(*keys, *group_by, *inputs)
 
@@ -92,7 +104,7 @@ def running_aggregate(
     """
     aggregate, value = measure
     if hot is None:
-        hot = KeyLoad(rows, keys).is_hot()
+        hot = hot_keys(rows, keys)
     whole = (
         rows.where(~hot)
         .withColumn(COPIES, F.lit(1).cast("long"))
@@ -141,7 +153,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
 
 
 def _min_hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "50000"))
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS, "100000"))
 
 
 def _earlier(partition_by: Sequence[str], order_by: Sequence[Column | str]) -> WindowSpec:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from tierlake.analytics.arrivals import history_after_runs
 from tierlake.analytics.timeline import TIER_HISTORY
 from tierlake.operators.scd2 import (
-    ACTION,
-    NEW,
     Dimension,
     active_versions,
     apply_changes,
     latest_rows,
     open_versions,
     pending_changes,
+    with_action,
 )
 from tierlake.quality.history import repaired_history, spliced_history, unplaceable_versions
 from tierlake.schema import ACTIVE
@@ -60,21 +59,26 @@ def stage_refresh(
     """Do all of `refresh_history` but its last step, so that the changes can be looked at first."""
     bronze, silver = Table(spark, bronze_path), Table(spark, silver_path)
     latest = latest_table(silver)
-    _catch_up(latest, bronze, dimension)
-    everyone = latest.read().select(*dimension.columns, F.lit(NEW).alias(ACTION))
-    if silver.notes.get("merged") == [latest.lineage, silver.version]:
-        return StagedRefresh(everyone.limit(0), publish=lambda: None)
-
-    silver.notes["merged"] = [latest.lineage, silver.version + 1]
+    unseen = _unseen_parts(latest, bronze, dimension)
+    if unseen == [] and silver.notes.get("merged") == [latest.lineage, silver.version]:
+        no_changes = pending_changes(latest.read(), dimension).limit(0)
+        return StagedRefresh(no_changes, publish=lambda: None)
+
+    feed = bronze.read(unseen)
+    if unseen is not None:
+        feed = feed.unionByName(latest.read(), allowMissingColumns=True)
+    active = read_active(silver) if silver.exists else None
+    latest.notes.update(source=_source_of(bronze, dimension), seen_version=bronze.version)
+    latest.replace(with_action(active, latest_rows(feed, dimension), dimension))
+
+    changes = pending_changes(latest.read(), dimension)
     if silver.exists:
-        stored = silver.companion("changes")
-        stored.replace(pending_changes(read_active(silver), latest.read(), dimension))
-        changes = stored.read()
         versions = apply_changes(_read_unsettled(silver), changes, dimension)
         parts = _stage_versions(silver, versions)
     else:
-        changes, versions = everyone, open_versions(everyone, dimension)
+        versions = open_versions(changes, dimension)
         parts = silver.stage(versions)
+    silver.notes["merged"] = [latest.lineage, silver.version + 1]
     return StagedRefresh(changes, partial(silver.commit, parts, versions.schema, rows_kept=False))
 
 
@@ -84,7 +88,7 @@ def publish_versions(silver: Table, versions: DataFrame) -> None:
 
 
 def latest_table(silver: Table) -> Table:
-    """Each key's latest event as of the last refresh of `silver`."""
+    """Each key's latest event as of the last refresh of `silver`, and what that made of it."""
     return silver.companion("latest")
 
 
@@ -121,17 +125,15 @@ def repair_history(spark: SparkSession, silver_path: str, quarantine_path: str)
     silver.replace(repaired_history(damaged))
 
 
-def _catch_up(latest: Table, bronze: Table, dimension: Dimension) -> None:
-    source = [bronze.lineage, repr(dimension)]
-    if latest.notes.get("source") == source:
-        unseen = [part for part in bronze.parts if part.added_in > latest.notes["seen_version"]]
-        if not unseen:
-            return
-        feed = latest.read().unionByName(bronze.read(unseen), allowMissingColumns=True)
-    else:
-        feed = bronze.read()
-    latest.notes.update(source=source, seen_version=bronze.version)
-    latest.replace(latest_rows(feed, dimension))
+def _unseen_parts(latest: Table, bronze: Table, dimension: Dimension) -> list[Part] | None:
+    """What bronze has gained since `latest` was stored, or None if all of it must be read."""
+    if latest.notes.get("source") != _source_of(bronze, dimension):
+        return None
+    return [part for part in bronze.parts if part.added_in > latest.notes["seen_version"]]
+
+
+def _source_of(bronze: Table, dimension: Dimension) -> list[str]:
+    return [bronze.lineage, repr(dimension)]
 
 
 def _stage_versions(silver: Table, versions: DataFrame) -> list[Part]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.pricing import LIST_PRICES, Prices, money
@@ -36,7 +36,11 @@ class Lake:
 
 
 def run_lake(
-    spark: SparkSession, lake: Lake, report_date: date | None = None, prices: Prices = LIST_PRICES
+    spark: SparkSession,
+    lake: Lake,
+    report_date: date | None = None,
+    prices: Prices = LIST_PRICES,
+    audit_path: str | None = None,
 ) -> Validation:
     """Run ingest, history, revenue and validation in order; a failure stops the later ones.
 
@@ -44,23 +48,29 @@ def run_lake(
     stop at any point. Without new files it changes no row.
     """
     ingest(spark, lake.landing, lake.bronze)
-    refresh_history(spark, lake.bronze, lake.silver)
-    refresh_report(spark, lake.silver, lake.gold, report_date, prices)
+    refresh_lake(spark, lake, report_date, prices, audit_path)
     return validate_layers(spark, lake.bronze, lake.silver, lake.gold, strict=True)
 
 
-def refresh_with_audit(
+def refresh_lake(
     spark: SparkSession,
     lake: Lake,
-    audit_path: str,
     report_date: date | None = None,
     prices: Prices = LIST_PRICES,
+    audit_path: str | None = None,
 ) -> None:
-    """Refresh silver and gold, and append one row to the audit table on what the run changed."""
+    """Refresh silver and gold. The table at `audit_path` gains a row on what the run changed."""
     changes = refresh_history(spark, lake.bronze, lake.silver)
     refresh_report(spark, lake.silver, lake.gold, report_date, prices)
+    if audit_path is not None:
+        audit = Table(spark, audit_path)
+        audit.notes["runs"] = audit.notes.get("runs", 0) + 1
+        audit.append(_audit_row(spark, lake, audit.notes["runs"], changes))
+
 
-    silver, audit = Table(spark, lake.silver), Table(spark, audit_path)
+def _audit_row(spark: SparkSession, lake: Lake, run_no: int, changes: DataFrame) -> DataFrame:
+    """The counts of all layers, from one job that reads at most one column of each."""
+    silver = Table(spark, lake.silver)
     tables = {
         "bronze": read_table(spark, lake.bronze).select(),
         "users": latest_table(silver).read().select(),
@@ -72,17 +82,14 @@ def refresh_with_audit(
     def rows_in(table: str) -> Column:
         return F.count_if(F.col("table") == table)
 
-    audit.notes["runs"] = audit.notes.get("runs", 0) + 1
-    audit.append(
-        union_feeds(tables, "table").agg(
-            F.lit(audit.notes["runs"]).alias("run_no"),
-            rows_in("bronze").alias("bronze_rows"),
-            F.count_if(F.col(ACTION) == NEW).alias("new_users"),
-            F.count_if(F.col(ACTION) == CHANGED).alias("changed_users"),
-            (rows_in("users") - rows_in("changes")).alias("unchanged_users"),
-            rows_in("silver").alias("silver_rows"),
-            F.count_if(ACTIVE).alias("active_rows"),
-            F.count_if(~F.col(ACTIVE)).alias("expired_rows"),
-            money(F.sum("total_mrr")).alias("total_mrr"),
-        )
+    return union_feeds(tables, "table").agg(
+        F.lit(run_no).alias("run_no"),
+        rows_in("bronze").alias("bronze_rows"),
+        F.count_if(F.col(ACTION) == NEW).alias("new_users"),
+        F.count_if(F.col(ACTION) == CHANGED).alias("changed_users"),
+        (rows_in("users") - rows_in("changes")).alias("unchanged_users"),
+        rows_in("silver").alias("silver_rows"),
+        F.count_if(ACTIVE).alias("active_rows"),
+        F.count_if(~F.col(ACTIVE)).alias("expired_rows"),
+        money(F.sum("total_mrr")).alias("total_mrr"),
     )

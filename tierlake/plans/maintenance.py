@@ -168,7 +168,9 @@ def _stage_clustered(
     if not picked:
         return []
     # Tells identical rows apart and, unlike a random number, is the same when a task is retried.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    # It also keeps a file's neighbouring rows together, which compresses better.
+    file = F.shiftleft(F.xxhash64("_metadata.file_name"), 32)
+    place = file.bitwiseOR(F.col("_metadata.row_index"))
     rows = table.read(_parts(picked, files), [place.alias("_place")])
     ordered = into_z_order(rows, columns, "_place", count)
     return _stage(table, ordered, picked, _clustered_label(columns))

@@ -148,6 +148,31 @@ def conflicting_dates(events: DataFrame) -> DataFrame:
     )
 
 
+def frozen_users(events: DataFrame, today: date, prices: Prices = LIST_PRICES) -> DataFrame:
+    """Users whose events are being ignored, because one dated after `today` outranks them all.
+
+    Such a user stays on the `reported_tier` until `frozen_until`, although their latest event that
+    is due has landed since. `mrr_error` is what the report counts too much for them.
+    """
+    event, reported, due = F.struct(DATE, LANDED, TIER), F.col("reported"), F.col("due")
+    if_due = F.when(F.col(DATE) <= today, event)
+    error = price_of(reported[TIER], prices) - price_of(due[TIER], prices)
+    return (
+        complete_events(events)
+        .groupBy(USER)
+        .agg(F.max(event).alias("reported"), F.max(if_due).alias("due"))
+        .where(due[LANDED] > reported[LANDED])
+        .select(
+            USER,
+            reported[TIER].alias("reported_tier"),
+            reported[DATE].alias("frozen_until"),
+            due[TIER].alias("due_tier"),
+            due[DATE].alias("due_date"),
+            money(error).alias("mrr_error"),
+        )
+    )
+
+
 def volume_anomalies(
     events: DataFrame, baseline_days: int = 28, min_days: int = 7, factor: float = 2
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
 
+from tierlake.analytics.billing import BILLING_HISTORY
 from tierlake.analytics.timeline import (
     TIER_HISTORY,
     event_order,
@@ -20,11 +20,10 @@ from tierlake.operators.merge import MergeRule, conflicting_keys
 from tierlake.operators.scd2 import (
     ACTION,
     CHANGED,
-    Dimension,
     active_versions,
     classify_changes,
     expired_versions,
-    pending_changes,
+    with_action,
 )
 from tierlake.plans.history import (
     backfill_history,
@@ -35,22 +34,13 @@ from tierlake.plans.history import (
 from tierlake.plans.lake import Lake
 from tierlake.plans.upsert import merge_into, table_changes
 from tierlake.queries.settings import DROP_CUTOFFS
-from tierlake.schema import DATE, EVENT_COLUMNS, FILE, LANDED, LINE_NO, TIER, USER
+from tierlake.schema import DATE, EVENT_COLUMNS, LANDED, TIER, USER
 from tierlake.sources.dataset import Dataset
-from tierlake.sources.landing import good_events
+from tierlake.sources.landing import billed_events
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table, read_table
 from tierlake.streaming.replay import replay_to_table
 
-BILLING_HISTORY = Dimension(
-    keys=(USER,),
-    tracked=(TIER, "billing_cycle"),
-    effective=DATE,
-    carried=("channel",),
-    tie_breakers=(LANDED, FILE, LINE_NO),
-    null_safe=True,
-)
-
 TAKE_NEWER_TIER = MergeRule(
     on="target.user_id = source.user_id",
     update_if="source.subscription_tier IS NOT NULL"
@@ -107,9 +97,7 @@ def silver_scd2_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_multi_column_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history of tier and billing cycle that carries the channel, merged after each drop."""
     lines, lake = Dataset(spark, data_dir).lines, Lake.under(scratch_folder(spark, "billing"))
-    fields = StructType().add("channel", "string").add("billing", VariantType())
-    cycle = F.try_variant_get("billing", "$.cycle", "string")
-    events = good_events(lines, fields).withColumn("billing_cycle", cycle).drop("billing")
+    events = billed_events(lines).drop("billing_amount")
     drop = cutoffs_passed(LANDED, DROP_CUTOFFS)
     for _ in replay_to_table(events, drop, lake.bronze, batch_count=len(DROP_CUTOFFS) + 1):
         refresh_history(spark, lake.bronze, lake.silver, BILLING_HISTORY)
@@ -125,8 +113,8 @@ def scd2_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest events that will close an active version at the next merge."""
     data = Dataset(spark, data_dir)
-    changes = pending_changes(data.history, latest_events(data.events), TIER_HISTORY)
-    return changes.where(F.col(ACTION) == CHANGED).select(*EVENT_COLUMNS)
+    classified = with_action(data.history, latest_events(data.events), TIER_HISTORY)
+    return classified.where(F.col(ACTION) == CHANGED).select(*EVENT_COLUMNS)
 
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierlake.functions.dates import cutoffs_passed
 from tierlake.plans.history import stage_refresh
-from tierlake.plans.lake import Lake, refresh_with_audit, run_lake
+from tierlake.plans.lake import Lake, refresh_lake, run_lake
 from tierlake.plans.revenue import refresh_report
 from tierlake.plans.validation import validate_layers
 from tierlake.queries.ingestion import land_in_drops
@@ -36,13 +36,11 @@ def lake_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     published. Neither stop leaves a trace in the history.
     """
     lake = Lake.under(scratch_folder(spark, "restart"))
-    stages = (
-        lambda: ingest(spark, lake.landing, lake.bronze),
-        lambda: stage_refresh(spark, lake.bronze, lake.silver),
-    )
     for drop in land_in_drops(spark, data_dir, lake.landing):
-        for stage_before_the_stop in stages[:drop]:
-            stage_before_the_stop()
+        if drop >= 1:
+            ingest(spark, lake.landing, lake.bronze)
+        if drop >= 2:
+            stage_refresh(spark, lake.bronze, lake.silver)
         run_lake(spark, lake)
     return read_table(spark, lake.silver)
 
@@ -54,7 +52,7 @@ def lake_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Table(spark, lake.silver).adopt(data.history_path)
     batch = cutoffs_passed(LANDED, [date(2024, 1, 1), date(2024, 7, 1)])
     for _ in replay_to_table(data.events, batch, lake.bronze, batch_count=4):
-        refresh_with_audit(spark, lake, audit_path, EVENT_PERIOD.end)
+        refresh_lake(spark, lake, EVENT_PERIOD.end, audit_path=audit_path)
     return read_table(spark, audit_path)
 
 

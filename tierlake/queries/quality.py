@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.analytics.arrivals import lateness_by_day, unrecorded_tiers, waits_by_run
+from tierlake.analytics import arrivals
 from tierlake.analytics.revenue import mrr_by_tier
 from tierlake.functions.pricing import LIST_PRICES
 from tierlake.operators.scd2 import active_versions
@@ -10,7 +10,7 @@ from tierlake.quality import feed
 from tierlake.quality.history import history_faults
 from tierlake.quality.layers import check_schemas, reconcile_counts, reconcile_mrr
 from tierlake.queries.revenue import gold_mrr_report
-from tierlake.queries.settings import DROP_CUTOFFS
+from tierlake.queries.settings import DROP_CUTOFFS, EVENT_PERIOD
 from tierlake.schema import TIER
 from tierlake.sources.dataset import Dataset
 
@@ -62,21 +62,31 @@ def same_day_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.conflicting_dates(Dataset(spark, data_dir).events)
 
 
+def frozen_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose newer events are ignored because one is dated ahead, and the error in MRR."""
+    return feed.frozen_users(Dataset(spark, data_dir).events, EVENT_PERIOD.last)
+
+
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day, the events that came late, dated ahead or behind a newer one."""
-    return lateness_by_day(Dataset(spark, data_dir).events)
+    return arrivals.lateness_by_day(Dataset(spark, data_dir).events)
 
 
 def missed_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiers that users held only between two runs, and that the history therefore lacks."""
     data = Dataset(spark, data_dir)
-    return unrecorded_tiers(data.events, data.runs)
+    return arrivals.unrecorded_tiers(data.events, data.runs)
+
+
+def refresh_cadence_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of users' tiers that a run per day, week, month or quarter would never record."""
+    return arrivals.loss_by_cadence(Dataset(spark, data_dir).events)
 
 
 def refresh_wait_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per successful run, the events it picked up and how many hours they had waited for it."""
     data = Dataset(spark, data_dir)
-    return waits_by_run(data.events, data.runs)
+    return arrivals.waits_by_run(data.events, data.runs)
 
 
 def landing_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,3 +175,25 @@ FROM subscription_events
 ASOF LEFT JOIN (FROM job_runs WHERE outcome = 'succeeded') ON landed_at <= started_at
 GROUP BY started_at
 """
+
+_COMPLETE_EVENTS = f"(FROM subscription_events WHERE {sql.COMPLETE})"
+_DUE_EVENTS = f"(FROM {_COMPLETE_EVENTS} WHERE transaction_date <= DATE '2024-12-31')"
+
+FROZEN_SUBSCRIPTIONS = f"""
+SELECT user_id, ahead.subscription_tier AS reported_tier, ahead.transaction_date AS frozen_until,
+       due.subscription_tier AS due_tier, due.transaction_date AS due_date,
+       ({sql.price("reported_tier")} - {sql.price("due_tier")})::DOUBLE AS mrr_error
+FROM {sql.latest(_COMPLETE_EVENTS)} ahead JOIN {sql.latest(_DUE_EVENTS)} due USING (user_id)
+WHERE ahead.transaction_date > DATE '2024-12-31' AND due.landed_at > ahead.landed_at
+"""
+
+REFRESH_CADENCE_LOSS = f"""
+WITH states AS (
+    SELECT landed_at, lead(landed_at) OVER (PARTITION BY user_id ORDER BY landed_at) AS replaced_at
+    FROM {sql.known_tiers("subscription_events")} WHERE tier IS DISTINCT FROM from_tier)
+SELECT cadence, count(*) AS known_tiers,
+       count(*) FILTER (date_trunc(cadence, landed_at) = date_trunc(cadence, replaced_at))
+           AS missed_tiers,
+       missed_tiers / known_tiers AS missed_share
+FROM (SELECT *, unnest(['day', 'week', 'month', 'quarter']) AS cadence FROM states) GROUP BY cadence
+"""

@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierlake.analytics import movements, price_books, revenue
+from tierlake.analytics import billing, movements, price_books, revenue
 from tierlake.analytics.timeline import latest_events
 from tierlake.functions.dates import Period
 from tierlake.plans.revenue import preview_report, refresh_daily_series, refresh_report
 from tierlake.queries.settings import EVENT_PERIOD, HISTORY_PERIOD
+from tierlake.schema import LANDED, LINE
 from tierlake.sources.dataset import Dataset
+from tierlake.sources.landing import billed_events, good_events
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import read_table
 
@@ -58,6 +60,17 @@ def mrr_price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_books.price_and_volume_effects(data.history, data.price_books, HISTORY_PERIOD)
 
 
+def billed_mrr_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier and billing cycle, MRR at list price against what the latest lines really bill."""
+    return billing.billed_against_list(billed_events(Dataset(spark, data_dir).lines))
+
+
+def pending_mrr_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users and MRR that each tier will gain and lose once the landing files are ingested."""
+    data = Dataset(spark, data_dir)
+    return movements.pending_impact(data.events, good_events(data.lines.select(LANDED, LINE)))
+
+
 def mrr_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR by tier and by the year each active version began, with subtotals and grand total."""
     return revenue.mrr_subtotals(Dataset(spark, data_dir).history)

@@ -143,3 +143,34 @@ SELECT price_book, month_end, sum(old_users * old_price)::DOUBLE AS opening_mrr,
        sum(new_users * new_price)::DOUBLE AS closing_mrr
 FROM counted WHERE old_users + new_users > 0 GROUP BY ALL
 """
+
+BILLED_MRR_GAP = f"""
+WITH latest AS (
+    SELECT * FROM {sql.GOOD_LINES} WHERE user_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY user_id
+        ORDER BY transaction_date DESC, landed_at DESC, file_name DESC, line_no DESC) = 1)
+SELECT subscription_tier, billing_cycle, count(*) AS users, sum({sql.price()})::DOUBLE AS list_mrr,
+       sum(try_cast(doc ->> '$.billing.amount' AS DECIMAL(18, 2)))
+           / if(billing_cycle = 'annual', 12, 1) AS billed_mrr,
+       billed_mrr - list_mrr AS mrr_gap
+FROM latest
+WHERE billing_cycle IN ('monthly', 'annual')
+  AND json_type(doc, '$.billing.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+GROUP BY subscription_tier, billing_cycle
+"""
+
+_WITH_PENDING = f"(FROM subscription_events UNION ALL BY NAME FROM {sql.GOOD_LINES})"
+
+PENDING_MRR_IMPACT = f"""
+WITH holders AS (
+    SELECT subscription_tier, bool_or(is_now) AS holds_now, bool_or(NOT is_now) AS holds_after
+    FROM (SELECT user_id, subscription_tier, true AS is_now FROM {sql.latest()}
+          UNION ALL
+          SELECT user_id, subscription_tier, false FROM {sql.latest(_WITH_PENDING)})
+    GROUP BY user_id, subscription_tier)
+SELECT subscription_tier, count(*) FILTER (holds_now) AS users_now,
+       count(*) FILTER (NOT holds_now) AS joining, count(*) FILTER (NOT holds_after) AS leaving,
+       count(*) FILTER (holds_after) AS users_after,
+       ((joining - leaving) * {sql.price()})::DOUBLE AS mrr_change
+FROM holders GROUP BY subscription_tier
+"""

@@ -5,6 +5,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierlake.schema import FILE, LINE_NO
+from tierlake.sources.location import Location
+
+# Parquet this small has too few row groups to keep the cores busy. Shuffling its lines then costs
+# less than parsing them in one or two tasks.
+_FEW_ROW_GROUPS_BYTES = 8 * 1024**2
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -34,7 +41,11 @@ class Dataset:
     @cached_property
     def lines(self) -> DataFrame:
         """One row per line of the landing files that bronze has not ingested yet."""
-        return self.spark.read.parquet(self._path("landing_lines"))
+        path = self._path("landing_lines")
+        lines = self.spark.read.parquet(path)
+        if Location(self.spark, path).size() > _FEW_ROW_GROUPS_BYTES:
+            return lines
+        return lines.repartition(self.spark.sparkContext.defaultParallelism, FILE, LINE_NO)
 
     @cached_property
     def price_books(self) -> DataFrame:

@@ -1,14 +1,15 @@
 """The landing folder: JSON-lines files with one event per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
-from tierlake.functions.json_text import iso_date, json_shape, with_json_object
+from tierlake.functions.json_text import iso_date, json_kind, json_shape, with_json_object
 from tierlake.functions.text import is_blank
-from tierlake.schema import CORRUPT, DATE, EVENT_COLUMNS, EVENT_SCHEMA, LINE
+from tierlake.schema import CORRUPT, DATE, EVENT_COLUMNS, EVENT_SCHEMA, FILE, LANDED, LINE, LINE_NO
 from tierlake.sources.json_schema import parsed_form, stored_form
 from tierlake.sources.location import Location
+from tierlake.sources.scratch import materialize
 
 
 def export_events(events: DataFrame, landing_path: str) -> None:
@@ -26,7 +27,38 @@ def read_exported_events(
 def read_lines(spark: SparkSession, landing_path: str) -> DataFrame:
     """Every line of every file below the folder, verbatim."""
     Location(spark, landing_path).make_folder()
-    return spark.read.text(landing_path, recursiveFileLookup=True).toDF(LINE)
+    return spark.read.schema(f"{LINE} string").text(landing_path, recursiveFileLookup=True)
+
+
+def read_numbered_lines(spark: SparkSession, landing_path: str) -> DataFrame:
+    """`read_lines` with the address and arrival of each line's file, and its position from 1.
+
+    A large file is read in blocks, by many tasks. Each counts its own lines, and only the totals
+    of the blocks are put in order, so no file passes through one task.
+    """
+    scan = read_lines(spark, landing_path).select(
+        F.col("_metadata.file_path").alias(FILE),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        arrival_time().alias(LANDED),
+        LINE,
+    )
+    # Positions differ from scan to scan, so both uses below must read the same stored ones.
+    lines = materialize(scan, "landing-lines")
+    lines_so_far = F.sum("lines").over(Window.partitionBy(FILE).orderBy("block"))
+    offsets = (
+        lines.groupBy(FILE, "block")
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        .select(FILE, "block", (lines_so_far - F.col("last_position")).alias("offset"))
+    )
+    line_no = (F.col("position") + F.col("offset")).alias(LINE_NO)
+    return lines.join(offsets, [FILE, "block"]).select(FILE, line_no, LANDED, LINE)
+
+
+def arrival_time() -> Column:
+    """In a scan of files: the time in UTC at which the row's file was written."""
+    micros = F.unix_micros("_metadata.file_modification_time")
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
 def parse_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
@@ -60,6 +92,18 @@ def good_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFram
     return parse_events(lines, schema).where(F.isnull(CORRUPT)).drop(CORRUPT)
 
 
+def billed_events(lines: DataFrame) -> DataFrame:
+    """`good_events` with their `channel`, `billing_cycle` and, if a number, `billing_amount`."""
+    # Read as a variant, `billing` cannot spoil a line by having an unexpected shape.
+    fields = StructType().add("channel", StringType()).add("billing", VariantType())
+    amount = F.try_variant_get("billing", "$.amount", "variant")
+    billing = {
+        "billing_cycle": F.try_variant_get("billing", "$.cycle", "string"),
+        "billing_amount": F.when(json_kind(amount) == "number", amount.try_cast("decimal(18,2)")),
+    }
+    return good_events(lines, fields).withColumns(billing).drop("billing")
+
+
 def top_level_fields(lines: DataFrame) -> DataFrame:
     """The fields of the lines that are JSON objects: `field_name`, a variant `value` and `lines`.
 

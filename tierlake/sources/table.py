@@ -33,6 +33,7 @@ logger = logging.getLogger(__name__)
 
 _DATA = "_data"
 _VERSIONS = "_versions"
+_COMPANIONS = "_state"
 _LABEL = "part_label"
 
 
@@ -88,7 +89,7 @@ class Table:
 
     def companion(self, name: str) -> Table:
         """A table of working state that is kept inside this one's folder."""
-        return Table(self.spark, (self.root / f"_{name}").uri)
+        return Table(self.spark, (self.root / _COMPANIONS / name).uri)
 
     def locate(self, part: Part) -> Location:
         return Location(self.spark, part.folder) if ":" in part.folder else self.root / part.folder
@@ -164,13 +165,18 @@ class Table:
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """Data folders that none of the last `keep_versions` needs, for a retention job to remove.
 
-        A write that is still under way is listed too, so ask only while no job writes the table.
+        Those of the table's companions are included. A write that is still under way is listed
+        too, so ask only while no job writes the table.
         """
         kept = range(max(1, self.version - keep_versions + 1), self.version)
         tables = [self, *(Table(self.spark, self.root.uri, version) for version in kept)]
         used = {p.folder.split("/")[1] for table in tables for p in table.parts if not p.foreign}
         data = self.root / _DATA
-        return [(data / name).uri for name in data.names() if name not in used]
+        unused = [(data / name).uri for name in data.names() if name not in used]
+        for name in (self.root / _COMPANIONS).names():
+            # A job that stopped before its own commit goes on from a companion's previous version.
+            unused += self.companion(name).unused_folders(max(keep_versions, 2))
+        return unused
 
     def _scan(self, parts: Sequence[Part], extra: Sequence[Column]) -> DataFrame:
         first = parts[0]

@@ -7,7 +7,7 @@ from pyspark.sql.types import NullType, StructType
 from tierlake.errors import LostProgressError
 from tierlake.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDED, LINE
 from tierlake.sources.json_schema import schema_from_variant_types, widen
-from tierlake.sources.landing import parse_events, read_lines, top_level_fields
+from tierlake.sources.landing import arrival_time, parse_events, read_lines, top_level_fields
 from tierlake.sources.literals import literal_rows
 from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table, stream_folder
@@ -41,23 +41,30 @@ def ingest(
     if bronze.exists and _LINE_SCHEMA not in bronze.notes:
         raise LostProgressError(f"{bronze_path} has no record of the files that its rows came from")
 
-    def append(table: Table, lines: DataFrame) -> None:
+    def append(table: Table, batch: DataFrame) -> None:
         fields = stored_schema(table) or schema
         if evolve:
-            seen = schema_from_variant_types({f.name: f.type for f in _profile_fields(lines)})
+            seen = schema_from_variant_types({f.name: f.type for f in _profile_fields(batch)})
             fields = widen(fields, StructType([f for f in seen if f.name not in EVENT_COLUMNS]))
-        events = parse_events(lines, fields)
+        events = parse_events(batch, fields)
         table.notes[_LINE_SCHEMA] = fields.jsonValue()
         earlier = [f for f in table.schema or [] if f.name not in events.columns]
         columns = StructType([*events.schema, *earlier])
         table.commit([*table.parts, *table.stage(events)], columns, rows_kept=True)
 
+    lines = stream_lines(spark, landing_path, max_files_per_batch)
+    feed_table(lines if record_arrival else lines.drop(LANDED), bronze_path, append)
+
+
+def stream_lines(
+    spark: SparkSession, landing_path: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines that appear in a landing folder, with `landed_at`, as a stream.
+
+    `good_events` turns them into the input of the streams about subscribers.
+    """
     files = stream_folder(spark, landing_path, f"{LINE} string", "text", max_files_per_batch)
-    if record_arrival:
-        micros = F.unix_micros("_metadata.file_modification_time")
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        files = files.withColumn(LANDED, F.timestamp_add("MICROSECOND", micros, epoch))
-    feed_table(files, bronze_path, append)
+    return files.withColumn(LANDED, arrival_time())
 
 
 def learn_schema(spark: SparkSession, landing_path: str, bronze_path: str) -> DataFrame:

@@ -17,8 +17,9 @@ from tierlake.analytics.timeline import (
     latest_events,
     per_user,
 )
+from tierlake.errors import LostProgressError
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
-from tierlake.operators.scd2 import Dimension, active_versions, advance_versions
+from tierlake.operators.scd2 import LAST_SEEN, Dimension, active_versions, advance_versions
 from tierlake.operators.skew import aggregate_within_keys
 from tierlake.plans.history import latest_table, publish_versions, read_active
 from tierlake.schema import DATE, EVENT_COLUMNS, LANDED, TIER, USER
@@ -36,6 +37,9 @@ def keep_history(events: DataFrame, silver_path: str, dimension: Dimension = TIE
 
     The stream builds silver from nothing, and its active rows have the extra column `last_seen`.
     """
+    stored = Table(events.sparkSession, silver_path)
+    if stored.exists and LAST_SEEN not in stored.schema.names:
+        raise LostProgressError(f"{silver_path} has no record of the events that it has seen")
 
     def merge(silver: Table, batch: DataFrame) -> None:
         active = read_active(silver) if silver.exists else None
