@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
+        # The JVM's optimizing compiler does not pay off on tables this small.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Not UTC, and with daylight saving, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         # Keys of a few dozen rows then take the route for hot keys.

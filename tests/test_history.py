@@ -123,6 +123,13 @@ def test_a_refresh_reads_neither_old_events_nor_closed_versions(spark, lake):
     assert closed in Table(spark, lake.silver).parts
 
 
+def test_renewals_alone_rewrite_no_file_of_silver(spark, lake):
+    refresh(spark, lake, [("1", "Basic", JAN)])
+    files = read_table(spark, lake.silver).inputFiles()
+    assert_rows(refresh(spark, lake, [("1", "Basic", FEB)]), [])
+    assert read_table(spark, lake.silver).inputFiles() == files
+
+
 def test_a_replaced_bronze_table_is_read_afresh(spark, lake):
     refresh(spark, lake, [("1", "Ultra", "2099-12-31")])
     Table(spark, lake.bronze).replace(frame(spark, EVENT, [("1", "Basic", JAN)]))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import EVENT, assert_rows, fail_once, frame, land
-from tierlake import Table, compact, export_events, ingest, learn_schema, read_table
-from tierlake.errors import LostProgressError
+from tierlake import Table, cluster, compact, export_events, ingest, learn_schema, read_table
+from tierlake.errors import LostProgressError, TooManyFieldsError
 from tierlake.plans.quarantine import quarantine_lines
 from tierlake.sources.json_schema import stored_form, widen
 from tierlake.sources.landing import parse_events, read_numbered_lines
+from tierlake.streaming.ingest import MAX_FIELDS
 
 ANN = ("101", "Basic", "2026-01-01")
 BOB = ("102", "Premium", "2026-01-02")
@@ -111,6 +112,7 @@ def test_which_lines_are_good(spark):
     dates = ('"2026-13-45"', '"2025-02-29"', '"2025-1-05"', '"2025-01-05T00:00"', '""', "20250105")
     bad = [
         *("null", "[]", "[{}]", "{} {}", "{},{}", '{"a":1},"b":2', "{'a': 1}", '{"a": NaN}', "{"),
+        *('{}],"next":[{}', '{},{}],"next":[{}', '{}],"end":true}', "{}]}", "{},", "{},null"),
         *(f'{{"user_id": "1", "transaction_date": {day}}}' for day in dates),
     ]
     lines = frame(spark, "raw_line string", [(line,) for line in [*good, *bad, "", " \t"]])
@@ -161,6 +163,23 @@ def test_an_evolving_table_gains_nested_columns_and_widens_types(spark, lake):
     )
 
 
+def test_no_field_name_gets_in_the_way_of_the_jobs(spark, lake):
+    free, taken = ["_day", "_sent", "_event", "error"], ["corrupt_record", "landed_at", "_metadata"]
+    land(lake.landing, "1.json", {name: name for name in ["user_id", *free, *taken]})
+    ingest(spark, lake.landing, lake.bronze, evolve=True)
+    cluster(spark, lake.bronze, ["user_id"])
+    bronze = read_table(spark, lake.bronze).select(*free, *(f"{name}_2" for name in taken))
+    assert_rows(bronze, [(*free, *taken)])
+
+
+def test_endless_field_names_are_refused_and_lose_no_line(spark, lake):
+    land(lake.landing, "1.json", *({f"id{number}": 1} for number in range(MAX_FIELDS + 1)))
+    with pytest.raises(TooManyFieldsError):
+        learn_schema(spark, lake.landing, lake.bronze)
+    ingest(spark, lake.landing, lake.bronze)
+    assert read_table(spark, lake.bronze).count() == MAX_FIELDS + 1
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(
     ("known", "seen", "widened"),
@@ -205,11 +224,12 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, lake):
     )
 
 
-def test_quarantine_completes_a_stopped_run_and_repeats_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped", ["accepted", "refused"])
+def test_quarantine_completes_a_stopped_run_without_repeats(spark, tmp_path, monkeypatch, stopped):
     accepted, refused = str(tmp_path / "accepted"), str(tmp_path / "refused")
     good = '{"user_id": 1, "subscription_tier": "Gold", "transaction_date": "2026-01-01"}'
     lines = frame(spark, LINES, [("a", 1, good), ("a", 2, good), ("a", 3, " "), ("a", 4, "{}")])
-    fail_once(monkeypatch, refused)
+    fail_once(monkeypatch, str(tmp_path / stopped))
     with pytest.raises(InterruptedError):
         quarantine_lines(spark, lines, accepted, refused)
     quarantine_lines(spark, lines, accepted, refused)

@@ -68,12 +68,23 @@ def test_one_run_for_both_batches_has_no_past_and_keeps_bad_lines_in_bronze(spar
     assert_rows(gold_of(spark, lake), SECOND_REPORT)
 
 
-def test_each_run_can_be_audited(spark, lake, path):
-    for name, events in (("1.json", SIGN_UPS), ("2.json", UPGRADE_AND_SIGN_UP)):
-        land(lake.landing, name, *events)
+def test_the_audit_reports_each_merge_once_even_after_a_stop(spark, lake, path, monkeypatch):
+    land(lake.landing, "1.json", *SIGN_UPS)
+    run_lake(spark, lake, DAY, audit_path=path)
+    land(lake.landing, "2.json", *UPGRADE_AND_SIGN_UP)
+    fail_once(monkeypatch, path)
+    with pytest.raises(InterruptedError):
+        run_lake(spark, lake, DAY, audit_path=path)
+    for _ in range(2):
         run_lake(spark, lake, DAY, audit_path=path)
-    expected = [(1, 3, 3, 0, 0, 3, 3, 0, 39.97), (2, 5, 1, 1, 2, 5, 4, 1, 79.96)]
-    assert_rows(read_table(spark, path), expected)
+    assert_rows(
+        read_table(spark, path),
+        [
+            (1, 3, 3, 0, 0, 3, 3, 0, 39.97),
+            (2, 5, 1, 1, 2, 5, 4, 1, 79.96),
+            (3, 5, 0, 0, 4, 5, 4, 1, 79.96),
+        ],
+    )
 
 
 def test_a_run_without_any_file_gives_empty_layers(spark, lake):

@@ -1,12 +1,17 @@
 """The routes for hot keys give the answers of plain windows, without their one large task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
+from tierlake import Dimension, MergeRule
 from tierlake.analytics.timeline import latest_events, month_end_spans, tier_versions
 from tierlake.operators.latest import number_newest_first
+from tierlake.operators.merge import merge
+from tierlake.operators.scd2 import apply_changes
 from tierlake.operators.skew import (
     COPIES,
     MIN_HOT_ROWS,
@@ -14,6 +19,7 @@ from tierlake.operators.skew import (
     aggregate_within_keys,
     find_busy_keys,
     hot_keys,
+    join_summary,
     running_aggregate,
 )
 from tierlake.sources.dataset import Dataset
@@ -53,20 +59,20 @@ def test_every_busy_key_is_found(rows):
     assert {row.key for row in rows.where(hot_keys(rows, ["key"])).collect()} == {"hot", None}
 
 
-@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'"])
+@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'", None])
 def test_aggregates_do_not_depend_on_which_keys_are_hot(rows, hot):
     measures = {"total": (F.sum, F.col("value")), "low": (F.min, F.col("value"))}
-    result = aggregate_within_keys(rows, ["key"], ["day"], measures, F.expr(hot))
+    result = aggregate_within_keys(rows, ["key"], ["day"], measures, hot and F.expr(hot))
     expected = rows.groupBy("key", "day").agg(F.sum("value"), F.min("value"))
     assert rows_of(result) == rows_of(expected)
 
 
-@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'"])
+@pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'", None])
 def test_running_totals_do_not_depend_on_which_keys_are_hot(rows, hot):
     rows, order = rows.distinct(), ["day", "value"]
     measure = F.sum, F.col("value")
     blocks = [F.floor(F.col("day") / 10)]
-    result = running_aggregate(rows, ["key"], order, blocks, measure, hot=F.expr(hot))
+    result = running_aggregate(rows, ["key"], order, blocks, measure, hot and F.expr(hot))
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.withColumn(PRECEDING, F.sum("value").over(earlier))
     assert rows_of(result.drop(COPIES)) == rows_of(expected)
@@ -81,6 +87,34 @@ def test_numbering_equals_row_number_and_spreads_hot_keys_and_copies(rows):
     assert largest_partition(result) < ROWS / 8
 
 
+def test_rows_with_a_few_copies_each_are_unfolded_by_all_tasks(spark):
+    copies = spark.range(ROWS).selectExpr("'hot' AS key", "id % 300 AS day")
+    assert largest_partition(number_newest_first(copies, ["key"], ["day"], ["day"])) < ROWS / 4
+
+
+@pytest.mark.parametrize("job", ["history", "merge", "summary"])
+def test_joins_split_a_hot_key_where_nothing_can_be_broadcast(spark, job):
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    large.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    large.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    large.conf.set("spark.sql.shuffle.partitions", 32)
+    columns = "xxhash64(id) AS value", "date_from_unix_date(int(id)) AS day"
+    stored = large.range(10 * ROWS, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", *columns, "true AS is_active", "date(NULL) AS end_date"
+    )
+    changes = large.range(ROWS).selectExpr("id AS key", *columns, "'changed' AS action")
+    if job == "history":
+        result = apply_changes(stored, changes, Dimension(("key",), ("value",), "day"))
+    elif job == "merge":
+        result = merge(stored, changes, MergeRule(["key"], update={"day": "source.day"}))
+    else:
+        result = join_summary(stored, stored.groupBy("key").count(), ["key"])
+    placed = result.withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(placed["task"].to_pylist()).values()) < ROWS
+
+
 def test_without_hot_users_a_timeline_takes_one_scan_and_one_shuffle(spark, small_dir):
     calm = spark.newSession()
     calm.conf.set(MIN_HOT_ROWS, 10**9)

@@ -14,6 +14,7 @@ from tests.support import (
     assert_rows,
     fail_once,
     frame,
+    rows_of,
     store,
 )
 from tierlake import read_table
@@ -69,6 +70,19 @@ def test_shuffled_batches_and_stops_change_nothing(spark, messy_dir, run_with_st
     assert_matches_sql(result, messy_dir, statement)
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 200])
+def test_repeats_are_also_found_beyond_the_broadcast(
+    spark, messy_dir, run_with_stops, max_broadcast_rows
+):
+    events = Dataset(spark, messy_dir).events
+    distinct = run_with_stops(
+        lambda rows, path: feed.store_distinct_events(rows, path, max_broadcast_rows),
+        events,
+        F.pmod(F.col("_metadata.row_index"), F.lit(3)),
+    )
+    assert rows_of(distinct.drop("landed_at")) == rows_of(events.drop("landed_at").distinct())
+
+
 def test_alerts_survive_other_cuts_and_stops(spark, messy_dir, run_with_stops):
     data = Dataset(spark, messy_dir)
     alerts = run_with_stops(

@@ -45,7 +45,8 @@ def lateness_by_day(events: DataFrame, grace_days: int = 1) -> DataFrame:
     rows = events.where(F.isnotnull(USER) & F.isnotnull(DATE)).select(USER, LANDED, DATE)
     # Within one arrival dates ascend, so a later date can only come from an earlier arrival.
     latest_date = F.max, F.col(DATE)
-    compared = running_aggregate(rows, [USER], [LANDED, DATE], _hour_of(LANDED), latest_date)
+    hot = hot_users(events)
+    compared = running_aggregate(rows, [USER], [LANDED, DATE], _hour_of(LANDED), latest_date, hot)
     lag = F.datediff(F.to_date(LANDED), DATE)
 
     def events_where(condition: Column) -> Column:

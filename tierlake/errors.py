@@ -17,6 +17,10 @@ class LostProgressError(LakeError):
     """A streamed table and the record of which input it has taken no longer belong together."""
 
 
+class TooManyFieldsError(LakeError):
+    """The landing lines have more field names than a table can have columns."""
+
+
 class MergeConflictError(LakeError):
     """Several source rows match one target row, so the outcome of a merge is undefined."""
 

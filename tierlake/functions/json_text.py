@@ -28,13 +28,15 @@ def with_json_object(
     """Add the column `line` read as `fields`; null unless it is exactly one object that fits them.
 
     `from_json` stops after the first value and ignores whatever follows it. The line is therefore
-    parsed inside a wrapper, whose end is only reached if nothing follows.
+    parsed as the first of two items in a wrapper, whose second item and end are only found in
+    their places if the line is one whole value.
     """
-    wrapped = F.concat(F.lit('{"line":['), line, F.lit('],"end":true}'))
+    wrapped = F.concat(F.lit('{"line":['), line, F.lit(',null],"end":true}'))
     wrapper = StructType().add("line", ArrayType(fields)).add("end", "boolean")
     parse = F.from_json(wrapped, wrapper.add("error", "string"), _STRICT)
     parsed = F.col(name)
-    whole = parsed["error"].isNull() & parsed["end"] & (F.array_size(parsed["line"]) == 1)
+    in_place = (F.array_size(parsed["line"]) == 2) & F.get(parsed["line"], 1).isNull()
+    whole = parsed["error"].isNull() & parsed["end"] & in_place
     # Filters cannot pass a generator, so the optimizer does not copy the parser into each of them.
     once = rows.withColumn(name, F.explode(F.array(parse)))
     return once.withColumn(name, F.when(whole, parsed["line"][0]))
@@ -42,8 +44,9 @@ def with_json_object(
 
 def json_shape(line: str) -> Column:
     """A text that is equal only for lines with the same field names and types at every depth."""
-    wrapped = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":true}')))
-    return F.coalesce(F.schema_of_variant(wrapped), F.concat(F.lit("unparsed "), line))
+    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"end":true}'))
+    shape = F.schema_of_variant(F.try_parse_json(wrapped))
+    return F.coalesce(shape, F.concat(F.lit("unparsed "), line))
 
 
 def iso_date(text: Column) -> Column:

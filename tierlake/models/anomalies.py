@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierlake.analytics.timeline import per_user
+from tierlake.analytics.timeline import hot_users, per_user
 from tierlake.operators.skew import aggregate_within_keys
 from tierlake.schema import DATE, LANDED, TIER, USER
 from tierlake.sources.table import Table, read_table
@@ -35,8 +35,9 @@ def account_signals(events: DataFrame) -> DataFrame:
         "last": (F.max, F.struct(LANDED, TIER)),
     }
     last_tier = F.col("last")[TIER]
+    keyed = events.where(F.isnotnull(USER))
     return (
-        aggregate_within_keys(events.where(F.isnotnull(USER)), [USER], [DATE], per_day)
+        aggregate_within_keys(keyed, [USER], [DATE], per_day, hot_users(events))
         .withColumns({"crowded": crowded, "switch": last_tier != F.lag(last_tier).over(timeline)})
         .groupBy(USER)
         .agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.dates import Period, after_all_dates, before_all_dates
 from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import Dimension
-from tierlake.operators.skew import PRECEDING, expand_copies, hot_keys, running_aggregate
+from tierlake.operators.skew import PRECEDING, hot_keys, running_aggregate
 from tierlake.schema import END
 
 SINCE = "since"
@@ -80,12 +80,11 @@ def attach_versions(
         blocks=order,
         measure=(F.max, F.col("_span")),
         hot=hot_keys(facts, keys),
+        unfold=True,
     )
     last = F.col(PRECEDING)
-    matched = timeline.where(is_fact).withColumn(
-        name, F.when(F.col(day) < last[UNTIL], last["values"])
-    )
-    return expand_copies(matched).select(*facts.columns, name)
+    version = F.when(F.col(day) < last[UNTIL], last["values"])
+    return timeline.where(is_fact).select(*facts.columns, version.alias(name))
 
 
 def _priority(dimension: Dimension) -> list[str]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.operators.skew import COPIES, COPY_NO, PRECEDING, expand_copies, running_aggregate
+from tierlake.operators.skew import COPIES, COPY_NO, PRECEDING, hot_keys, running_aggregate
 
 
 def latest_per_key(
@@ -44,6 +44,9 @@ def number_newest_first(
     """
     newest_first = [F.desc(column) for column in order_by]
     row_count = F.sum, F.col(COPIES)
-    counted = running_aggregate(rows, keys, newest_first, blocks, row_count, blocks_descend=True)
+    hot = hot_keys(rows, keys)
+    counted = running_aggregate(
+        rows, keys, newest_first, blocks, row_count, hot, blocks_descend=True, unfold=True
+    )
     number = F.coalesce(PRECEDING, F.lit(0)) + F.col(COPY_NO)
-    return expand_copies(counted).select(*rows.columns, number.alias(name))
+    return counted.select(*rows.columns, number.alias(name))

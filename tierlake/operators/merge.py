@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.errors import MergeConflictError
-from tierlake.operators.skew import aggregate_within_keys
+from tierlake.operators.skew import aggregate_within_keys, hot_keys
 
 Expression = Column | str
 
@@ -93,8 +93,9 @@ def conflicting_keys(
     `distinct_updates` counts the different `values` that the source holds for the key; where it
     is 1, dropping repeats settles the conflict. Both sides are counted before they are joined.
     """
+    copies = {"_copies": (F.sum, F.lit(1))}
     updates = (
-        aggregate_within_keys(source, keys, values, {"_copies": (F.sum, F.lit(1))})
+        aggregate_within_keys(source, keys, values, copies, hot_keys(source, keys))
         .groupBy(*keys)
         .agg(F.sum("_copies").alias("source_rows"), F.count("*").alias("distinct_updates"))
         .where(F.col("source_rows") > 1)

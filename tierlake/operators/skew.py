@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tierlake.sources.scratch import materialize
+
 # An aggregate that gives the same result when applied in steps, such as `F.sum` or `F.max`.
 Combine = Callable[[Column | str], Column]
 # How to combine, and the value that each row brings: `(F.sum, F.lit(1))` counts rows.
@@ -25,9 +27,10 @@ MIN_HOT_ROWS = "spark.tierlake.minHotRows"
 
 
 class BusyKeys(NamedTuple):
-    """`matches` is true for every busy key, and for the few that share a hash slot with one."""
+    """`matches` is true for every busy key, and for the few others in the same hash `slots`."""
 
     matches: Column
+    slots: list[int]
     total_rows: int
 
 
@@ -50,12 +53,13 @@ def find_busy_keys(
         .select(busy["slot"], "total")
         .first()
     )
-    return BusyKeys(slot.isin(sorted(slots)), total_rows)
+    return BusyKeys(slot.isin(sorted(slots)), slots, total_rows)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True for keys that are far busier than the rest, and large enough for it to matter."""
-    return find_busy_keys(rows, keys, 4 / SLOTS, _min_hot_rows(rows)).matches
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A filter for the keys that are large and far busier than the rest; None if there are none."""
+    busy = find_busy_keys(rows, keys, 4 / SLOTS, _min_hot_rows(rows))
+    return busy.matches if busy.slots else None
 
 
 def aggregate_within_keys(
@@ -63,16 +67,14 @@ def aggregate_within_keys(
     keys: Sequence[str],
     group_by: Sequence[Column | str],
     measures: Mapping[str, Measure],
-    hot: Column | None = None,
+    hot: Column | None,
 ) -> DataFrame:
     """Aggregate by `keys` and `group_by`, leaving all groups of a key in one partition.
 
     Windows and aggregates over the key can then follow without another shuffle. A hot key is
     aggregated before its rows are brought together, so it arrives as one row per group. `hot`
-    tells those keys and is measured if left out; it changes the speed, never the answer.
+    tells those keys, as `hot_keys` does; it changes the speed, never the answer.
     """
-    if hot is None:
-        hot = hot_keys(rows, keys)
     inputs = [value.alias(name) for name, (_, value) in measures.items()]
     values = rows.select(*keys, *group_by, *inputs)
 
@@ -80,7 +82,9 @@ def aggregate_within_keys(
         groups = part.groupBy(*(name for name in part.columns if name not in measures))
         return groups.agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
 
-    return aggregate(values.where(~hot).union(aggregate(values.where(hot))).repartition(*keys))
+    if hot is not None:
+        values = values.where(~hot).union(aggregate(values.where(hot)))
+    return aggregate(values.repartition(*keys))
 
 
 def running_aggregate(
@@ -89,9 +93,10 @@ def running_aggregate(
     order_by: Sequence[Column | str],
     blocks: Sequence[Column | str],
     measure: Measure,
+    hot: Column | None,
     *,
     blocks_descend: bool = False,
-    hot: Column | None = None,
+    unfold: bool = False,
 ) -> DataFrame:
     """Add `PRECEDING`: the `measure` over the key's earlier rows, null for the first.
 
@@ -99,57 +104,75 @@ def running_aggregate(
     They are sorted side by side, and each starts from the total of the blocks before it. `hot`
     is as in `aggregate_within_keys`.
 
-    Identical rows of a hot key come back as one. `COPIES` says how many rows each returned row
-    stands for, and the measure may use it.
+    Identical rows of a hot key are folded into one. `COPIES` says how many rows each row stands
+    for, and the measure may use it. With `unfold`, each is repeated that often afterwards, and
+    `COPY_NO` counts the repeats from 1.
     """
     aggregate, value = measure
+    ordinary = rows if hot is None else rows.where(~hot)
+    ones = dict.fromkeys([COPIES, COPY_NO] if unfold else [COPIES], F.lit(1).cast("long"))
+    preceding = aggregate(value).over(_earlier(keys, order_by))
+    whole = ordinary.withColumns(ones).withColumn(PRECEDING, preceding)
     if hot is None:
-        hot = hot_keys(rows, keys)
-    whole = (
-        rows.where(~hot)
-        .withColumn(COPIES, F.lit(1).cast("long"))
-        .withColumn(PRECEDING, aggregate(value).over(_earlier(keys, order_by)))
-    )
+        return whole
+    folded = _fold(rows.where(hot)).withColumn("_block", F.struct(*blocks))
+    block_order = F.desc("_block") if blocks_descend else F.asc("_block")
+    split = _aggregate_by_blocks(folded, keys, order_by, block_order, measure)
+    return whole.unionByName(_unfold(split) if unfold else split)
 
-    total = aggregate(F.col("_value"))
-    folded = (
-        rows.where(hot)
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias(COPIES))
-        # Always true. Both uses below then need the count, so they share one scan and shuffle.
-        .where(F.col(COPIES) > 0)
-        .withColumns({"_block": F.struct(*blocks), "_value": value})
-    )
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which a key may have any number, to an aggregate with one row per key.
+
+    The aggregate is stored first. Spark then broadcasts it if its real size allows. Otherwise
+    adaptive execution splits a hot key, which it cannot do if an aggregation shares the shuffle.
+    """
+    return rows.join(materialize(summary, "summary"), list(keys), how)
+
+
+def _aggregate_by_blocks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    block_order: Column,
+    measure: Measure,
+) -> DataFrame:
+    aggregate, value = measure
+    rows, total = rows.withColumn("_value", value), aggregate(F.col("_value"))
     # One extra row per block, sorted to its front, brings in the total of the earlier blocks.
-    block_order = F.desc("_block") if blocks_descend else F.asc("_block")
     openers = (
-        folded.groupBy(*keys, "_block")
+        rows.groupBy(*keys, "_block")
         .agg(total.alias("_value"))
         .withColumn("_value", total.over(_earlier(keys, [block_order])))
     )
     is_row = F.isnotnull(COPIES)
-    split = (
-        folded.unionByName(openers, allowMissingColumns=True)
+    return (
+        rows.unionByName(openers, allowMissingColumns=True)
         .withColumn(PRECEDING, total.over(_earlier([*keys, "_block"], [is_row, *order_by])))
         .where(is_row)
+        .drop("_block", "_value")
     )
-    return whole.union(split.select(*whole.columns))
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
-    """Repeat each row `COPIES` times, numbered from 1 in `COPY_NO`; many tasks share a long run."""
-    chunk = _min_hot_rows(rows)
-    copies = F.col(COPIES)
+def _fold(rows: DataFrame) -> DataFrame:
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+    # Always true. Every use of the result then needs the count, so all share one scan and shuffle.
+    return counted.where(F.col(COPIES) > 0)
+
+
+def _unfold(rows: DataFrame) -> DataFrame:
+    """Repeat each row `COPIES` times, in chunks that are shared among all tasks."""
+    chunk, copies = _min_hot_rows(rows), F.col(COPIES)
+    # Given explicitly, because adaptive execution would size the tasks by the few folded rows.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    short_runs = rows.where(copies <= chunk).withColumn("_from", F.lit(1).cast("long"))
-    # The count is explicit because adaptive execution would put these few rows into one task.
-    long_runs = (
-        rows.where(copies > chunk)
-        .withColumn("_from", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
-        .repartition(tasks, "_from")
-    )
     numbers = F.sequence("_from", F.least(F.col("_from") + (chunk - 1), copies))
-    return short_runs.union(long_runs).withColumn(COPY_NO, F.explode(numbers)).drop("_from")
+    return (
+        rows.withColumn("_from", F.explode(F.sequence(F.lit(1), copies, F.lit(chunk))))
+        .repartition(tasks, *rows.columns, "_from")
+        .select(*rows.columns, F.explode(numbers).alias(COPY_NO))
+    )
 
 
 def _min_hot_rows(rows: DataFrame) -> int:

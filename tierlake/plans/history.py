@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tierlake.analytics.arrivals import history_after_runs
 from tierlake.analytics.timeline import TIER_HISTORY
 from tierlake.operators.scd2 import (
+    ACTION,
+    UNCHANGED,
     Dimension,
     active_versions,
     apply_changes,
@@ -68,13 +70,16 @@ def stage_refresh(
     if unseen is not None:
         feed = feed.unionByName(latest.read(), allowMissingColumns=True)
     active = read_active(silver) if silver.exists else None
+    classified = with_action(active, latest_rows(feed, dimension), dimension)
     latest.notes.update(source=_source_of(bronze, dimension), seen_version=bronze.version)
-    latest.replace(with_action(active, latest_rows(feed, dimension), dimension))
+    # With the changes in files of their own, Spark knows their size and broadcasts them if few.
+    latest.replace(classified, label=F.col(ACTION))
 
-    changes = pending_changes(latest.read(), dimension)
+    changes = pending_changes(latest.read_except(UNCHANGED), dimension)
     if silver.exists:
-        versions = apply_changes(_read_unsettled(silver), changes, dimension)
-        parts = _stage_versions(silver, versions)
+        versions = apply_changes(silver.read_except(_SETTLED), changes, dimension)
+        any_change = any(part.label != UNCHANGED for part in latest.parts)
+        parts = _stage_versions(silver, versions) if any_change else silver.parts
     else:
         versions = open_versions(changes, dimension)
         parts = silver.stage(versions)
@@ -94,7 +99,7 @@ def latest_table(silver: Table) -> Table:
 
 def read_active(silver: Table) -> DataFrame:
     """The active versions, without even listing the files that hold only closed ones."""
-    return active_versions(_read_unsettled(silver))
+    return active_versions(silver.read_except(_SETTLED))
 
 
 def backfill_history(
@@ -140,7 +145,3 @@ def _stage_versions(silver: Table, versions: DataFrame) -> list[Part]:
     settled = [part for part in silver.parts if part.label == _SETTLED]
     label = F.when(F.col(ACTIVE), "active").otherwise(_SETTLED)
     return [*settled, *silver.stage(versions, label)]
-
-
-def _read_unsettled(silver: Table) -> DataFrame:
-    return silver.read([part for part in silver.parts if part.label != _SETTLED])

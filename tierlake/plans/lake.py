@@ -5,11 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.pricing import LIST_PRICES, Prices, money
-from tierlake.operators.scd2 import ACTION, CHANGED, NEW
+from tierlake.operators.scd2 import ACTION, CHANGED, NEW, UNCHANGED
 from tierlake.operators.sets import union_feeds
 from tierlake.plans.history import latest_table, refresh_history
 from tierlake.plans.revenue import refresh_report
@@ -60,36 +60,37 @@ def refresh_lake(
     audit_path: str | None = None,
 ) -> None:
     """Refresh silver and gold. The table at `audit_path` gains a row on what the run changed."""
-    changes = refresh_history(spark, lake.bronze, lake.silver)
+    refresh_history(spark, lake.bronze, lake.silver)
     refresh_report(spark, lake.silver, lake.gold, report_date, prices)
     if audit_path is not None:
-        audit = Table(spark, audit_path)
-        audit.notes["runs"] = audit.notes.get("runs", 0) + 1
-        audit.append(_audit_row(spark, lake, audit.notes["runs"], changes))
+        _append_audit_row(spark, lake, Table(spark, audit_path))
 
 
-def _audit_row(spark: SparkSession, lake: Lake, run_no: int, changes: DataFrame) -> DataFrame:
-    """The counts of all layers, from one job that reads at most one column of each."""
+def _append_audit_row(spark: SparkSession, lake: Lake, audit: Table) -> None:
+    """Count all layers in one job, which reads at most one column of each.
+
+    A merge is reported by the first audit that follows it, even if a stop came between the two.
+    """
     silver = Table(spark, lake.silver)
+    latest = latest_table(silver)
+    action = F.lit(UNCHANGED) if audit.notes.get("merge") == latest.lineage else F.col(ACTION)
+    audit.notes.update(runs=audit.notes.get("runs", 0) + 1, merge=latest.lineage)
     tables = {
         "bronze": read_table(spark, lake.bronze).select(),
-        "users": latest_table(silver).read().select(),
-        "changes": changes.select(ACTION),
+        "users": latest.read().select(action.alias(ACTION)),
         "silver": silver.read().select(ACTIVE),
         "gold": read_table(spark, lake.gold).select("total_mrr"),
     }
-
-    def rows_in(table: str) -> Column:
-        return F.count_if(F.col("table") == table)
-
-    return union_feeds(tables, "table").agg(
-        F.lit(run_no).alias("run_no"),
-        rows_in("bronze").alias("bronze_rows"),
-        F.count_if(F.col(ACTION) == NEW).alias("new_users"),
-        F.count_if(F.col(ACTION) == CHANGED).alias("changed_users"),
-        (rows_in("users") - rows_in("changes")).alias("unchanged_users"),
-        rows_in("silver").alias("silver_rows"),
-        F.count_if(ACTIVE).alias("active_rows"),
-        F.count_if(~F.col(ACTIVE)).alias("expired_rows"),
-        money(F.sum("total_mrr")).alias("total_mrr"),
+    audit.append(
+        union_feeds(tables, "table").agg(
+            F.lit(audit.notes["runs"]).alias("run_no"),
+            F.count_if(F.col("table") == "bronze").alias("bronze_rows"),
+            F.count_if(F.col(ACTION) == NEW).alias("new_users"),
+            F.count_if(F.col(ACTION) == CHANGED).alias("changed_users"),
+            F.count_if(F.col(ACTION) == UNCHANGED).alias("unchanged_users"),
+            F.count_if(F.col("table") == "silver").alias("silver_rows"),
+            F.count_if(ACTIVE).alias("active_rows"),
+            F.count_if(~F.col(ACTIVE)).alias("expired_rows"),
+            money(F.sum("total_mrr")).alias("total_mrr"),
+        )
     )

@@ -36,10 +36,11 @@ class DataFile:
 
 @dataclass(frozen=True)
 class Rewrite:
-    """How many files the table had, and how many of them the job replaced."""
+    """How many files the table had, how many the job replaced, and where their rows are now."""
 
     files_before: int
     files_rewritten: int
+    new_folders: Sequence[str]
 
 
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> Rewrite:
@@ -189,7 +190,7 @@ def _swap(
         replaced = set(picked)
         kept = _parts([file for file in files if file not in replaced], files)
         table.commit([*kept, *staged], table.schema, rows_kept=True)
-    return Rewrite(len(files), len(picked))
+    return Rewrite(len(files), len(picked), [part.folder for part in staged])
 
 
 def _parts(chosen: Sequence[DataFile], files: Sequence[DataFile]) -> list[Part]:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tierlake.functions.json_text import iso_date, with_json_object
 from tierlake.functions.text import is_blank
+from tierlake.operators.skew import join_summary
 from tierlake.schema import DATE, EVENT_COLUMNS, FILE, LINE, LINE_NO, TIER, USER
 from tierlake.sources.scratch import materialize
 from tierlake.sources.table import Table
@@ -44,17 +45,19 @@ def quarantine_lines(
 ) -> None:
     """Append each line to the accepted events or to the quarantine, with its file and position.
 
-    A table takes no line from a file that it already has lines of. So a rerun repeats nothing,
-    and a run that stopped between the two tables is completed by the next one.
+    The accepted events are written last, so a file that has lines among them is done and is not
+    parsed again. The quarantine takes no line from a file that it already has lines of. So a rerun
+    repeats nothing, and a run that stopped between the two tables is completed by the next one.
     """
-    judged = materialize(judge_lines(lines), "judged-lines")
-    refused = F.isnotnull("reason")
-    outputs = {
-        accepted_path: judged.where(~refused).drop("reason", LINE),
-        quarantine_path: judged.where(refused).select(FILE, LINE_NO, "reason", LINE),
-    }
-    for path, rows in outputs.items():
-        table = Table(spark, path)
-        if table.exists:
-            rows = rows.join(table.read().select(FILE).distinct(), FILE, "left_anti")
-        table.append(rows)
+    accepted, quarantine = Table(spark, accepted_path), Table(spark, quarantine_path)
+    judged = materialize(judge_lines(_of_other_files(lines, accepted)), "judged-lines")
+    refused = judged.where(F.isnotnull("reason")).select(FILE, LINE_NO, "reason", LINE)
+    quarantine.append(_of_other_files(refused, quarantine))
+    accepted.append(judged.where(F.isnull("reason")).drop("reason", LINE))
+
+
+def _of_other_files(lines: DataFrame, table: Table) -> DataFrame:
+    """The lines of those files that `table` has no row of."""
+    if not table.exists:
+        return lines
+    return join_summary(lines, table.read().select(FILE).distinct(), [FILE], "left_anti")

@@ -17,7 +17,7 @@ from tierlake.analytics.timeline import (
 from tierlake.functions.json_text import json_kind, with_json_object
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
 from tierlake.functions.text import plain_id
-from tierlake.operators.skew import aggregate_within_keys
+from tierlake.operators.skew import aggregate_within_keys, join_summary
 from tierlake.schema import DATE, FILE, LANDED, LINE, TIER, USER
 from tierlake.sources.landing import top_level_fields
 from tierlake.sources.scratch import materialize
@@ -108,9 +108,13 @@ def resent_files(lines: DataFrame) -> DataFrame:
     )
     files, content = materialize(fingerprints, "fingerprints"), ["line_count", "sums"]
     first = F.min(F.struct(LANDED, FILE))[FILE]
-    originals = files.groupBy(*content).agg(first.alias("original_file"))
+    originals = (
+        files.groupBy(*content)
+        .agg(first.alias("original_file"), F.count("*").alias("deliveries"))
+        .where(F.col("deliveries") > 1)
+    )
     return (
-        files.join(originals, content)
+        join_summary(files, originals, content)
         .where(F.col(FILE) != F.col("original_file"))
         .select(FILE, "original_file", "line_count")
     )

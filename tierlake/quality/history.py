@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.analytics.timeline import TIER_HISTORY, complete_events, event_order, per_user
+from tierlake.analytics.timeline import (
+    TIER_HISTORY,
+    complete_events,
+    event_order,
+    hot_users,
+    per_user,
+)
 from tierlake.functions.dates import after_all_dates
 from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import versions_from_observations
@@ -96,8 +102,9 @@ def spliced_history(history: DataFrame, events: DataFrame) -> DataFrame:
     order = event_order(events)
     feeds = {"event": events.select(USER, *order), "silver": history.select(*EVENT_COLUMNS)}
     strength = F.struct((F.col("origin") == "event").alias("is_event"), *order[1:])
-    observed = complete_events(union_feeds(feeds))
-    daily = aggregate_within_keys(observed, [USER], [DATE], {"winner": (F.max, strength)}).select(
+    rows, winner = union_feeds(feeds), {"winner": (F.max, strength)}
+    winners = aggregate_within_keys(complete_events(rows), [USER], [DATE], winner, hot_users(rows))
+    daily = winners.select(
         USER,
         f"winner.{TIER}",
         DATE,

@@ -53,15 +53,13 @@ def incremental_reclustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "reclustering")
     target_bytes = file_size_for(spark, data.events_path, files_per_core=2)
-    batch, first_pass = cutoffs_passed(LANDED, STREAM_CUTOFFS), {}
+    batch, pass_of_file = cutoffs_passed(LANDED, STREAM_CUTOFFS), F.lit(None).cast("int")
     for number in replay_to_table(data.events, batch, path, batch_count=len(STREAM_CUTOFFS) + 1):
-        recluster(spark, path, DATE, target_bytes)
-        for part in Table(spark, path).parts:
-            first_pass.setdefault(part.folder, number + 1)
-    address = F.col("_metadata.file_path")
-    passes = (F.when(address.contains(folder), no) for folder, no in first_pass.items())
+        for folder in recluster(spark, path, DATE, target_bytes).new_folders:
+            in_folder = F.col("_metadata.file_path").contains(folder)
+            pass_of_file = F.when(in_folder, number + 1).otherwise(pass_of_file)
     files = F.col("_metadata.file_name").alias("data_file")
-    return Table(spark, path).read(extra=[files, F.coalesce(*passes).alias("written_in_pass")])
+    return Table(spark, path).read(extra=[files, pass_of_file.alias("written_in_pass")])
 
 
 def _clustered(spark: SparkSession, data_dir: str, columns: list[str], min_files: int) -> DataFrame:

@@ -11,6 +11,9 @@ from tierlake.sources.json_schema import parsed_form, stored_form
 from tierlake.sources.location import Location
 from tierlake.sources.scratch import materialize
 
+# Columns that mean something to the jobs or to Spark. A sender's field cannot take their names.
+_OWN_COLUMNS = (CORRUPT, LANDED, "_metadata")
+
 
 def export_events(events: DataFrame, landing_path: str) -> None:
     """Add `events` to a landing folder as new UTF-8 files, leaving the files there untouched."""
@@ -72,7 +75,7 @@ def parse_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFra
     texts = [StructField(name, StringType()) for name in EVENT_COLUMNS]
     fields = parsed_form(StructType(texts + [f for f in schema if f.name not in EVENT_COLUMNS]))
     others = [name for name in lines.columns if name != LINE]
-    columns = stored_form(fields, reserved=[CORRUPT, *others])
+    columns = stored_form(fields, reserved=[*_OWN_COLUMNS, *others])
 
     sent, day = F.col("_sent"), F.col("_day")
     good = sent.isNotNull() & (sent[DATE].isNull() | day.isNotNull())
@@ -80,10 +83,8 @@ def parse_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFra
         with_json_object(lines.where(~is_blank(LINE)), "_sent", LINE, fields)
         .withColumn("_sent", sent.cast(columns))
         .withColumn("_day", iso_date(sent[DATE]))
-        .withColumn("_event", F.when(good, sent))
-        .select("_event.*", F.when(F.isnull("_event"), F.col(LINE)).alias(CORRUPT), *others, day)
-        .withColumn(DATE, day)
-        .drop("_day")
+        .withColumn("_event", F.when(good, sent.withField(DATE, day)))
+        .select("_event.*", F.when(F.isnull("_event"), F.col(LINE)).alias(CORRUPT), *others)
     )
 
 

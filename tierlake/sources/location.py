@@ -11,12 +11,13 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, reached through Hadoop with the session's own credentials."""
 
-    def __init__(self, spark: SparkSession, uri: str) -> None:
+    def __init__(self, spark: SparkSession, uri: str, parent: Location | None = None) -> None:
         self.spark = spark
         self.uri = str(uri).rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{child}")
+        return Location(self.spark, f"{self.uri}/{child}", parent=self)
 
     @cached_property
     def _path(self):
@@ -24,6 +25,8 @@ class Location:
 
     @cached_property
     def _system(self):
+        if self._parent is not None:
+            return self._parent._system
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:

@@ -106,13 +106,20 @@ class Table:
         for part in self.parts if parts is None else parts:
             # Foreign data may keep column values in folder names, so it needs a scan of its own.
             scans[part.schema_json, part.foreign and part.folder].append(part)
+        if not scans and extra:
+            # Only a scan has `_metadata`, even if it is one of no files.
+            return self.spark.read.schema(self.schema).parquet().select("*", *extra)
         if not scans:
             return literal_rows(self.spark, [], self.schema)
         return reduce(DataFrame.union, [self._scan(group, extra) for group in scans.values()])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
-        self.commit(self.stage(rows), rows.schema, rows_kept=False)
+    def read_except(self, label: str) -> DataFrame:
+        """The rows outside the parts with this label, whose files are not even listed."""
+        return self.read([part for part in self.parts if part.label != label])
+
+    def replace(self, rows: DataFrame, label: Column | None = None) -> None:
+        """Make `rows` the whole table; `label` is as in `stage`."""
+        self.commit(self.stage(rows, label), rows.schema, rows_kept=False)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, which must have the table's columns, and create the table if need be."""

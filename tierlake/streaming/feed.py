@@ -4,6 +4,8 @@ None uses a watermark: one event dated far ahead would move it, and Spark would
 ordinary event as late. The counts need none, since their state is a row per day (and tier).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,18 +16,22 @@ from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table
 
 
-def store_distinct_events(events: DataFrame, distinct_path: str) -> None:
+def store_distinct_events(
+    events: DataFrame, distinct_path: str, max_broadcast_rows: int = 1_000_000
+) -> None:
     """Append each distinct user, tier and date once, however long after it a repeat arrives.
 
     `dropDuplicates` would keep a second copy of the table as state, and send all copies of an
     event to one task. Here the table is its own memory: a batch is grouped together with the
-    stored events of its dates, which folds copies before the shuffle.
+    stored events that it may repeat, which folds copies before the shuffle. `max_broadcast_rows`
+    changes how those are found, never the result.
     """
 
     def append_new(distinct: Table, batch: DataFrame) -> None:
         feeds = {"batch": batch}
         if distinct.exists:
-            feeds["stored"] = distinct.read().where(_on_dates_of(batch)).select(*EVENT_COLUMNS)
+            stored = distinct.read().select(*EVENT_COLUMNS)
+            feeds["stored"] = _possible_originals(stored, batch, max_broadcast_rows)
         distinct.append(
             union_feeds(feeds)
             .groupBy(*EVENT_COLUMNS)
@@ -73,8 +79,26 @@ def watch_line_quality(lines: DataFrame, quality_path: str, window_days: int = 7
     feed_table(windows, quality_path, Table.replace, "complete")
 
 
-def _on_dates_of(batch: DataFrame) -> Column:
-    """A filter for null and the batch's dates, as constants that Parquet can skip data by."""
-    days = batch.select(F.unix_date(DATE)).dropna().distinct().collect()
-    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in days)
-    return F.isnull(DATE) | F.expr(f"{DATE} IN ({listed or 'NULL'})")
+def _possible_originals(stored: DataFrame, batch: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """The stored events that the batch may repeat, found without shuffling the others.
+
+    Only the batch's dates matter, but a few late events suffice to touch every date in the table.
+    So for the dates with the fewest rows in the batch, as many as stay within `max_broadcast_rows`,
+    hashes of those rows are broadcast to pick out the matches. The other dates are taken whole.
+    """
+    counts = batch.groupBy(F.unix_date(DATE).alias("day")).count().collect()
+    quiet_days, busy_days, rows_so_far = [], [], 0
+    for day, rows in sorted(counts, key=lambda row: row["count"]):
+        rows_so_far += rows
+        (quiet_days if rows_so_far <= max_broadcast_rows else busy_days).append(day)
+
+    digest = F.xxhash64(*EVENT_COLUMNS)
+    hashes = F.broadcast(batch.where(_dated(quiet_days)).select(digest.alias("digest")))
+    matches = stored.where(_dated(quiet_days)).join(hashes, digest == F.col("digest"), "left_semi")
+    return stored.where(_dated(busy_days)).union(matches)
+
+
+def _dated(days: Sequence[int | None]) -> Column:
+    """A filter for these days since 1970, or null, as constants that Parquet can skip data by."""
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    return F.expr(f"{DATE} IN ({listed or 'NULL'})") | (F.isnull(DATE) & (None in days))

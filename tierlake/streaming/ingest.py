@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
-from tierlake.errors import LostProgressError
+from tierlake.errors import LostProgressError, TooManyFieldsError
 from tierlake.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDED, LINE
 from tierlake.sources.json_schema import schema_from_variant_types, widen
 from tierlake.sources.landing import arrival_time, parse_events, read_lines, top_level_fields
@@ -12,6 +12,9 @@ from tierlake.sources.literals import literal_rows
 from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table, stream_folder
 
+# A sender that uses data, such as ids, for field names would otherwise grow the schema without end.
+MAX_FIELDS = 10_000
+
 _LINE_SCHEMA = "line_schema"
 _FIELD_REPORT = "field_name string, inferred_type string, lines_present bigint, lines_null bigint"
 
@@ -100,7 +103,7 @@ def stored_schema(bronze: Table) -> StructType | None:
 
 def _profile_fields(lines: DataFrame) -> list[Row]:
     """One row per top-level field name, with the type that holds all its values at any depth."""
-    return (
+    fields = (
         top_level_fields(lines.select(LINE))
         .groupBy(F.col("field_name").alias("name"))
         .agg(
@@ -108,5 +111,9 @@ def _profile_fields(lines: DataFrame) -> list[Row]:
             F.sum("lines").alias("present"),
             F.sum(F.col("lines") * F.is_variant_null("value").cast("int")).alias("null"),
         )
-        .collect()
+        .orderBy("name")
+        .take(MAX_FIELDS + 1)
     )
+    if len(fields) > MAX_FIELDS:
+        raise TooManyFieldsError(f"over {MAX_FIELDS} field names; ingest with a fixed schema")
+    return fields
