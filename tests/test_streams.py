@@ -83,6 +83,18 @@ def test_repeats_are_also_found_beyond_the_broadcast(
     assert rows_of(distinct.drop("landed_at")) == rows_of(events.drop("landed_at").distinct())
 
 
+def test_stragglers_in_a_busy_batch_are_told_from_repeats(spark, run_with_stops):
+    early = [("1", "Basic", "2025-01-01"), ("2", None, "2025-01-01"), (None, "Basic", None)]
+    busy = [(str(user), "Ultra", "2026-02-01") for user in range(200)]
+    # Spark's hash skips nulls, so the second of these has the hash of an earlier event.
+    late = [("1", "Ultra", "2025-01-01"), (None, "2", "2025-01-01")]
+    first = [(*event, "2026-01-01 00:00:00") for event in early]
+    second = [(*event, "2026-02-01 00:00:00") for event in early + busy + late]
+    rows = frame(spark, LANDED_EVENT, first + second)
+    distinct = run_with_stops(feed.store_distinct_events, rows, F.month("landed_at"))
+    assert_rows(distinct, first + second[len(early) :])
+
+
 def test_alerts_survive_other_cuts_and_stops(spark, messy_dir, run_with_stops):
     data = Dataset(spark, messy_dir)
     alerts = run_with_stops(

@@ -34,12 +34,14 @@ def with_json_object(
     wrapped = F.concat(F.lit('{"line":['), line, F.lit(',null],"end":true}'))
     wrapper = StructType().add("line", ArrayType(fields)).add("end", "boolean")
     parse = F.from_json(wrapped, wrapper.add("error", "string"), _STRICT)
-    parsed = F.col(name)
-    in_place = (F.array_size(parsed["line"]) == 2) & F.get(parsed["line"], 1).isNull()
-    whole = parsed["error"].isNull() & parsed["end"] & in_place
+
+    def unwrap(parsed: Column) -> Column:
+        items = parsed["line"]
+        in_place = (F.array_size(items) == 2) & F.get(items, 1).isNull() & parsed["end"]
+        return F.when(parsed["error"].isNull() & in_place, items[0])
+
     # Filters cannot pass a generator, so the optimizer does not copy the parser into each of them.
-    once = rows.withColumn(name, F.explode(F.array(parse)))
-    return once.withColumn(name, F.when(whole, parsed["line"][0]))
+    return rows.withColumn(name, F.explode(F.transform(F.array(parse), unwrap)))
 
 
 def json_shape(line: str) -> Column:

@@ -79,12 +79,14 @@ def parse_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFra
 
     sent, day = F.col("_sent"), F.col("_day")
     good = sent.isNotNull() & (sent[DATE].isNull() | day.isNotNull())
+    values = {name: F.col("_event")[name] for name in columns.names}
+    values |= {DATE: day, CORRUPT: F.when(F.isnull("_event"), F.col(LINE))}
     return (
         with_json_object(lines.where(~is_blank(LINE)), "_sent", LINE, fields)
         .withColumn("_sent", sent.cast(columns))
         .withColumn("_day", iso_date(sent[DATE]))
-        .withColumn("_event", F.when(good, sent.withField(DATE, day)))
-        .select("_event.*", F.when(F.isnull("_event"), F.col(LINE)).alias(CORRUPT), *others)
+        .withColumn("_event", F.when(good, sent))
+        .select(*(value.alias(name) for name, value in values.items()), *others)
     )
 
 

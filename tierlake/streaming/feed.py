@@ -15,6 +15,9 @@ from tierlake.sources.landing import parse_events
 from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table
 
+# The part of a batch that is worth broadcasting: enough for its stragglers, not for its bulk.
+_QUIET_SHARE = 0.05
+
 
 def store_distinct_events(
     events: DataFrame, distinct_path: str, max_broadcast_rows: int = 1_000_000
@@ -83,14 +86,15 @@ def _possible_originals(stored: DataFrame, batch: DataFrame, max_broadcast_rows:
     """The stored events that the batch may repeat, found without shuffling the others.
 
     Only the batch's dates matter, but a few late events suffice to touch every date in the table.
-    So for the dates with the fewest rows in the batch, as many as stay within `max_broadcast_rows`,
-    hashes of those rows are broadcast to pick out the matches. The other dates are taken whole.
+    So the rows of the batch's quietest dates, up to `max_broadcast_rows`, are broadcast as hashes
+    to pick out their matches. The busy dates are taken whole.
     """
     counts = batch.groupBy(F.unix_date(DATE).alias("day")).count().collect()
-    quiet_days, busy_days, rows_so_far = [], [], 0
+    budget = min(max_broadcast_rows, _QUIET_SHARE * sum(rows for _, rows in counts))
+    quiet_days, busy_days = [], []
     for day, rows in sorted(counts, key=lambda row: row["count"]):
-        rows_so_far += rows
-        (quiet_days if rows_so_far <= max_broadcast_rows else busy_days).append(day)
+        budget -= rows
+        (quiet_days if budget >= 0 else busy_days).append(day)
 
     digest = F.xxhash64(*EVENT_COLUMNS)
     hashes = F.broadcast(batch.where(_dated(quiet_days)).select(digest.alias("digest")))
