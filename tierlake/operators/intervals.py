@@ -122,4 +122,5 @@ def _claim_days(versions: Column) -> Column:
         F.slice(versions, 1, 0).alias("claimed"),
     )
     resolved = F.aggregate(versions, start, claim, lambda state: state["claimed"])
-    return F.when(F.array_size(versions) == 1, versions).otherwise(resolved)
+    overlapping = F.filter(versions, lambda this, at: this[UNTIL] > F.get(versions, at - 1)[SINCE])
+    return F.when(F.array_size(overlapping) == 0, versions).otherwise(resolved)
