@@ -17,12 +17,12 @@ from tierlake.llm.licence_rules import KEYWORDS, RULES, SENTENCES, TERMS, Licenc
 UNKNOWN = "_"
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+(?:/?\*++/?|//++|#++|--++|;++|%++|<!--)"
-# A sentence ends at a stop or colon before white space, at a blank line, and around an SPDX tag.
-_SENTENCE_END = (
-    r"(?i)[.!?:;](?<!\bv\.|identifier:|licen[cs]e:|foundation;)\s++"
-    r"|\n\s*?\n|\n(?=[ \t]*+(?:spdx-|licen[cs]ed? ?(?:under|:)))|\n(?<=spdx-[^\n]{1,80}\n)"
-    r"|\n(?<=reserved\r?\n)"
-)
+_SENTENCE_END = r"""(?ix)
+      [.!?:;] \s (?<! (?:\ v\.|\ inc\.|\ ltd\.|\ corp\.|identifier:|licen[cs]e:|foundation;) \s )
+    | \n \s*? \n                                               # a blank line
+    | \n (?= [\ \t]*+ (?:spdx-|licen[cs]ed?\ ?(?:under|:)) )   # before a tag
+    | \n (?<= spdx-[^\n]{1,80}\n | reserved\r?\n )             # after a line that needs no stop
+"""
 
 
 def scan_licences(
