@@ -33,6 +33,8 @@ def test_the_jobs_one_by_one(spark, tierlake, lake, path, capsys):
     assert tierlake("report", lake.silver, lake.gold) == 0
     assert tierlake("validate", *layers, "--strict") == 0
 
+    assert_rows(read_table(spark, lake.silver).select("user_id", "seats"), [("1", 3)])
+    assert tierlake("gate", lake.gold.removesuffix("/gold"), "--strict") == 0
     assert tierlake("reconcile", *layers, "--strict") == 1
     assert "incomplete" in capsys.readouterr().err
     assert tierlake("repair", lake.silver, path) == 0
@@ -62,6 +64,9 @@ def test_exported_events_are_judged_by_the_quarantine(spark, tierlake, lake, tmp
     assert tierlake("quarantine", lake.landing, tmp_path / "accepted", tmp_path / "refused") == 0
     assert_rows(read_table(spark, tmp_path / "accepted").select("user_id"), [("1",)])
     assert_rows(read_table(spark, tmp_path / "refused").select("reason"), [("no_tier",)])
+    stand_in = "--take", "subscription_tier", "user_id"
+    assert tierlake("replay", tmp_path / "accepted", tmp_path / "refused", *stand_in) == 0
+    assert_rows(read_table(spark, tmp_path / "accepted").select("user_id"), [("1",), ("2",)])
 
 
 def test_a_history_is_rebuilt_corrected_and_reported_by_day(spark, tierlake, lake, tmp_path):
@@ -90,7 +95,7 @@ def test_a_merge_is_given_as_sql(spark, tierlake, lake, path, capsys):
     assert_rows(read_table(spark, path), expected)
 
     assert tierlake("unused", path, "--keep-versions", 1) == 0
-    assert capsys.readouterr().out.splitlines() == target.paths(target.parts[0])
+    assert capsys.readouterr().out.splitlines() == [target.locate(target.parts[0]).uri]
 
 
 @pytest.mark.parametrize(

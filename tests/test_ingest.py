@@ -9,19 +9,35 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tests.datasets import write_dataset
 from tests.support import EVENT, assert_rows, fail_once, frame, land
 from tierlake import Table, cluster, compact, export_events, ingest, learn_schema, read_table
-from tierlake.errors import LostProgressError, TooManyFieldsError
-from tierlake.plans.quarantine import quarantine_lines
+from tierlake.errors import LostProgressError
+from tierlake.plans.quarantine import Repairs, quarantine_lines, replay_quarantine
+from tierlake.queries.ingestion import bronze_schema_evolution, landing_schema_inference
+from tierlake.queries.quality import schema_drift_report
+from tierlake.sources.inference import ColumnLimits
 from tierlake.sources.json_schema import stored_form, widen
-from tierlake.sources.landing import parse_events, read_numbered_lines
-from tierlake.streaming.ingest import MAX_FIELDS
+from tierlake.sources.landing import parse_events, parse_whole_events, read_numbered_lines
 
 ANN = ("101", "Basic", "2026-01-01")
 BOB = ("102", "Premium", "2026-01-02")
 LINES = "file_name string, line_no long, raw_line string"
 
 
+@pytest.fixture
+def plain(spark):
+    """A session without the library's own setting for JSON."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.variant.allowDuplicateKeys", False)
+    return session
+
+
+def one_line_a_month(folder, *lines):
+    rows = [("file", n, datetime(2025, n, 15), line) for n, line in enumerate(lines, start=1)]
+    return write_dataset(folder, landing_lines=rows)
+
+
 def events_in(spark, lake):
     return read_table(spark, lake.bronze).drop("corrupt_record")
 
@@ -108,16 +124,23 @@ def test_which_lines_are_good(spark):
         '{"user_id": " 0\\u0041\\t", "USER_ID": "other"}': (" 0A\t", None, None),
         '{"subscription_tier": ["a"], "transaction_date": null}': (None, '["a"]', None),
         '{"transaction_date": "2024-02-29", "more": {"a": [1]}}': (None, None, "2024-02-29"),
+        '\t{"user_id": 9582662617.0, "subscription_tier": 1e999}': ("9582662617.0", "1e999", None),
+        '{"user_id": 12345678901234567.1}': ("12345678901234567.1", None, None),
+        '{"user_id": "1.50", "subscription_tier": -0}': ("1.50", "-0", None),
+        r'{"user_id": 1, "user_id": {"1:": [1.50, ":\""]}}': (r'{"1:":[1.50,":\""]}', None, None),
     }
     dates = ('"2026-13-45"', '"2025-02-29"', '"2025-1-05"', '"2025-01-05T00:00"', '""', "20250105")
     bad = [
         *("null", "[]", "[{}]", "{} {}", "{},{}", '{"a":1},"b":2', "{'a': 1}", '{"a": NaN}', "{"),
         *('{}],"next":[{}', '{},{}],"next":[{}', '{}],"end":true}', "{}]}", "{},", "{},null"),
+        *('{"user_id":"7"},null],"end":true} junk', '{"user_id":"7"},null],"end":1} junk'),
+        *('{1: 2}', '{"a": 01}', '{"a": 1.}', '{"a": 1.5.5}', '{"a": "1}', '{"a": -}', '{"a": "\\'),
         *(f'{{"user_id": "1", "transaction_date": {day}}}' for day in dates),
     ]
     lines = frame(spark, "raw_line string", [(line,) for line in [*good, *bad, "", " \t"]])
     expected = [(*event, None) for event in good.values()] + [(None, None, None, b) for b in bad]
     assert_rows(parse_events(lines), expected)
+    assert_rows(parse_whole_events(lines, StructType()).drop("sent_fields"), expected)
 
 
 def test_a_learnt_schema_is_stored_and_not_inferred_again(spark, lake):
@@ -172,12 +195,56 @@ def test_no_field_name_gets_in_the_way_of_the_jobs(spark, lake):
     assert_rows(bronze, [(*free, *taken)])
 
 
-def test_endless_field_names_are_refused_and_lose_no_line(spark, lake):
-    land(lake.landing, "1.json", *({f"id{number}": 1} for number in range(MAX_FIELDS + 1)))
-    with pytest.raises(TooManyFieldsError):
-        learn_schema(spark, lake.landing, lake.bronze)
+def test_a_value_that_misfits_the_learnt_type_spoils_neither_its_event_nor_itself(spark, lake):
+    land(lake.landing, "1.json", {"user_id": "1", "seats": 2, "billing": {"cycle": "annual"}})
+    learn_schema(spark, lake.landing, lake.bronze)
+    land(lake.landing, "2.json", {"user_id": "2", "seats": 2.5, "billing": "none", "new": [1]})
     ingest(spark, lake.landing, lake.bronze)
-    assert read_table(spark, lake.bronze).count() == MAX_FIELDS + 1
+    bronze = read_table(spark, lake.bronze).select("user_id", "seats", "billing.cycle", "sent_fields")
+    assert sorted(bronze.collect()) == [
+        ("1", 2, "annual", {"seats": "2", "billing": '{"cycle":"annual"}'}),
+        ("2", None, None, {"seats": "2.5", "billing": '"none"', "new": "[1]"}),
+    ]
+
+
+def test_no_line_changes_what_another_one_reads(plain, tmp_path):
+    sent = ["5", "9007199254740993", "2.50", '{"a":1}', '{"b":[true]}']
+    lines = (f'{{"channel": {value}, "billing": {{"cycle": {value}}}}}' for value in sent)
+    result = bronze_schema_evolution(plain, one_line_a_month(tmp_path, *lines))
+    assert_rows(result.select("channel", "billing_cycle"), zip(sent, sent))
+
+
+def test_a_repeated_nested_name_hides_no_line(plain, tmp_path):
+    line = '{"channel": "web", "billing": {"cycle": "a", "cycle": "b"}}'
+    data_dir = one_line_a_month(tmp_path, "{}", line)
+    fields = [("channel", "string", 1, 0), ("billing", "struct", 1, 0)]
+    assert_rows(landing_schema_inference(plain, data_dir), fields)
+    evolved = bronze_schema_evolution(plain, data_dir).select("channel", "billing_cycle")
+    assert_rows(evolved, [(None, None), ("web", "b")])
+    assert schema_drift_report(plain, data_dir).count() == 2
+
+
+def test_endless_field_names_are_all_reported_and_kept(spark, lake):
+    line = {f"id{number}": number for number in range(10_001)}
+    land(lake.landing, "1.json", line, {"id9999": 1})
+    limits = ColumnLimits(fields=10)
+    assert learn_schema(spark, lake.landing, lake.bronze, limits).count() == len(line)
+    ingest(spark, lake.landing, lake.bronze, evolve=True, limits=limits)
+    bronze = read_table(spark, lake.bronze)
+    assert sum(name.startswith("id") for name in bronze.columns) == 10
+    assert_rows(bronze.select(F.size("sent_fields"), "id9999"), [(len(line), 9999), (1, 1)])
+
+
+def test_an_object_keyed_by_ids_or_nested_deeply_becomes_a_variant(spark, lake):
+    for drop, ids in enumerate([range(60), range(60, 12_000)]):
+        line = {"user_id": drop, "usage": dict.fromkeys(ids, 1), "deep": [[[[[drop]]]]]}
+        land(lake.landing, f"{drop}.json", line)
+        ingest(spark, lake.landing, lake.bronze, evolve=True)
+    bronze = read_table(spark, lake.bronze)
+    types = dict(bronze.dtypes)
+    assert (types["usage"], types["deep"]) == ("variant", "array<array<array<variant>>>")
+    sizes = bronze.select("user_id", F.size(F.col("usage").cast("map<string,int>")))
+    assert_rows(sizes, [("0", 60), ("1", 11_940)])
 
 
 @pytest.mark.usefixtures("spark")
@@ -239,3 +306,23 @@ def test_quarantine_completes_a_stopped_run_without_repeats(spark, tmp_path, mon
     assert_rows(read_table(spark, accepted), [("a", 1, *event), ("a", 2, *event)])
     expected = [("a", 4, "no_user", "{}"), ("b", 1, "not_json_object", "cut")]
     assert_rows(read_table(spark, refused), expected)
+
+
+@pytest.mark.parametrize("stopped", ["accepted", "refused"])
+def test_a_replay_moves_each_mended_line_once(spark, tmp_path, monkeypatch, stopped):
+    paths = str(tmp_path / "accepted"), str(tmp_path / "refused")
+    mendable = {"09/03/2025": "2025-03-09", "2025-03-09T02:30:00Z": "2025-03-09"}
+    hopeless = ["9/03/2025", "30/02/2025", "2025-03-09T24:00:00Z", "2025-03-09t02:30:00z", ""]
+    line = '{{"user_id": 1, "subscription_tier": " ", "plan": "Gold", "transaction_date": "{}"}}'
+    rows = [(f"{n}", n, line.format(day)) for n, day in enumerate([*mendable, *hopeless])]
+    repairs = Repairs({"subscription_tier": ["plan"]}, ["dd/MM/yyyy", "yyyy-MM-dd'T'HH:mm:ss'Z'"])
+    quarantine_lines(spark, frame(spark, LINES, rows), *paths)
+    fail_once(monkeypatch, str(tmp_path / stopped))
+    with pytest.raises(InterruptedError):
+        replay_quarantine(spark, *paths, repairs)
+    replay_quarantine(spark, *paths, repairs)
+    quarantine_lines(spark, frame(spark, LINES, rows), *paths)
+
+    expected = [(f"{n}", n, "1", "Gold", day) for n, day in enumerate(mendable.values())]
+    assert_rows(read_table(spark, paths[0]), expected)
+    assert_rows(read_table(spark, paths[1]).drop("reason"), rows[2:])

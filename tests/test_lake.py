@@ -2,7 +2,10 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,17 @@ from tests.support import (
     run_sql,
     store,
 )
-from tierlake import Period, read_table, refresh_report, run_lake, validate_layers
+from tierlake import (
+    Period,
+    Table,
+    published_path,
+    read_table,
+    refresh_report,
+    release_gate,
+    run_lake,
+    validate_layers,
+)
+from tierlake.analytics.movements import pending_impact
 from tierlake.errors import CheckFailedError
 from tierlake.plans.revenue import refresh_daily_series
 from tierlake.plans.validation import reconcile_layers
@@ -195,3 +208,89 @@ def test_strict_reconciliation_catches_a_stale_report_and_a_wrong_amount(spark):
     miscalculated = frame(spark, schema, [("Basic", 1, 9.99, 9.98), *SECOND_REPORT[1:]])
     with pytest.raises(CheckFailedError, match="-0.01"):
         reconcile_mrr(bronze, miscalculated, strict=True)
+
+
+def test_a_price_keeps_all_its_digits_until_the_total(spark, lake):
+    store(spark, lake.silver, VERSION, [("1", "Metered", JAN, True, None)] * 10)
+    refresh_report(spark, lake.silver, lake.gold, DAY, {"Metered": Decimal("12345678.004")})
+    assert_rows(gold_of(spark, lake), [("Metered", 10, 12345678.004, 123456780.04)])
+
+
+def test_any_parquet_reader_finds_the_newest_whole_report_at_one_address(spark, lake, monkeypatch):
+    address = published_path(lake.gold)
+
+    def assert_shows(report):
+        assert_rows(spark.read.parquet(address).drop("report_date"), report)
+        assert [row[:4] for row in duckdb.sql(f"FROM '{address}/**/*.parquet'").fetchall()] == report
+        assert len(pq.read_table(address)) == len(report)
+        assert len(list(Path(address).iterdir())) == 1
+
+    land(lake.landing, "1.json", *SIGN_UPS)
+    run_lake(spark, lake, DAY)
+    land(lake.landing, "2.json", *UPGRADE_AND_SIGN_UP)
+    fail_once(monkeypatch, lake.gold)
+    with pytest.raises(InterruptedError):
+        run_lake(spark, lake, DAY)
+    assert_shows(FIRST_REPORT)
+    run_lake(spark, lake, DAY)
+    assert_shows(SECOND_REPORT)
+    assert_rows(read_table(spark, lake.gold, version=1).drop("report_date"), FIRST_REPORT)
+
+
+def test_the_gate_passes_a_correct_lake_with_dirty_lines_and_stops_an_altered_one(spark, lake):
+    def faults():
+        return [row.faults for row in release_gate(spark, lake).collect()]
+
+    # The cut-off line is made up for the test.
+    land(lake.landing, "1.json", *SIGN_UPS, "{", (None, "Basic", JAN), ("9", None, JAN))
+    run_lake(spark, lake, DAY, gate=True)
+    land(lake.landing, "2.json", ("101", None, "2026-02-01"), ("9", "Ultra", "2026-02-01"))
+    assert faults() == [0, 2, 0, 0]
+    run_lake(spark, lake, DAY, gate=True)
+
+    gold = Table(spark, lake.gold)
+    gold.replace(gold.read().drop("report_date").withColumn("total_mrr", F.col("total_mrr") + 0.01))
+    assert faults() == [1, 0, 0, 3]
+    store(spark, lake.silver, VERSION, [(user, "Basic", JAN, True, None) for user in ("102", "?")])
+    with pytest.raises(CheckFailedError, match="'silver', 'faults': 2"):
+        run_lake(spark, lake, DAY, gate=True)
+    corrupt_files(lake.bronze)
+    assert faults() == [0, None, None, 0]
+
+
+def test_the_preview_of_pending_events_is_the_change_that_gold_then_shows(spark, lake):
+    stored = [*SIGN_UPS, ("9", None, JAN)]
+    pending = [*UPGRADE_AND_SIGN_UP, ("102", None, "2026-02-01"), ("9", "Ultra", "2026-02-01")]
+    totals = []
+    for name, events in (("1.json", stored), ("2.json", pending)):
+        land(lake.landing, name, *events)
+        totals.append({row.subscription_tier: row.total_mrr for row in run_lake(spark, lake).preview})
+    impact = pending_impact(frame(spark, EVENT, stored), frame(spark, EVENT, pending))
+    changes = [(tier, round(mrr - totals[0].get(tier, 0), 2)) for tier, mrr in totals[1].items()]
+    assert_rows(impact.select("subscription_tier", "mrr_change"), changes)
+
+
+def test_further_fields_reach_silver_unnamed_while_bronze_widens(spark, lake):
+    def line(user, tier, month, **further):
+        day = f"2026-0{month}-01"
+        return {"user_id": user, "subscription_tier": tier, "transaction_date": day, **further}
+
+    awkward = {"a.b`": 1, "is_active": "sent", "action": "sent"}
+    drops = [
+        [line("1", "Basic", 1), line("2", "Basic", 1, seats=1, billing={"cycle": "annual"})],
+        [line("1", "Ultra", 2, seats=2.5, **awkward), line("2", "Basic", 2, seats=9)],
+        [line("3", "Basic", 3, billing={"amount": 5}, action=[1])],
+    ]
+    for number, lines in enumerate(drops):
+        land(lake.landing, f"{number}.json", *lines)
+        run_lake(spark, lake, DAY, evolve=True)
+    columns = "user_id", "is_active", "seats", "billing.*", "`a.b```", "is_active_2", "string(action)"
+    assert_rows(
+        read_table(spark, lake.silver).selectExpr(*columns),
+        [
+            ("1", False, None, None, None, None, None, None),
+            ("1", True, 2.5, None, None, 1, "sent", "sent"),
+            ("2", True, 1.0, "annual", None, None, None, None),
+            ("3", True, None, None, 5, None, None, "[1]"),
+        ],
+    )

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
+from pathlib import Path
 from statistics import mean
 
 import pyarrow.parquet as pq
@@ -13,7 +14,6 @@ from tests.datasets import write_dataset
 from tests.support import EVENT, fail_once, rows_of, run_sql, store
 from tierlake import Table, cluster, compact, read_table, recluster
 from tierlake.errors import TableNotFoundError
-from tierlake.plans.maintenance import data_files
 from tierlake.queries import layout
 
 
@@ -39,6 +39,10 @@ def days_of_events(spark, first_day, days, per_day=200):
     return numbers.select(F.xxhash64("id").alias("noise"), day.alias("day"))
 
 
+def bytes_of_last_write(table):
+    return sum(file.stat().st_size for file in Path(table.locate(table.parts[-1]).uri).glob("part-*"))
+
+
 def test_weekly_files_are_compacted(spark, messy_dir):
     result = layout.bronze_compaction(spark, messy_dir)
     files = files_of(result, messy_dir, "data_file")
@@ -61,7 +65,7 @@ def test_the_number_of_files_follows_the_size_and_large_ones_stay(spark, path):
     [large] = table.read().inputFiles()
     table.append(days_of_events(spark, 0, 60).repartition(12))
     before = rows_of(table.read())
-    small_bytes = sum(file.size for file in data_files(table) if file.name not in large)
+    small_bytes = bytes_of_last_write(table)
 
     rewrite = compact(spark, path, target_bytes=small_bytes // 3 + 1)
     assert (rewrite.files_before, rewrite.files_rewritten) == (13, 12)
@@ -71,6 +75,13 @@ def test_the_number_of_files_follows_the_size_and_large_ones_stay(spark, path):
     assert compact(spark, path, target_bytes=small_bytes // 3).files_rewritten == 0
 
 
+def test_a_target_that_needs_more_files_than_cores_is_met(spark, path):
+    table = Table(spark, path)
+    table.append(days_of_events(spark, 0, 300).repartition(120))
+    compact(spark, path, target_bytes=bytes_of_last_write(table) // 30 + 1)
+    assert len(read_table(spark, path).inputFiles()) == 30
+
+
 @pytest.mark.parametrize("job", [compact, lambda *args: cluster(*args, ["user_id"])])
 def test_a_stop_midway_leaves_the_old_files_in_place(spark, path, monkeypatch, job):
     with pytest.raises(TableNotFoundError):
@@ -134,17 +145,18 @@ def test_reclustering_leaves_good_files_alone(spark, path):
     assert all(first[1] <= second[0] for first, second in pairwise(in_order))
 
 
-def test_reclustering_redoes_a_file_of_late_rows_that_spans_many_others(spark, path):
-    target_bytes = 40_000
-    for days in (days_of_events(spark, 0, 160), days_of_events(spark, 0, 160, per_day=20)):
-        Table(spark, path).append(days)
-        settled = set(read_table(spark, path).inputFiles())
-        recluster(spark, path, "day", target_bytes)
-    [wide] = set(read_table(spark, path).inputFiles()) - settled
-
-    Table(spark, path).append(days_of_events(spark, 160, 10))
-    assert recluster(spark, path, "day", target_bytes).files_rewritten == 3
-    assert wide not in read_table(spark, path).inputFiles()
+def test_equal_appends_with_late_rows_cost_about_the_same_and_lookups_stay_narrow(spark, path):
+    rewritten = []
+    for number in range(10):
+        late = days_of_events(spark, 0, 20 * (number + 1), per_day=20).limit(400)
+        Table(spark, path).append(days_of_events(spark, 20 * number, 20, per_day=180).union(late))
+        folders = recluster(spark, path, "day", target_bytes=10_000).new_folders
+        rewritten.append(spark.read.parquet(*(f"{path}/{folder}" for folder in folders)).count())
+    assert min(rewritten) == 4_000 and max(rewritten) <= 5_500
+    table = read_table(spark, path)
+    assert table.count() == 40_000 and len(table.inputFiles()) >= 30
+    spans = table.groupBy(F.input_file_name()).agg(F.min("day"), F.max("day")).collect()
+    assert sum(low <= date(2024, 2, 3) <= high for _, low, high in spans) <= 6
 
 
 def test_appends_with_reclustering_keep_all_rows_and_some_early_files(spark, population_dir):

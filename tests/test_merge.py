@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, failing, frame, store
+from tests.support import assert_rows, failing, frame, plan_of, store
 from tierlake import MergeRule, merge_into, read_table
 from tierlake.errors import MergeConflictError
 from tierlake.operators.merge import merge
@@ -73,3 +73,17 @@ def test_an_unknown_column_is_refused(spark):
     rows = frame(spark, STOCK, TARGET)
     with pytest.raises(ValueError, match="price"):
         merge(rows, rows, MergeRule(on=["id"], update={"price": "1"}))
+
+
+def test_a_match_without_an_equality_is_refused(spark):
+    rows = frame(spark, STOCK, TARGET)
+    with pytest.raises(ValueError, match="equality"):
+        merge(rows, rows, MergeRule(on="target.id < source.id"))
+
+
+def test_null_keys_pass_the_join_by_unless_they_can_match(spark, path):
+    target, source = store(spark, path, STOCK, TARGET).read(), frame(spark, STOCK, [(None, 7, "x")])
+    update = {"units": "source.units"}
+    assert "IsNull(id)" in plan_of(merge(target, source, MergeRule(["id"], update)))
+    null_safe = merge(target, source, MergeRule("target.id <=> source.id", update))
+    assert_rows(null_safe, [*TARGET[:3], (None, 7, "d")])

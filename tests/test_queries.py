@@ -5,12 +5,13 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, plan_of
 from tierlake.queries.catalog import QUERIES
 
 # Plan nodes that pair all rows with each other or send rows through Python.
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 # What the queries without SQL return for empty tables, where that is more than no row.
 ROWS_WITHOUT_INPUT = {
@@ -26,9 +27,13 @@ def sql_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def assert_scalable(rows):
+    assert not [node for node in UNSCALABLE_NODES if node in plan_of(rows)]
+
+
 def check(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
-    assert not [node for node in UNSCALABLE_NODES if node in plan_of(result)]
+    assert_scalable(result)
     if statement := sql_of(name):
         assert_matches_sql(result, data_dir, statement)
     else:
@@ -36,7 +41,21 @@ def check(spark, data_dir, name):
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def checked_writes():
+    """Check the plan of every step that a query stores, in batch jobs and in streams."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *args, **options):
+        assert_scalable(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, checked_writes):
     """The selected cases, run side by side because one alone leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["dataset"], item.callspec.params["name"]) for item in selected]

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -14,15 +15,17 @@ from tests.support import (
     assert_rows,
     fail_once,
     frame,
+    plan_of,
     rows_of,
     store,
 )
-from tierlake import read_table
+from tierlake import Table, cluster, compact, read_table, recluster, refresh_history
 from tierlake.errors import LostProgressError
 from tierlake.functions.dates import cutoffs_passed
+from tierlake.operators import sieve
 from tierlake.queries import streams_sql
 from tierlake.sources.dataset import Dataset
-from tierlake.streaming import feed, subscribers
+from tierlake.streaming import feed, state, subscribers
 from tierlake.streaming.replay import replay_to_folder, replay_to_table
 from tierlake.streaming.runner import stream_folder
 
@@ -70,16 +73,13 @@ def test_shuffled_batches_and_stops_change_nothing(spark, messy_dir, run_with_st
     assert_matches_sql(result, messy_dir, statement)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 200])
-def test_repeats_are_also_found_beyond_the_broadcast(
-    spark, messy_dir, run_with_stops, max_broadcast_rows
+def test_repeats_are_also_found_when_a_batch_fills_the_sieve(
+    spark, messy_dir, run_with_stops, monkeypatch
 ):
+    monkeypatch.setattr(sieve, "_SLOTS", 256)
     events = Dataset(spark, messy_dir).events
-    distinct = run_with_stops(
-        lambda rows, path: feed.store_distinct_events(rows, path, max_broadcast_rows),
-        events,
-        F.pmod(F.col("_metadata.row_index"), F.lit(3)),
-    )
+    batch = F.pmod(F.col("_metadata.row_index"), F.lit(3))
+    distinct = run_with_stops(feed.store_distinct_events, events, batch)
     assert rows_of(distinct.drop("landed_at")) == rows_of(events.drop("landed_at").distinct())
 
 
@@ -125,6 +125,70 @@ def test_a_streamed_history_ignores_an_event_behind_a_renewal(spark, run_with_st
     )
 
 
+@pytest.mark.parametrize("name", ["STREAM_LATEST_TIER", "STREAM_ACTIVITY_SPELLS"])
+def test_updates_are_merged_as_they_add_up(spark, messy_dir, path, run_with_stops, name):
+    events = Dataset(spark, messy_dir).events
+    batch = F.greatest(F.pmod(F.xxhash64(*events.columns), F.lit(30)) - 22, F.lit(0))
+    result = run_with_stops(IN_ANY_ORDER[name], events, batch)
+    assert_matches_sql(result, messy_dir, getattr(streams_sql, name))
+    assert len(Table(spark, path).parts) <= 4
+
+
+@pytest.mark.parametrize("job", ["latest", "history", "report", "spells", "alerts", "distinct"])
+def test_a_small_batch_on_a_large_state_writes_few_rows(spark, tmp_path, path, job):
+    nobody = frame(spark, VERSION, [])
+    run = {
+        "latest": subscribers.keep_latest,
+        "history": subscribers.keep_history,
+        "report": subscribers.keep_report,
+        "spells": subscribers.keep_activity_spells,
+        "alerts": lambda events, path: subscribers.alert_tier_changes(events, nobody, path),
+        "distinct": feed.store_distinct_events,
+    }[job]
+    inbox, written = str(tmp_path / "inbox"), []
+    for users, tier, day in ((50_000, "Basic", "2026-01-01"), (10, "Ultra", "2026-01-02")):
+        values = "string(id)", f"'{tier}'", f"date'{day}'", f"timestamp_ntz'{day}'"
+        rows = spark.range(users).selectExpr(*values)
+        frame(spark, LANDED_EVENT, []).union(rows).write.parquet(f"{inbox}/{tier}")
+        run(stream_folder(spark, inbox, LANDED_EVENT), path)
+        written.append(sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("part-*")))
+    assert written[0] >= 50_000 and 10 <= written[1] - written[0] <= 25
+
+
+def test_a_batch_shuffles_only_the_state_of_its_own_keys(spark, path):
+    table = Table(spark, path)
+    for rows in (spark.range(50_000), spark.range(5)):
+        state.update_rows(table, ["id"], rows.withColumn("value", F.lit(table.version)))
+    held = state.held_rows(table, spark.range(3, 7), ["id"])
+    assert_rows(held, [(3, 1), (4, 1), (5, 0), (6, 0)])
+    plan = plan_of(held)
+    assert plan.index("hashpartitioning(id") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+
+
+@pytest.mark.parametrize("streamed", [True, False])
+def test_no_rewrite_of_the_files_between_batches_loses_a_version(spark, tmp_path, lake, streamed):
+    rewrites = [
+        compact,
+        lambda spark, path: cluster(spark, path, ["user_id"]),
+        lambda spark, path: recluster(spark, path, "transaction_date"),
+        lambda spark, path: Table(spark, path).replace(read_table(spark, path)),
+        compact,
+    ]
+    days, inbox = [f"2026-0{month}-01" for month in range(1, 6)], str(tmp_path / "inbox")
+    for day, rewrite in zip(days, rewrites):
+        events = [("1", f"tier {day}", day, day), ("2", "Basic", day, day)]
+        if streamed:
+            frame(spark, LANDED_EVENT, events).write.parquet(f"{inbox}/{day}")
+            subscribers.keep_history(stream_folder(spark, inbox, LANDED_EVENT), lake.silver)
+        else:
+            store(spark, lake.bronze, LANDED_EVENT, events)
+            refresh_history(spark, lake.bronze, lake.silver)
+        rewrite(spark, lake.silver)
+    versions = [("1", f"tier {day}", day, not end, end) for day, end in zip(days, [*days[1:], None])]
+    stored = read_table(spark, lake.silver).drop("last_seen")
+    assert_rows(stored, [*versions, ("2", "Basic", days[0], True, None)])
+
+
 def test_a_stream_refuses_a_history_that_it_did_not_build(spark, lake):
     store(spark, lake.silver, VERSION, [("1", "Basic", "2026-01-01", True, None)])
     with pytest.raises(LostProgressError):

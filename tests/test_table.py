@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, failing, frame, store
 from tierlake import Table, read_table
-from tierlake.errors import ConcurrentWriteError, LakeError, TableNotFoundError
+from tierlake.errors import ConcurrentWriteError, ForeignDataError, LakeError, TableNotFoundError
 from tierlake.plans.upsert import table_changes
 from tierlake.sources import scratch
+from tierlake.sources.location import Location
 
 PAIR = "id int, name string"
 
@@ -53,11 +54,19 @@ def test_append_matches_columns_by_name_and_refuses_others(spark, path):
     assert_rows(read_table(spark, path), [(1, "a"), (2, "b")])
 
 
-def test_ordinary_parquet_data_is_a_table_too(spark, path):
+def test_ordinary_parquet_data_is_read_but_never_left_stale_by_a_write(spark, path):
     frame(spark, PAIR, [(1, "a")]).write.parquet(path, partitionBy="name")
-    store(spark, path, PAIR, [(2, "b")])
-    assert_rows(read_table(spark, path), [(1, "a"), (2, "b")])
-    assert_rows(read_table(spark, path, version=0), [(1, "a")])
+    with pytest.raises(ForeignDataError):
+        store(spark, path, PAIR, [(2, "b")])
+    assert_rows(read_table(spark, path), [(1, "a")])
+
+
+def test_opening_a_table_does_not_list_its_versions(spark, path, monkeypatch):
+    table = store(spark, path, PAIR, [(1, "a")])
+    monkeypatch.delattr(Location, "names")
+    for version in range(1, 20):
+        assert Table(spark, path).version == version
+        table.commit(table.parts, table.schema, rows_kept=True)
 
 
 def test_adopted_data_is_neither_copied_nor_changed(spark, path, tmp_path):

@@ -10,6 +10,8 @@ from tierlake.schema import DATE, HISTORY_COLUMNS, LANDED, TIER, USER
 
 NEXT_RUN = "next_run"
 
+_BROADCAST_CALENDAR_ROWS = 1_000_000
+
 
 def known_tier_changes(events: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The events whose arrival gave a user a first tier or another one, with the `from_tier`.
@@ -65,13 +67,16 @@ def with_next_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add `NEXT_RUN`: the start of the first successful run at or after `landed_at`, or null.
 
     Each run is listed under the days whose arrivals it can pick up, which makes the lookup an
-    equi-join against a small calendar: one row per day, plus one per run.
+    equi-join against a small calendar: one row per day, plus one per run. It is broadcast if
+    it is as small as expected; otherwise adaptive execution splits the heavy days.
     """
     starts = runs.where(F.col("outcome") == "succeeded").select(F.col("started_at").alias(NEXT_RUN))
     days = F.sequence(F.to_date(F.coalesce("_previous_run", NEXT_RUN)), F.to_date(NEXT_RUN))
     calendar = starts.withColumn(
         "_previous_run", F.lag(NEXT_RUN).over(Window.orderBy(NEXT_RUN))
     ).withColumn("_run_day", F.explode(days))
+    if calendar.count() <= _BROADCAST_CALENDAR_ROWS:
+        calendar = F.broadcast(calendar)
     first_day = starts.agg(F.min(F.to_date(NEXT_RUN))).scalar()
     picks_up = (
         (F.col("_day") == F.col("_run_day"))

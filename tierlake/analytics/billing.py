@@ -1,15 +1,24 @@
 """What senders say they bill, which the report of MRR at list prices does not look at."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierlake.functions.json_text import (
+    json_items,
+    json_kind,
+    json_member,
+    json_number,
+    json_text,
+    with_members,
+)
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
 from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import Dimension
-from tierlake.schema import DATE, FILE, LANDED, LINE_NO, TIER, USER
+from tierlake.schema import DATE, FILE, LANDED, LINE, LINE_NO, TIER, USER
 
 CYCLE = "billing_cycle"
 
@@ -25,6 +34,11 @@ BILLING_HISTORY = Dimension(
 
 # The months that one payment of each billing cycle covers.
 CYCLE_MONTHS: Mapping[str, int] = MappingProxyType({"monthly": 1, "annual": 12})
+# The months that it charges for, and the share of a seat's price that an add-on costs.
+CHARGED_MONTHS: Mapping[str, int] = MappingProxyType({"monthly": 1, "annual": 10})
+ADDON_SHARE = Decimal("0.2")
+
+_HALF_A_CENT = Decimal("0.005")
 
 
 def billed_against_list(
@@ -36,7 +50,7 @@ def billed_against_list(
     cycle. A negative `mrr_gap` is revenue that the report shows although nobody pays it, such as
     the discount on annual plans.
     """
-    months = F.coalesce(*(F.when(F.col(CYCLE) == name, n) for name, n in cycle_months.items()))
+    months = _months_of_cycle(cycle_months)
     return (
         latest_per_key(events.where(F.isnotnull(USER)), [USER], BILLING_HISTORY.recency(events))
         .where(months.isNotNull() & F.isnotnull("billing_amount"))
@@ -48,3 +62,64 @@ def billed_against_list(
         )
         .withColumn("mrr_gap", F.col("billed_mrr") - F.col("list_mrr"))
     )
+
+
+def wrong_amounts(
+    lines: DataFrame,
+    prices: Prices = LIST_PRICES,
+    charged_months: Mapping[str, int] = CHARGED_MONTHS,
+    addon_share: Decimal = ADDON_SHARE,
+) -> DataFrame:
+    """The lines with a `billing` object that is 'overbilled', 'underbilled' or 'uncheckable'.
+
+    Due is the tier's price for the seats and add-ons and the cycle's months, less the discount in
+    percent, rounded half up to cents; half a cent either way is no fault. A line is uncheckable if
+    its cycle is unknown, its amount no number, or its seats, add-ons or discount make no sense.
+    """
+    sent = F.col("sent")
+
+    def number(name: str, absent: str) -> Column:
+        return F.when(sent[name].isNull(), absent).otherwise(json_number(sent[name]))
+
+    terms = {
+        USER: json_text(sent[USER]),
+        TIER: json_text(sent[TIER]),
+        CYCLE: json_text(json_member(sent["billing"], "cycle")),
+        "amount": json_number(json_member(sent["billing"], "amount")),
+        "seats": number("seats", "1"),
+        "discount": number("discount", "0"),
+        "addons": F.array_size(json_items(F.coalesce(sent["addons"], F.lit("[]")))),
+    }
+    amount, seats, discount = (F.col(name).cast("double") for name in ("amount", "seats", "discount"))
+    makes_sense = amount.isNotNull() & (seats > 0) & (seats % 1 == 0) & discount.between(0, 100)
+    unit_price = price_of(TIER, prices) * _months_of_cycle(charged_months).cast("decimal(3,0)")
+    addons = F.col("addons") * addon_share
+    # Decimals keep the rounding exact. Doubles take over where a number is too large for them.
+    gross = unit_price * (F.col("seats").try_cast("decimal(18,0)") + addons)
+    share = (100 - F.col("discount").try_cast("decimal(18,15)")) * Decimal("0.01")
+    exact = F.round(gross.try_cast("decimal(19,6)") * share.try_cast("decimal(18,17)"), 2)
+    due = F.coalesce(exact.cast("double"), F.round(unit_price * (seats + addons) * (1 - discount / 100), 2))
+    excess = F.col("amount").try_cast("decimal(37,20)") - exact
+
+    def beyond(sign: int) -> Column:
+        return F.coalesce(sign * excess > _HALF_A_CENT, sign * (amount - due) > _HALF_A_CENT)
+
+    expected = F.when(makes_sense, due)
+    finding = (
+        F.when(expected.isNull(), "uncheckable")
+        .when(beyond(1), "overbilled")
+        .when(beyond(-1), "underbilled")
+    )
+    return (
+        with_members(lines, "sent", LINE)
+        .where(json_kind(sent["billing"]) == "object")
+        # A generator, so that the filter on the finding does not read the terms again for each use.
+        .select(FILE, LINE_NO, F.inline(F.array(F.struct(*(v.alias(k) for k, v in terms.items())))))
+        .withColumns({"billed_amount": amount, "expected_amount": expected, "finding": finding})
+        .where(F.isnotnull("finding"))
+        .select(FILE, LINE_NO, USER, TIER, "billed_amount", "expected_amount", "finding")
+    )
+
+
+def _months_of_cycle(months: Mapping[str, int]) -> Column:
+    return F.coalesce(*(F.when(F.col(CYCLE) == name, count) for name, count in months.items()))

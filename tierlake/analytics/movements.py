@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tierlake.analytics.timeline import (
     MONTH,
+    TIER_HISTORY,
     complete_events,
     each_month,
     event_order,
@@ -153,9 +154,10 @@ def yearly_retention(events: DataFrame, period: Period, prices: Prices = LIST_PR
 def pending_impact(
     events: DataFrame, pending: DataFrame, prices: Prices = LIST_PRICES
 ) -> DataFrame:
-    """Per tier, how MRR from each user's latest event moves once the `pending` events are added.
+    """Per tier, how the report of a history loaded from `events` moves once `pending` is merged.
 
-    A user who changes tier leaves one and joins another; a new user only joins.
+    A user who changes tier leaves one and joins another; a new user only joins. As in the merge, a
+    change to or from a null tier is none.
     """
     event, now, after = F.struct(*event_order(events)), F.col("now"), F.col("after")
     if_stored = F.when(F.col("origin") == "stored", event)
@@ -166,7 +168,8 @@ def pending_impact(
         .where(F.isnotnull(USER))
         .groupBy(USER)
         .agg(F.max(if_stored).alias("now"), F.max(event).alias("after"))
-        .withColumn("moves", now.isNull() | ~now[TIER].eqNullSafe(after[TIER]))
+        .withColumn("moves", now.isNull() | TIER_HISTORY.differ(now, after))
+        .withColumn("after", F.when(moves, after).otherwise(now))
         .unpivot("moves", ["now", "after"], "view", "event")
         .where(F.isnotnull("event"))
         .groupBy(F.col("event")[TIER].alias(TIER))

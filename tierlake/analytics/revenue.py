@@ -22,9 +22,16 @@ def active_subscribers(history: DataFrame) -> DataFrame:
     return active_versions(history).where(F.isnotnull(USER))
 
 
+def with_prices(counts: DataFrame, prices: Prices) -> DataFrame:
+    """Add each tier's price and MRR to its number of users. Only the total is rounded."""
+    price = price_of(TIER, prices)
+    amounts = {"tier_price": price.cast("double"), "total_mrr": money(F.col(USERS) * price)}
+    return counts.withColumns(amounts)
+
+
 def mrr_by_tier(subscribers: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
     """Users, price and MRR for each tier in `subscribers`; rows without a user are not counted."""
-    return _priced(subscribers.groupBy(TIER).agg(F.count(USER).alias(USERS)), prices)
+    return with_prices(subscribers.groupBy(TIER).agg(F.count(USER).alias(USERS)), prices)
 
 
 def mrr_report(
@@ -57,7 +64,7 @@ def daily_mrr(history: DataFrame, period: Period, prices: Prices = LIST_PRICES)
         .where(F.col(USERS) > 0)
     )
     days = F.explode(F.sequence(SINCE, F.date_sub(UNTIL, 1)))
-    return _priced(levels, prices).withColumn(REPORT_DATE, days).drop(SINCE, UNTIL, "step")
+    return with_prices(levels, prices).withColumn(REPORT_DATE, days).drop(SINCE, UNTIL, "step")
 
 
 def prorated_revenue(history: DataFrame, period: Period, prices: Prices = LIST_PRICES) -> DataFrame:
@@ -118,9 +125,3 @@ def unpriced_tiers(history: DataFrame, prices: Prices = LIST_PRICES) -> DataFram
         .withColumn("likely_tier", likely)
         .withColumn("lost_mrr", money(F.col("active_rows") * price_of("likely_tier", prices)))
     )
-
-
-def _priced(counts: DataFrame, prices: Prices) -> DataFrame:
-    price = price_of(TIER, prices)
-    amounts = {"tier_price": money(price), "total_mrr": money(F.col(USERS) * price)}
-    return counts.withColumns(amounts)

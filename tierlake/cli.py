@@ -14,8 +14,9 @@ from tierlake.functions.dates import Period
 from tierlake.functions.pricing import LIST_PRICES, Prices
 from tierlake.operators.merge import MergeRule
 from tierlake.plans import history, maintenance
-from tierlake.plans.lake import Lake, run_lake
-from tierlake.plans.quarantine import quarantine_lines
+from tierlake.plans.gate import release_gate
+from tierlake.plans.lake import run_lake
+from tierlake.plans.quarantine import Repairs, quarantine_lines, replay_quarantine
 from tierlake.plans.revenue import refresh_daily_series, refresh_report
 from tierlake.plans.upsert import merge_into, table_changes
 from tierlake.plans.validation import Validation, reconcile_layers, validate_layers
@@ -23,6 +24,7 @@ from tierlake.queries.catalog import QUERIES
 from tierlake.schema import CORRUPT, EVENT_COLUMNS, HISTORY_SCHEMA
 from tierlake.session import build_session
 from tierlake.sources.landing import export_events, good_events, read_numbered_lines
+from tierlake.sources.layers import Lake
 from tierlake.sources.literals import literal_rows
 from tierlake.sources.table import Table, read_table
 from tierlake.streaming import feed, subscribers
@@ -92,6 +94,7 @@ _PRICE = _argument(
     help="in place of the list prices; repeat it for each paid tier",
 )
 _STRICT = _argument("--strict", action="store_true", help="fail on any fault")
+_EVOLVE = _argument("--evolve", action="store_true", help="add new fields as they appear")
 _BATCH_FILES = _argument("--batch-files", type=int, help="commit after this many files at most")
 _OUTPUT = _argument("--output", help="write all rows to this new folder, as ordinary Parquet")
 _FILE_MB = _argument(
@@ -99,11 +102,25 @@ _FILE_MB = _argument(
 )
 
 
-@_command("run", "root", _REPORT_DATE, _PRICE, _argument("--audit", help="a table of all runs"))
+@_command(
+    "run",
+    "root",
+    _REPORT_DATE,
+    _PRICE,
+    _EVOLVE,
+    _argument("--audit", help="a table of all runs"),
+    _argument("--gate", action="store_true", help="end with the strict release gate"),
+)
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run ingest, history, report and validate on the layers below one folder."""
-    lake = Lake.under(args.root)
-    _show_validation(run_lake(spark, lake, args.report_date, _prices(args), args.audit))
+    job = Lake.under(args.root), args.report_date, _prices(args), args.audit
+    _show_validation(run_lake(spark, *job, evolve=args.evolve, gate=args.gate))
+
+
+@_command("gate", "root", _PRICE, _STRICT)
+def _gate(spark: SparkSession, args: Namespace) -> None:
+    """Check that each layer below one folder is what the jobs would make of the one before."""
+    release_gate(spark, Lake.under(args.root), _prices(args), strict=args.strict).show(truncate=False)
 
 
 @_command(
@@ -111,7 +128,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     "landing",
     "bronze",
     _argument("--infer-schema", action="store_true", help="infer it on the first run"),
-    _argument("--evolve", action="store_true", help="add new fields as they appear"),
+    _EVOLVE,
     _argument("--record-arrival", action="store_true", help="add the column landed_at"),
     _BATCH_FILES,
 )
@@ -135,6 +152,25 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     quarantine_lines(spark, read_numbered_lines(spark, args.landing), args.accepted, args.refused)
 
 
+@_command(
+    "replay",
+    "accepted",
+    "refused",
+    _argument("--take", nargs=2, action="append", default=[], metavar=("FIELD", "OTHER_NAME")),
+    _argument("--date-format", action="append", default=[], help="such as dd/MM/yyyy"),
+)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Move the refused lines that other field names or date formats mend to the accepted events."""
+    names = {field: [other for f, other in args.take if f == field] for field, _ in args.take}
+    replay_quarantine(spark, args.accepted, args.refused, Repairs(names, args.date_format))
+
+
+@_command("adopt", "parquet", "table")
+def _adopt(spark: SparkSession, args: Namespace) -> None:
+    """Start a table from ordinary Parquet data, which is neither copied nor changed."""
+    Table(spark, args.table).adopt(args.parquet)
+
+
 @_command("export", "table", "landing")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a table's events as JSON lines that ingest can read; corrupt lines are left out."""
@@ -146,7 +182,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 @_command("history", "bronze", "silver")
 def _history(spark: SparkSession, args: Namespace) -> None:
-    """Create silver, or merge each user's latest event into it."""
+    """Create silver, or merge each user's latest event into it, with all further columns."""
     history.refresh_history(spark, args.bronze, args.silver)
 
 

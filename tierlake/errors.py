@@ -17,8 +17,8 @@ class LostProgressError(LakeError):
     """A streamed table and the record of which input it has taken no longer belong together."""
 
 
-class TooManyFieldsError(LakeError):
-    """The landing lines have more field names than a table can have columns."""
+class ForeignDataError(LakeError):
+    """A job was to write where ordinary Parquet data lies, which other readers would still see."""
 
 
 class MergeConflictError(LakeError):

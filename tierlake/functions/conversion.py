@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 _NESTED = (StructType, ArrayType, MapType)
 
@@ -12,34 +12,20 @@ def exact_column(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
-def conform(written: StructType, wanted: StructType) -> list[Column]:
-    """Columns that give rows of the `written` schema the `wanted` one; new fields are null."""
+def conform(written: StructType, wanted: StructType, within: Column | None = None) -> list[Column]:
+    """Columns that give rows of the `written` schema the `wanted` one; new fields are null.
+
+    With `within`, they are taken from that struct rather than from the row.
+    """
     columns = []
     for field in wanted:
         if field.name not in written.names:
             value = F.lit(None)
         else:
-            value, kind = exact_column(field.name), written[field.name].dataType
-            if kind != field.dataType:
+            value = exact_column(field.name) if within is None else within[field.name]
+            if (kind := written[field.name].dataType) != field.dataType:
                 # A cast from a variant matches nested fields by name, a plain cast by position.
-                value = _to_variant(value, kind)
+                nested = isinstance(kind, _NESTED)
+                value = F.to_variant_object(value) if nested else value.cast("variant")
         columns.append(value.cast(field.dataType).alias(field.name))
     return columns
-
-
-def variant_at(schema: StructType, *path: str) -> Column:
-    """The value at `path` as a variant, whichever type stores it; null if there is none."""
-    value, kind = None, schema
-    for name in path:
-        if isinstance(kind, VariantType):
-            value = F.try_variant_get(value, f"$['{name}']", "variant")
-        elif isinstance(kind, StructType) and name in kind.names:
-            value = exact_column(name) if value is None else value[name]
-            kind = kind[name].dataType
-        else:
-            return F.lit(None).cast("variant")
-    return _to_variant(value, kind)
-
-
-def _to_variant(value: Column, kind: DataType) -> Column:
-    return F.to_variant_object(value) if isinstance(kind, _NESTED) else value.cast("variant")

@@ -1,5 +1,6 @@
 """Calendar arithmetic. A month is handled as a number, 12 times its year plus 0 to 11."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -78,3 +79,11 @@ def between_cutoffs(moment: str, cutoffs: Sequence[date]) -> list[Column]:
     lower = [F.lit(True), *(F.col(moment) >= cutoff for cutoff in cutoffs)]
     upper = [*(F.col(moment) < cutoff for cutoff in cutoffs), F.lit(True)]
     return [since & before for since, before in zip(lower, upper)]
+
+
+def exact_date(text: Column, pattern: str) -> Column:
+    """The day of a real date or time written exactly as a Spark `pattern` of numeric fields."""
+    pieces = re.findall("'([^']*)'|([A-Za-z])|(.)", pattern)
+    shape = "".join("[0-9]" if digit else re.escape(quoted + mark) for quoted, digit, mark in pieces)
+    day = F.try_to_date(F.when(text.rlike(rf"\A{shape}\z"), text), pattern)
+    return F.when(F.year(day) > 0, day)

@@ -1,62 +1,157 @@
-"""Strict reading of one line of JSON."""
+"""Strict and exact reading of one line of JSON, in built-in functions.
+
+Spark's parser respells numbers, and cannot say whether `true` or `"true"` was sent. So every string
+and number is first turned into a tagged string: `"a"` into `":a"`, and `1.50` into `"1.50:"`. A
+*value* in this module is what parsing then gives as text: `:a`, `1.50:`, `true`, or the tagged JSON
+of an object or list. Its first character tells its kind, and a JSON null is null.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_MEMBERS = MapType(StringType(), StringType())
+_KINDS = {":": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+_STRING_BODY = r'(?s:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING_OR_NUMBER = rf'"({_STRING_BODY})(?:"|\\?\z)|({_NUMBER})(?=\s*+[,}}\]])'
+_TAGGED = rf'"([^":]++):"|("):({_STRING_BODY}")'
+# How all texts begin that the parser may have made of a number spelt otherwise.
+_MAYBE_RESPELT = r'\A(?:[\[{"]|0\z|-?[0-9]++\.)'
+
+
+def with_texts(rows: DataFrame, name: str, line: str, fields: Sequence[str]) -> DataFrame:
+    """Add a struct of the `json_text` of some `fields`; null unless `line` is exactly one object.
+
+    Cheaper than `with_members`: a line is tagged only if one of these fields may hold a fraction.
+    """
+
+    def as_sent(parsed: Column) -> Column:
+        whole = _tagged(F.ltrim(line, F.lit(" \t\r\n")))
+        texts = (
+            F.when(parsed[field].rlike(_MAYBE_RESPELT), json_text(json_member(whole, field)))
+            .otherwise(parsed[field])
+            .alias(field)
+            for field in fields
+        )
+        return F.struct(*texts)
+
+    schema = StructType([StructField(field, StringType()) for field in fields])
+    return rows.withColumn(name, _whole_object(F.col(line), schema, as_sent))
+
+
+def with_members(rows: DataFrame, name: str, line: str) -> DataFrame:
+    """Add a map of all fields to their values; null unless `line` is exactly one object."""
+    return rows.withColumn(name, _whole_object(_tagged(line), _MEMBERS, _by_plain_name))
+
+
+def json_value(source: Column) -> Column:
+    """The value that some JSON text stands for."""
+    return F.get(json_items(_tagged(F.concat(F.lit("["), source, F.lit("]")))), 0)
+
+
+def json_kind(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'object' or 'array'; null for a null."""
+    kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
+    return F.when(value.isNotNull(), F.coalesce(kinds[F.substring(value, 1, 1)], F.lit("number")))
+
+
+def json_member(value: Column, name: str) -> Column:
+    """The value of one field of an object; null for other kinds."""
+    field = StructType().add(f":{name}", "string")
+    return F.from_json(F.when(value.startswith("{"), value), field)[f":{name}"]
+
+
+def json_members(value: Column) -> Column:
+    """A map of an object's fields to their values; null for other kinds."""
+    return _once(F.from_json(F.when(value.startswith("{"), value), _MEMBERS), _by_plain_name)
+
+
+def json_items(value: Column) -> Column:
+    """The values in a list; null for other kinds."""
+    return F.from_json(F.when(value.startswith("["), value), ArrayType(StringType()))
 
-# The JSON kind that each of Spark's variant types stands for.
-_KINDS = {
-    "STRING": "string",
-    "BIGINT": "number",
-    "DECIMAL": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
 
+def json_number(value: Column) -> Column:
+    """A number as it was spelt; null for other kinds."""
+    return F.when(json_kind(value) == "number", F.substring_index(value, ":", 1))
 
-def with_json_object(
-    rows: DataFrame, name: str, line: str, fields: StructType | MapType
-) -> DataFrame:
-    """Add the column `line` read as `fields`; null unless it is exactly one object that fits them.
+
+def json_text(value: Column) -> Column:
+    """A string's characters, and any other value's JSON text."""
+    return _once(value, lambda v: F.when(v.startswith(":"), _untagged(v)).otherwise(_spelt(v)))
+
+
+def json_source(value: Column) -> Column:
+    """A value's JSON text, with numbers as they were spelt and without white space."""
+    quoted = F.regexp_replace(F.to_json(F.array(_untagged(value))), r"\A\[|\]\z", "")
+    return F.when(value.startswith(":"), quoted).otherwise(_spelt(value))
+
+
+def json_as(value: Column, kind: DataType) -> Column:
+    """A value as any Spark type; null where it does not fit. Text takes any `json_text`."""
+    if kind == StringType():
+        return json_text(value)
+    wrapped = F.concat(F.lit('{"value":'), _once(value, json_source), F.lit("}"))
+    return F.from_json(wrapped, StructType().add("value", kind), _STRICT)["value"]
+
+
+def iso_date(text: Column) -> Column:
+    """The date, if the text is a real one written exactly yyyy-MM-dd; otherwise null."""
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+
+
+def _whole_object(line: Column, fields: DataType, use: Callable[[Column], Column]) -> Column:
+    """`use` of the line read as `fields`, if the line is one object and nothing else.
 
     `from_json` stops after the first value and ignores whatever follows it. The line is therefore
-    parsed as the first of two items in a wrapper, whose second item and end are only found in
-    their places if the line is one whole value.
+    parsed as the first of two items in a wrapper, which ends with the line's own hash. No line can
+    hold that, so the second item and the end are only found in place if the line is one whole value.
     """
-    wrapped = F.concat(F.lit('{"line":['), line, F.lit(',null],"end":true}'))
-    wrapper = StructType().add("line", ArrayType(fields)).add("end", "boolean")
-    parse = F.from_json(wrapped, wrapper.add("error", "string"), _STRICT)
+    seal = F.xxhash64(line)
+    wrapped = F.concat(F.lit('{"line":['), line, F.lit(',null],"end":'), seal, F.lit("}"))
+    wrapper = StructType().add("line", ArrayType(fields)).add("end", "long").add("error", "string")
 
     def unwrap(parsed: Column) -> Column:
         items = parsed["line"]
-        in_place = (F.array_size(items) == 2) & F.get(items, 1).isNull() & parsed["end"]
-        return F.when(parsed["error"].isNull() & in_place, items[0])
+        in_place = (F.array_size(items) == 2) & F.get(items, 1).isNull() & (parsed["end"] == seal)
+        return F.when(parsed["error"].isNull() & in_place & F.get(items, 0).isNotNull(), use(items[0]))
 
     # Filters cannot pass a generator, so the optimizer does not copy the parser into each of them.
-    return rows.withColumn(name, F.explode(F.transform(F.array(parse), unwrap)))
+    return F.explode(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap))
 
 
-def json_shape(line: str) -> Column:
-    """A text that is equal only for lines with the same field names and types at every depth."""
-    wrapped = F.concat(F.lit('{"line":'), line, F.lit(',"end":true}'))
-    shape = F.schema_of_variant(F.try_parse_json(wrapped))
-    return F.coalesce(shape, F.concat(F.lit("unparsed "), line))
+def _by_plain_name(members: Column) -> Column:
+    """The map with its names untagged. Of two equal names the last counts, as in a struct."""
+    names, entries = F.map_keys(members), F.map_entries(members)
 
+    def is_last(entry: Column, at: Column) -> Column:
+        return ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"])
 
-def iso_date(text: Column) -> Column:
-    """The date, if the text is a real one written exactly yyyy-MM-dd; otherwise null."""
-    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    last = F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
+    return F.map_from_entries(F.transform(last, lambda e: F.struct(_untagged(e["key"]), e["value"])))
 
 
-def json_kind(value: Column | str) -> Column:
-    """A variant's kind: 'string', 'number', 'boolean', 'object', 'array', or null for a null."""
-    kinds = F.create_map(*(F.lit(word) for pair in _KINDS.items() for word in pair))
-    return kinds[F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)]
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def _tagged(source: Column | str) -> Column:
+    return F.regexp_replace(source, _STRING_OR_NUMBER, '"$2:$1"')
+
+
+def _untagged(string: Column) -> Column:
+    return F.substr(string, F.lit(2))
+
+
+def _spelt(value: Column) -> Column:
+    return F.coalesce(json_number(value), F.regexp_replace(value, _TAGGED, "$1$2$3"))

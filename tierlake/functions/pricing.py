@@ -20,10 +20,13 @@ UNPAID = "Other"
 
 
 def price_of(tier: Column | str, prices: Prices = LIST_PRICES) -> Column:
-    """The monthly price of a tier; 0 for a null or unknown one."""
+    """The monthly price of a tier, with all its digits; 0 for a null or unknown one."""
     tier = _column(tier)
     matches = [F.when(tier == name, price) for name, price in prices.items()]
-    return F.coalesce(*matches, F.lit(Decimal(0))).cast(DecimalType(8, 2))
+    exact = [Decimal(str(price)) for price in prices.values()]
+    scale = max([2, *(-price.as_tuple().exponent for price in exact)])
+    digits = max([6, *(price.adjusted() + 1 for price in exact)])
+    return F.coalesce(*matches, F.lit(Decimal(0))).cast(DecimalType(digits + scale, scale))
 
 
 def is_paid(tier: Column | str, prices: Prices = LIST_PRICES) -> Column:

@@ -28,8 +28,6 @@ STATE = "tier_state"
 
 _OUTCOME = "outcome"
 _FEATURES = (STATE, "previous_state", "age", "time_in_state", "silence", "changes", "lapses")
-_TRAINING_MONTHS = 12
-_HISTORY_MONTHS = 24
 
 
 @dataclass(frozen=True)
@@ -43,7 +41,7 @@ class Examples:
 def month_end_examples(
     events: DataFrame, as_of: date, months_ahead: int, prices: Prices = LIST_PRICES
 ) -> Examples:
-    """Describe each user at each month end up to `as_of`, from the events landed by that day."""
+    """Describe each user at every month end from their first event to `as_of`, as known that day."""
     now = month_number(as_of)
     known = events.where((F.to_date(LANDED) <= as_of) & (F.col(DATE) <= as_of))
     timeline, month = per_user(MONTH), F.col(MONTH)
@@ -52,7 +50,7 @@ def month_end_examples(
     spans = (
         month_end_spans(
             known,
-            range(now - _HISTORY_MONTHS, now + 1),
+            range(month_number(date.min), now + 1),
             first_date=(F.min, F.col(DATE)),
             lapsed=(F.max, ~is_paid(TIER, prices)),
         )
@@ -68,17 +66,13 @@ def month_end_examples(
             }
         )
     )
-    examples = (
-        each_month(spans)
-        .where(month > now - months_ahead - _TRAINING_MONTHS)
-        .withColumns(
-            {
-                "age": _band(month - F.col("joined"), [1, 3, 6, 12]),
-                "time_in_state": _band(month - F.coalesce("entered", "joined"), [1, 3, 6, 12]),
-                "silence": _band(F.datediff(month_end(month), DATE), [16, 32, 46, 92, 183]),
-                _OUTCOME: F.lead(STATE, months_ahead).over(timeline),
-            }
-        )
+    examples = each_month(spans).withColumns(
+        {
+            "age": _band(month - F.col("joined"), [1, 3, 6, 12]),
+            "time_in_state": _band(month - F.coalesce("entered", "joined"), [1, 3, 6, 12]),
+            "silence": _band(F.datediff(month_end(month), DATE), [16, 32, 46, 92, 183]),
+            _OUTCOME: F.lead(STATE, months_ahead).over(timeline),
+        }
     )
     # Only the present needs user ids. Without them, the past folds into one row per description.
     folded = examples.groupBy(F.when(month == now, F.col(USER)).alias(USER), *_FEATURES, _OUTCOME)

@@ -15,10 +15,6 @@ from tierlake.sources.table import Table, read_table
 
 Centres = list[list[float]]
 
-_MAX_STEPS = 20
-# Fitting stops once a step lowers the cost by less than this share.
-_MIN_GAIN = 0.01
-
 
 def tier_shares(events: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
     """Per user, the share of their distinct complete events on each paid tier and on all others."""
@@ -33,12 +29,20 @@ def tier_shares(events: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
     return distinct.groupBy(USER).agg(*shares)
 
 
-def fit_segments(spark: SparkSession, shares: DataFrame, centres_path: str, count: int = 5) -> None:
+def fit_segments(
+    spark: SparkSession,
+    shares: DataFrame,
+    centres_path: str,
+    count: int = 5,
+    max_steps: int = 20,
+    min_gain: float = 0.01,
+) -> None:
     """Find up to `count` centres for the result of `tier_shares`, and store them.
 
     The search starts from grouping users by their largest share, and each of Lloyd's steps can
     only lower the sum of squared distances. So the segments are never worse than that grouping,
     and they are the same in every run. Users with equal shares are handled as one weighted point.
+    The search ends after `max_steps`, or once a step lowers the cost by less than `min_gain` of it.
     """
     columns = shares.drop(USER).columns
     if count < len(columns):
@@ -50,10 +54,10 @@ def fit_segments(spark: SparkSession, shares: DataFrame, centres_path: str, coun
         burden = F.col("users") * _nearest(columns, centres)["distance"]
         centres.append(points.agg(F.max(F.struct(burden, vector))).first()[0][1])
         centres, cost = _means(points, columns, _nearest(columns, centres)["segment"])
-    for _ in range(_MAX_STEPS if cost > 0 else 0):
+    for _ in range(max_steps if cost > 0 else 0):
         earlier_cost = cost
         centres, cost = _means(points, columns, _nearest(columns, centres)["segment"])
-        if cost >= earlier_cost * (1 - _MIN_GAIN):
+        if cost >= earlier_cost * (1 - min_gain):
             break
     schema = ", ".join(["segment int", *(f"`{name}` double" for name in columns)])
     rows = [(segment, *centre) for segment, centre in enumerate(centres)]

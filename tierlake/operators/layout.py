@@ -33,7 +33,7 @@ def into_z_order(
         return into_ranges(rows, columns, spread_by, file_count)
     bits = min(math.ceil(math.log2(file_count) / len(columns)) + 3, 62 // len(columns))
     buckets = [f"_bucket_{position}" for position in range(len(columns))]
-    for name, bucket, bounds in zip(columns, buckets, _quantiles(rows, columns, 2**bits)):
+    for name, bucket, bounds in zip(columns, buckets, quantiles(rows, columns, 2**bits)):
         rows = _with_bucket(rows, name, bounds, bucket)
     z_value = sum(
         F.shiftleft(F.getbit(bucket, F.lit(bit)).cast("long"), bit * len(buckets) + position)
@@ -44,7 +44,7 @@ def into_z_order(
     return into_ranges(curve, ["_z"], spread_by, file_count).drop("_z")
 
 
-def _quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> list[list]:
+def quantiles(rows: DataFrame, columns: Sequence[str], buckets: int) -> list[list]:
     """For each column the lower bounds of `buckets` even buckets, from a sample of fixed size."""
     size = buckets * _SAMPLE_PER_BUCKET
     fraction = min(1.0, size / max(rows.count(), 1))

@@ -22,7 +22,7 @@ class MergeRule:
 
     Attributes:
         on: names of columns that must be equal, or a condition. Null never matches. A condition
-            should compare at least one pair of columns for equality, so that Spark can join on it.
+            must compare at least one pair of columns for equality, so that Spark can join on it.
         update: new values for columns of a matched target row.
         update_if: matched rows for which this is not true are kept as they are.
         insert: values for the row made from an unmatched source row, other columns being null.
@@ -64,7 +64,10 @@ def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
         raise ValueError(f"the target has no column named {', '.join(sorted(unknown))}")
     # Rows that agree on the columns of the match behave alike, so each such group is joined once.
     target_keys = target.select(*rule.match_columns(target)).distinct().alias("target")
-    _refuse_conflicts(target_keys, source, rule)
+    _refuse_all_pairs(target_keys.join(source.alias("source"), rule.match))
+    # Null keys would all meet in one task of the join, only to find no partner there.
+    filled = map(F.isnotnull, map(_target, _checked_match_columns(target_keys, source, rule)))
+    can_match = reduce(operator.and_, filled, F.lit(True))
 
     updated = F.col("_matched") & _column(rule.update_if)
     old_rows, new_rows = [], []
@@ -80,9 +83,13 @@ def merge(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
         new_rows.append(F.lit("inserted").alias(rule.action_column))
 
     source = source.withColumn("_matched", F.lit(True)).alias("source")
-    reviewed = target.alias("target").join(source, rule.match, "left")
+    target = target.alias("target")
+    reviewed = target.where(can_match).join(source, rule.match, "left")
+    passed_by = target.where(~can_match).select(*(_target(f.name) for f in fields))
+    if rule.action_column:
+        passed_by = passed_by.withColumn(rule.action_column, F.lit("kept"))
     unmatched = source.join(target_keys, rule.match, "left_anti").where(_column(rule.insert_if))
-    return reviewed.select(*old_rows).union(unmatched.select(*new_rows))
+    return reviewed.select(*old_rows).union(passed_by).union(unmatched.select(*new_rows))
 
 
 def conflicting_keys(
@@ -106,17 +113,30 @@ def conflicting_keys(
     )
 
 
-def _refuse_conflicts(target_keys: DataFrame, source: DataFrame, rule: MergeRule) -> None:
+def _refuse_all_pairs(matches: DataFrame) -> None:
+    join = matches._jdf.queryExecution().sparkPlan().nodeName()
+    if join in ("BroadcastNestedLoopJoin", "CartesianProduct"):
+        raise ValueError("the match needs an equality, or every pair of rows would be compared")
+
+
+def _checked_match_columns(target_keys: DataFrame, source: DataFrame, rule: MergeRule) -> list[str]:
+    """Refuse conflicts, and name the target's columns that are null in no matched row."""
+    names = target_keys.columns
     counted = source.groupBy(*rule.match_columns(source)).agg(F.count("*").alias("_rows"))
-    conflict = (
+    conflict, *has_nulls = (
         target_keys.join(counted.alias("source"), rule.match)
-        .groupBy(*map(_target, target_keys.columns))
+        .groupBy(*map(_target, names))
         .agg(F.sum("_rows").alias("source_rows"))
-        .where(F.col("source_rows") > 1)
+        .alias("target")
+        .agg(
+            F.first(F.when(F.col("source_rows") > 1, F.struct("*")), ignorenulls=True),
+            *(F.bool_or(_target(name).isNull()) for name in names),
+        )
         .first()
     )
     if conflict is not None:
         raise MergeConflictError(f"several source rows match one target row: {conflict.asDict()}")
+    return [name for name, nulls in zip(names, has_nulls, strict=True) if not nulls]
 
 
 def _column(expression: Expression) -> Column:

@@ -17,6 +17,8 @@ CHANGED = "changed"
 UNCHANGED = "unchanged"
 
 LAST_SEEN = "last_seen"
+# A struct in which a feed may bring any further columns, whatever their names, for the versions.
+OTHERS = "_others"
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class Dimension:
         tie_breakers: decide between rows of the same date, where the feed has these columns.
             The tracked values decide last, so that no rerun can pick a different row.
         null_safe: whether a change to or from null counts as a change.
+        carry_others: whether a refresh also carries the feed's columns that are not named here.
     """
 
     keys: tuple[str, ...]
@@ -39,6 +42,7 @@ class Dimension:
     carried: tuple[str, ...] = ()
     tie_breakers: tuple[str, ...] = ()
     null_safe: bool = False
+    carry_others: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -48,7 +52,7 @@ class Dimension:
     def recency(self, feed: DataFrame) -> list[str]:
         """The columns by which one row of the feed is later than another."""
         ties = [name for name in self.tie_breakers if name in feed.columns]
-        return [self.effective, *ties, *self.tracked]
+        return list(dict.fromkeys([self.effective, *ties, *self.tracked]))
 
     def has_key(self) -> Column:
         return reduce(operator.and_, map(F.isnotnull, self.keys))
@@ -78,14 +82,15 @@ def latest_rows(feed: DataFrame, dimension: Dimension) -> DataFrame:
     Reducing a result together with newer rows gives the same as reducing the whole feed.
     """
     order = dimension.recency(feed)
-    keyed = feed.where(dimension.has_key()).select(*dict.fromkeys([*dimension.columns, *order]))
-    return latest_per_key(keyed, dimension.keys, order)
+    columns = dict.fromkeys([*dimension.columns, *order, *_others(feed)])
+    return latest_per_key(feed.where(dimension.has_key()).select(*columns), dimension.keys, order)
 
 
 def open_versions(latest: DataFrame, dimension: Dimension) -> DataFrame:
     """An active version without an end for each row of `latest`: the whole of a first load."""
     end = F.lit(None).cast(latest.schema[dimension.effective].dataType)
-    return latest.select(*dimension.columns, F.lit(True).alias(ACTIVE), end.alias(END))
+    others = (f"{name}.*" for name in _others(latest))
+    return latest.select(*dimension.columns, F.lit(True).alias(ACTIVE), end.alias(END), *others)
 
 
 def classify_changes(history: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
@@ -129,7 +134,8 @@ def with_action(history: DataFrame | None, latest: DataFrame, dimension: Dimensi
 
 def pending_changes(classified: DataFrame, dimension: Dimension) -> DataFrame:
     """Those rows of `with_action` that open a version: the 'new' and the 'changed' ones."""
-    return classified.where(F.col(ACTION) != UNCHANGED).select(*dimension.columns, ACTION)
+    opening = classified.where(F.col(ACTION) != UNCHANGED)
+    return opening.select(*dimension.columns, ACTION, *_others(classified))
 
 
 def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension) -> DataFrame:
@@ -145,15 +151,16 @@ def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension)
     updates = changes.where(F.col(ACTION) == CHANGED).select(*keys, values.alias("_update"))
     closes = dimension.differ(values, update)
     end = F.when(closes, update[dimension.effective]).otherwise(F.col(END))
+    can_close = F.col(ACTIVE).eqNullSafe(True) & dimension.has_key()
     # A left join, unlike a full one, lets adaptive execution split a key with many active rows.
     reviewed = (
-        active_versions(history)
+        history.where(can_close)
         .join(updates, keys, "left")
         .withColumns({ACTIVE: ~closes, END: end})
         .drop("_update")
     )
     return (
-        history.where(~F.col(ACTIVE).eqNullSafe(True))
+        history.where(~can_close)
         .unionByName(reviewed)
         .unionByName(open_versions(changes, dimension), allowMissingColumns=True)
     )
@@ -162,7 +169,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, dimension: Dimension)
 def advance_versions(active: DataFrame | None, batch: DataFrame, dimension: Dimension) -> DataFrame:
     """The active versions after a batch of the feed, and those that it closed, in one shuffle.
 
-    `active` must be the active rows of this function's last result. They remember the key's latest
+    `active` must be active rows of this function's earlier results. They remember the key's latest
     row in `LAST_SEEN`, so the outcome is that of merging the latest rows of all batches so far.
     Comparing with the version itself would not do: after Basic in January and again in March, a
     late Premium dated February must be ignored.
@@ -216,3 +223,7 @@ def versions_from_observations(
             F.lead(dimension.effective).over(timeline).alias(END),
         )
     )
+
+
+def _others(rows: DataFrame) -> list[str]:
+    return [OTHERS] if OTHERS in rows.columns else []

@@ -39,11 +39,11 @@ def find_busy_keys(
 ) -> BusyKeys:
     """Find the keys with over `share` of the rows and over `min_rows`, without counting each key.
 
-    One job counts the rows of a fixed number of hash slots. A key has at most as many rows as its
+    One job counts the rows of enough hash slots for that share. A key has no more rows than its
     slot, so none is missed (the multistage filter of Estan and Varghese, SIGCOMM 2002, with one
     stage). Only the busy slots, fewer than 1 / `share`, are brought back.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(max(SLOTS, round(4 / share))))
     large = F.when(F.col("count") > min_rows, F.struct("slot", "count"))
     busy = F.filter("large", lambda entry: entry["count"] > share * F.col("total"))
     slots, total_rows = (
@@ -57,8 +57,12 @@ def find_busy_keys(
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A filter for the keys that are large and far busier than the rest; None if there are none."""
-    busy = find_busy_keys(rows, keys, 4 / SLOTS, _min_hot_rows(rows))
+    """A filter for the keys that are large and far busier than the rest; None if there are none.
+
+    No other key fills more than a quarter of a shuffle partition, however large the table.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = find_busy_keys(rows, keys, min(4 / SLOTS, 0.25 / partitions), _min_hot_rows(rows))
     return busy.matches if busy.slots else None
 
 

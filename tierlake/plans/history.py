@@ -6,11 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierlake.analytics.arrivals import history_after_runs
 from tierlake.analytics.timeline import TIER_HISTORY
+from tierlake.functions.conversion import conform, exact_column
 from tierlake.operators.scd2 import (
     ACTION,
+    OTHERS,
     UNCHANGED,
     Dimension,
     active_versions,
@@ -21,11 +24,9 @@ from tierlake.operators.scd2 import (
     with_action,
 )
 from tierlake.quality.history import repaired_history, spliced_history, unplaceable_versions
-from tierlake.schema import ACTIVE
-from tierlake.sources.table import Part, Table, read_table
-
-# The label of parts without an active row. No merge changes those, so none reads or rewrites them.
-_SETTLED = "settled"
+from tierlake.schema import ACTIVE, CORRUPT, END
+from tierlake.sources.json_schema import stored_form
+from tierlake.sources.table import SETTLED, Part, Table, read_table
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,9 @@ def refresh_history(
     leave no trace, and neither does an event older than the key's latest. But the latest events
     are kept between runs, so a run reads only what was appended to bronze since the last one.
 
+    A version keeps all further columns of the event that opened it, unless the dimension says not
+    to. Silver gains columns as bronze does, and older versions read null there.
+
     Returns the events that opened a version.
     """
     refresh = stage_refresh(spark, bronze_path, silver_path, dimension)
@@ -63,12 +67,15 @@ def stage_refresh(
     latest = latest_table(silver)
     unseen = _unseen_parts(latest, bronze, dimension)
     if unseen == [] and silver.notes.get("merged") == [latest.lineage, silver.version]:
-        no_changes = pending_changes(latest.read(), dimension).limit(0)
+        no_changes = pending_changes(latest.read(), dimension).drop(OTHERS).limit(0)
         return StagedRefresh(no_changes, publish=lambda: None)
 
-    feed = bronze.read(unseen)
+    feed = _with_others_packed(bronze.read(unseen), dimension)
     if unseen is not None:
-        feed = feed.unionByName(latest.read(), allowMissingColumns=True)
+        feed = feed.unionByName(_widened_like(feed, latest.read()), allowMissingColumns=True)
+    if silver.exists and OTHERS in feed.columns:
+        wider = {field.name: field for field in feed.schema[OTHERS].dataType}
+        silver.schema = StructType([wider.get(field.name, field) for field in silver.schema])
     active = read_active(silver) if silver.exists else None
     classified = with_action(active, latest_rows(feed, dimension), dimension)
     latest.notes.update(source=_source_of(bronze, dimension), seen_version=bronze.version)
@@ -77,19 +84,15 @@ def stage_refresh(
 
     changes = pending_changes(latest.read_except(UNCHANGED), dimension)
     if silver.exists:
-        versions = apply_changes(silver.read_except(_SETTLED), changes, dimension)
+        versions = apply_changes(silver.read_except(SETTLED), changes, dimension)
         any_change = any(part.label != UNCHANGED for part in latest.parts)
         parts = _stage_versions(silver, versions) if any_change else silver.parts
     else:
         versions = open_versions(changes, dimension)
         parts = silver.stage(versions)
     silver.notes["merged"] = [latest.lineage, silver.version + 1]
-    return StagedRefresh(changes, partial(silver.commit, parts, versions.schema, rows_kept=False))
-
-
-def publish_versions(silver: Table, versions: DataFrame) -> None:
-    """Replace all of silver but its settled parts with `versions`, closed and open ones at once."""
-    silver.commit(_stage_versions(silver, versions), versions.schema, rows_kept=False)
+    publish = partial(silver.commit, parts, versions.schema, rows_kept=False)
+    return StagedRefresh(changes.drop(OTHERS), publish)
 
 
 def latest_table(silver: Table) -> Table:
@@ -99,7 +102,7 @@ def latest_table(silver: Table) -> Table:
 
 def read_active(silver: Table) -> DataFrame:
     """The active versions, without even listing the files that hold only closed ones."""
-    return active_versions(silver.read_except(_SETTLED))
+    return active_versions(silver.read_except(SETTLED))
 
 
 def backfill_history(
@@ -130,6 +133,23 @@ def repair_history(spark: SparkSession, silver_path: str, quarantine_path: str)
     silver.replace(repaired_history(damaged))
 
 
+def _with_others_packed(feed: DataFrame, dimension: Dimension) -> DataFrame:
+    """The dimension's columns, and any further ones in `OTHERS` under names that silver has free."""
+    named = [name for name in feed.columns if name in (*dimension.columns, *dimension.tie_breakers)]
+    others = StructType([field for field in feed.schema if field.name not in (*named, CORRUPT)])
+    if not (others.names and dimension.carry_others):
+        return feed.select(*named)
+    packed = F.struct(*map(exact_column, others.names))
+    return feed.select(*named, packed.cast(stored_form(others, reserved=[ACTIVE, END])).alias(OTHERS))
+
+
+def _widened_like(feed: DataFrame, held: DataFrame) -> DataFrame:
+    if OTHERS not in held.columns or OTHERS not in feed.columns:
+        return held
+    columns = conform(held.schema[OTHERS].dataType, feed.schema[OTHERS].dataType, F.col(OTHERS))
+    return held.withColumn(OTHERS, F.struct(*columns))
+
+
 def _unseen_parts(latest: Table, bronze: Table, dimension: Dimension) -> list[Part] | None:
     """What bronze has gained since `latest` was stored, or None if all of it must be read."""
     if latest.notes.get("source") != _source_of(bronze, dimension):
@@ -142,6 +162,6 @@ def _source_of(bronze: Table, dimension: Dimension) -> list[str]:
 
 
 def _stage_versions(silver: Table, versions: DataFrame) -> list[Part]:
-    settled = [part for part in silver.parts if part.label == _SETTLED]
-    label = F.when(F.col(ACTIVE), "active").otherwise(_SETTLED)
+    settled = [part for part in silver.parts if part.label == SETTLED]
+    label = F.when(F.col(ACTIVE), "active").otherwise(SETTLED)
     return [*settled, *silver.stage(versions, label)]

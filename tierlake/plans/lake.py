@@ -1,8 +1,5 @@
 """The whole job: landing files to bronze, silver and gold, then validation."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -11,45 +8,40 @@ from pyspark.sql import functions as F
 from tierlake.functions.pricing import LIST_PRICES, Prices, money
 from tierlake.operators.scd2 import ACTION, CHANGED, NEW, UNCHANGED
 from tierlake.operators.sets import union_feeds
+from tierlake.plans.gate import release_gate
 from tierlake.plans.history import latest_table, refresh_history
 from tierlake.plans.revenue import refresh_report
 from tierlake.plans.validation import Validation, validate_layers
 from tierlake.schema import ACTIVE
+from tierlake.sources.layers import Lake
 from tierlake.sources.table import Table, read_table
 from tierlake.streaming.ingest import ingest
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Where the layers are kept. Each may be any address that Spark can read and write."""
-
-    landing: str
-    bronze: str
-    silver: str
-    gold: str
-
-    @classmethod
-    def under(cls, root: str) -> Lake:
-        """The layers as folders of their own names below `root`."""
-        root = str(root).rstrip("/")
-        return cls(f"{root}/landing", f"{root}/bronze", f"{root}/silver", f"{root}/gold")
-
-
 def run_lake(
     spark: SparkSession,
     lake: Lake,
     report_date: date | None = None,
     prices: Prices = LIST_PRICES,
     audit_path: str | None = None,
+    *,
+    evolve: bool = False,
+    gate: bool = False,
 ) -> Validation:
     """Run ingest, history, revenue and validation in order; a failure stops the later ones.
 
     Every stage resumes from what is stored, so calling this again is the way to recover from a
     stop at any point. Without new files it changes no row.
+
+    With `evolve`, all further fields of the lines go to bronze and on into silver. With `gate`, the
+    run ends with the strict `release_gate`, which rereads all layers.
     """
-    ingest(spark, lake.landing, lake.bronze)
+    ingest(spark, lake.landing, lake.bronze, evolve=evolve)
     refresh_lake(spark, lake, report_date, prices, audit_path)
-    return validate_layers(spark, lake.bronze, lake.silver, lake.gold, strict=True)
+    validation = validate_layers(spark, lake.bronze, lake.silver, lake.gold, strict=True)
+    if gate:
+        release_gate(spark, lake, prices, strict=True)
+    return validation
 
 
 def refresh_lake(

@@ -1,37 +1,27 @@
 """Jobs that change a table's files and never its rows: compaction and clustering.
 
 Each writes new files beside the old ones and swaps them in with one commit, so a stop midway
-leaves the table as it was. Streams that feed the table go on afterwards as before.
+leaves the table as it was. They plan by the totals of whole writes, never by single files. Parts
+with different labels stay apart, so the jobs and streams that feed the table go on as before.
 """
 
 import math
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.errors import TableNotFoundError
-from tierlake.operators.layout import into_z_order
-from tierlake.sources.location import Location
-from tierlake.sources.table import Part, Table
+from tierlake.operators.layout import into_z_order, quantiles
+from tierlake.operators.tiering import due_for_merge
+from tierlake.sources.table import UPDATE, Part, Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
-_MIN_FILE_BYTES = 64 * 1024
-_CLUSTERED = "clustered by "
-# A clustered file is badly placed once more than this many others start inside its range.
-_MAX_OVERLAP = 2
-
-
-@dataclass(frozen=True, eq=False)
-class DataFile:
-    part: Part
-    # Relative to the part's folder; empty if the part is itself a file.
-    name: str
-    size: int
+# The highest of this many equal shares of an append may hold values from far ahead.
+_OUTLYING_SHARE = 50
 
 
 @dataclass(frozen=True)
@@ -44,23 +34,17 @@ class Rewrite:
 
 
 def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> Rewrite:
-    """Join the files below half of `target_bytes` into files of about that size, without a shuffle.
+    """Rewrite the writes whose files average under half of `target_bytes` into files of that size.
 
-    Larger files are left alone, and so are clustered ones, which would lose their order.
+    Other writes are left alone, and so are clustered ones, which would lose their order.
     """
-    table = Table(spark, path)
-    files = data_files(table)
-    small = defaultdict(list)
-    for file in files:
-        if file.size < target_bytes / 2 and not file.part.label.startswith(_CLUSTERED):
-            small[file.part.label].append(file)
-    picked, staged = [], []
-    for label, group in small.items():
-        if len(group) > 1:
-            rows = table.read(_parts(group, files)).coalesce(_file_count(group, target_bytes))
-            staged += _stage(table, rows, group, label)
-            picked += group
-    return _swap(table, files, picked, staged)
+    job = _Job(Table(spark, path), target_bytes)
+    for parts in job.groups():
+        small = [p for p in parts if not p.order and job.bytes[p] < job.files[p] * target_bytes / 2]
+        count = job.file_count(job.size_of(small))
+        if sum(job.files[part] for part in small) > count:
+            job.write(job.table.read(small).repartition(count), small)
+    return job.publish()
 
 
 def cluster(
@@ -71,10 +55,11 @@ def cluster(
     min_files: int = 1,
 ) -> Rewrite:
     """Rewrite the table into even files, in the order of one column or the Z-order of several."""
-    table = Table(spark, path)
-    files = data_files(table)
-    count = max(min_files, _file_count(files, target_bytes))
-    return _swap(table, files, files, _stage_clustered(table, files, files, columns, count))
+    job = _Job(Table(spark, path), target_bytes)
+    for parts in job.groups():
+        count = max(min_files, job.file_count(job.size_of(parts)))
+        job.write(into_z_order(job.placed(parts), columns, "_place", count), parts, ", ".join(columns))
+    return job.publish()
 
 
 def recluster(
@@ -82,43 +67,29 @@ def recluster(
 ) -> Rewrite:
     """Keep a growing table clustered on `column`, at a cost that follows the size of the appends.
 
-    Files appended since the last pass are sorted together with those clustered files that are
-    small, or whose range of values spans several other files. All other files stay untouched.
+    Appended rows that continue the order are sorted into files of their own. Strays, which belong
+    among older rows or lie far ahead, would make such a file span all others, so they are sorted
+    apart. Strays are merged with earlier strays, and small files with earlier small ones, only once
+    several have gathered. A lookup then reads one file in order and a few of strays.
     """
-    table = Table(spark, path)
-    files = data_files(table)
-    label = _clustered_label([column])
-    picked = [file for file in files if file.part.label != label]
-    clustered = [file for file in files if file.part.label == label]
-    if picked and clustered:
-        wide = _wide_files(_value_ranges(table, clustered, files, column))
-        picked += [f for f in clustered if f.size < target_bytes / 2 or f.name in wide]
-    count = _file_count(picked, target_bytes)
-    return _swap(table, files, picked, _stage_clustered(table, picked, files, [column], count))
-
-
-def file_size_for(spark: SparkSession, path: str, files_per_core: int = 1) -> int:
-    """The usual target size, or less where the data would then not keep all cores reading."""
-    files = spark.sparkContext.defaultParallelism * files_per_core
-    return min(TARGET_FILE_BYTES, max(_MIN_FILE_BYTES, Location(spark, path).size() // files))
-
-
-def data_files(table: Table) -> list[DataFile]:
-    """The table's files and their sizes. Spark lists them in parallel; no file is opened."""
-    if not table.exists:
-        raise TableNotFoundError(f"no table at {table.root.uri}")
-    own = [part for part in table.parts if not part.foreign]
-    files = []
-    for parts in filter(None, [own, *([part] for part in table.parts if part.foreign)]):
-        owners = {table.locate(part).absolute(): part for part in parts}
-        paths = [path for part in parts for path in table.paths(part)]
-        listing = table.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        for address, size in listing.select("path", "length").collect():
-            folder = address
-            while folder not in owners:
-                folder = folder[: folder.rindex("/")]
-            files.append(DataFile(owners[folder], address[len(folder) + 1 :], size))
-    return files
+    job, of_strays = _Job(Table(spark, path), target_bytes), f"{column} (strays)"
+    for parts in job.groups():
+        in_order, strays = ([p for p in parts if p.order == order] for order in (column, of_strays))
+        if not (fresh := [part for part in parts if part.order not in (column, of_strays)]):
+            continue
+        rows = job.table.read(fresh)
+        continues = _continues(rows, job.table.read(in_order[-1:]), column)
+        share = rows.agg(F.avg(continues.cast("int"))).first()[0] or 0.0
+        small = [part for part in in_order if job.bytes[part] < target_bytes / 2]
+        kinds = (continues, share, small, column), (~continues, 1 - share, strays, of_strays)
+        for belongs, fraction, earlier, order in (kind for kind in kinds if kind[1]):
+            size = fraction * job.size_of(fresh)
+            due = due_for_merge([*(job.bytes[part] for part in earlier), size])
+            merged = earlier[len(earlier) + 1 - due :]
+            together = job.placed(fresh).where(belongs).union(job.placed(merged))
+            count = job.file_count(size + job.size_of(merged))
+            job.write(into_z_order(together, [column], "_place", count), [*fresh, *merged], order)
+    return job.publish()
 
 
 def read_with_files(spark: SparkSession, path: str) -> DataFrame:
@@ -130,90 +101,66 @@ def read_with_files(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read(extra=[address.alias("data_file"), number.alias("file_no")])
 
 
-def _value_ranges(
-    table: Table, wanted: Sequence[DataFile], files: Sequence[DataFile], column: str
-) -> dict[str, tuple]:
-    """Least and greatest value per file name. They are stored, so no file is measured twice."""
-    ranges = table.companion(f"ranges_{column}")
-
-    def stored() -> dict[str, tuple]:
-        rows = ranges.read().collect() if ranges.exists else []
-        return {row.name: (row.low, row.high) for row in rows}
-
-    known = stored()
-    if unmeasured := [file for file in wanted if file.name not in known]:
-        rows = table.read(_parts(unmeasured, files), [F.col("_metadata.file_name").alias("_file")])
-        bounds = F.min(column).alias("low"), F.max(column).alias("high")
-        ranges.append(rows.groupBy(F.col("_file").alias("name")).agg(*bounds))
-        known = stored()
-    return {file.name: known[file.name] for file in wanted if file.name in known}
-
-
-def _wide_files(ranges: dict[str, tuple]) -> set[str]:
-    ranges = {name: bounds for name, bounds in ranges.items() if bounds[0] is not None}
-    starts = sorted(low for low, _ in ranges.values())
-    return {
-        name
-        for name, (low, high) in ranges.items()
-        if bisect_left(starts, high) - bisect_right(starts, low) > _MAX_OVERLAP
-    }
-
-
-def _stage_clustered(
-    table: Table,
-    picked: Sequence[DataFile],
-    files: Sequence[DataFile],
-    columns: Sequence[str],
-    count: int,
-) -> list[Part]:
-    if not picked:
-        return []
-    # Tells identical rows apart and, unlike a random number, is the same when a task is retried.
-    # It also keeps a file's neighbouring rows together, which compresses better.
-    file = F.shiftleft(F.xxhash64("_metadata.file_name"), 32)
-    place = file.bitwiseOR(F.col("_metadata.row_index"))
-    rows = table.read(_parts(picked, files), [place.alias("_place")])
-    ordered = into_z_order(rows, columns, "_place", count)
-    return _stage(table, ordered, picked, _clustered_label(columns))
-
-
-def _stage(table: Table, rows: DataFrame, origin: Sequence[DataFile], label: str) -> list[Part]:
-    # The rows keep their age, so that jobs which have read them do not take them for new.
-    added_in = max(file.part.added_in for file in origin)
-    return [replace(part, label=label, added_in=added_in) for part in table.stage(rows)]
-
-
-def _swap(
-    table: Table, files: Sequence[DataFile], picked: Sequence[DataFile], staged: Sequence[Part]
-) -> Rewrite:
-    if picked:
-        replaced = set(picked)
-        kept = _parts([file for file in files if file not in replaced], files)
-        table.commit([*kept, *staged], table.schema, rows_kept=True)
-    return Rewrite(len(files), len(picked), [part.folder for part in staged])
-
-
-def _parts(chosen: Sequence[DataFile], files: Sequence[DataFile]) -> list[Part]:
-    """The parts that hold exactly the `chosen` ones among all `files`."""
-    folders = _by_folder(files)
-    return [
-        group[0].part
-        if len(group) == len(folders[folder])
-        else replace(group[0].part, files=[file.name for file in group])
-        for folder, group in _by_folder(chosen).items()
-    ]
-
-
-def _by_folder(files: Sequence[DataFile]) -> dict[str, list[DataFile]]:
-    groups = defaultdict(list)
-    for file in files:
-        groups[file.part.folder].append(file)
-    return groups
-
-
-def _file_count(files: Sequence[DataFile], target_bytes: int) -> int:
-    return max(1, math.ceil(sum(file.size for file in files) / target_bytes))
-
-
-def _clustered_label(columns: Sequence[str]) -> str:
-    return _CLUSTERED + ", ".join(columns)
+class _Job:
+    """One rewrite of a table: the `files` and `bytes` of each part, and what replaces which."""
+
+    def __init__(self, table: Table, target_bytes: int) -> None:
+        if not table.exists:
+            raise TableNotFoundError(f"no table at {table.root.uri}")
+        self.table, self.target_bytes = table, target_bytes
+        self.files, self.bytes = _part_totals(table)
+        self.replaced: set[Part] = set()
+        self.staged: list[Part] = []
+
+    def groups(self) -> list[list[Part]]:
+        """The parts that may share files. Updates are left to their stream, which merges them."""
+        by_label = defaultdict(list)
+        for part in self.table.parts:
+            by_label[part.label].append(part)
+        return [parts for label, parts in by_label.items() if label != UPDATE]
+
+    def size_of(self, parts: Sequence[Part]) -> int:
+        return sum(self.bytes[part] for part in parts)
+
+    def file_count(self, size: float) -> int:
+        return max(1, math.ceil(size / self.target_bytes))
+
+    def placed(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows with a `_place` that tells identical ones apart and survives a retried task."""
+        file = F.shiftleft(F.xxhash64("_metadata.file_name"), 32)
+        return self.table.read(parts, [file.bitwiseOR(F.col("_metadata.row_index")).alias("_place")])
+
+    def write(self, rows: DataFrame, origin: Sequence[Part], order: str = "") -> None:
+        # The rows keep their age, so that jobs which have read them do not take them for new.
+        marks = {"label": origin[0].label, "added_in": max(part.added_in for part in origin)}
+        self.staged += [replace(part, order=order, **marks) for part in self.table.stage(rows)]
+        self.replaced.update(origin)
+
+    def publish(self) -> Rewrite:
+        if self.replaced:
+            kept = [part for part in self.table.parts if part not in self.replaced]
+            self.table.commit([*kept, *self.staged], self.table.schema, rows_kept=True)
+        rewritten = sum(self.files[part] for part in self.replaced)
+        return Rewrite(sum(self.files.values()), rewritten, [part.folder for part in self.staged])
+
+
+def _part_totals(table: Table) -> tuple[dict[Part, int], dict[Part, int]]:
+    """Files and bytes per part. Spark lists and adds up the files; none is opened."""
+    files, sizes = dict.fromkeys(table.parts, 0), dict.fromkeys(table.parts, 0)
+    own = [part for part in table.parts if not part.foreign]
+    for parts in filter(None, [own, *([part] for part in table.parts if part.foreign)]):
+        owners = {table.locate(part).absolute(): part for part in parts}
+        folder = F.lit(*owners) if parts[0].foreign else F.regexp_replace("path", "/[^/]*$", "")
+        listing = table.spark.read.load(list(owners), "binaryFile", recursiveFileLookup=True)
+        for address, *totals in listing.groupBy(folder).agg(F.count("*"), F.sum("length")).collect():
+            files[owners[address]], sizes[owners[address]] = totals
+    return files, sizes
+
+
+def _continues(fresh: DataFrame, last_in_order: DataFrame, column: str) -> Column:
+    """True for the values from the end of the stored order up to the bulk's highest; never null."""
+    end = last_in_order.agg(F.max(column)).toArrow().column(0)[0].as_py()
+    [bounds] = quantiles(fresh, [column], _OUTLYING_SHARE)
+    value = F.col(column)
+    within = value <= (bounds[-1] if bounds else None)
+    return (within if end is None else within & (value >= end)).eqNullSafe(True)

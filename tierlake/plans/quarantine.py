@@ -1,40 +1,63 @@
-"""Splitting landing lines into complete events and a quarantine of refused lines."""
+"""Splitting landing lines into complete events and a quarantine, and mending the refused ones."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tierlake.functions.json_text import iso_date, with_json_object
+from tierlake.functions.dates import exact_date
+from tierlake.functions.json_text import iso_date, with_texts
 from tierlake.functions.text import is_blank
 from tierlake.operators.skew import join_summary
 from tierlake.schema import DATE, EVENT_COLUMNS, FILE, LINE, LINE_NO, TIER, USER
 from tierlake.sources.scratch import materialize
 from tierlake.sources.table import Table
 
+# The label of the accepted events that came out of the quarantine.
+_RECOVERED = "recovered"
+
+
+@dataclass(frozen=True)
+class Repairs:
+    """What to try on a line that is not complete as it stands.
+
+    Attributes:
+        other_names: per event field, the fields to take it from where it is missing or blank.
+        date_formats: further Spark patterns for the date, of numeric fields only.
+    """
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+    other_names: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    date_formats: Sequence[str] = ()
+
+
+def judge_lines(lines: DataFrame, repairs: Repairs) -> DataFrame:
     """Give each line that is not blank its typed event, and the first `reason` to refuse it.
 
     A numeric id, an unknown tier and extra fields are no faults. Only refused lines keep their
     text.
     """
     sent = F.col("sent")
-    day = iso_date(sent[DATE])
 
-    def lacks(name: str) -> Column:
-        return sent[name].isNull() | is_blank(sent[name], " ")
+    def filled(name: str) -> Column:
+        names = name, *repairs.other_names.get(name, ())
+        return F.coalesce(*(F.when(~is_blank(sent[other], " "), sent[other]) for other in names))
 
+    written = F.coalesce(filled(DATE), sent[DATE])
+    day = F.coalesce(iso_date(written), *(exact_date(written, f) for f in repairs.date_formats))
     reason = (
         F.when(sent.isNull(), "not_json_object")
-        .when(sent[DATE].isNotNull() & day.isNull(), "bad_date")
-        .when(lacks(USER), "no_user")
-        .when(lacks(TIER), "no_tier")
-        .when(sent[DATE].isNull(), "no_date")
+        .when(written.isNotNull() & F.isnull(DATE), "bad_date")
+        .when(F.isnull(USER), "no_user")
+        .when(F.isnull(TIER), "no_tier")
+        .when(F.isnull(DATE), "no_date")
     )
-    fields = StructType([StructField(name, StringType()) for name in EVENT_COLUMNS])
+    fields = list(dict.fromkeys(chain(EVENT_COLUMNS, *repairs.other_names.values())))
     return (
-        with_json_object(lines.where(~is_blank(LINE)), "sent", LINE, fields)
-        .withColumns({USER: sent[USER], TIER: sent[TIER], DATE: day, "reason": reason})
+        with_texts(lines.where(~is_blank(LINE)), "sent", LINE, fields)
+        .withColumns({USER: filled(USER), TIER: filled(TIER), DATE: day})
+        .withColumn("reason", reason)
         .withColumn(LINE, F.when(F.isnotnull("reason"), F.col(LINE)))
         .drop("sent")
     )
@@ -46,18 +69,54 @@ def quarantine_lines(
     """Append each line to the accepted events or to the quarantine, with its file and position.
 
     The accepted events are written last, so a file that has lines among them is done and is not
-    parsed again. The quarantine takes no line from a file that it already has lines of. So a rerun
+    parsed again. The quarantine takes no line from a file that it has, or had, lines of. So a rerun
     repeats nothing, and a run that stopped between the two tables is completed by the next one.
     """
     accepted, quarantine = Table(spark, accepted_path), Table(spark, quarantine_path)
-    judged = materialize(judge_lines(_of_other_files(lines, accepted)), "judged-lines")
-    refused = judged.where(F.isnotnull("reason")).select(FILE, LINE_NO, "reason", LINE)
-    quarantine.append(_of_other_files(refused, quarantine))
-    accepted.append(judged.where(F.isnull("reason")).drop("reason", LINE))
+    if accepted.exists:
+        lines = _of_other_files(lines, accepted.read_except(_RECOVERED))
+    complete, refused = _split(lines, Repairs())
+    if quarantine.exists:
+        refused = _of_other_files(refused, quarantine.read())
+    if accepted.exists:
+        refused = _of_other_files(refused, recovered_events(spark, accepted_path))
+    quarantine.append(refused)
+    accepted.append(complete)
+
+
+def replay_quarantine(
+    spark: SparkSession, accepted_path: str, quarantine_path: str, repairs: Repairs
+) -> None:
+    """Move the quarantined lines that `repairs` make complete to the accepted events, each once.
+
+    The others stay verbatim, with the reason that still holds them. Events are added before their
+    lines leave, and never a second time, so the next replay completes one that stopped in between.
+    """
+    accepted, quarantine = Table(spark, accepted_path), Table(spark, quarantine_path)
+    mended, held = _split(quarantine.read().drop("reason"), repairs)
+    if mended.isEmpty():
+        return
+    if accepted.exists:
+        unseen = mended.join(recovered_events(spark, accepted_path), [FILE, LINE_NO], "left_anti")
+        mended = accepted.read([]).unionByName(unseen, allowMissingColumns=True)
+    added = [replace(part, label=_RECOVERED) for part in accepted.stage(mended)]
+    accepted.commit([*accepted.parts, *added], mended.schema, rows_kept=True)
+    quarantine.replace(held)
+
+
+def recovered_events(spark: SparkSession, accepted_path: str) -> DataFrame:
+    """The accepted events that replays took out of the quarantine; no other file is read."""
+    accepted = Table(spark, accepted_path)
+    return accepted.read([part for part in accepted.parts if part.label == _RECOVERED])
+
+
+def _split(lines: DataFrame, repairs: Repairs) -> tuple[DataFrame, DataFrame]:
+    """The events of the complete lines, and the refused lines, from one parse."""
+    judged = materialize(judge_lines(lines, repairs), "judged-lines")
+    refused = judged.where(F.isnotnull("reason")).select(*lines.drop(LINE).columns, "reason", LINE)
+    return judged.where(F.isnull("reason")).drop("reason", LINE), refused
 
 
-def _of_other_files(lines: DataFrame, table: Table) -> DataFrame:
-    """The lines of those files that `table` has no row of."""
-    if not table.exists:
-        return lines
-    return join_summary(lines, table.read().select(FILE).distinct(), [FILE], "left_anti")
+def _of_other_files(lines: DataFrame, rows: DataFrame) -> DataFrame:
+    """The lines of those files that `rows` has nothing of."""
+    return join_summary(lines, rows.select(FILE).distinct(), [FILE], "left_anti")

@@ -1,5 +1,6 @@
 """Jobs that write gold, the revenue reports that dashboards read."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,9 @@ from tierlake.functions.dates import Period
 from tierlake.functions.pricing import LIST_PRICES, Prices
 from tierlake.plans.history import read_active
 from tierlake.schema import TIER
-from tierlake.sources.table import Table, read_table
+from tierlake.sources.table import Part, Table, read_table
+
+_PUBLISHED = "current"
 
 
 def refresh_report(
@@ -22,11 +25,45 @@ def refresh_report(
 ) -> None:
     """Replace gold with MRR by tier from the active versions, dated today unless told otherwise.
 
-    The sort orders the files by tier, and adaptive execution folds its output into as few files
-    as its size needs, so the table is compact and clustered without a second pass.
+    Other tools then find the report at `published_path`.
     """
-    report = mrr_report(read_active(Table(spark, silver_path)), report_date, prices)
-    Table(spark, gold_path).replace(report.orderBy(TIER))
+    stage_report(spark, silver_path, gold_path, report_date, prices)()
+
+
+def stage_report(
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    report_date: date | None = None,
+    prices: Prices = LIST_PRICES,
+) -> Callable[[], None]:
+    """Write the file of `refresh_report`, and return the step that lets readers see it."""
+    gold = Table(spark, gold_path)
+    report = as_one_file(mrr_report(read_active(Table(spark, silver_path)), report_date, prices))
+    parts = gold.stage(report)
+
+    def publish() -> None:
+        gold.commit(parts, report.schema, rows_kept=False)
+        publish_report(gold, *parts)
+
+    return publish
+
+
+def as_one_file(report: DataFrame) -> DataFrame:
+    """A report of a row per tier, laid out as a single file in the order of the tiers."""
+    return report.repartition(1).sortWithinPartitions(TIER)
+
+
+def published_path(gold_path: str) -> str:
+    """The folder in which any Parquet reader finds the newest complete report, and nothing else."""
+    return f"{str(gold_path).rstrip('/')}/{_PUBLISHED}"
+
+
+def publish_report(gold: Table, part: Part) -> None:
+    """Show a report that was written `as_one_file` at `published_path`, by one rename."""
+    folder = gold.locate(part)
+    [name] = folder.names()
+    (gold.root / _PUBLISHED).show_copy(folder / name, "report.parquet")
 
 
 def preview_report(spark: SparkSession, gold_path: str, rows: int = 20) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
 
 from tierlake.analytics.timeline import (
     complete_events,
@@ -14,7 +13,7 @@ from tierlake.analytics.timeline import (
     latest_events,
     per_user,
 )
-from tierlake.functions.json_text import json_kind, with_json_object
+from tierlake.functions.json_text import json_kind, json_text, with_members
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
 from tierlake.functions.text import plain_id
 from tierlake.operators.skew import aggregate_within_keys, join_summary
@@ -31,13 +30,13 @@ def schema_drift(lines: DataFrame, baseline_before: date) -> DataFrame:
     in_baseline = F.to_date("first_landed_at") < baseline_before
     known_field = F.bool_or(in_baseline).over(Window.partitionBy("field_name"))
     measures = {
-        "line_count": F.sum("lines"),
+        "line_count": F.count("*"),
         "file_count": F.count_distinct(FILE),
         "first_landed_at": F.min(LANDED),
     }
     return (
         top_level_fields(lines.select(FILE, LANDED, LINE))
-        .groupBy("field_name", json_kind("value").alias("json_kind"))
+        .groupBy("field_name", json_kind(F.col("value")).alias("json_kind"))
         .agg(*(measure.alias(name) for name, measure in measures.items()))
         .where(F.isnotnull("json_kind"))
         .withColumn("drift", F.when(known_field, "new_kind").otherwise("new_field"))
@@ -53,12 +52,12 @@ def stand_in_fields(lines: DataFrame, field: str, values: Collection[str]) -> Da
     null in the field.
     """
     sent = F.col("sent")
-    texts = MapType(StringType(), StringType())
     return (
-        with_json_object(lines.select(LANDED, LINE), "sent", LINE, texts)
+        with_members(lines.select(LANDED, LINE), "sent", LINE)
         .where(sent[field].isNull())
-        .select(LANDED, sent[USER].alias(USER), F.explode(sent).alias("field_name", "value"))
-        .where(F.col("value").isin(list(values)))
+        .withColumn(USER, json_text(sent[USER]))
+        .select(LANDED, USER, F.explode(sent).alias("field_name", "value"))
+        .where(json_text(F.col("value")).isin(list(values)))
         .groupBy("field_name")
         .agg(
             F.count("*").alias("line_count"),

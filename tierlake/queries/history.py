@@ -1,5 +1,6 @@
 """Reducing the event feed, and building, merging and correcting the tier history."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tierlake.analytics.timeline import (
     per_user,
     tier_versions,
 )
-from tierlake.functions.dates import cutoffs_passed
+from tierlake.functions.dates import between_cutoffs, cutoffs_passed
 from tierlake.operators.intervals import attach_versions
 from tierlake.operators.latest import latest_per_key, number_newest_first
 from tierlake.operators.merge import MergeRule, conflicting_keys
@@ -31,14 +32,25 @@ from tierlake.plans.history import (
     repair_history,
     splice_late_events,
 )
-from tierlake.plans.lake import Lake
 from tierlake.plans.upsert import merge_into, table_changes
 from tierlake.queries.settings import DROP_CUTOFFS
-from tierlake.schema import DATE, EVENT_COLUMNS, LANDED, TIER, USER
+from tierlake.schema import (
+    DATE,
+    EVENT_COLUMNS,
+    FILE,
+    HISTORY_COLUMNS,
+    LANDED,
+    LINE_NO,
+    SENT,
+    TIER,
+    USER,
+)
 from tierlake.sources.dataset import Dataset
-from tierlake.sources.landing import billed_events
+from tierlake.sources.landing import billed_events, billing_columns, good_only, sent_value
+from tierlake.sources.layers import Lake
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table, read_table
+from tierlake.streaming.ingest import append_events, events_for
 from tierlake.streaming.replay import replay_to_table
 
 TAKE_NEWER_TIER = MergeRule(
@@ -104,6 +116,22 @@ def scd2_multi_column_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, lake.silver)
 
 
+def silver_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A history that keeps every further field of each opening line, while bronze gains columns."""
+    lines, lake = Dataset(spark, data_dir).lines, Lake.under(scratch_folder(spark, "extras"))
+    by_tier_then_place = replace(TIER_HISTORY, tie_breakers=(TIER, FILE, LINE_NO))
+    for in_drop in between_cutoffs(LANDED, DROP_CUTOFFS):
+        bronze = Table(spark, lake.bronze)
+        append_events(bronze, good_only(events_for(bronze, lines.where(in_drop), evolve=True)))
+        refresh_history(spark, lake.bronze, lake.silver, by_tier_then_place)
+    further = billing_columns(sent_value("channel"), sent_value("billing"))
+    return read_table(spark, lake.silver).select(
+        *HISTORY_COLUMNS,
+        *(further[name].alias(name) for name in ("channel", "billing_amount")),
+        F.array_join(F.sort_array(F.map_keys(SENT)), ",").alias("extra_fields"),
+    )
+
+
 def scd2_change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a merge would find each user's latest event new, changed or unchanged."""
     data = Dataset(spark, data_dir)

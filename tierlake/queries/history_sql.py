@@ -152,3 +152,19 @@ WITH found AS (
 SELECT e.*, silver_tier, version_start
 FROM subscription_events e LEFT JOIN found USING (user_id, transaction_date)
 """
+
+_OPENING_LINES = sql.seen_by_runs(
+    sql.GOOD_LINES,
+    sql.runs_at(sql.DROP_ENDS),
+    order="transaction_date DESC, subscription_tier DESC, file_name DESC, line_no DESC",
+)
+
+SILVER_EXTRA_COLUMNS = f"""
+SELECT {sql.VERSION_COLUMNS}, channel,
+       CASE WHEN json_type(doc, '$.billing.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN (doc ->> '$.billing.amount')::DOUBLE END AS billing_amount,
+       coalesce(array_to_string(list_sort(list_filter(json_keys(doc), lambda name, place:
+           name NOT IN ('user_id', 'subscription_tier', 'transaction_date')
+           AND json_type(doc, '$.*')[place] <> 'NULL')), ','), '') AS extra_fields
+FROM {sql.merged_by_runs(_OPENING_LINES)}
+"""

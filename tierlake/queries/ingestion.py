@@ -5,18 +5,23 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tierlake.functions.conversion import variant_at
 from tierlake.functions.dates import between_cutoffs, cutoffs_passed
-from tierlake.functions.json_text import json_kind
+from tierlake.functions.json_text import json_items
 from tierlake.operators.sets import union_feeds
-from tierlake.plans.lake import Lake
-from tierlake.plans.quarantine import quarantine_lines
+from tierlake.plans.quarantine import Repairs, quarantine_lines, recovered_events, replay_quarantine
 from tierlake.queries.settings import DROP_CUTOFFS
-from tierlake.schema import CORRUPT, EVENT_COLUMNS, FILE, LANDED, LINE
+from tierlake.schema import EVENT_COLUMNS, FILE, LANDED, LINE, LINE_NO, TIER
 from tierlake.sources.dataset import Dataset
-from tierlake.sources.landing import export_events, good_events, read_exported_events
+from tierlake.sources.landing import (
+    billing_columns,
+    export_events,
+    good_events,
+    good_only,
+    read_exported_events,
+    sent_value,
+)
+from tierlake.sources.layers import Lake
 from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import read_table
 from tierlake.streaming.ingest import ingest, learn_schema
@@ -53,24 +58,29 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in land_in_drops(spark, data_dir, lake.landing):
         ingest(spark, lake.landing, lake.bronze, evolve=True)
 
-    bronze = read_table(spark, lake.bronze)
-    amount = variant_at(bronze.schema, "billing", "amount")
-    is_number = json_kind(amount) == "number"
-    addons = variant_at(bronze.schema, "addons").try_cast("array<variant>")
-    return bronze.where(F.isnull(CORRUPT)).select(
-        *EVENT_COLUMNS,
-        variant_at(bronze.schema, "channel").cast("string").alias("channel"),
-        variant_at(bronze.schema, "billing", "cycle").cast("string").alias("billing_cycle"),
-        F.when(is_number, amount.cast("double")).alias("billing_amount"),
-        F.array_size(addons).alias("addon_count"),
-    )
+    further = billing_columns(sent_value("channel"), sent_value("billing"))
+    further["addon_count"] = F.array_size(json_items(sent_value("addons")))
+    events = good_only(read_table(spark, lake.bronze))
+    return events.select(*EVENT_COLUMNS, *(value.alias(name) for name, value in further.items()))
 
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refused lines, with where each came from and why; the others are stored as events."""
     root = scratch_folder(spark, "quarantine")
     quarantine_lines(spark, Dataset(spark, data_dir).lines, f"{root}/accepted", f"{root}/refused")
-    return read_table(spark, f"{root}/refused")
+    return read_table(spark, f"{root}/refused").select(FILE, LINE_NO, "reason", LINE)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line once refused, after two replays that take `plan` for the tier and mend dates."""
+    root = scratch_folder(spark, "replay")
+    paths = f"{root}/accepted", f"{root}/refused"
+    quarantine_lines(spark, Dataset(spark, data_dir).lines, *paths)
+    repairs = Repairs({TIER: ["plan"]}, ["dd/MM/yyyy", "yyyy-MM-dd'T'HH:mm:ss'Z'"])
+    for _ in range(2):
+        replay_quarantine(spark, *paths, repairs)
+    lines = {"recovered": recovered_events(spark, paths[0]), "held": read_table(spark, paths[1])}
+    return union_feeds(lines, "outcome").select(FILE, LINE_NO, "outcome", *EVENT_COLUMNS)
 
 
 def landing_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +94,5 @@ def landing_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_drifted_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored events and good pending lines as one feed, null where a side lacks a column."""
     data = Dataset(spark, data_dir)
-    fields = StructType().add("channel", "string")
-    pending = good_events(data.lines.select(LANDED, FILE, LINE), fields)
+    pending = good_events(data.lines.select(LANDED, FILE, LINE), ["channel"])
     return union_feeds({"bronze": data.events, "landing": pending})

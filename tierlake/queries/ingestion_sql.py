@@ -41,6 +41,23 @@ SELECT file_name, line_no,
 FROM {PARSED_LINES} WHERE reason IS NOT NULL
 """
 
+QUARANTINE_REPLAY = rf"""
+WITH mended AS (
+    SELECT file_name, line_no, user_id,
+           if(trim(subscription_tier, ' ') <> '', subscription_tier, doc ->> '$.plan') AS tier,
+           CASE WHEN regexp_full_match(date_text, '\d\d/\d\d/\d\d\d\d')
+                THEN try_strptime(date_text, '%d/%m/%Y')::DATE
+                WHEN regexp_full_match(date_text, '\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ')
+                THEN try_strptime(date_text, '%Y-%m-%dT%H:%M:%SZ')::DATE
+                ELSE transaction_date END AS day,
+           trim(user_id, ' ') <> '' AND trim(tier, ' ') <> '' AND day IS NOT NULL AS complete
+    FROM {PARSED_LINES} SEMI JOIN ({LANDING_QUARANTINE}) USING (file_name, line_no))
+SELECT file_name, line_no, if(complete, 'recovered', 'held') AS outcome,
+       if(complete, user_id, NULL) AS user_id, if(complete, tier, NULL) AS subscription_tier,
+       if(complete, day, NULL) AS transaction_date
+FROM mended
+"""
+
 LANDING_JSON_EXPORT = "SELECT user_id, subscription_tier, transaction_date FROM subscription_events"
 
 UNION_DRIFTED_FEEDS = f"""

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import cutoffs_passed
-from tierlake.plans.history import stage_refresh
-from tierlake.plans.lake import Lake, refresh_lake, run_lake
-from tierlake.plans.revenue import refresh_report
+from tierlake.plans.history import refresh_history, stage_refresh
+from tierlake.plans.lake import refresh_lake, run_lake
+from tierlake.plans.revenue import published_path, refresh_report, stage_report
 from tierlake.plans.validation import validate_layers
 from tierlake.queries.ingestion import land_in_drops
 from tierlake.queries.settings import EVENT_PERIOD, HISTORY_PERIOD
 from tierlake.schema import LANDED
 from tierlake.sources.dataset import Dataset
-from tierlake.sources.scratch import scratch_folder
+from tierlake.sources.layers import Lake
+from tierlake.sources.scratch import materialize, scratch_folder
 from tierlake.sources.table import Table, read_table
 from tierlake.streaming.ingest import ingest
 from tierlake.streaming.replay import replay_to_table
@@ -67,3 +68,21 @@ def layer_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     without_gold = validate(1)
     refresh_report(spark, data.history_path, gold_path, HISTORY_PERIOD.end)
     return without_gold.union(validate(2))
+
+
+def gold_bi_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a plain reader sees of gold after a run, after a stopped second run, and its restart."""
+    data, lake = Dataset(spark, data_dir), Lake.under(scratch_folder(spark, "publish"))
+
+    def plain_read(read_no: int) -> DataFrame:
+        seen = spark.read.parquet(published_path(lake.gold))
+        return materialize(seen.select(F.lit(read_no).alias("read_no"), "*"), "plain-read")
+
+    Table(spark, lake.silver).adopt(data.history_path)
+    refresh_report(spark, lake.silver, lake.gold, HISTORY_PERIOD.end)
+    first = plain_read(1)
+    refresh_history(spark, data.events_path, lake.silver)
+    stage_report(spark, lake.silver, lake.gold, EVENT_PERIOD.end)
+    after_stop = plain_read(2)
+    refresh_report(spark, lake.silver, lake.gold, EVENT_PERIOD.end)
+    return first.union(after_stop).union(plain_read(3))

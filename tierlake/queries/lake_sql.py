@@ -55,3 +55,14 @@ SELECT (SELECT count(*) FROM subscription_events),
        (SELECT count(*) FROM ({sql.report("(FROM user_profiles WHERE is_active)")}))
 FROM user_profiles
 """
+
+
+def _published(history: str, report_date: str) -> str:
+    return sql.report(f"(FROM {history} WHERE is_active)", f"DATE '{report_date}' AS report_date")
+
+
+GOLD_BI_PUBLISH = f"""
+SELECT 1 AS read_no, * FROM ({_published("user_profiles", "2023-07-01")})
+UNION ALL
+SELECT unnest([2, 3]), * FROM ({_published(sql.merged("user_profiles", sql.latest()), "2025-01-01")})
+"""

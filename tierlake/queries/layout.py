@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierlake.functions.dates import cutoffs_passed
-from tierlake.plans.maintenance import (
-    TARGET_FILE_BYTES,
-    cluster,
-    compact,
-    file_size_for,
-    read_with_files,
-    recluster,
-)
+from tierlake.plans.maintenance import cluster, compact, read_with_files, recluster
 from tierlake.queries.settings import STREAM_CUTOFFS
 from tierlake.schema import DATE, LANDED, TIER, USER
 from tierlake.sources.dataset import Dataset
@@ -19,19 +12,13 @@ from tierlake.sources.scratch import scratch_folder
 from tierlake.sources.table import Table
 from tierlake.streaming.replay import replay_at_once, replay_to_table
 
-_ROWS_PER_SMALL_FILE = 250_000
-
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events stored in small files by landing week, as ingests leave them, then compacted."""
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "compaction")
     week = F.trunc(F.to_date(LANDED), "week")
-    table = replay_at_once(data.events, week, path, _ROWS_PER_SMALL_FILE)
-
-    # A file gets at least four weeks, even if a small table then has fewer files than cores.
-    four_weeks = 4 * table.root.size() // max(len(table.parts), 1)
-    target_bytes = max(file_size_for(spark, path), min(four_weeks, TARGET_FILE_BYTES))
-    rewrite = compact(spark, path, target_bytes)
+    replay_at_once(data.events, week, path)
+    rewrite = compact(spark, path)
     files_before = F.lit(rewrite.files_before).cast("long").alias("files_before")
     return read_with_files(spark, path).select(*data.events.columns, "data_file", files_before)
 
@@ -52,10 +39,9 @@ def incremental_reclustering(spark: SparkSession, data_dir: str) -> DataFrame:
     `written_in_pass` says which pass last wrote the row's file; later passes left it untouched.
     """
     data, path = Dataset(spark, data_dir), scratch_folder(spark, "reclustering")
-    target_bytes = file_size_for(spark, data.events_path, files_per_core=2)
     batch, pass_of_file = cutoffs_passed(LANDED, STREAM_CUTOFFS), F.lit(None).cast("int")
     for number in replay_to_table(data.events, batch, path, batch_count=len(STREAM_CUTOFFS) + 1):
-        for folder in recluster(spark, path, DATE, target_bytes).new_folders:
+        for folder in recluster(spark, path, DATE).new_folders:
             in_folder = F.col("_metadata.file_path").contains(folder)
             pass_of_file = F.when(in_folder, number + 1).otherwise(pass_of_file)
     files = F.col("_metadata.file_name").alias("data_file")

@@ -65,6 +65,11 @@ def billed_mrr_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.billed_against_list(billed_events(Dataset(spark, data_dir).lines))
 
 
+def billing_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing lines that bill a wrong amount for tier, cycle, seats, add-ons and discount."""
+    return billing.wrong_amounts(Dataset(spark, data_dir).lines)
+
+
 def pending_mrr_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users and MRR that each tier will gain and lose once the landing files are ingested."""
     data = Dataset(spark, data_dir)

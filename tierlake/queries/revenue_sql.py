@@ -150,7 +150,7 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY user_id
         ORDER BY transaction_date DESC, landed_at DESC, file_name DESC, line_no DESC) = 1)
 SELECT subscription_tier, billing_cycle, count(*) AS users, sum({sql.price()})::DOUBLE AS list_mrr,
-       sum(try_cast(doc ->> '$.billing.amount' AS DECIMAL(18, 2)))
+       sum(try_cast(doc ->> '$.billing.amount' AS DOUBLE))
            / if(billing_cycle = 'annual', 12, 1) AS billed_mrr,
        billed_mrr - list_mrr AS mrr_gap
 FROM latest
@@ -159,14 +159,45 @@ WHERE billing_cycle IN ('monthly', 'annual')
 GROUP BY subscription_tier, billing_cycle
 """
 
+
+def _number(path: str, absent: str = "NULL") -> str:
+    return f"""CASE WHEN (doc ->> '$.{path}') IS NULL THEN {absent}
+        WHEN json_type(doc, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN (doc ->> '$.{path}')::DOUBLE END"""
+
+
+BILLING_AMOUNT_CHECK = f"""
+WITH terms AS (
+    SELECT *, {_number("billing.amount")} AS billed_amount, {_number("seats", "1")} AS seats,
+           {_number("discount", "0")} AS discount,
+           CASE WHEN (doc ->> '$.addons') IS NULL THEN 0
+                WHEN json_type(doc, '$.addons') = 'ARRAY' THEN json_array_length(doc, '$.addons')
+           END::INT AS addons,
+           CASE billing_cycle WHEN 'monthly' THEN 1 WHEN 'annual' THEN 10 END AS months
+    FROM {sql.PARSED_LINES} WHERE json_type(doc, '$.billing') = 'OBJECT'),
+priced AS (
+    SELECT *, CASE WHEN billed_amount NOTNULL AND seats > 0 AND seats = floor(seats)
+                        AND discount BETWEEN 0 AND 100
+                   THEN round({sql.price()} * (seats::BIGINT + 0.2 * addons) * months
+                              * (100 - discount::DECIMAL(12, 8)) * 0.01, 2) END AS due
+    FROM terms)
+SELECT file_name, line_no, user_id, subscription_tier, billed_amount, due::DOUBLE AS expected_amount,
+       CASE WHEN due IS NULL THEN 'uncheckable'
+            WHEN billed_amount::DECIMAL(30, 8) - due > 0.005 THEN 'overbilled'
+            WHEN billed_amount::DECIMAL(30, 8) - due < -0.005 THEN 'underbilled' END AS finding
+FROM priced WHERE finding IS NOT NULL
+"""
+
 _WITH_PENDING = f"(FROM subscription_events UNION ALL BY NAME FROM {sql.GOOD_LINES})"
+_FIRST_LOAD = f"(SELECT *, true AS is_active, NULL::DATE AS end_date FROM {sql.latest()})"
 
 PENDING_MRR_IMPACT = f"""
 WITH holders AS (
     SELECT subscription_tier, bool_or(is_now) AS holds_now, bool_or(NOT is_now) AS holds_after
-    FROM (SELECT user_id, subscription_tier, true AS is_now FROM {sql.latest()}
+    FROM (SELECT user_id, subscription_tier, true AS is_now FROM {_FIRST_LOAD}
           UNION ALL
-          SELECT user_id, subscription_tier, false FROM {sql.latest(_WITH_PENDING)})
+          SELECT user_id, subscription_tier, false
+          FROM {sql.merged(_FIRST_LOAD, sql.latest(_WITH_PENDING))} WHERE is_active)
     GROUP BY user_id, subscription_tier)
 SELECT subscription_tier, count(*) FILTER (holds_now) AS users_now,
        count(*) FILTER (NOT holds_now) AS joining, count(*) FILTER (NOT holds_after) AS leaving,

@@ -1,6 +1,14 @@
 """Names and types of the columns that the layers of the lake share."""
 
-from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Events, as stored in bronze.
 USER = "user_id"
@@ -8,6 +16,7 @@ TIER = "subscription_tier"
 DATE = "transaction_date"
 LANDED = "landed_at"
 CORRUPT = "corrupt_record"
+SENT = "sent_fields"
 
 # Versions, as stored in silver. A version holds from DATE up to but excluding END.
 ACTIVE = "is_active"
@@ -25,9 +34,19 @@ EVENT_SCHEMA = StructType(
         StructField(DATE, DateType()),
     ]
 )
+BRONZE_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField(CORRUPT, StringType())])
 HISTORY_SCHEMA = StructType(
     [*EVENT_SCHEMA.fields, StructField(ACTIVE, BooleanType()), StructField(END, DateType())]
 )
+REPORT_SCHEMA = StructType(
+    [
+        StructField(TIER, StringType()),
+        StructField("total_active_users", LongType()),
+        StructField("tier_price", DoubleType()),
+        StructField("total_mrr", DoubleType()),
+        StructField("report_date", DateType()),
+    ]
+)
 
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 HISTORY_COLUMNS = tuple(HISTORY_SCHEMA.names)

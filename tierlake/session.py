@@ -10,7 +10,7 @@ _SETTINGS = {
     # A run repeats the same few plans; the default of 100 classes would compile them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
-    # The last of two equal names in a nested JSON object then counts, as it does at the top level.
+    # A variant column then takes an object that repeats a name; `sent_fields` has it either way.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

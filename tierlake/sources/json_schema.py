@@ -1,11 +1,10 @@
-"""Schemas of JSON lines: how they are learnt, how they widen and how they map to columns.
+"""Schemas of JSON lines: how they widen and how they map to columns.
 
 A learnt schema has the senders' exact field names. Its types are bigint, double, boolean, string,
 structs and arrays, `void` where only nulls were seen, and `variant` where kinds were mixed.
 """
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from itertools import chain, count
 
 from pyspark.sql.types import (
@@ -20,18 +19,6 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-_TYPE_WORDS = re.compile(r"(?P<name>`[^`]*`|\w+:)|(?P<type>OBJECT|VARIANT|DECIMAL)(\(\d+,\d+\))?")
-
-
-def schema_from_variant_types(types: Mapping[str, str], mixed: str = "VARIANT") -> StructType:
-    """A schema from each field's `schema_of_variant_agg`, with the type `mixed` for mixed kinds."""
-    words = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": mixed}
-
-    def to_type(text: str) -> DataType:
-        return DataType.fromDDL(_TYPE_WORDS.sub(lambda m: m["name"] or words[m["type"]], text))
-
-    return StructType([StructField(name, to_type(types[name])) for name in sorted(types)])
-
 
 def widen(known: DataType, seen: DataType) -> DataType:
     """The narrowest type that holds the values of both; new fields follow the known ones."""

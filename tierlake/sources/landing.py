@@ -1,18 +1,40 @@
 """The landing folder: JSON-lines files with one event per line."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
-
-from tierlake.functions.json_text import iso_date, json_kind, json_shape, with_json_object
+from pyspark.sql.types import StructField, StructType
+
+from tierlake.functions.json_text import (
+    iso_date,
+    json_as,
+    json_member,
+    json_number,
+    json_source,
+    json_text,
+    json_value,
+    with_members,
+    with_texts,
+)
 from tierlake.functions.text import is_blank
-from tierlake.schema import CORRUPT, DATE, EVENT_COLUMNS, EVENT_SCHEMA, FILE, LANDED, LINE, LINE_NO
+from tierlake.schema import (
+    CORRUPT,
+    DATE,
+    EVENT_COLUMNS,
+    EVENT_SCHEMA,
+    FILE,
+    LANDED,
+    LINE,
+    LINE_NO,
+    SENT,
+)
 from tierlake.sources.json_schema import parsed_form, stored_form
 from tierlake.sources.location import Location
 from tierlake.sources.scratch import materialize
 
 # Columns that mean something to the jobs or to Spark. A sender's field cannot take their names.
-_OWN_COLUMNS = (CORRUPT, LANDED, "_metadata")
+_OWN_COLUMNS = (CORRUPT, LANDED, SENT, "_metadata", "_place", "_update", "part_label")
 
 
 def export_events(events: DataFrame, landing_path: str) -> None:
@@ -64,68 +86,89 @@ def arrival_time() -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def parse_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+def parse_events(lines: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
     """Turn lines into events, keeping the other columns of `lines`. Blank lines are skipped.
 
     A line is good if it is a JSON object whose date is absent, null or a real yyyy-MM-dd date.
-    It gives the event fields and any others that `schema` names, matched exactly by name; a text
-    field reads a value of another kind as its JSON text. Any other line, or one with a value that
-    does not fit its field, stands verbatim in `corrupt_record` with all fields null.
+    It gives the event fields and the further `texts`, matched exactly by name; a value of another
+    kind than text reads as its JSON text. Any other line stands verbatim in `corrupt_record`, with
+    all fields null.
     """
-    texts = [StructField(name, StringType()) for name in EVENT_COLUMNS]
-    fields = parsed_form(StructType(texts + [f for f in schema if f.name not in EVENT_COLUMNS]))
-    others = [name for name in lines.columns if name != LINE]
-    columns = stored_form(fields, reserved=[*_OWN_COLUMNS, *others])
-
-    sent, day = F.col("_sent"), F.col("_day")
-    good = sent.isNotNull() & (sent[DATE].isNull() | day.isNotNull())
-    values = {name: F.col("_event")[name] for name in columns.names}
-    values |= {DATE: day, CORRUPT: F.when(F.isnull("_event"), F.col(LINE))}
-    return (
-        with_json_object(lines.where(~is_blank(LINE)), "_sent", LINE, fields)
-        .withColumn("_sent", sent.cast(columns))
-        .withColumn("_day", iso_date(sent[DATE]))
-        .withColumn("_event", F.when(good, sent))
-        .select(*(value.alias(name) for name, value in values.items()), *others)
+    names = [*EVENT_COLUMNS, *texts]
+    parsed = with_texts(lines.where(~is_blank(LINE)), "_sent", LINE, names)
+    return _judged(parsed, {name: F.col("_sent")[name] for name in names})
+
+
+def parse_whole_events(lines: DataFrame, schema: StructType) -> DataFrame:
+    """`parse_events` with all further fields, which never make a line corrupt.
+
+    Each field of `schema` gets a typed column, null where the value does not fit. The map
+    `sent_fields` has the exact JSON text of every further field that is not null, known or not, so
+    neither a misfit nor a later widening of a type loses anything.
+    """
+    sent = F.col("_sent")
+    extras = StructType(
+        [StructField(f.name, parsed_form(f.dataType)) for f in schema if f.name not in EVENT_COLUMNS]
     )
+    columns = stored_form(extras, reserved=[*_OWN_COLUMNS, *EVENT_COLUMNS, *lines.drop(LINE).columns])
+    typed = {
+        column.name: json_as(sent[field.name], field.dataType).cast(column.dataType)
+        for field, column in zip(extras, columns, strict=True)
+    }
+    further = F.map_filter(sent, lambda name, value: ~name.isin(*EVENT_COLUMNS) & value.isNotNull())
+    exact = F.transform_values(further, lambda _, value: json_source(value))
+    return _judged_by_members(lines, typed | {SENT: exact})
+
+
+def sent_value(name: str) -> Column:
+    """A further field as its line sent it, for the functions of `json_text`."""
+    return json_value(F.col(SENT)[name])
 
 
-def good_events(lines: DataFrame, schema: StructType = EVENT_SCHEMA) -> DataFrame:
+def good_only(events: DataFrame) -> DataFrame:
+    """Parsed lines without the corrupt ones."""
+    return events.where(F.isnull(CORRUPT)).drop(CORRUPT)
+
+
+def good_events(lines: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
     """The events of the good lines only."""
-    return parse_events(lines, schema).where(F.isnull(CORRUPT)).drop(CORRUPT)
+    return good_only(parse_events(lines, texts))
 
 
 def billed_events(lines: DataFrame) -> DataFrame:
     """`good_events` with their `channel`, `billing_cycle` and, if a number, `billing_amount`."""
-    # Read as a variant, `billing` cannot spoil a line by having an unexpected shape.
-    fields = StructType().add("channel", StringType()).add("billing", VariantType())
-    amount = F.try_variant_get("billing", "$.amount", "variant")
-    billing = {
-        "billing_cycle": F.try_variant_get("billing", "$.cycle", "string"),
-        "billing_amount": F.when(json_kind(amount) == "number", amount.try_cast("decimal(18,2)")),
+    sent = F.col("_sent")
+    return good_only(_judged_by_members(lines, billing_columns(sent["channel"], sent["billing"])))
+
+
+def billing_columns(channel: Column, billing: Column) -> dict[str, Column]:
+    """What the reports use of the values of a line's fields `channel` and `billing`."""
+    return {
+        "channel": json_text(channel),
+        "billing_cycle": json_text(json_member(billing, "cycle")),
+        "billing_amount": json_number(json_member(billing, "amount")).cast("double"),
     }
-    return good_events(lines, fields).withColumns(billing).drop("billing")
 
 
 def top_level_fields(lines: DataFrame) -> DataFrame:
-    """The fields of the lines that are JSON objects: `field_name`, a variant `value` and `lines`.
+    """A row per field of each line that is a JSON object, with its `field_name` and `value`."""
+    others = lines.drop(LINE).columns
+    members = with_members(lines, "_sent", LINE)
+    return members.select(*others, F.explode("_sent").alias("field_name", "value"))
 
-    Lines of the same shape, which also agree in the other columns, are counted in `lines`, and
-    only one of them is taken apart; so `value` is an example of its type. If a line gives a name
-    twice, its last value counts, as it does in `parse_events`.
-    """
-    others = [name for name in lines.columns if name != LINE]
-    # The hash comes first because it sorts much faster than the shapes, which all begin alike.
-    examples = (
-        lines.withColumn("_shape", json_shape(LINE))
-        .groupBy(F.xxhash64("_shape", *others), "_shape", *others)
-        .agg(F.first(LINE).alias(LINE), F.count("*").alias("lines"))
-    )
-    later_names = F.slice("_names", F.col("_at") + 2, F.array_size("_names"))
+
+def _judged_by_members(lines: DataFrame, further: Mapping[str, Column]) -> DataFrame:
+    texts = {name: json_text(F.col("_sent")[name]) for name in EVENT_COLUMNS}
+    return _judged(with_members(lines.where(~is_blank(LINE)), "_sent", LINE), texts | further)
+
+
+def _judged(parsed: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The `values` of each good line's object `_sent`, or else the line itself."""
+    day, good = F.col("_day"), F.col("_good")
+    others = parsed.drop("_sent", LINE).columns
+    columns = (F.when(good, value).alias(name) for name, value in {**values, DATE: day}.items())
     return (
-        with_json_object(examples, "_fields", LINE, MapType(StringType(), VariantType()))
-        .withColumn("_names", F.map_keys("_fields"))
-        .select("*", F.posexplode("_fields").alias("_at", "field_name", "value"))
-        .where(~F.array_contains(later_names, F.col("field_name")))
-        .select(*others, "field_name", "value", "lines")
+        parsed.withColumn("_day", iso_date(values[DATE]))
+        .withColumn("_good", F.isnotnull("_sent") & (values[DATE].isNull() | day.isNotNull()))
+        .select(*columns, F.when(~good, F.col(LINE)).alias(CORRUPT), *others)
     )

@@ -8,33 +8,42 @@ list of folders that make up the table::
     <table>/_versions/0000000007.json
 
 Nothing is ever changed or deleted: readers never see half a write, and older versions stay
-readable. Ordinary Parquet data at the location counts as version 0. One job writes at a time.
+readable. Ordinary Parquet data can be read as a table, and is never written to. One job writes at
+a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierlake.errors import ConcurrentWriteError, TableNotFoundError
-from tierlake.functions.conversion import conform
+from tierlake.errors import ConcurrentWriteError, ForeignDataError, TableNotFoundError
+from tierlake.functions.conversion import conform, exact_column
 from tierlake.sources.literals import literal_rows
 from tierlake.sources.location import Location
 
 logger = logging.getLogger(__name__)
 
+# The label of parts whose rows no job changes, so that none needs to read or rewrite them.
+SETTLED = "settled"
+# The label of parts whose rows replace all earlier ones with the same `keys`.
+UPDATE = "update"
+
 _DATA = "_data"
 _VERSIONS = "_versions"
 _COMPANIONS = "_state"
 _LABEL = "part_label"
+_LAYER = "_layer"
 
 
 @dataclass(frozen=True)
@@ -45,8 +54,8 @@ class Part:
     schema_json: str
     added_in: int
     label: str = ""
-    # The files of the folder that still belong to the table; None stands for all of them.
-    files: Sequence[str] | None = None
+    # What its files are sorted by, if anything.
+    order: str = ""
 
     @property
     def foreign(self) -> bool:
@@ -65,20 +74,21 @@ class Table:
         self.spark = spark
         self.root = Location(spark, path)
         self._versions = self.root / _VERSIONS
-        if version is None:
-            version = max((int(name.split(".")[0]) for name in self._versions.names()), default=0)
-        self.version = version
+        self.version = version = self._newest_version() if version is None else version
         self.schema: StructType | None = None
         self.parts: list[Part] = []
+        self.keys: list[str] = []
         self.notes: dict = {}
         self.lineage = uuid4().hex
         if version:
             manifest = json.loads((self._versions / _manifest_name(version)).read_text())
             self.schema = StructType.fromJson(manifest["schema"])
-            self.parts = [Part(**part) for part in manifest["parts"]]
+            schemas = manifest["part_schemas"]
+            self.parts = [Part(**p | {"schema_json": schemas[p["schema_json"]]}) for p in manifest["parts"]]
+            self.keys = manifest["keys"]
             self.notes = manifest["notes"]
             self.lineage = manifest["lineage"]
-        elif self.root.names():
+        elif not self._versions.exists() and self.root.names():
             self.schema = spark.read.parquet(self.root.uri).schema
             self.parts = [Part("", self.schema.json(), added_in=0)]
 
@@ -94,24 +104,23 @@ class Table:
     def locate(self, part: Part) -> Location:
         return Location(self.spark, part.folder) if ":" in part.folder else self.root / part.folder
 
-    def paths(self, part: Part) -> list[str]:
-        folder = self.locate(part)
-        return [folder.uri] if part.files is None else [(folder / name).uri for name in part.files]
-
     def read(self, parts: Sequence[Part] | None = None, extra: Sequence[Column] = ()) -> DataFrame:
         """The rows of the table, or of some `parts`; `extra` columns may use `_metadata`."""
         if not self.exists:
             raise TableNotFoundError(f"no table at {self.root.uri}")
-        scans = defaultdict(list)
-        for part in self.parts if parts is None else parts:
-            # Foreign data may keep column values in folder names, so it needs a scan of its own.
-            scans[part.schema_json, part.foreign and part.folder].append(part)
-        if not scans and extra:
-            # Only a scan has `_metadata`, even if it is one of no files.
-            return self.spark.read.schema(self.schema).parquet().select("*", *extra)
-        if not scans:
-            return literal_rows(self.spark, [], self.schema)
-        return reduce(DataFrame.union, [self._scan(group, extra) for group in scans.values()])
+        parts = self.parts if parts is None else parts
+        rows = self._rows([part for part in parts if part.label != UPDATE], extra)
+        if not (updates := [part for part in parts if part.label == UPDATE]):
+            return rows
+        untouched = rows.join(self._rows(updates, ()).select(*self.keys), self.keys, "left_anti")
+        newest = newest_of_keys(self.read_layers(updates, extra), self.keys)
+        return untouched.select(*map(exact_column, rows.columns)).union(newest)
+
+    def read_layers(self, parts: Sequence[Part], extra: Sequence[Column] = ()) -> DataFrame:
+        """All rows of `parts`, replaced ones included, in the form that `newest_of_keys` takes."""
+        layers = [[p for p in parts if p.label != UPDATE], *([p] for p in parts if p.label == UPDATE)]
+        numbered = (self._rows(p, extra).withColumn(_LAYER, F.lit(n)) for n, p in enumerate(layers))
+        return reduce(DataFrame.union, numbered)
 
     def read_except(self, label: str) -> DataFrame:
         """The rows outside the parts with this label, whose files are not even listed."""
@@ -138,6 +147,7 @@ class Table:
 
         `options` go to Spark's Parquet writer.
         """
+        self._refuse_foreign_folder()
         folder = f"{_DATA}/{uuid4().hex}"
         target = self.root / folder
         schema_json = rows.schema.toNullable().json()
@@ -153,11 +163,15 @@ class Table:
 
     def commit(self, parts: Sequence[Part], schema: StructType, *, rows_kept: bool) -> None:
         """Publish `parts` as the next version; `rows_kept` says that no row changed or left."""
+        self._refuse_foreign_folder()
         schema = schema.toNullable()
         lineage = self.lineage if rows_kept else uuid4().hex
+        schemas = list(dict.fromkeys(part.schema_json for part in parts))
         manifest = {
             "schema": schema.jsonValue(),
-            "parts": [asdict(part) for part in parts],
+            "part_schemas": schemas,
+            "parts": [asdict(p) | {"schema_json": schemas.index(p.schema_json)} for p in parts],
+            "keys": self.keys,
             "notes": self.notes,
             "lineage": lineage,
         }
@@ -185,13 +199,38 @@ class Table:
             unused += self.companion(name).unused_folders(max(keep_versions, 2))
         return unused
 
+    def _newest_version(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not (self._versions / _manifest_name(version)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _refuse_foreign_folder(self) -> None:
+        if any(part.folder == "" for part in self.parts):
+            raise ForeignDataError(
+                f"{self.root.uri} holds ordinary Parquet data; adopt it as a table elsewhere"
+            )
+
+    def _rows(self, parts: Sequence[Part], extra: Sequence[Column]) -> DataFrame:
+        scans = defaultdict(list)
+        for part in parts:
+            # Foreign data may keep column values in folder names, so it needs a scan of its own.
+            scans[part.schema_json, part.foreign and part.folder].append(part)
+        if not scans and extra:
+            # Only a scan has `_metadata`, even if it is one of no files.
+            return self.spark.read.schema(self.schema).parquet().select("*", *extra)
+        if not scans:
+            return literal_rows(self.spark, [], self.schema)
+        return reduce(DataFrame.union, [self._scan(group, extra) for group in scans.values()])
+
     def _scan(self, parts: Sequence[Part], extra: Sequence[Column]) -> DataFrame:
-        first = parts[0]
-        written = StructType.fromJson(json.loads(first.schema_json))
-        reader = self.spark.read.schema(written)
-        if first.foreign and first.files:
-            reader = reader.option("basePath", self.locate(first).uri)
-        rows = reader.parquet(*(path for part in parts for path in self.paths(part)))
+        written = StructType.fromJson(json.loads(parts[0].schema_json))
+        rows = self.spark.read.schema(written).parquet(*(self.locate(part).uri for part in parts))
         if written == self.schema and not extra:
             return rows
         return rows.select(*conform(written, self.schema), *extra)
@@ -202,5 +241,13 @@ def read_table(spark: SparkSession, path: str, version: int | None = None) -> Da
     return Table(spark, path, version).read()
 
 
+def newest_of_keys(layered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of the rows that `read_layers` gives, those of each key's newest layer."""
+    if not keys:
+        return layered.drop(_LAYER)
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(_LAYER)))
+    return layered.withColumn(_LAYER, age).where(F.col(_LAYER) == 1).drop(_LAYER)
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

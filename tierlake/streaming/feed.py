@@ -4,45 +4,44 @@ None uses a watermark: one event dated far ahead would move it, and Spark would
 ordinary event as late. The counts need none, since their state is a row per day (and tier).
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.operators.sets import union_feeds
+from tierlake.operators.sieve import possibly_among
 from tierlake.schema import CORRUPT, DATE, EVENT_COLUMNS, LANDED, LINE, TIER, USER
 from tierlake.sources.landing import parse_events
 from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table
 
-# The part of a batch that is worth broadcasting: enough for its stragglers, not for its bulk.
-_QUIET_SHARE = 0.05
-
 
-def store_distinct_events(
-    events: DataFrame, distinct_path: str, max_broadcast_rows: int = 1_000_000
-) -> None:
+def store_distinct_events(events: DataFrame, distinct_path: str) -> None:
     """Append each distinct user, tier and date once, however long after it a repeat arrives.
 
     `dropDuplicates` would keep a second copy of the table as state, and send all copies of an
-    event to one task. Here the table is its own memory: a batch is grouped together with the
-    stored events that it may repeat, which folds copies before the shuffle. `max_broadcast_rows`
-    changes how those are found, never the result.
+    event to one task. Here the table is its own memory, laid out by month. A batch reads only its
+    own months, and is grouped with just those stored events that it may repeat.
     """
+    month = F.coalesce(F.trunc(DATE, "month").cast("string"), F.lit("undated"))
 
     def append_new(distinct: Table, batch: DataFrame) -> None:
         feeds = {"batch": batch}
         if distinct.exists:
-            stored = distinct.read().select(*EVENT_COLUMNS)
-            feeds["stored"] = _possible_originals(stored, batch, max_broadcast_rows)
-        distinct.append(
+            # Parts that another job wrote have no label, and may hold any month.
+            labels = {"", *(label for [label] in batch.select(month).distinct().collect())}
+            stored = distinct.read([part for part in distinct.parts if part.label in labels])
+            feeds["stored"] = possibly_among(stored.select(*EVENT_COLUMNS), batch, EVENT_COLUMNS)
+        unseen = (
             union_feeds(feeds)
             .groupBy(*EVENT_COLUMNS)
             .agg(F.min(LANDED).alias(LANDED), F.every(F.col("origin") == "batch").alias("new"))
             .where("new")
-            .drop("new")
-            .sortWithinPartitions(DATE)
+            .withColumn("month", month)
+            .hint("rebalance", "month")
+            .drop("new", "month")
         )
+        parts = [*distinct.parts, *distinct.stage(unseen, month)]
+        distinct.commit(parts, unseen.schema, rows_kept=True)
 
     feed_table(events, distinct_path, append_new)
 
@@ -80,29 +79,3 @@ def watch_line_quality(lines: DataFrame, quality_path: str, window_days: int = 7
         .drop("window")
     )
     feed_table(windows, quality_path, Table.replace, "complete")
-
-
-def _possible_originals(stored: DataFrame, batch: DataFrame, max_broadcast_rows: int) -> DataFrame:
-    """The stored events that the batch may repeat, found without shuffling the others.
-
-    Only the batch's dates matter, but a few late events suffice to touch every date in the table.
-    So the rows of the batch's quietest dates, up to `max_broadcast_rows`, are broadcast as hashes
-    to pick out their matches. The busy dates are taken whole.
-    """
-    counts = batch.groupBy(F.unix_date(DATE).alias("day")).count().collect()
-    budget = min(max_broadcast_rows, _QUIET_SHARE * sum(rows for _, rows in counts))
-    quiet_days, busy_days = [], []
-    for day, rows in sorted(counts, key=lambda row: row["count"]):
-        budget -= rows
-        (quiet_days if budget >= 0 else busy_days).append(day)
-
-    digest = F.xxhash64(*EVENT_COLUMNS)
-    hashes = F.broadcast(batch.where(_dated(quiet_days)).select(digest.alias("digest")))
-    matches = stored.where(_dated(quiet_days)).join(hashes, digest == F.col("digest"), "left_semi")
-    return stored.where(_dated(busy_days)).union(matches)
-
-
-def _dated(days: Sequence[int | None]) -> Column:
-    """A filter for these days since 1970, or null, as constants that Parquet can skip data by."""
-    listed = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
-    return F.expr(f"{DATE} IN ({listed or 'NULL'})") | (F.isnull(DATE) & (None in days))

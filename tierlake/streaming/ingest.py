@@ -1,22 +1,21 @@
 """Ingest: JSON-lines files from the landing folder into bronze, each file exactly once."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import StringType, StructType, VariantType
 
-from tierlake.errors import LostProgressError, TooManyFieldsError
-from tierlake.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDED, LINE
-from tierlake.sources.json_schema import schema_from_variant_types, widen
-from tierlake.sources.landing import arrival_time, parse_events, read_lines, top_level_fields
+from tierlake.errors import LostProgressError
+from tierlake.schema import EVENT_COLUMNS, EVENT_SCHEMA, LANDED, LINE, SENT
+from tierlake.sources.inference import MIXED, ColumnLimits, field_profile, profiled_schema
+from tierlake.sources.json_schema import widen
+from tierlake.sources.landing import arrival_time, parse_events, parse_whole_events, read_lines
 from tierlake.sources.literals import literal_rows
+from tierlake.sources.scratch import materialize
 from tierlake.sources.table import Table
 from tierlake.streaming.runner import feed_table, stream_folder
 
-# A sender that uses data, such as ids, for field names would otherwise grow the schema without end.
-MAX_FIELDS = 10_000
-
 _LINE_SCHEMA = "line_schema"
-_FIELD_REPORT = "field_name string, inferred_type string, lines_present bigint, lines_null bigint"
+_LIMITS = ColumnLimits()
 
 
 def ingest(
@@ -28,6 +27,7 @@ def ingest(
     evolve: bool = False,
     record_arrival: bool = False,
     max_files_per_batch: int | None = None,
+    limits: ColumnLimits = _LIMITS,
 ) -> None:
     """Append the files not seen before to bronze, then return. No new file is no error.
 
@@ -35,30 +35,51 @@ def ingest(
 
     Args:
         schema: the fields to read, if bronze has no stored schema yet. Once stored, that one wins.
+            With more than the event fields, bronze also keeps all others in `sent_fields`.
         evolve: widen the stored schema by the fields of each batch before reading it. Earlier
             rows read null in new columns, and no earlier file is read or written again.
         record_arrival: add `landed_at`, the time in UTC at which the line's file was written.
         max_files_per_batch: commit a large backlog in steps of this many files.
+        limits: how far `evolve` lets the schema grow.
     """
     bronze = Table(spark, bronze_path)
     if bronze.exists and _LINE_SCHEMA not in bronze.notes:
         raise LostProgressError(f"{bronze_path} has no record of the files that its rows came from")
 
     def append(table: Table, batch: DataFrame) -> None:
-        fields = stored_schema(table) or schema
-        if evolve:
-            seen = schema_from_variant_types({f.name: f.type for f in _profile_fields(batch)})
-            fields = widen(fields, StructType([f for f in seen if f.name not in EVENT_COLUMNS]))
-        events = parse_events(batch, fields)
-        table.notes[_LINE_SCHEMA] = fields.jsonValue()
-        earlier = [f for f in table.schema or [] if f.name not in events.columns]
-        columns = StructType([*events.schema, *earlier])
-        table.commit([*table.parts, *table.stage(events)], columns, rows_kept=True)
+        append_events(table, events_for(table, batch, schema, evolve=evolve, limits=limits))
 
     lines = stream_lines(spark, landing_path, max_files_per_batch)
     feed_table(lines if record_arrival else lines.drop(LANDED), bronze_path, append)
 
 
+def events_for(
+    bronze: Table,
+    lines: DataFrame,
+    schema: StructType = EVENT_SCHEMA,
+    *,
+    evolve: bool = False,
+    limits: ColumnLimits = _LIMITS,
+) -> DataFrame:
+    """`lines` parsed as `ingest` would. The schema used is stored with bronze's next commit."""
+    fields = stored_schema(bronze) or schema
+    if evolve:
+        profile = field_profile(lines, limits.depth).where(~F.col("path")[0].isin(*EVENT_COLUMNS))
+        fields = widen(fields, profiled_schema(profile, limits, fields, mixed=VariantType()))
+    bronze.notes[_LINE_SCHEMA] = fields.jsonValue()
+    keeps_all = bronze.exists and SENT in bronze.schema.names
+    if evolve or keeps_all or set(fields.names) - set(EVENT_COLUMNS):
+        return parse_whole_events(lines, fields)
+    return parse_events(lines)
+
+
+def append_events(bronze: Table, events: DataFrame) -> None:
+    """Append `events`, and give bronze their columns and types. No earlier file is rewritten."""
+    earlier = [field for field in bronze.schema or [] if field.name not in events.columns]
+    columns = StructType([*events.schema, *earlier])
+    bronze.commit([*bronze.parts, *bronze.stage(events)], columns, rows_kept=True)
+
+
 def stream_lines(
     spark: SparkSession, landing_path: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -70,50 +91,35 @@ def stream_lines(
     return files.withColumn(LANDED, arrival_time())
 
 
-def learn_schema(spark: SparkSession, landing_path: str, bronze_path: str) -> DataFrame:
+def learn_schema(
+    spark: SparkSession, landing_path: str, bronze_path: str, limits: ColumnLimits = _LIMITS
+) -> DataFrame:
     """Infer types from all landing files, and start a bronze table that `ingest` fills with them.
 
     Text stays text even if it looks like a date or a number, and a field of mixed kinds or of
     nothing but nulls becomes text. The three event fields always get their own types in bronze.
     A bronze table that exists keeps its schema.
 
-    Returns one row per top-level field: its type, and how many lines have it and have it null.
+    Returns one row for every top-level field, with or without a column: its type, and how many
+    lines have it and have it null.
     """
-    fields = _profile_fields(read_lines(spark, landing_path))
-    schema = schema_from_variant_types({f.name: f.type for f in fields}, mixed="STRING")
+    profile = materialize(field_profile(read_lines(spark, landing_path), limits.depth), "fields")
     bronze = Table(spark, bronze_path)
     if not bronze.exists:
+        schema = profiled_schema(profile, limits, StructType(), mixed=StringType())
         bronze.notes[_LINE_SCHEMA] = schema.jsonValue()
-        no_events = parse_events(literal_rows(spark, [], f"{LINE} string"), schema)
+        no_events = parse_whole_events(literal_rows(spark, [], f"{LINE} string"), schema)
         bronze.commit([], no_events.schema, rows_kept=True)
-
-    def type_name(name: str) -> str:
-        kind = schema[name].dataType
-        return "string" if isinstance(kind, NullType) else kind.simpleString().partition("<")[0]
-
-    report = [(f.name, type_name(f.name), f.present, f.null) for f in fields]
-    return literal_rows(spark, report, _FIELD_REPORT)
+    kind = F.col("type")
+    return profile.where(F.size("path") == 1).select(
+        F.col("path")[0].alias("field_name"),
+        F.when(kind.isin(MIXED, "void"), "string").otherwise(kind).alias("inferred_type"),
+        F.col("present").alias("lines_present"),
+        F.col("null").alias("lines_null"),
+    )
 
 
 def stored_schema(bronze: Table) -> StructType | None:
     """The fields that ingest reads from each line, under the senders' own names."""
     stored = bronze.notes.get(_LINE_SCHEMA)
     return None if stored is None else StructType.fromJson(stored)
-
-
-def _profile_fields(lines: DataFrame) -> list[Row]:
-    """One row per top-level field name, with the type that holds all its values at any depth."""
-    fields = (
-        top_level_fields(lines.select(LINE))
-        .groupBy(F.col("field_name").alias("name"))
-        .agg(
-            F.schema_of_variant_agg("value").alias("type"),
-            F.sum("lines").alias("present"),
-            F.sum(F.col("lines") * F.is_variant_null("value").cast("int")).alias("null"),
-        )
-        .orderBy("name")
-        .take(MAX_FIELDS + 1)
-    )
-    if len(fields) > MAX_FIELDS:
-        raise TooManyFieldsError(f"over {MAX_FIELDS} field names; ingest with a fixed schema")
-    return fields

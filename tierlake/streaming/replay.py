@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from tierlake.sources.location import Location
 from tierlake.sources.table import Table
 
-_FILES_PER_CORE = 3
-_MIN_ROWS_PER_FILE = 20_000
+_ROWS_PER_FILE = 250_000
 
 
 def replay_to_folder(
@@ -29,7 +28,7 @@ def replay_to_folder(
     delivery = uuid4().hex
     pending = folder / f"_pending-{delivery}"
     numbered = rows.select(*columns, batch.alias("batch"))
-    writer = numbered.write.partitionBy("batch").option("maxRecordsPerFile", _rows_per_file(rows))
+    writer = numbered.write.partitionBy("batch").option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.save(pending.uri, file_format)
     numbers = sorted(int(name.removeprefix("batch=")) for name in pending.names())
     for number in numbers:
@@ -45,7 +44,7 @@ def replay_to_table(rows: DataFrame, batch: Column, path: str, batch_count: int)
     All batches are written in one pass, and each is then published by a commit of its own.
     """
     spark = rows.sparkSession
-    staged = Table(spark, path).stage(rows, label=batch, maxRecordsPerFile=_rows_per_file(rows))
+    staged = Table(spark, path).stage(rows, label=batch, maxRecordsPerFile=_ROWS_PER_FILE)
     if beyond := {part.label for part in staged} - set(map(str, range(batch_count))):
         raise ValueError(f"rows belong to batches that would never be delivered: {sorted(beyond)}")
     for number in range(batch_count):
@@ -56,16 +55,10 @@ def replay_to_table(rows: DataFrame, batch: Column, path: str, batch_count: int)
         yield number
 
 
-def replay_at_once(rows: DataFrame, batch: Column, path: str, max_rows_per_file: int) -> Table:
+def replay_at_once(rows: DataFrame, batch: Column, path: str) -> Table:
     """Store `rows` in the many small files that an append per `batch` would have left."""
     table = Table(rows.sparkSession, path)
-    staged = table.stage(rows, label=batch, maxRecordsPerFile=max_rows_per_file)
+    staged = table.stage(rows, label=batch, maxRecordsPerFile=_ROWS_PER_FILE)
     added = [replace(part, label="") for part in staged]
     table.commit([*table.parts, *added], rows.schema, rows_kept=True)
     return table
-
-
-def _rows_per_file(rows: DataFrame) -> int:
-    """Few enough to give all cores work, even if a batch comes from one stretch of the input."""
-    files = _FILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    return max(_MIN_ROWS_PER_FILE, rows.count() // files)

@@ -78,11 +78,6 @@ def feed_table(
         write(table, literal_rows(spark, [], stream.schema))
 
 
-def with_stored_rows(table: Table, rows: DataFrame) -> DataFrame:
-    """`rows` together with what the table holds so far."""
-    return table.read().unionByName(rows, allowMissingColumns=True) if table.exists else rows
-
-
 def _check_progress(checkpoint: Location, last_batch: int | None) -> None:
     """Refuse to go on where Spark would take input twice, or never again, without a word."""
     finished = max(map(int, (checkpoint / "commits").names()), default=-1)

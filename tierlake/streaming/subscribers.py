@@ -1,15 +1,15 @@
 """Tables about each user that follow a stream of events.
 
 An event may arrive at any time and a silent user never expires, so no watermark could bound this
-state. It is kept in Parquet tables rather than in executor memory, and each batch is folded in by
-an aggregation that reduces a hot user's events before the shuffle. No batch rereads older events.
+state. It is kept in Parquet tables rather than in executor memory. A batch shuffles and writes only
+the rows of its own users, reduces a hot user's events before the shuffle, and rereads no older ones.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierlake.analytics.arrivals import known_tier_changes
-from tierlake.analytics.revenue import mrr_by_tier
+from tierlake.analytics.revenue import USERS, with_prices
 from tierlake.analytics.timeline import (
     TIER_HISTORY,
     complete_events,
@@ -21,15 +21,21 @@ from tierlake.errors import LostProgressError
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
 from tierlake.operators.scd2 import LAST_SEEN, Dimension, active_versions, advance_versions
 from tierlake.operators.skew import aggregate_within_keys
-from tierlake.plans.history import latest_table, publish_versions, read_active
-from tierlake.schema import DATE, EVENT_COLUMNS, LANDED, TIER, USER
+from tierlake.plans.revenue import as_one_file, publish_report
+from tierlake.schema import ACTIVE, DATE, EVENT_COLUMNS, LANDED, TIER, USER
+from tierlake.sources.scratch import materialize
 from tierlake.sources.table import Table
-from tierlake.streaming.runner import feed_table, with_stored_rows
+from tierlake.streaming.runner import feed_table
+from tierlake.streaming.state import held_rows, state_of, update_rows
 
 
 def keep_latest(events: DataFrame, latest_path: str) -> None:
     """Keep each user's latest event. An older one never replaces it, however late it arrives."""
-    feed_table(events, latest_path, _fold_latest)
+
+    def fold(latest: Table, batch: DataFrame) -> None:
+        update_rows(latest, [USER], latest_events(_together(batch, held_rows(latest, batch, [USER]))))
+
+    feed_table(events, latest_path, fold)
 
 
 def keep_history(events: DataFrame, silver_path: str, dimension: Dimension = TIER_HISTORY) -> None:
@@ -42,17 +48,31 @@ def keep_history(events: DataFrame, silver_path: str, dimension: Dimension = TIE
         raise LostProgressError(f"{silver_path} has no record of the events that it has seen")
 
     def merge(silver: Table, batch: DataFrame) -> None:
-        active = read_active(silver) if silver.exists else None
-        publish_versions(silver, advance_versions(active, batch, dimension))
+        held = held_rows(silver, batch, dimension.keys)
+        active = None if held is None else active_versions(held)
+        versions = advance_versions(active, batch, dimension)
+        # With the flag in the key, no update can replace a closed version, wherever it is stored.
+        update_rows(silver, [*dimension.keys, ACTIVE], versions, settles=~F.col(ACTIVE))
 
     feed_table(events, silver_path, merge)
 
 
 def keep_report(events: DataFrame, gold_path: str, prices: Prices = LIST_PRICES) -> None:
-    """Publish the whole report of MRR by tier after each batch."""
+    """Publish the whole report of MRR by tier after each batch, moving only its users."""
 
     def publish(gold: Table, batch: DataFrame) -> None:
-        gold.replace(mrr_by_tier(_fold_latest(latest_table(gold), batch), prices))
+        latest = state_of(gold, "latest")
+        held = _stored_once(held_rows(latest, batch, [USER]))
+        fresh = update_rows(latest, [USER], latest_events(_together(batch, held)))
+        moves = fresh.select(TIER, F.lit(1).alias(USERS))
+        if held is not None:
+            moves = moves.union(held.select(TIER, F.lit(-1))).union(gold.read().select(TIER, USERS))
+        counts = moves.groupBy(TIER).agg(F.sum(USERS).alias(USERS)).where(F.col(USERS) > 0)
+        report = as_one_file(with_prices(counts, prices))
+        [part] = gold.stage(report)
+        # The commit comes last, since a batch that it records is not run again.
+        publish_report(gold, part)
+        gold.commit([part], report.schema, rows_kept=False)
 
     feed_table(events, gold_path, publish)
 
@@ -67,18 +87,14 @@ def alert_tier_changes(
     """
 
     def alert(alerts: Table, batch: DataFrame) -> None:
-        state = latest_table(alerts)
-        if "known_version" in alerts.notes:
-            # Not the newest version: a stop may have left one that already includes this batch.
-            known = Table(state.spark, state.root.uri, alerts.notes["known_version"]).read()
-        else:
+        state = state_of(alerts, "latest")
+        known = _stored_once(held_rows(state, batch, [USER]))
+        if known is None:
             known = latest_events(complete_events(active_versions(history)).select(*EVENT_COLUMNS))
-        arrived = complete_events(batch).unionByName(known, allowMissingColumns=True)
-        state.replace(latest_events(arrived))
+        update_rows(state, [USER], latest_events(_together(complete_events(batch), known)))
 
         step = price_of(TIER, prices) - price_of("from_tier", prices)
         changes = known_tier_changes(batch, known).where(F.isnotnull("from_tier"))
-        alerts.notes["known_version"] = state.version
         alerts.append(
             changes.select(
                 USER,
@@ -113,8 +129,8 @@ def keep_activity_spells(events: DataFrame, spells_path: str, max_gap_days: int
             F.col(DATE).alias("last_date"),
             F.lit(1).alias("event_count"),
         )
-        pieces = with_stored_rows(spells, arrived)
-        spells.replace(
+        pieces = _together(arrived, held_rows(spells, arrived, [USER]))
+        joined = (
             aggregate_within_keys(pieces, [USER], ["first_date"], measures, hot_users(batch))
             .withColumn("breaks", F.datediff("first_date", reach) > max_gap_days)
             .withColumn("spell", F.count_if("breaks").over(timeline))
@@ -126,11 +142,15 @@ def keep_activity_spells(events: DataFrame, spells_path: str, max_gap_days: int
             )
             .drop("spell")
         )
+        update_rows(spells, [USER], joined)
 
     feed_table(events, spells_path, extend)
 
 
-def _fold_latest(latest: Table, batch: DataFrame) -> DataFrame:
-    """Store and return the latest rows with the batch included. Doing it twice does no harm."""
-    latest.replace(latest_events(with_stored_rows(latest, batch)))
-    return latest.read()
+def _together(rows: DataFrame, held: DataFrame | None) -> DataFrame:
+    return rows if held is None else rows.unionByName(held, allowMissingColumns=True)
+
+
+def _stored_once(held: DataFrame | None) -> DataFrame | None:
+    """Rows that two steps need, so that the whole state is not scanned for each."""
+    return None if held is None else materialize(held, "held-rows")
