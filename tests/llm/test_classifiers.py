@@ -92,7 +92,7 @@ def test_the_features_of_an_insult():
 
 def test_calibration_pools_violators_and_interpolates(spark):
     knots = isotonic_knots(np.array([1.0, 2, 3, 3, 4]), np.array([0, 1, 0, 1, 1]))
-    assert knots == ([1, 2, 3, 4], pytest.approx([0, 2 / 3, 2 / 3, 1]))
+    assert knots == (pytest.approx([1, 8 / 3, 4]), pytest.approx([0, 2 / 3, 1]))
     for margin in (-9, 1.5, 2, 3.5, 9):
         scores = scores_of(spark, ToxicityModel({}, [Tree(margin)], *knots), [""])
         assert scores == pytest.approx([np.interp(margin, *knots)])

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from tierlake.llm.columns import bind, per_text, utf8
 from tierlake.llm.labelled import labelled_sample, training_arrays
 from tierlake.llm.toxicity_features import (
-    MEDIUM,
-    STRONG,
     WEAK,
     ToxicityFeatures,
     plain_words,
@@ -32,19 +31,18 @@ from tierlake.sources.scratch import materialize
 INSULTS = tuple(
     "arsehole asshole bastard bitch cretin dickhead dimwit dipshit douchebag dumbass fuck fucker"
     " fucking halfwit idiot idiots imbecile jackass jerk loser losers moron morons motherfucker"
-    " prick scum scumbag shithead slut stupid twat wanker whore".split()
+    " scum scumbag shithead slut stupid twat wanker whore".split()
 )
 
 _FOLDS = 5
-# Per grade, the least share of toxic texts among those with the word, less two standard errors.
-_GRADES = ((STRONG, 0.6), (MEDIUM, 0.4), (WEAK, 0.3))
+_SEED_SURETY = 0.9
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A graded lexicon, trees over its features, and the knots of the calibration curve."""
+    """A lexicon, trees over its features, and the knots of the calibration curve."""
 
-    lexicon: dict[bytes, int]
+    lexicon: dict[bytes, float]
     trees: list[Tree]
     margins: list[float]
     chances: list[float]
@@ -90,7 +88,7 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, label, sample_rows).distinct()
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
     sample = materialize(sample.withColumn("fold", fold), "toxicity-sample")
-    seeds = dict.fromkeys((word.lower().encode() for word in seed_words), STRONG)
+    seeds = dict.fromkeys((word.lower().encode() for word in seed_words), _SEED_SURETY)
     lexicons = [learnt | seeds for learnt in _learn_lexicons(sample, learnt_words)]
 
     def cross_fitted(texts: pa.Array, folds: pa.Array) -> pa.Array:
@@ -116,21 +114,38 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def isotonic_knots(margins: np.ndarray, y: np.ndarray) -> tuple[list[float], list[float]]:
-    """The rising curve closest to `y` in squared error, by pooling adjacent violators."""
+    """A rising curve through `y`, by pooling adjacent violators.
+
+    A pool of both labels gives one knot at its mean margin rather than a level stretch, which keeps
+    the order of the few rows between the classes (centred isotonic regression, Oron and Flournoy,
+    2017).
+    """
     values, which = np.unique(margins, return_inverse=True)
-    pools: list[tuple[float, float, float, float]] = []
-    for last, ones, rows in zip(values, np.bincount(which, y), np.bincount(which), strict=True):
-        first = last
-        while pools and pools[-1][2] * rows >= ones * pools[-1][3]:
-            first, _, more_ones, more_rows = pools.pop()
-            ones, rows = ones + more_ones, rows + more_rows
-        pools.append((first, last, ones, rows))
-    knots = {float(end): float(ones / rows) for *ends, ones, rows in pools for end in ends}
+    pools: list[_Pool] = []
+    for value, ones, rows in zip(values, np.bincount(which, y), np.bincount(which), strict=True):
+        pool = _Pool(value, value, ones, rows, value * rows)
+        while pools and pools[-1].ones * pool.rows >= pool.ones * pools[-1].rows:
+            lower = pools.pop()
+            pool = _Pool(lower.first, pool.last, *map(add, lower[2:], pool[2:]))
+        pools.append(pool)
+    knots = {
+        float(margin): float(pool.ones / pool.rows)
+        for pool in pools
+        for margin in ([pool.margin_sum / pool.rows] if 0 < pool.ones < pool.rows else pool[:2])
+    }
     return list(knots), list(knots.values())
 
 
-def _learn_lexicons(sample: DataFrame, size: int) -> list[dict[bytes, int]]:
-    """For each fold the graded words of the other folds, and last those of all folds."""
+class _Pool(NamedTuple):
+    first: float
+    last: float
+    ones: float
+    rows: float
+    margin_sum: float
+
+
+def _learn_lexicons(sample: DataFrame, size: int) -> list[dict[bytes, float]]:
+    """For each fold the surest words of the other folds, and last those of all folds."""
     words = per_text(lambda text: list(set(plain_words(text))), "array<binary>", "text")
     per_fold = [
         F.struct(
@@ -139,7 +154,7 @@ def _learn_lexicons(sample: DataFrame, size: int) -> list[dict[bytes, int]]:
         )
         for fold in range(_FOLDS + 1)
     ]
-    # The lower end of the Wilson score interval.
+    # The share of toxic texts, less two standard errors (the Wilson score interval).
     surety = F.expr("(toxic + 2 - 2 * sqrt(toxic * (1 - toxic / texts) + 1)) / (texts + 4)")
     best_first = Window.partitionBy("left_out").orderBy(F.desc("surety"), "word")
     ranked = (
@@ -149,12 +164,11 @@ def _learn_lexicons(sample: DataFrame, size: int) -> list[dict[bytes, int]]:
         .select("word", F.posexplode("counts").alias("left_out", "count"))
         .select("word", "left_out", "count.*")
         .withColumn("surety", F.when(F.col("toxic") > 0, surety))
-        .where(F.col("word").isNotNull() & (F.col("surety") >= _GRADES[-1][1]))
+        .where(F.col("word").isNotNull() & (F.col("surety") >= WEAK))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= size)
     )
-    lexicons: list[dict[bytes, int]] = [{} for _ in range(_FOLDS + 1)]
+    lexicons: list[dict[bytes, float]] = [{} for _ in range(_FOLDS + 1)]
     for row in ranked.collect():
-        grade = next(grade for grade, least in _GRADES if row.surety >= least)
-        lexicons[row.left_out][bytes(row.word)] = grade
+        lexicons[row.left_out][bytes(row.word)] = row.surety
     return lexicons

@@ -2,15 +2,16 @@
 
 import re
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Mapping, Set
 from math import log1p
 from string import punctuation
 from typing import NamedTuple
 
 from tierlake.llm.text_statistics import character_shares
 
-# Lexicon grades, from words that merely lean towards toxic texts to those that decide alone.
-WEAK, MEDIUM, STRONG = 1, 2, 3
+# A lexicon gives each word a surety: the least share of the texts with it that are toxic. These
+# grades run from words that merely lean towards toxic texts to those that nearly decide alone.
+WEAK, MEDIUM, STRONG = 0.3, 0.4, 0.6
 
 # Second-person pronouns of English, German, French and Spanish.
 _SECOND_PERSON = frozenset(
@@ -25,7 +26,7 @@ _TO_SHAPE = bytes(
     ord("?" if b in _DISGUISES else "a" if b > 127 or chr(b).isalpha() else " ") for b in range(256)
 )
 _DISGUISED_SHAPE = re.compile(rb"(?<![a?])\?*+a++\?++a[a?]*+")
-_TYPOGRAPHIC_MARKS = re.compile("[¡«»¿  -⁯]")
+_TYPOGRAPHIC_MARKS = re.compile(r"[¡«»¿\u00a0\u2000-\u206f]")
 _NEAR_WORDS = 4
 _BURST_WORDS = 100
 
@@ -33,6 +34,8 @@ _BURST_WORDS = 100
 class ToxicityFeatures(NamedTuple):
     """What the trees see of a text. Densities and rates are per word; all are 0 for an empty text."""
 
+    evidence: float
+    surest_hit: float
     strong_hits: float
     strong_kinds: float
     strong_burst: float
@@ -57,20 +60,23 @@ def plain_words(text: bytes) -> list[bytes]:
     return lowered.encode().translate(_TO_SPACES).split()
 
 
-def toxicity_features(text: bytes, lexicon: Mapping[bytes, int]) -> ToxicityFeatures:
-    """The features of a whole text; `lexicon` gives the grade of each listed word."""
+def toxicity_features(text: bytes, lexicon: Mapping[bytes, float]) -> ToxicityFeatures:
+    """The features of a whole text; `lexicon` gives the surety of each listed word."""
     words = plain_words(text)
     n_words = max(len(words), 1)
-    hits, addressed = _places(words, lexicon.keys()), _places(words, _SECOND_PERSON)
     disguised = _disguised_words(text)
-    unmasked = [word for word in disguised if word in lexicon]
+    surety = {word: lexicon[word] for word in lexicon.keys() & {*words, *disguised}}
+    hits, addressed = _places(words, surety.keys()), _places(words, _SECOND_PERSON)
+    unmasked = [word for word in disguised if word in surety]
     found = [words[at] for at in hits] + unmasked
-    weak, medium, strong = ([w for w in found if lexicon[w] >= g] for g in (WEAK, MEDIUM, STRONG))
-    harsh = [at for at in hits if lexicon[words[at]] == STRONG]
+    weak, medium, strong = ([w for w in found if surety[w] >= g] for g in (WEAK, MEDIUM, STRONG))
+    harsh = [at for at in hits if surety[words[at]] == STRONG]
     gaps = [_gap_to_nearest(addressed, at) for at in harsh] if addressed else []
     bursts = (bisect_left(harsh, at + _BURST_WORDS) - i for i, at in enumerate(harsh))
     shares = character_shares(text)
     return ToxicityFeatures(
+        evidence=log1p(sum(surety[word] ** 2 for word in found)),
+        surest_hit=max(surety.values(), default=0),
         strong_hits=log1p(len(strong)),
         strong_kinds=len(set(strong)),
         strong_burst=max(bursts, default=0),
@@ -90,7 +96,7 @@ def toxicity_features(text: bytes, lexicon: Mapping[bytes, int]) -> ToxicityFeat
     )
 
 
-def _places(words: list[bytes], wanted) -> list[int]:
+def _places(words: list[bytes], wanted: Set[bytes]) -> list[int]:
     if wanted.isdisjoint(words):
         return []
     return [at for at, word in enumerate(words) if word in wanted]
