@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import list_array
@@ -30,7 +30,9 @@ from tierlake.sources.literals import literal_rows
 from tierlake.sources.scratch import materialize
 
 # Added to the nearest centroid's squared distance, so that a query on a centroid sees beyond it.
-_FLOOR = 0.01
+_LEAST_DISTANCE = 0.01
+# The lists that a query reads before the others, to learn what score is worth reporting.
+_FIRST_LISTS = 8
 
 
 class Pruning(NamedTuple):
@@ -65,7 +67,7 @@ class _Router:
 
     def of(self, matrix: np.ndarray) -> np.ndarray:
         nodes, away = self.graph.search(_directions(matrix), max(self.pruning.beam, self.least_rows))
-        near = away <= self.pruning.ratio * (away[:, :1] + _FLOOR)
+        near = away <= self.pruning.ratio * (away[:, :1] + _LEAST_DISTANCE)
         needed = self.own_rows[nodes].cumsum(axis=1) - self.own_rows[nodes] < self.least_rows
         return np.where(near | needed, self.numbers[nodes], -1)
 
@@ -89,7 +91,7 @@ class VectorIndex:
         ids, matrix = ids_and_matrix(sample)
         away = distances(_directions(matrix), self.lists.centroids)
         away[:, self.own_rows == 0] = np.inf
-        ratios = away / (away.min(axis=1, keepdims=True) + _FLOOR)
+        ratios = away / (away.min(axis=1, keepdims=True) + _LEAST_DISTANCE)
         of_query = dict(zip(ids, ratios, strict=True))
         needed = [of_query[query_id][lists].min() for query_id, lists in homes]
         ratio = max(float(np.quantile(needed or [1.0], recall, method="higher")), 1.0) + 1e-9
@@ -98,7 +100,9 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int, pruning: Pruning, block: int = 4096) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of the `k` nearest found for each query.
 
-        A list with over `block` vectors or queries is cut into blocks, all of which meet.
+        A query reads its nearest lists first, and the other lists then report only what beats the
+        `k` best of those. A list with over `block` vectors or queries is cut into blocks, all of
+        which meet.
         """
         numbers = np.flatnonzero(self.own_rows)
         graph = CentroidGraph.over(self.lists.centroids[numbers])
@@ -113,9 +117,23 @@ class VectorIndex:
         def rank_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
             return pa.Table.from_batches(best_matches(asking, offered, k), BEST_SCHEMA)
 
-        asking = _blocks(routed, own=("turn", turns), every=("part", parts))
-        offered = _blocks(candidates, own=("part", parts), every=("turn", turns))
-        return merged_ranking(asking.cogroup(offered).applyInArrow(rank_block, BEST), k)
+        def matches(asking: DataFrame, lists: Column, floor: Column) -> DataFrame:
+            asking = asking.select("vec_id", "embedding", lists.alias("lists"), floor.alias("floor"))
+            asked = _blocks(asking, own=("turn", turns), every=("part", parts))
+            offered = _blocks(candidates.drop("copy"), own=("part", parts), every=("turn", turns))
+            return asked.cogroup(offered).applyInArrow(rank_block, BEST)
+
+        lowest = F.lit(-np.inf)
+        first = merged_ranking(matches(routed, F.slice("lists", 1, _FIRST_LISTS), lowest), k)
+        first = materialize(first, "first-matches")
+        last_places = first.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+        better = matches(
+            routed.join(last_places, "vec_id", "left"),
+            F.slice("lists", _FIRST_LISTS + 1, F.size("lists")),
+            F.coalesce("score", lowest),
+        )
+        held = first.select("query_id", F.array(F.struct("vec_id", "score")))
+        return merged_ranking(better.union(held), k)
 
     def recall(self, found: DataFrame, queries: DataFrame, k: int, sample_queries: int = 256) -> float:
         """The share of true neighbours in `found`, for another sample of queries than `tune` takes."""
@@ -222,11 +240,14 @@ def _rows_per_list(vectors: DataFrame, count: int) -> np.ndarray:
     return sizes
 
 
-def _blocks(vectors: DataFrame, own: tuple[str, np.ndarray], every: tuple[str, np.ndarray]):
+def _blocks(
+    vectors: DataFrame, own: tuple[str, np.ndarray], every: tuple[str, np.ndarray]
+) -> GroupedData:
     """Each vector in one of its lists' `own` blocks, once for `every` block of the other side."""
     own_count, every_count = (F.lit(counts)[F.col("list")] for _, counts in (own, every))
     return (
-        vectors.select("vec_id", "embedding", F.explode("lists").alias("list"))
+        vectors.withColumn("list", F.explode("lists"))
+        .drop("lists")
         .where(every_count > 0)
         .withColumn(own[0], F.pmod(F.xxhash64("vec_id"), own_count))
         .withColumn(every[0], F.explode(F.sequence(F.lit(0), every_count - 1)))

@@ -35,11 +35,16 @@ def ids_and_matrix(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndar
 def best_matches(
     queries: pa.RecordBatch | pa.Table, candidates: pa.RecordBatch | pa.Table, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per query its `k` best candidates other than itself, ties going to the smaller id."""
+    """Per query its `k` best candidates other than itself, ties going to the smaller id.
+
+    If the queries have a `floor`, lower scores are left out. A query without matches gets no row.
+    """
     if not len(queries) or not len(candidates):
         return
     query_ids, query_matrix = ids_and_matrix(queries)
     ids, matrix = ids_and_matrix(candidates)
+    has_floor = "floor" in queries.column_names
+    floors = queries["floor"].to_numpy() if has_floor else np.full(len(queries), -np.inf)
     step = max(1, _SCORES // len(ids))
     longest = np.linalg.norm(matrix, axis=1).max()
     for first in range(0, len(query_ids), step):
@@ -47,6 +52,7 @@ def best_matches(
         others = block_ids[:, None] != ids
         rough = np.where(others, block @ matrix.T, -np.inf)
         bar = np.partition(rough, max(len(ids) - k, 0), axis=1)[:, max(len(ids) - k, 0)]
+        bar = np.maximum(bar, floors[first : first + step])
         slack = 1e-12 * longest * np.linalg.norm(block, axis=1)
         query, match = np.nonzero(others & (rough >= (bar - slack)[:, None]))
         # A matrix product rounds by position. Summed in order, equal vectors score exactly alike.
@@ -56,8 +62,8 @@ def best_matches(
         order = np.lexsort((ids[match], -scores, query))
         top = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
         best = pa.record_batch({"vec_id": ids[match[top]], "score": scores[top]}).to_struct_array()
-        counts = np.bincount(query[top], minlength=len(block))
-        yield pa.record_batch({"query_id": block_ids, "best": list_array(best, counts)})
+        served, counts = np.unique(query[top], return_counts=True)
+        yield pa.record_batch({"query_id": block_ids[served], "best": list_array(best, counts)})
 
 
 def merged_ranking(partial: DataFrame, k: int) -> DataFrame:
