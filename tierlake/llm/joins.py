@@ -17,6 +17,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column |
     are dealt out as well. The key column of `rows` is read twice, so it should be stored.
     """
     share = int(rows.sparkSession.conf.get(ROWS_PER_SALT, "20000"))
+    return join_salted(*salted_sides(rows, table, key, spread, share), key)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The second half of `salted_lookup`."""
+    return rows.join(table, [key, "salt"], "left").drop("salt")
+
+
+def salted_sides(
+    rows: DataFrame, table: DataFrame, key: str, spread: Column | str, share: int
+) -> tuple[DataFrame, DataFrame]:
+    """The first half of `salted_lookup`: both sides with a `salt` for every `share` rows of a key."""
     hot = F.broadcast(
         rows.groupBy(key)
         .agg(F.ceil(F.count("*") / share).alias("salts"))
@@ -30,4 +42,4 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column |
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     left = rows.join(hot, key, "left").withColumn("salt", salt).drop("salts")
     right = table.join(hot, key, "left").withColumn("salt", every_salt).drop("salts")
-    return left.join(right, [key, "salt"], "left").drop("salt")
+    return left, right

@@ -15,12 +15,13 @@ from xxhash import xxh64_intdigest
 
 from tierlake.llm.columns import per_text, utf8
 from tierlake.llm.html_tree import INLINE, parse
-from tierlake.llm.joins import salted_lookup
+from tierlake.llm.joins import join_salted, salted_lookup, salted_sides
 from tierlake.llm.main_text import Page
 from tierlake.sources.scratch import materialize
 
 # Stands among every page's digests, so that its count is the host's number of pages.
 _ANY_PAGE = 0
+_PAGES_PER_SALT = 500
 
 
 def host_of(url: Column | str) -> Column:
@@ -73,10 +74,13 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     other. Other columns are ignored, and no rows give no rows.
     """
     if templates is None:
-        templates = materialize(site_templates(pages), "site-templates")
+        templates = site_templates(pages)
     located = pages.select("page_id", "url", host_of("url").alias("host"), utf8("html").alias("html"))
+    spread = F.struct("page_id", "url")
+    dealt, repeated = salted_sides(located, templates, "host", spread, _PAGES_PER_SALT)
+    # Stored, so that Spark knows their real size and leaves the pages in place if it is small.
     return (
-        salted_lookup(located, templates, "host", F.struct("page_id", "url"))
+        join_salted(dealt, materialize(repeated, "site-templates"), "host")
         .select("page_id", "url", "html", "common", "fixed")
         .mapInArrow(_articles, located.select("page_id", "url").schema.add("text", "string"))
     )
