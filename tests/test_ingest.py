@@ -200,7 +200,9 @@ def test_a_value_that_misfits_the_learnt_type_spoils_neither_its_event_nor_itsel
     learn_schema(spark, lake.landing, lake.bronze)
     land(lake.landing, "2.json", {"user_id": "2", "seats": 2.5, "billing": "none", "new": [1]})
     ingest(spark, lake.landing, lake.bronze)
-    bronze = read_table(spark, lake.bronze).select("user_id", "seats", "billing.cycle", "sent_fields")
+    bronze = read_table(spark, lake.bronze).select(
+        "user_id", "seats", "billing.cycle", "sent_fields"
+    )
     assert sorted(bronze.collect()) == [
         ("1", 2, "annual", {"seats": "2", "billing": '{"cycle":"annual"}'}),
         ("2", None, None, {"seats": "2.5", "billing": '"none"', "new": "[1]"}),

@@ -23,6 +23,7 @@ from tests.support import (
 from tierlake import (
     Period,
     Table,
+    erase_users,
     published_path,
     read_table,
     refresh_report,
@@ -221,7 +222,9 @@ def test_any_parquet_reader_finds_the_newest_whole_report_at_one_address(spark,
 
     def assert_shows(report):
         assert_rows(spark.read.parquet(address).drop("report_date"), report)
-        assert [row[:4] for row in duckdb.sql(f"FROM '{address}/**/*.parquet'").fetchall()] == report
+        assert [
+            row[:4] for row in duckdb.sql(f"FROM '{address}/**/*.parquet'").fetchall()
+        ] == report
         assert len(pq.read_table(address)) == len(report)
         assert len(list(Path(address).iterdir())) == 1
 
@@ -264,7 +267,9 @@ def test_the_preview_of_pending_events_is_the_change_that_gold_then_shows(spark,
     totals = []
     for name, events in (("1.json", stored), ("2.json", pending)):
         land(lake.landing, name, *events)
-        totals.append({row.subscription_tier: row.total_mrr for row in run_lake(spark, lake).preview})
+        totals.append(
+            {row.subscription_tier: row.total_mrr for row in run_lake(spark, lake).preview}
+        )
     impact = pending_impact(frame(spark, EVENT, stored), frame(spark, EVENT, pending))
     changes = [(tier, round(mrr - totals[0].get(tier, 0), 2)) for tier, mrr in totals[1].items()]
     assert_rows(impact.select("subscription_tier", "mrr_change"), changes)
@@ -284,9 +289,9 @@ def test_further_fields_reach_silver_unnamed_while_bronze_widens(spark, lake):
     for number, lines in enumerate(drops):
         land(lake.landing, f"{number}.json", *lines)
         run_lake(spark, lake, DAY, evolve=True)
-    columns = "user_id", "is_active", "seats", "billing.*", "`a.b```", "is_active_2", "string(action)"
+    further = "seats", "billing.*", "`a.b```", "is_active_2", "string(action)"
     assert_rows(
-        read_table(spark, lake.silver).selectExpr(*columns),
+        read_table(spark, lake.silver).selectExpr("user_id", "is_active", *further),
         [
             ("1", False, None, None, None, None, None, None),
             ("1", True, 2.5, None, None, 1, "sent", "sent"),
@@ -294,3 +299,26 @@ def test_further_fields_reach_silver_unnamed_while_bronze_widens(spark, lake):
             ("3", True, None, None, 5, None, None, "[1]"),
         ],
     )
+
+
+@pytest.mark.parametrize("stopped", ["bronze", "silver", "gold"])
+def test_an_erased_user_is_left_only_in_the_listed_folders(spark, lake, monkeypatch, stopped):
+    for name, events in (("1.json", SIGN_UPS), ("2.json", UPGRADE_AND_SIGN_UP)):
+        land(lake.landing, name, *events)
+        run_lake(spark, lake, DAY)
+    users = frame(spark, "user_id string", [("101",), ("101",), (" 102",), (None,)])
+    fail_once(monkeypatch, getattr(lake, stopped))
+    with pytest.raises(InterruptedError):
+        erase_users(spark, lake, users, DAY)
+    listed = erase_users(spark, lake, users, DAY)
+
+    files = [file for layer in (lake.bronze, lake.silver) for file in Path(layer).rglob("part-*")]
+    unlisted = [file for file in files if not str(file).startswith(tuple(listed))]
+    left = {
+        user for file in unlisted for user in pq.ParquetFile(file).read()["user_id"].to_pylist()
+    }
+    assert left == {"102", "103", "104"}
+    for folder in listed:
+        corrupt_files(folder)
+    land(lake.landing, "3.json", ("105", "Basic", JAN))
+    assert counts(run_lake(spark, lake, DAY)) == [4, 4, 4, 0, 3]

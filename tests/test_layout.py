@@ -40,7 +40,9 @@ def days_of_events(spark, first_day, days, per_day=200):
 
 
 def bytes_of_last_write(table):
-    return sum(file.stat().st_size for file in Path(table.locate(table.parts[-1]).uri).glob("part-*"))
+    return sum(
+        file.stat().st_size for file in Path(table.locate(table.parts[-1]).uri).glob("part-*")
+    )
 
 
 def test_weekly_files_are_compacted(spark, messy_dir):

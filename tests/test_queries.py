@@ -11,7 +11,9 @@ from tests.support import assert_matches_sql, plan_of
 from tierlake.queries.catalog import QUERIES
 
 # Plan nodes that pair all rows with each other or send rows through Python.
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+UNSCALABLE_NODES = (
+    "CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow"
+)
 
 # What the queries without SQL return for empty tables, where that is more than no row.
 ROWS_WITHOUT_INPUT = {

@@ -162,7 +162,9 @@ def test_a_batch_shuffles_only_the_state_of_its_own_keys(spark, path):
     held = state.held_rows(table, spark.range(3, 7), ["id"])
     assert_rows(held, [(3, 1), (4, 1), (5, 0), (6, 0)])
     plan = plan_of(held)
-    assert plan.index("hashpartitioning(id") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+    assert (
+        plan.index("hashpartitioning(id") < plan.index("BroadcastHashJoin") < plan.index("FileScan")
+    )
 
 
 @pytest.mark.parametrize("streamed", [True, False])
@@ -184,7 +186,9 @@ def test_no_rewrite_of_the_files_between_batches_loses_a_version(spark, tmp_path
             store(spark, lake.bronze, LANDED_EVENT, events)
             refresh_history(spark, lake.bronze, lake.silver)
         rewrite(spark, lake.silver)
-    versions = [("1", f"tier {day}", day, not end, end) for day, end in zip(days, [*days[1:], None])]
+    versions = [
+        ("1", f"tier {day}", day, not end, end) for day, end in zip(days, [*days[1:], None])
+    ]
     stored = read_table(spark, lake.silver).drop("last_seen")
     assert_rows(stored, [*versions, ("2", "Basic", days[0], True, None)])
 

@@ -163,13 +163,17 @@ def test_a_trend_is_the_least_squares_line(events):
 
 
 def test_of_overlapping_versions_the_later_start_earns(spark):
-    versions = [("1", "Basic", "2026-01-01", True, None), ("1", "Ultra", "2026-02-08", None, "2026-02-15")]
+    versions = [
+        ("1", "Basic", "2026-01-01", True, None), ("1", "Ultra", "2026-02-08", None, "2026-02-15")
+    ]
     history = frame(spark, VERSION, versions * 2)
     assert_close(
         revenue.prorated_revenue(history, Period(date(2026, 2, 1), date(2026, 2, 28))),
         [("2026-02-01", "Basic", 1, 21, 9.99 * 0.75), ("2026-02-01", "Ultra", 1, 7, 29.99 * 0.25)],
     )
-    assert_rows(revenue.mrr_on(history, date(2026, 2, 15)), [("Basic", 1, 9.99, 9.99, "2026-02-15")])
+    assert_rows(
+        revenue.mrr_on(history, date(2026, 2, 15)), [("Basic", 1, 9.99, 9.99, "2026-02-15")]
+    )
 
 
 def test_a_model_remembers_and_learns_from_years_long_past(spark):
@@ -183,7 +187,15 @@ def test_a_model_remembers_and_learns_from_years_long_past(spark):
 def test_billed_amounts_are_neither_rounded_nor_dropped(spark):
     amounts = [("Basic", 0.004), ("Basic", 0.004), ("Ultra", 1e20)]
     lines = [
-        (json.dumps({"user_id": n, "subscription_tier": tier, "billing": {"cycle": "monthly", "amount": paid}}),)
+        (
+            json.dumps(
+                {
+                    "user_id": n,
+                    "subscription_tier": tier,
+                    "billing": {"cycle": "monthly", "amount": paid},
+                }
+            ),
+        )
         for n, (tier, paid) in enumerate(amounts)
     ]
     gaps = billing.billed_against_list(billed_events(frame(spark, "raw_line string", lines)))
@@ -195,19 +207,34 @@ def test_wrong_and_uncheckable_amounts(spark):
         ({"seats": 2.0, "addons": ["a", None], "discount": 12.5}, "annual", 209.79, None),
         ({"discount": 50}, "monthly", 5.005, None),
         ({"discount": 50}, "monthly", 4.99, (4.99, 5.0, "underbilled")),
-        ({"seats": None, "subscription_tier": "Trial"}, "monthly", 0.0051, (0.0051, 0, "overbilled")),
+        (
+            {"seats": None, "subscription_tier": "Trial"},
+            "monthly",
+            0.0051,
+            (0.0051, 0, "overbilled"),
+        ),
         ({}, "monthly", 1e40, (1e40, 9.99, "overbilled")),
         ({}, "monthly", "9.99", (None, None, "uncheckable")),
         ({}, "weekly", 1, (1, None, "uncheckable")),
         *(
             (odd, "monthly", 1, (1, None, "uncheckable"))
-            for odd in ({"seats": 0}, {"seats": 1.5}, {"seats": "2"}, {"addons": "a"}, {"discount": 101})
+            for odd in (
+                {"seats": 0}, {"seats": 1.5}, {"seats": "2"}, {"addons": "a"}, {"discount": 101}
+            )
         ),
     ]
     lines = [
-        ("file", n, json.dumps({"subscription_tier": "Basic", "billing": {"cycle": cycle, "amount": paid}} | more))
+        (
+            "file",
+            n,
+            json.dumps(
+                {"subscription_tier": "Basic", "billing": {"cycle": cycle, "amount": paid}} | more
+            ),
+        )
         for n, (more, cycle, paid, _) in enumerate(cases)
     ]
-    found = billing.wrong_amounts(frame(spark, "file_name string, line_no long, raw_line string", lines))
+    found = billing.wrong_amounts(
+        frame(spark, "file_name string, line_no long, raw_line string", lines)
+    )
     expected = [(n, *case[-1]) for n, case in enumerate(cases) if case[-1]]
     assert_rows(found.drop("file_name", "user_id", "subscription_tier"), expected)

@@ -5,6 +5,7 @@ from tierlake.functions.dates import Period
 from tierlake.functions.pricing import LIST_PRICES
 from tierlake.operators.merge import MergeRule
 from tierlake.operators.scd2 import Dimension
+from tierlake.plans.erasure import erase_users
 from tierlake.plans.gate import release_gate
 from tierlake.plans.history import refresh_history
 from tierlake.plans.lake import run_lake
@@ -29,6 +30,7 @@ __all__ = [
     "build_session",
     "cluster",
     "compact",
+    "erase_users",
     "export_events",
     "ingest",
     "learn_schema",

@@ -90,7 +90,9 @@ def wrong_amounts(
         "discount": number("discount", "0"),
         "addons": F.array_size(json_items(F.coalesce(sent["addons"], F.lit("[]")))),
     }
-    amount, seats, discount = (F.col(name).cast("double") for name in ("amount", "seats", "discount"))
+    amount, seats, discount = (
+        F.col(name).cast("double") for name in ("amount", "seats", "discount")
+    )
     makes_sense = amount.isNotNull() & (seats > 0) & (seats % 1 == 0) & discount.between(0, 100)
     unit_price = price_of(TIER, prices) * _months_of_cycle(charged_months).cast("decimal(3,0)")
     addons = F.col("addons") * addon_share
@@ -98,7 +100,9 @@ def wrong_amounts(
     gross = unit_price * (F.col("seats").try_cast("decimal(18,0)") + addons)
     share = (100 - F.col("discount").try_cast("decimal(18,15)")) * Decimal("0.01")
     exact = F.round(gross.try_cast("decimal(19,6)") * share.try_cast("decimal(18,17)"), 2)
-    due = F.coalesce(exact.cast("double"), F.round(unit_price * (seats + addons) * (1 - discount / 100), 2))
+    due = F.coalesce(
+        exact.cast("double"), F.round(unit_price * (seats + addons) * (1 - discount / 100), 2)
+    )
     excess = F.col("amount").try_cast("decimal(37,20)") - exact
 
     def beyond(sign: int) -> Column:

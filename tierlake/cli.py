@@ -14,6 +14,7 @@ from tierlake.functions.dates import Period
 from tierlake.functions.pricing import LIST_PRICES, Prices
 from tierlake.operators.merge import MergeRule
 from tierlake.plans import history, maintenance
+from tierlake.plans.erasure import erase_users
 from tierlake.plans.gate import release_gate
 from tierlake.plans.lake import run_lake
 from tierlake.plans.quarantine import Repairs, quarantine_lines, replay_quarantine
@@ -120,7 +121,16 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 @_command("gate", "root", _PRICE, _STRICT)
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Check that each layer below one folder is what the jobs would make of the one before."""
-    release_gate(spark, Lake.under(args.root), _prices(args), strict=args.strict).show(truncate=False)
+    report = release_gate(spark, Lake.under(args.root), _prices(args), strict=args.strict)
+    report.show(truncate=False)
+
+
+@_command("erase", "root", "users", _REPORT_DATE, _PRICE)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Take a table of user ids out of all layers, and list the old folders that must then go."""
+    users = read_table(spark, args.users)
+    for folder in erase_users(spark, Lake.under(args.root), users, args.report_date, _prices(args)):
+        print(folder)
 
 
 @_command(

@@ -84,6 +84,8 @@ def between_cutoffs(moment: str, cutoffs: Sequence[date]) -> list[Column]:
 def exact_date(text: Column, pattern: str) -> Column:
     """The day of a real date or time written exactly as a Spark `pattern` of numeric fields."""
     pieces = re.findall("'([^']*)'|([A-Za-z])|(.)", pattern)
-    shape = "".join("[0-9]" if digit else re.escape(quoted + mark) for quoted, digit, mark in pieces)
+    shape = "".join(
+        "[0-9]" if digit else re.escape(quoted + mark) for quoted, digit, mark in pieces
+    )
     day = F.try_to_date(F.when(text.rlike(rf"\A{shape}\z"), text), pattern)
     return F.when(F.year(day) > 0, day)

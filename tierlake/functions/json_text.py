@@ -114,7 +114,7 @@ def _whole_object(line: Column, fields: DataType, use: Callable[[Column], Column
 
     `from_json` stops after the first value and ignores whatever follows it. The line is therefore
     parsed as the first of two items in a wrapper, which ends with the line's own hash. No line can
-    hold that, so the second item and the end are only found in place if the line is one whole value.
+    hold that, so the second item and the end are in place only if the line is one whole value.
     """
     seal = F.xxhash64(line)
     wrapped = F.concat(F.lit('{"line":['), line, F.lit(',null],"end":'), seal, F.lit("}"))
@@ -123,7 +123,8 @@ def _whole_object(line: Column, fields: DataType, use: Callable[[Column], Column
     def unwrap(parsed: Column) -> Column:
         items = parsed["line"]
         in_place = (F.array_size(items) == 2) & F.get(items, 1).isNull() & (parsed["end"] == seal)
-        return F.when(parsed["error"].isNull() & in_place & F.get(items, 0).isNotNull(), use(items[0]))
+        is_object = parsed["error"].isNull() & F.get(items, 0).isNotNull()
+        return F.when(is_object & in_place, use(items[0]))
 
     # Filters cannot pass a generator, so the optimizer does not copy the parser into each of them.
     return F.explode(F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap))
@@ -138,7 +139,8 @@ def _by_plain_name(members: Column) -> Column:
 
     repeats = F.size(F.array_distinct(names)) < F.size(names)
     last = F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
-    return F.map_from_entries(F.transform(last, lambda e: F.struct(_untagged(e["key"]), e["value"])))
+    plain = F.transform(last, lambda entry: F.struct(_untagged(entry["key"]), entry["value"]))
+    return F.map_from_entries(plain)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -41,7 +41,7 @@ class Examples:
 def month_end_examples(
     events: DataFrame, as_of: date, months_ahead: int, prices: Prices = LIST_PRICES
 ) -> Examples:
-    """Describe each user at every month end from their first event to `as_of`, as known that day."""
+    """Describe each user at every month end from their first event to `as_of`, as known then."""
     now = month_number(as_of)
     known = events.where((F.to_date(LANDED) <= as_of) & (F.col(DATE) <= as_of))
     timeline, month = per_user(MONTH), F.col(MONTH)

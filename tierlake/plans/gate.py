@@ -6,11 +6,11 @@ It applies the jobs' own rules, so corrupt lines, null users and null tiers are
 from collections.abc import Callable
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from py4j.protocol import Py4JJavaError
 
 from tierlake.analytics.revenue import USERS, mrr_by_tier
 from tierlake.analytics.timeline import TIER_HISTORY, latest_events
@@ -32,10 +32,10 @@ def release_gate(
     """Count the `faults` of four checks, reading all layers and changing none.
 
     'schema' counts missing or retyped columns; 'bronze' the landing lines that it lacks or has too
-    often; 'silver' the users whom a merge would add or change, who have several active rows, or whom
-    bronze does not know; 'gold' the tiers whose users or MRR disagree with silver. A check that
-    cannot run has not `passed` and gives its `error_text`, and the others run all the same. With
-    `strict`, the job then fails unless all passed.
+    often; 'silver' the users whom a merge would add or change, who have several active rows, or
+    whom bronze does not know; 'gold' the tiers whose users or MRR disagree with silver. A check
+    that cannot run has not `passed` and gives its `error_text`, and the others run all the same.
+    With `strict`, the job then fails unless all passed.
     """
     checks: dict[str, Callable[[SparkSession, Lake], int]] = {
         "schema": _wrong_columns,
@@ -63,7 +63,9 @@ def _wrong_columns(spark: SparkSession, lake: Lake) -> int:
         return {(field.name, field.dataType) for field in schema or []}
 
     expected = {lake.bronze: BRONZE_SCHEMA, lake.silver: HISTORY_SCHEMA, lake.gold: REPORT_SCHEMA}
-    return sum(len(columns(want) - columns(Table(spark, path).schema)) for path, want in expected.items())
+    return sum(
+        len(columns(want) - columns(Table(spark, path).schema)) for path, want in expected.items()
+    )
 
 
 def _lines_out_of_step(spark: SparkSession, lake: Lake) -> int:

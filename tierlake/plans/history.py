@@ -134,13 +134,13 @@ def repair_history(spark: SparkSession, silver_path: str, quarantine_path: str)
 
 
 def _with_others_packed(feed: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension's columns, and any further ones in `OTHERS` under names that silver has free."""
+    """The dimension's columns, and any further ones in `OTHERS` under names free in silver."""
     named = [name for name in feed.columns if name in (*dimension.columns, *dimension.tie_breakers)]
     others = StructType([field for field in feed.schema if field.name not in (*named, CORRUPT)])
     if not (others.names and dimension.carry_others):
         return feed.select(*named)
-    packed = F.struct(*map(exact_column, others.names))
-    return feed.select(*named, packed.cast(stored_form(others, reserved=[ACTIVE, END])).alias(OTHERS))
+    packed = F.struct(*map(exact_column, others.names)).cast(stored_form(others, [ACTIVE, END]))
+    return feed.select(*named, packed.alias(OTHERS))
 
 
 def _widened_like(feed: DataFrame, held: DataFrame) -> DataFrame:

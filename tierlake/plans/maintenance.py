@@ -58,7 +58,8 @@ def cluster(
     job = _Job(Table(spark, path), target_bytes)
     for parts in job.groups():
         count = max(min_files, job.file_count(job.size_of(parts)))
-        job.write(into_z_order(job.placed(parts), columns, "_place", count), parts, ", ".join(columns))
+        ordered = into_z_order(job.placed(parts), columns, "_place", count)
+        job.write(ordered, parts, ", ".join(columns))
     return job.publish()
 
 
@@ -128,7 +129,8 @@ class _Job:
     def placed(self, parts: Sequence[Part]) -> DataFrame:
         """The rows with a `_place` that tells identical ones apart and survives a retried task."""
         file = F.shiftleft(F.xxhash64("_metadata.file_name"), 32)
-        return self.table.read(parts, [file.bitwiseOR(F.col("_metadata.row_index")).alias("_place")])
+        place = file.bitwiseOR(F.col("_metadata.row_index"))
+        return self.table.read(parts, [place.alias("_place")])
 
     def write(self, rows: DataFrame, origin: Sequence[Part], order: str = "") -> None:
         # The rows keep their age, so that jobs which have read them do not take them for new.
@@ -152,7 +154,8 @@ def _part_totals(table: Table) -> tuple[dict[Part, int], dict[Part, int]]:
         owners = {table.locate(part).absolute(): part for part in parts}
         folder = F.lit(*owners) if parts[0].foreign else F.regexp_replace("path", "/[^/]*$", "")
         listing = table.spark.read.load(list(owners), "binaryFile", recursiveFileLookup=True)
-        for address, *totals in listing.groupBy(folder).agg(F.count("*"), F.sum("length")).collect():
+        per_part = listing.groupBy(folder).agg(F.count("*"), F.sum("length"))
+        for address, *totals in per_part.collect():
             files[owners[address]], sizes[owners[address]] = totals
     return files, sizes
 

@@ -5,14 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierlake.analytics.timeline import latest_events
 from tierlake.functions.dates import cutoffs_passed
+from tierlake.operators.sets import union_feeds
+from tierlake.plans.erasure import erase_users
 from tierlake.plans.history import refresh_history, stage_refresh
 from tierlake.plans.lake import refresh_lake, run_lake
 from tierlake.plans.revenue import published_path, refresh_report, stage_report
 from tierlake.plans.validation import validate_layers
 from tierlake.queries.ingestion import land_in_drops
 from tierlake.queries.settings import EVENT_PERIOD, HISTORY_PERIOD
-from tierlake.schema import LANDED
+from tierlake.schema import ACTIVE, DATE, END, EVENT_COLUMNS, LANDED, TIER
 from tierlake.sources.dataset import Dataset
 from tierlake.sources.layers import Lake
 from tierlake.sources.scratch import materialize, scratch_folder
@@ -86,3 +89,15 @@ def gold_bi_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     after_stop = plain_read(2)
     refresh_report(spark, lake.silver, lake.gold, EVENT_PERIOD.end)
     return first.union(after_stop).union(plain_read(3))
+
+
+def lake_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze and silver without the users who cancelled before 2024 and never came back."""
+    data, lake = Dataset(spark, data_dir), Lake.under(scratch_folder(spark, "erasure"))
+    Table(spark, lake.bronze).replace(data.events)
+    Table(spark, lake.silver).replace(data.history)
+    refresh_report(spark, lake.silver, lake.gold, HISTORY_PERIOD.end)
+    gone_long_ago = (F.col(TIER) == "Cancelled") & (F.col(DATE) < date(2024, 1, 1))
+    erase_users(spark, lake, latest_events(data.events).where(gone_long_ago), HISTORY_PERIOD.end)
+    layers = {"bronze": read_table(spark, lake.bronze), "silver": read_table(spark, lake.silver)}
+    return union_feeds(layers, "layer").select("layer", *EVENT_COLUMNS, LANDED, ACTIVE, END)

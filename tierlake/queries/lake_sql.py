@@ -62,7 +62,15 @@ def _published(history: str, report_date: str) -> str:
 
 
 GOLD_BI_PUBLISH = f"""
-SELECT 1 AS read_no, * FROM ({_published("user_profiles", "2023-07-01")})
+SELECT unnest([1, 2]) AS read_no, * FROM ({_published("user_profiles", "2023-07-01")})
 UNION ALL
-SELECT unnest([2, 3]), * FROM ({_published(sql.merged("user_profiles", sql.latest()), "2025-01-01")})
+SELECT 3, * FROM ({_published(sql.merged("user_profiles", sql.latest()), "2025-01-01")})
+"""
+
+LAKE_USER_ERASURE = f"""
+FROM (SELECT 'bronze' AS layer, * FROM subscription_events
+      UNION ALL BY NAME SELECT 'silver' AS layer, * FROM user_profiles)
+ANTI JOIN (FROM {sql.latest()}
+           WHERE subscription_tier = 'Cancelled' AND transaction_date < DATE '2024-01-01')
+USING (user_id)
 """

@@ -181,7 +181,8 @@ priced AS (
                    THEN round({sql.price()} * (seats::BIGINT + 0.2 * addons) * months
                               * (100 - discount::DECIMAL(12, 8)) * 0.01, 2) END AS due
     FROM terms)
-SELECT file_name, line_no, user_id, subscription_tier, billed_amount, due::DOUBLE AS expected_amount,
+SELECT file_name, line_no, user_id, subscription_tier, billed_amount,
+       due::DOUBLE AS expected_amount,
        CASE WHEN due IS NULL THEN 'uncheckable'
             WHEN billed_amount::DECIMAL(30, 8) - due > 0.005 THEN 'overbilled'
             WHEN billed_amount::DECIMAL(30, 8) - due < -0.005 THEN 'underbilled' END AS finding

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from tierlake.functions.json_text import json_items, json_kind, json_members, json_number
 from tierlake.schema import LINE
@@ -34,7 +34,7 @@ class ColumnLimits:
 
 
 def field_profile(lines: DataFrame, depth: int) -> DataFrame:
-    """Per `path` of the lines' objects: its `type`, how often it is `present`, and how often `null`.
+    """Per `path` in the lines: its `type`, how often it is `present`, and how often `null`.
 
     The type is bigint, double, boolean, string, struct or array; `void` if only nulls were seen,
     and `mixed` if several kinds were.
@@ -44,7 +44,8 @@ def field_profile(lines: DataFrame, depth: int) -> DataFrame:
     for level in range(1, depth):
         opens = (F.size(path) == level) & json_kind(value).isin("object", "array")
         itself = F.array(F.struct(path, value))
-        nodes = nodes.select(F.inline(F.when(opens, F.concat(itself, _children())).otherwise(itself)))
+        opened = F.when(opens, F.concat(itself, _children())).otherwise(itself)
+        nodes = nodes.select(F.inline(opened))
     whole = json_number(value).try_cast("long").isNotNull()
     kind = F.when(whole, "bigint").otherwise(json_kind(value))
     kinds = F.collect_set("kind")
@@ -79,8 +80,8 @@ def profiled_schema(
             admitted.add(path)
 
     def struct_at(parent: Path) -> StructType:
-        names = sorted(p[-1] for p in admitted & types.keys() if p[:-1] == parent and p[-1] is not None)
-        return StructType([StructField(name, type_at((*parent, name))) for name in names])
+        names = {path[-1] for path in admitted & types.keys() if path[:-1] == parent} - {None}
+        return StructType([StructField(name, type_at((*parent, name))) for name in sorted(names)])
 
     def type_at(path: Path) -> DataType:
         name = types[path] if path in admitted and path in types else "void"
@@ -90,7 +91,7 @@ def profiled_schema(
             return struct_at(path)
         if name == "array":
             return ArrayType(type_at((*path, None)))
-        return {MIXED: mixed, "void": NullType()}.get(name) or DataType.fromDDL(name)
+        return mixed if name == MIXED else DataType.fromDDL(name)
 
     return struct_at(())
 

@@ -107,10 +107,9 @@ def parse_whole_events(lines: DataFrame, schema: StructType) -> DataFrame:
     neither a misfit nor a later widening of a type loses anything.
     """
     sent = F.col("_sent")
-    extras = StructType(
-        [StructField(f.name, parsed_form(f.dataType)) for f in schema if f.name not in EVENT_COLUMNS]
-    )
-    columns = stored_form(extras, reserved=[*_OWN_COLUMNS, *EVENT_COLUMNS, *lines.drop(LINE).columns])
+    known = (field for field in schema if field.name not in EVENT_COLUMNS)
+    extras = StructType([StructField(field.name, parsed_form(field.dataType)) for field in known])
+    columns = stored_form(extras, [*_OWN_COLUMNS, *EVENT_COLUMNS, *lines.drop(LINE).columns])
     typed = {
         column.name: json_as(sent[field.name], field.dataType).cast(column.dataType)
         for field, column in zip(extras, columns, strict=True)

@@ -78,17 +78,19 @@ class Location:
     def show_copy(self, source: Location, name: str) -> None:
         """Let this folder's file `name` be a copy of `source`; a reader sees the old or the new.
 
-        The copy is drafted beside `source`, so that this folder never holds a second or half a file.
+        The copy is drafted beside `source`, so this folder never holds a second or half a file.
         """
         hadoop = self.spark._jvm.org.apache.hadoop.fs
         conf = self.spark._jsparkSession.sessionState().newHadoopConf()
         # Locally a checksum file would go with it, and two files cannot change at once.
         is_local = self._system.getUri().getScheme() == "file"
         system = self._system.getRawFileSystem() if is_local else self._system
-        draft, target = hadoop.Path(source._path.getParent(), f".{uuid4().hex}"), (self / name)._path
+        draft = hadoop.Path(source._path.getParent(), f".{uuid4().hex}")
+        target = (self / name)._path
         hadoop.FileUtil.copy(system, source._path, system, draft, False, conf)
         self.make_folder()
         if not system.rename(draft, target):
             overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
             overwrite[0] = hadoop.Options.Rename.OVERWRITE
-            hadoop.FileContext.getFileContext(system.getUri(), conf).rename(draft, target, overwrite)
+            context = hadoop.FileContext.getFileContext(system.getUri(), conf)
+            context.rename(draft, target, overwrite)

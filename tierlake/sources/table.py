@@ -84,7 +84,9 @@ class Table:
             manifest = json.loads((self._versions / _manifest_name(version)).read_text())
             self.schema = StructType.fromJson(manifest["schema"])
             schemas = manifest["part_schemas"]
-            self.parts = [Part(**p | {"schema_json": schemas[p["schema_json"]]}) for p in manifest["parts"]]
+            self.parts = [
+                Part(**p | {"schema_json": schemas[p["schema_json"]]}) for p in manifest["parts"]
+            ]
             self.keys = manifest["keys"]
             self.notes = manifest["notes"]
             self.lineage = manifest["lineage"]
@@ -118,7 +120,8 @@ class Table:
 
     def read_layers(self, parts: Sequence[Part], extra: Sequence[Column] = ()) -> DataFrame:
         """All rows of `parts`, replaced ones included, in the form that `newest_of_keys` takes."""
-        layers = [[p for p in parts if p.label != UPDATE], *([p] for p in parts if p.label == UPDATE)]
+        updates = ([part] for part in parts if part.label == UPDATE)
+        layers = [[part for part in parts if part.label != UPDATE], *updates]
         numbered = (self._rows(p, extra).withColumn(_LAYER, F.lit(n)) for n, p in enumerate(layers))
         return reduce(DataFrame.union, numbered)
 

@@ -2,7 +2,7 @@
 
 An event may arrive at any time and a silent user never expires, so no watermark could bound this
 state. It is kept in Parquet tables rather than in executor memory. A batch shuffles and writes only
-the rows of its own users, reduces a hot user's events before the shuffle, and rereads no older ones.
+the rows of its own users, reduces a hot user's events before the shuffle, and rereads no others.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -33,7 +33,8 @@ def keep_latest(events: DataFrame, latest_path: str) -> None:
     """Keep each user's latest event. An older one never replaces it, however late it arrives."""
 
     def fold(latest: Table, batch: DataFrame) -> None:
-        update_rows(latest, [USER], latest_events(_together(batch, held_rows(latest, batch, [USER]))))
+        held = held_rows(latest, batch, [USER])
+        update_rows(latest, [USER], latest_events(_together(batch, held)))
 
     feed_table(events, latest_path, fold)
 
