@@ -64,6 +64,8 @@ def test_odd_rows_and_very_long_or_deep_pages(spark):
         ("<article><h1>T</h1>a</article><div id=comments><article>long reply</article></div>", "T a"),
         ("<ul><li><a>x</a><li><a>y</a></ul><p>a <a>link</a></p><p hidden>b</p>", "a link"),
         ("<div><h1>T</h1><p>the article</p></div><div>a box</div>", "T the article"),
+        ("<div class=with-sidebar><article><h2>T</h2>text</article><div>b</div></div>", "T text"),
+        ("<table><tr><td><a>one</a> <a>two</a> <a>six</a><td>text <a>link</a>", "text link"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><ol><li>d<li>e</ol>", "a b c d e"),
     ],
 )

@@ -12,11 +12,12 @@ _FURNITURE_TAGS = frozenset(
     "head nav aside footer button select dialog menu template svg object canvas".split()
 )
 # Words in classes, ids and roles that name something other than an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment"
-    " commentlist comments complementary consent contentinfo cookie cookies dialog footer gdpr"
-    " masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo"
-    " related replies share sharing sidebar social sponsor sponsored subscribe toolbar".split()
+_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs"
+    " complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu menubar"
+    " modal nav navbar navigation newsletter notice pagination popup promo related share sharing"
+    " sidebar social sponsor sponsored subscribe toolbar".split()
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -98,19 +99,31 @@ class Page:
         is_header = (tag == "header" or "header" in words) and not in_article
         if not (is_header or tag == "form" or words & _FURNITURE_WORDS):
             return False
-        # A wrapper around the article may be a form, or be called anything, like "has-sidebar".
-        is_large = 2 * self.all_letters[number] > self.all_letters[0]
-        return not (self.titles[number] and (self.landmarks[number] or is_large))
+        return not self._wraps_article(number, may_lack_title=not words & _COMMENT_WORDS)
+
+    def _wraps_article(self, number: int, may_lack_title: bool) -> bool:
+        """A wrapper around the article may be a form, or be called anything, like "has-sidebar"."""
+        share = self.all_letters[number] / self.all_letters[0]
+        if self.titles[number]:
+            return self.landmarks[number] > 0 or share > 0.5
+        return may_lack_title and not self.titles[0] and share > (0.5 if self.landmarks[number] else 0.9)
 
     def _is_insert(self, block: Element, root: Element, common: Container[int]) -> bool:
         """Whether a block within the article is a recurring box or a list of links."""
-        letters = self.all_letters[block.number]
-        if block.tag in _RUNNING_TEXT or self.titles[block.number] and block.digest not in common:
-            return False
+        number, letters = block.number, self.all_letters[block.number]
+        if block.tag in _RUNNING_TEXT:
+            # Outside a marked article, a cell or a paragraph can be a menu too.
+            return root.tag != "article" and self._links[number] > 2 and self._is_linked(number)
         if block.digest in common and 2 * letters < self.all_letters[root.number]:
             return True
-        is_linked = self._linked_letters[block.number] > _MENU_LINK_SHARE * letters
-        return is_linked and not self._paragraphs[block.number]
+        return not self.titles[number] and self._is_linked(number) and not self._paragraphs[number]
+
+    def _is_linked(self, number: int) -> bool:
+        return self._linked_letters[number] > _MENU_LINK_SHARE * self.all_letters[number]
+
+    @cached_property
+    def _links(self) -> list[int]:
+        return self._totals(lambda e: e.tag == "a")
 
     @cached_property
     def _linked_letters(self) -> list[int]:
@@ -118,7 +131,13 @@ class Page:
 
     @cached_property
     def _paragraphs(self) -> list[int]:
-        return self._totals(lambda e: e.tag == "p" and _own_letters(e) > 0)
+        """Per element, the blocks below it, other than headings, that are mostly plain text."""
+
+        def is_plain(element: Element) -> bool:
+            is_block = element.tag not in INLINE and element.tag not in _HEADINGS
+            return is_block and 2 * _own_letters(element) >= self.all_letters[element.number] > 0
+
+        return self._totals(is_plain)
 
     def _totals(
         self, amount: Callable[[Element], int], skipped: Callable[[Element], bool] | None = None
