@@ -7,7 +7,7 @@ Spark joins the fingerprints of documents and items, and extends each hit word b
 propose; the words decide, so the result is exact.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +27,7 @@ from tierlake.llm.arrays import (
     sliding_min,
 )
 from tierlake.llm.columns import merged_spans, utf8
+from tierlake.llm.joins import join_salted, salted_sides
 from tierlake.sources.scratch import materialize
 
 # Digits, letters and all of non-ASCII make words; A-Z fold to lower case, and the rest becomes 0.
@@ -35,7 +36,10 @@ _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 0 for b in range(256)).low
 _SIEVE_BITS = 1 << 27
 _SLICE_BYTES = 1 << 20
 _KEY = ["doc_id", "version"]
-_SEEDS = "array<struct<fingerprint: long, at: long, size: long, lead: long, words: array<binary>>>"
+_SEEDS = "array<struct<fingerprint: long, at: long, lead: long, words: array<binary>>>"
+
+# Some grams of one size: the numbers of their first words, their hashes, and that size.
+_Grams = tuple[np.ndarray, np.ndarray, int]
 
 
 def benchmark_overlap(
@@ -142,7 +146,7 @@ class _Winnowing:
         bits = np.zeros(_SIEVE_BITS // 64, np.uint64)
         bits[sieve[0]] = sieve[1].view(np.uint64)
 
-        def sifted(at: np.ndarray, hashes: np.ndarray, size: int) -> tuple:
+        def sifted(at: np.ndarray, hashes: np.ndarray, size: int) -> _Grams:
             slot = hashes % np.uint64(_SIEVE_BITS)
             passes = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
             return at[passes], hashes[passes], size
@@ -155,7 +159,7 @@ class _Winnowing:
                 picks.append(sifted(np.arange(len(hashes)), hashes, size))
             yield self._with_seeds(batch, words, picks)
 
-    def _winnowed(self, words: _Words) -> tuple[np.ndarray, np.ndarray, int]:
+    def _winnowed(self, words: _Words) -> _Grams:
         """The grams whose hash is the smallest of some window that lies within one text."""
         hashes, width = words.gram_hashes(self.gram), self.window - self.gram + 1
         smallest = sliding_min(hashes, width)
@@ -169,7 +173,7 @@ class _Winnowing:
         at = np.flatnonzero(chosen)
         return at, hashes[at], self.gram
 
-    def _with_seeds(self, batch: pa.RecordBatch, words: _Words, picks: list) -> pa.RecordBatch:
+    def _with_seeds(self, batch: pa.RecordBatch, words: _Words, picks: list[_Grams]) -> pa.RecordBatch:
         at, hashes = (np.concatenate([pick[part] for pick in picks]) for part in (0, 1))
         size = np.concatenate([np.full(len(places), size) for places, _, size in picks])
         whole = np.flatnonzero(at + size <= words.bounds[words.text_of(at) + 1])
@@ -181,7 +185,6 @@ class _Winnowing:
         seeds = {
             "fingerprint": hashes.view(np.int64),
             "at": at - words.bounds[text],
-            "size": size,
             "lead": at - first,
             "words": words.spelled(first, last - first),
         }
@@ -193,7 +196,7 @@ class _Winnowing:
         )
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, winnowing: _Winnowing) -> tuple[DataFrame, ...]:
+def _scan(docs: DataFrame, benchmark: DataFrame, winnowing: _Winnowing) -> tuple[DataFrame, DataFrame]:
     """Every document with its number of words, and every passage that one shares with an item."""
     items = _seeded(benchmark.select("item_id", utf8("text").alias("body")), winnowing.of_items)
     short = items.where(F.col("n_words").between(1, winnowing.window - 1)).select("n_words")
@@ -207,7 +210,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, winnowing: _Winnowing) -> tuple
     return scanned, _extended(scanned.select(*_KEY, F.inline("seeds")), wanted)
 
 
-def _seeded(bodies: DataFrame, seeds_of) -> DataFrame:
+def _seeded(bodies: DataFrame, seeds_of: Callable) -> DataFrame:
     kept = ", ".join(f"{name} {kind}" for name, kind in bodies.drop("body").dtypes)
     return materialize(bodies.mapInArrow(seeds_of, f"{kept}, n_words long, seeds {_SEEDS}"), "seeds")
 
@@ -233,14 +236,14 @@ def _extended(offered: DataFrame, wanted: DataFrame) -> DataFrame:
     def backwards(side: str) -> Column:
         return F.expr(f"reverse(slice({side}.words, 1, int({side}.lead)))")
 
-    def agreeing(direction) -> Column:
+    def agreeing(direction: Callable[[str], Column]) -> Column:
         same = F.zip_with(direction("doc"), direction("item"), lambda a, b: a.eqNullSafe(b))
         return F.array_position(F.array_append(same, False), False) - 1
 
     start, end = F.col("at") - agreeing(backwards), F.col("at") + agreeing(onwards)
+    offered, wanted = salted_sides(offered, wanted, "fingerprint", F.struct(*_KEY, "at"))
     return (
-        offered.alias("doc")
-        .join(wanted.alias("item"), ["fingerprint", "size"])
+        join_salted(offered.alias("doc"), wanted.alias("item"), "fingerprint", "inner")
         .select(*_KEY, "item_id", "needed", start.alias("start"), end.alias("end"))
         .where(F.col("end") - F.col("start") >= F.col("needed"))
     )

@@ -16,19 +16,19 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread: Column |
     hash of `spread`, and its row of `table` is repeated for each share. Null keys match nothing and
     are dealt out as well. The key column of `rows` is read twice, so it should be stored.
     """
-    share = int(rows.sparkSession.conf.get(ROWS_PER_SALT, "20000"))
-    return join_salted(*salted_sides(rows, table, key, spread, share), key)
+    return join_salted(*salted_sides(rows, table, key, spread), key)
 
 
-def join_salted(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """The second half of `salted_lookup`."""
-    return rows.join(table, [key, "salt"], "left").drop("salt")
+    return rows.join(table, [key, "salt"], how).drop("salt")
 
 
 def salted_sides(
-    rows: DataFrame, table: DataFrame, key: str, spread: Column | str, share: int
+    rows: DataFrame, table: DataFrame, key: str, spread: Column | str, share: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The first half of `salted_lookup`: both sides with a `salt` for every `share` rows of a key."""
+    """The first half of `salted_lookup`: both sides with a `salt` per `share` rows of a key."""
+    share = share or int(rows.sparkSession.conf.get(ROWS_PER_SALT, "20000"))
     hot = F.broadcast(
         rows.groupBy(key)
         .agg(F.ceil(F.count("*") / share).alias("salts"))
