@@ -119,9 +119,10 @@ def repeated_places(runs: Runs, depth: int) -> np.ndarray:
     """The places of all suffixes whose first `depth` bytes also start in an earlier document."""
     is_open = runs.is_open
     data, bounds = flat_bytes(runs.content)
-    lengths = runs.lengths * is_open
-    at = _later_of_equals(data, ranges(bounds[:-1], lengths), np.repeat(runs.docs, lengths), depth)
-    at.sort()
+    at, group = _equal_groups(data, ranges(bounds[:-1], runs.lengths * is_open), depth)
+    docs, first = np.repeat(runs.docs, np.diff(bounds))[at], run_starts(group)
+    earliest = np.repeat(np.minimum.reduceat(docs, first), np.diff(first, append=len(at)))
+    at = np.sort(at[docs > earliest])
     run = np.searchsorted(bounds, at, side="right") - 1
     first = np.flatnonzero(changes(at - np.arange(len(at))) | changes(run))
     found = runs.places[:, run[first]]
@@ -130,30 +131,39 @@ def repeated_places(runs: Runs, depth: int) -> np.ndarray:
     return np.concatenate([found, runs.places[:, ~is_open]], axis=1)
 
 
-def _later_of_equals(data: np.ndarray, at: np.ndarray, docs: np.ndarray, depth: int) -> np.ndarray:
+def _equal_groups(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Radix-sort the suffixes at `at`, most significant digit first, through `depth` bytes.
 
     A pass orders every group of suffixes that are equal so far by its next digit: as many bytes as
-    fit into 64 bits beside the group's number. A suffix left alone is in its final place and drops
-    out. The groups that remain are the repeated windows; all but their first document is returned.
+    fit into 64 bits beside the group's number. A group leaves the sort once no later digit can split
+    it: a suffix left alone, or suffixes that agree in all remaining bytes. The latter are exactly the
+    repeated windows, and are returned group by group, with a label for each group.
     """
-    words = _words(data)
-    live = np.arange(len(at))
-    group = np.zeros(len(at), np.uint64)
-    done = 0
-    while done < depth and len(live):
+    words, group, done = _words(data), np.zeros(len(at), np.uint64), 0
+    found = [(at[:0], at[:0])]
+    while len(at):
         width = min((64 - int(group[-1]).bit_length()) // 8, depth - done)
-        keys = words[at[live] + done] >> np.uint64(64 - 8 * width)
+        keys = words[done:][at] >> np.uint64(64 - 8 * width)
         keys |= group << np.uint64(8 * width % 64)
         order = np.argsort(keys)
         opens = changes(keys[order])
         tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
-        live = live[order[tied]]
-        group = np.cumsum(opens[tied], dtype=np.uint64)
-        done += width
-    first = run_starts(group)
-    earliest = np.repeat(np.minimum.reduceat(docs[live], first), np.diff(first, append=len(live)))
-    return at[live[docs[live] > earliest]]
+        few_split = 4 * len(tied) > 3 * len(at)
+        at, opens, done = at[order[tied]], opens[tied], done + width
+        if few_split or done == depth:
+            final = _agree_throughout(words, at, opens, range(done, depth))
+            found.append((at[final], at[opens][np.cumsum(opens) - 1][final]))
+            at, opens = at[~final], opens[~final]
+        group = np.cumsum(opens, dtype=np.uint64)
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _agree_throughout(words: np.ndarray, at: np.ndarray, opens: np.ndarray, rest: range) -> np.ndarray:
+    """Per suffix, whether all of its group have the same bytes at the offsets `rest`."""
+    differs = np.zeros(len(at), bool)
+    for offset in rest[::8]:
+        differs |= changes(words[offset:][at] >> np.uint64(8 * max(0, offset + 8 - rest.stop)))
+    return ~np.logical_or.reduceat(differs & ~opens, np.flatnonzero(opens))[np.cumsum(opens) - 1]
 
 
 def _words(data: np.ndarray) -> np.ndarray:
