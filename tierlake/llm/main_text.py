@@ -113,13 +113,14 @@ class Page:
         number, letters = block.number, self.all_letters[block.number]
         if block.tag in _RUNNING_TEXT:
             # Outside a marked article, a cell or a paragraph can be a menu too.
-            return root.tag != "article" and self._links[number] > 2 and self._is_linked(number)
+            return root.tag != "article" and self._links[number] > 2 and self._is_menu(number)
         if block.digest in common and 2 * letters < self.all_letters[root.number]:
             return True
-        return not self.titles[number] and self._is_linked(number) and not self._paragraphs[number]
+        return not self.titles[number] and self._is_menu(number)
 
-    def _is_linked(self, number: int) -> bool:
-        return self._linked_letters[number] > _MENU_LINK_SHARE * self.all_letters[number]
+    def _is_menu(self, number: int) -> bool:
+        is_linked = self._linked_letters[number] > _MENU_LINK_SHARE * self.all_letters[number]
+        return is_linked and not self._paragraphs[number]
 
     @cached_property
     def _links(self) -> list[int]:
