@@ -30,7 +30,9 @@ def brute_force(rows, depth):
 
 def check(spark, rows, depth, **options):
     result = remove_repeats(documents(spark, rows), depth, **options).collect()
-    found = Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result)
+    found = Counter(
+        (r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in result
+    )
     assert found == Counter(brute_force(rows, depth))
 
 
@@ -57,10 +59,10 @@ def test_odd_rows_copies_and_a_very_long_text(spark):
 
 
 @pytest.mark.parametrize("depth", [1, 8, 13, 50])
-def test_texts_of_few_letters(spark, depth):
+def test_texts_of_few_letters_dealt_in_several_shuffles(spark, depth):
     draw = random.Random(depth)
     rows = [(n, "".join(draw.choices("ab", [1, 12], k=draw.randrange(300)))) for n in range(40)]
-    check(spark, rows, depth, bucket_suffixes=300)
+    check(spark, rows, depth, bucket_suffixes=300, fan_out=3)
 
 
 def test_a_phrase_in_every_document_is_dealt_out_and_still_exact(spark):

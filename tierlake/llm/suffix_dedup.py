@@ -2,13 +2,14 @@
 
 Whether a window of `depth` bytes repeats needs no full suffix array: it is enough to order the
 suffixes through `depth` bytes. Spark deals them into buckets of bounded size so that equal ones
-meet, and each bucket is radix-sorted by one task. Only bytes are compared, so results are exact;
-hashes merely choose the bucket.
+meet, in one shuffle per digit of the bucket's number, and each bucket is radix-sorted by one task.
+Only bytes are compared, so results are exact; hashes merely choose the bucket.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from itertools import batched, pairwise
+from functools import partial
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,48 +17,53 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierlake.llm.arrays import run_starts
+from tierlake.llm.arrays import slices_of_bytes
 from tierlake.llm.columns import merged_spans, utf8
-from tierlake.llm.suffix_sort import Runs, cut_runs, repeated_places
+from tierlake.llm.suffix_parcels import PARCELS, Packing
+from tierlake.llm.suffix_sort import ADDRESS, Runs, cut_runs, repeated_places
 from tierlake.sources.scratch import materialize
 
+Batches = Iterator[pa.RecordBatch]
+
 # Under half of the buckets can be oversized, so their list stays below 128 MB for any corpus.
 _MAX_BUCKETS = 1 << 26
-# Pieces of 64 KB whose runs are compared with each other and shipped together.
-_PIECES_PER_LOAD = 128
+# A load is what a task compares and packs at a time: this many pieces of 64 KB, or buckets.
+_PIECES_PER_LOAD = 32
+_BUCKETS_PER_LOAD = 2
 # Runs of an oversized bucket that are taken apart at a time.
-_RUNS_PER_SPLIT = 1 << 14
+_RUNS_PER_SPLIT = 1 << 12
 _KEY = ["doc_id", "version"]
 
 
-def remove_repeats(docs: DataFrame, depth: int = 50, bucket_suffixes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, depth: int = 50, bucket_suffixes: int = 1 << 20, fan_out: int = 2048
+) -> DataFrame:
     """Cut out each byte covered by `depth` bytes that also start in a document with a smaller id.
 
     Returns a row per input row: `doc_id`, `n_bytes`, `removed` (the maximal `(start, end)` runs of
-    UTF-8 bytes, end exclusive) and `kept` (the other bytes; a cut may split a character).
-    `bucket_suffixes` is the usual number of suffixes that a task sorts at once.
+    UTF-8 bytes, end exclusive) and `kept` (the other bytes; a cut may split a character). A task
+    usually sorts `bucket_suffixes` at once, and one shuffle splits its input `fan_out` ways at
+    most; neither affects the result.
 
     A null text is empty. Repeats within one document stay. Rows that share an id take nothing from
     each other, and a row without an id neither loses nor takes anything. Texts of any length are
     covered whole. Other columns are ignored, and no rows give no rows.
     """
-    if depth < 1:
-        raise ValueError("depth must be at least 1")
+    if depth < 1 or fan_out < 2:
+        raise ValueError("depth must be at least 1, and fan_out at least 2")
     bodies = _versioned(docs)
     sortable = bodies.where(F.col("doc_id").isNotNull())
-    buckets = _plan_buckets(sortable, depth, bucket_suffixes)
+    packing = _packing_for(sortable, depth)
     spans = (
-        sortable.mapInArrow(buckets.deal, "bucket long, places binary, content binary")
-        .groupBy("bucket")
-        .applyInArrow(_bucket_sorter(depth), "doc_id long, version long, start long, end long")
+        _parcels(sortable, _plan_buckets(sortable, depth, bucket_suffixes), packing, fan_out)
+        .groupBy("destination")
+        .applyInArrow(_bucket_sorter(packing), "doc_id long, version long, start long, end long")
         .groupBy(*_KEY)
         .agg(merged_spans(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
     # Texts cross the network compressed, which beats what the shuffle's own codec makes of them.
-    packed = bodies.select(
-        *_KEY,
-        F.length("body").cast("long").alias("n_bytes"),
-        F.arrow_udf(_compressed, "binary")("body").alias("packed"),
+    packed = bodies.mapInArrow(
+        _compressed, "doc_id long, version long, n_bytes long, packed binary"
     )
     removed = F.coalesce("removed", F.array())
     kept = F.arrow_udf(_without, "binary")("packed", removed["start"], removed["end"])
@@ -74,55 +80,55 @@ class _Buckets:
     count: int
     oversized: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
 
-    def measure(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure(self, batches: Batches) -> Batches:
         """The suffixes that these texts would send to each bucket."""
-        for runs, bucket in self._loads(batches):
-            used, which = np.unique(bucket, return_inverse=True)
+        for runs in self._loads(batches):
+            used, which = np.unique(runs.addresses, return_inverse=True)
             sizes = np.bincount(which, runs.lengths * runs.is_open).astype(np.int64)
             yield pa.record_batch({"bucket": used, "suffixes": sizes})
 
-    def deal(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The runs of these texts, packed per bucket."""
-        for runs, bucket in self._loads(batches):
-            crowded = np.isin(bucket, self.oversized) & runs.is_open
-            yield from self._parcels(runs, bucket, np.flatnonzero(~crowded))
-            rows = np.flatnonzero(crowded)
-            for first in range(0, len(rows), _RUNS_PER_SPLIT):
-                single, hashes = runs.take(rows[first : first + _RUNS_PER_SPLIT]).singly(self.depth)
-                yield from self._parcels(*self._addressed(single, hashes), np.arange(len(hashes)))
-
-    def _loads(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Runs, np.ndarray]]:
+    def deal(self, batches: Batches, packing: Packing, stride: int) -> Batches:
+        """The runs of these texts, packed for every `stride` consecutive buckets."""
+        for runs in chain.from_iterable(map(self._uncrowded, self._loads(batches))):
+            yield packing.pack(runs, runs.addresses // stride)
+
+    def _loads(self, batches: Batches) -> Iterator[Runs]:
         pieces = (piece for batch in batches for piece in cut_runs(batch, self.depth))
-        for load in batched(pieces, _PIECES_PER_LOAD):
-            runs, anchors = zip(*load, strict=True)
-            yield self._addressed(Runs.concat(runs), np.concatenate(anchors))
+        return map(self._addressed, map(Runs.concat, batched(pieces, _PIECES_PER_LOAD)))
 
-    def _addressed(self, runs: Runs, hashes: np.ndarray) -> tuple[Runs, np.ndarray]:
-        # Copies are settled before the shuffle. They need to meet nothing, so any bucket will do.
-        runs = runs.settled()
-        hashes = np.where(runs.is_open, hashes, hashes + runs.docs.view(np.uint64))
-        return runs, (hashes % np.uint64(self.count)).astype(np.int64)
+    def _uncrowded(self, runs: Runs) -> Iterator[Runs]:
+        crowded = np.isin(runs.addresses, self.oversized) & runs.is_open
+        rows = np.flatnonzero(crowded)
+        yield runs.take(np.flatnonzero(~crowded)) if len(rows) else runs
+        for first in range(0, len(rows), _RUNS_PER_SPLIT):
+            yield self._addressed(runs.take(rows[first:][:_RUNS_PER_SPLIT]).singly(self.depth))
 
-    @staticmethod
-    def _parcels(runs: Runs, bucket: np.ndarray, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if not len(rows):
-            return
-        compressor = zstandard.ZstdCompressor()
-        rows = rows[np.argsort(bucket[rows], kind="stable")]
-        first = run_starts(bucket[rows])
-        packed = (runs.take(rows[a:b]).pack(compressor) for a, b in pairwise([*first, len(rows)]))
-        places, content = map(list, zip(*packed, strict=True))
-        yield pa.record_batch({"bucket": bucket[rows[first]], "places": places, "content": content})
+    def _addressed(self, runs: Runs) -> Runs:
+        """The runs with their bucket in place of their hash, and copies settled before the shuffle.
+
+        Those need to meet nothing any more, so they are spread by document.
+        """
+        runs = runs.settled()
+        hashes = np.where(runs.is_open, runs.addresses, runs.addresses + runs.docs)
+        runs.places[ADDRESS] = hashes % self.count
+        return runs
 
 
 def _versioned(docs: DataFrame) -> DataFrame:
     """Id and bytes of each row, with a `version` that tells different texts of one id apart."""
     bodies = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("body"))
     shared = materialize(bodies.groupBy("doc_id").count().where("count > 1"), "shared-ids")
-    version = F.when(F.col("count").isNull(), 0).otherwise(F.xxhash64("body"))
+    is_unique = F.isnull("count") & F.isnotnull("doc_id")
+    version = F.when(is_unique, 0).otherwise(F.xxhash64("body"))
     return bodies.join(shared, "doc_id", "left").select("doc_id", version.alias("version"), "body")
 
 
+def _packing_for(bodies: DataFrame, depth: int) -> Packing:
+    """Compression primed with up to 2 MB of the texts; which ones affects only the bytes sent."""
+    specimens = bodies.select(F.substring("body", 1, 2000)).take(1000)
+    return Packing.suited_to([bytes(text) for [text] in specimens], depth)
+
+
 def _plan_buckets(bodies: DataFrame, depth: int, bucket_suffixes: int) -> _Buckets:
     total = bodies.agg(F.sum(F.length("body"))).first()[0] or 0
     buckets = _Buckets(depth, min(total // bucket_suffixes + 1, _MAX_BUCKETS))
@@ -136,37 +142,60 @@ def _plan_buckets(bodies: DataFrame, depth: int, bucket_suffixes: int) -> _Bucke
     return replace(buckets, oversized=oversized.toArrow()["bucket"].to_numpy())
 
 
-def _bucket_sorter(depth: int):
+def _parcels(bodies: DataFrame, buckets: _Buckets, packing: Packing, fan_out: int) -> DataFrame:
+    """All runs, packed by bucket. Cut into too many buckets at once, parcels would be tiny."""
+    strides = [1]
+    while strides[0] * fan_out < buckets.count:
+        strides.insert(0, strides[0] * fan_out)
+    parcels = bodies.mapInArrow(partial(buckets.deal, packing=packing, stride=strides[0]), PARCELS)
+    for coarse, fine in pairwise(strides):
+        load = F.pmod(F.xxhash64("places"), F.lit(max(1, coarse // _BUCKETS_PER_LOAD)))
+        loads = parcels.withColumn("load", load).groupBy("destination", "load")
+        parcels = loads.applyInArrow(_redealer(packing, fine), PARCELS)
+    return parcels
+
+
+def _redealer(packing: Packing, stride: int) -> Callable[[Batches], Batches]:
+    def redeal(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in map(packing.unpack, parcels):
+            yield packing.pack(runs.settled(), runs.addresses // stride)
+
+    return redeal
+
+
+def _bucket_sorter(packing: Packing) -> Callable[[Batches], Batches]:
     def sort_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[Runs] = []
-        for batch in parcels:
-            if held:
-                # A passage that every load sends is thinned out as it arrives.
-                runs = Runs.concat(held).settled()
-                yield _spans(runs.places[:, ~runs.is_open], depth)
-                held = [runs.take(np.flatnonzero(runs.is_open))]
-            packed = zip(batch["places"].to_pylist(), batch["content"].to_pylist(), strict=True)
-            held += [Runs.unpack(places, content, depth) for places, content in packed]
-        yield _spans(repeated_places(Runs.concat(held), depth), depth)
+        held = packing.unpack(next(parcels))
+        for more in map(packing.unpack, parcels):
+            # A passage that very many loads send is thinned out as it arrives.
+            runs = Runs.concat([held, more]).settled()
+            yield _spans(runs.places[:, ~runs.is_open], packing.depth)
+            held = runs.take(np.flatnonzero(runs.is_open))
+        yield _spans(repeated_places(held, packing.depth), packing.depth)
 
     return sort_bucket
 
 
 def _spans(places: np.ndarray, depth: int) -> pa.RecordBatch:
-    doc, version, start, length = np.ascontiguousarray(places)
+    doc, version, start, length, _ = np.ascontiguousarray(places)
     end = start + length + depth - 1
     return pa.record_batch({"doc_id": doc, "version": version, "start": start, "end": end})
 
 
-def _compressed(bodies: pa.Array) -> pa.Array:
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Batches:
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(body.as_buffer()) for body in bodies], pa.binary())
+    for batch in slices_of_bytes(batches, "body", 1 << 22):
+        bodies = batch["body"].to_pylist()
+        sizes = pa.array(map(len, bodies), "int64")
+        packed = pa.array(map(compress, bodies), "binary")
+        yield batch.select(_KEY).append_column("n_bytes", sizes).append_column("packed", packed)
 
 
 def _without(packed: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-    bodies = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
-    kept = [
-        b"".join(body[a:b] for a, b in zip([0, *resumes], [*cuts, None], strict=True))
-        for body, cuts, resumes in zip(bodies, starts.to_pylist(), ends.to_pylist(), strict=True)
-    ]
-    return pa.array(kept, pa.binary())
+    expand = zstandard.ZstdDecompressor().decompress
+
+    def kept(packed: pa.Scalar, cuts: list[int], resumes: list[int]) -> bytes:
+        body = expand(packed.as_buffer())
+        return b"".join(body[a:b] for a, b in zip([0, *resumes], [*cuts, None], strict=True))
+
+    return pa.array(map(kept, packed, starts.to_pylist(), ends.to_pylist()), "binary")

@@ -4,14 +4,13 @@ A run is a stretch of consecutive suffixes of one document. It carries their byt
 the sort depth of the last one. A run without bytes is already known to repeat an earlier document.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 from tierlake.llm.arrays import (
     binary_array,
@@ -26,42 +25,34 @@ from tierlake.llm.arrays import (
 # Bytes hashed at a time, few enough to stay in the processor's cache.
 _STRIDE = 1 << 16
 
+# What is known of a run: whose it is, its first offset and number of suffixes, and where it goes.
+FIELDS = 5
+DOC, VERSION, START, LENGTH, ADDRESS = range(FIELDS)
+
 
 @dataclass(frozen=True)
 class Runs:
-    """Runs of suffixes. The rows of `places` are document, version, first offset and length."""
+    """Runs of suffixes: a column of `FIELDS` numbers in `places` for each, and its bytes."""
 
     places: np.ndarray
     content: pa.Array
 
     @classmethod
-    def concat(cls, parts: list[Self]) -> Self:
+    def concat(cls, parts: Sequence[Self]) -> Self:
         places = np.concatenate([part.places for part in parts], axis=1)
         return cls(places, pa.concat_arrays([part.content for part in parts]))
 
-    @classmethod
-    def unpack(cls, places: bytes, content: bytes, depth: int) -> Self:
-        planes = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(4, 8, -1)
-        table = planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-        sizes = np.where(table[3] > 0, table[3] + depth - 1, 0)
-        table[0], table[3] = np.cumsum(table[0]), np.abs(table[3])
-        return cls(table, binary_array(np.frombuffer(zstandard.decompress(content), np.uint8), sizes))
-
-    def pack(self, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
-        """Places and bytes, compressed. Places go byte plane by byte plane, most of them zero."""
-        table = self.places.copy()
-        table[0, 1:] -= self.docs[:-1]
-        table[3, ~self.is_open] *= -1
-        planes = table.view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1)
-        return compressor.compress(planes.tobytes()), compressor.compress(flat_bytes(self.content)[0])
-
     @property
     def docs(self) -> np.ndarray:
-        return self.places[0]
+        return self.places[DOC]
 
     @property
     def lengths(self) -> np.ndarray:
-        return self.places[3]
+        return self.places[LENGTH]
+
+    @property
+    def addresses(self) -> np.ndarray:
+        return self.places[ADDRESS]
 
     @property
     def is_open(self) -> np.ndarray:
@@ -79,22 +70,22 @@ class Runs:
         nothing = pa.scalar(b"", self.content.type)
         return Runs(self.places, pc.if_else(self.docs > earliest[kinds], nothing, self.content))
 
-    def singly(self, depth: int) -> tuple[Self, np.ndarray]:
-        """Each suffix of these open runs as a run of its own, and a hash of all its bytes."""
+    def singly(self, depth: int) -> Self:
+        """Each suffix of these open runs as a run of its own, addressed by a hash of its bytes."""
         data, bounds = flat_bytes(self.content)
         at = ranges(bounds[:-1], self.lengths)
         places = np.repeat(self.places, self.lengths, axis=1)
-        places[2], places[3] = ranges(self.places[2], self.lengths), 1
+        places[START], places[LENGTH] = ranges(self.places[START], self.lengths), 1
+        places[ADDRESS] = _gram_hashes(data, depth)[at]
         windows = np.lib.stride_tricks.sliding_window_view(data, depth)[at]
-        content = binary_array(windows.ravel(), np.full(len(at), depth))
-        return Runs(places, content), _gram_hashes(data, depth)[at]
+        return Runs(places, binary_array(windows.ravel(), np.full(len(at), depth)))
 
 
-def cut_runs(batch: pa.RecordBatch, depth: int) -> Iterator[tuple[Runs, np.ndarray]]:
-    """All suffixes of at least `depth` bytes, as runs with the anchor that their suffixes share.
+def cut_runs(batch: pa.RecordBatch, depth: int) -> Iterator[Runs]:
+    """All suffixes of at least `depth` bytes, as runs addressed by the anchor that they share.
 
-    A suffix's anchor is the smallest hash of a short string within its first `depth` bytes. Suffixes
-    that are equal that far have the same anchor, and so do most neighbours in a text.
+    A suffix's anchor is the smallest hash of a short string within its first `depth` bytes.
+    Suffixes that are equal that far have the same anchor, and so do most neighbours in a text.
     """
     data, bounds = flat_bytes(batch["body"])
     docs, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
@@ -110,9 +101,9 @@ def cut_runs(batch: pa.RecordBatch, depth: int) -> Iterator[tuple[Runs, np.ndarr
         row = np.searchsorted(bounds, base + first, side="right") - 1
         inside = base + first + depth <= bounds[row + 1]
         first, lengths, row = first[inside], lengths[inside], row[inside]
-        places = np.stack([docs[row], versions[row], base + first - bounds[row], lengths])
-        sizes = lengths + depth - 1
-        yield Runs(places, binary_array(piece[ranges(first, sizes)], sizes)), anchors[first]
+        starts, sizes = base + first - bounds[row], lengths + depth - 1
+        places = np.stack([docs[row], versions[row], starts, lengths, anchors[first]])
+        yield Runs(places, binary_array(piece[ranges(first, sizes)], sizes))
 
 
 def repeated_places(runs: Runs, depth: int) -> np.ndarray:
@@ -126,8 +117,8 @@ def repeated_places(runs: Runs, depth: int) -> np.ndarray:
     run = np.searchsorted(bounds, at, side="right") - 1
     first = np.flatnonzero(changes(at - np.arange(len(at))) | changes(run))
     found = runs.places[:, run[first]]
-    found[2] += at[first] - bounds[run[first]]
-    found[3] = np.diff(first, append=len(at))
+    found[START] += at[first] - bounds[run[first]]
+    found[LENGTH] = np.diff(first, append=len(at))
     return np.concatenate([found, runs.places[:, ~is_open]], axis=1)
 
 
@@ -135,9 +126,9 @@ def _equal_groups(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndar
     """Radix-sort the suffixes at `at`, most significant digit first, through `depth` bytes.
 
     A pass orders every group of suffixes that are equal so far by its next digit: as many bytes as
-    fit into 64 bits beside the group's number. A group leaves the sort once no later digit can split
-    it: a suffix left alone, or suffixes that agree in all remaining bytes. The latter are exactly the
-    repeated windows, and are returned group by group, with a label for each group.
+    fit into 64 bits beside the group's number. A group leaves the sort once no later digit can
+    split it: a suffix left alone, or suffixes that agree in all remaining bytes. The latter are
+    exactly the repeated windows, and are returned group by group, with a label for each group.
     """
     words, group, done = _words(data), np.zeros(len(at), np.uint64), 0
     found = [(at[:0], at[:0])]
@@ -158,7 +149,9 @@ def _equal_groups(data: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndar
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
-def _agree_throughout(words: np.ndarray, at: np.ndarray, opens: np.ndarray, rest: range) -> np.ndarray:
+def _agree_throughout(
+    words: np.ndarray, at: np.ndarray, opens: np.ndarray, rest: range
+) -> np.ndarray:
     """Per suffix, whether all of its group have the same bytes at the offsets `rest`."""
     differs = np.zeros(len(at), bool)
     for offset in rest[::8]:
@@ -178,4 +171,4 @@ def _gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     for done in range(0, size, 8):
         surplus = np.uint64(8 * max(0, done + 8 - size))
         hashes = scrambled(hashes ^ (words[done : done + len(hashes)] >> surplus))
-    return hashes
+    return hashes.view(np.int64)
