@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tierlake.llm.arrays import list_array
-from tierlake.llm.centroids import BLOCK, CentroidGraph, balanced_centroids, closure, distances, unit
+from tierlake.llm.centroids import (
+    BLOCK,
+    CentroidGraph,
+    balanced_centroids,
+    closure,
+    distances,
+    unit,
+)
 from tierlake.llm.vectors import (
     BEST,
     BEST_SCHEMA,
@@ -44,7 +51,7 @@ class Pruning(NamedTuple):
 
 @dataclass(frozen=True)
 class _Lists:
-    """Where vectors are stored: the centroids, and the length to which all vectors are filled up."""
+    """Where vectors are stored: the centroids, and the length to which all are filled up."""
 
     centroids: np.ndarray
     length: float
@@ -66,7 +73,8 @@ class _Router:
     least_rows: int
 
     def of(self, matrix: np.ndarray) -> np.ndarray:
-        nodes, away = self.graph.search(_directions(matrix), max(self.pruning.beam, self.least_rows))
+        beam = max(self.pruning.beam, self.least_rows)
+        nodes, away = self.graph.search(_directions(matrix), beam)
         near = away <= self.pruning.ratio * (away[:, :1] + _LEAST_DISTANCE)
         needed = self.own_rows[nodes].cumsum(axis=1) - self.own_rows[nodes] < self.least_rows
         return np.where(near | needed, self.numbers[nodes], -1)
@@ -107,7 +115,10 @@ class VectorIndex:
         numbers = np.flatnonzero(self.own_rows)
         graph = CentroidGraph.over(self.lists.centroids[numbers])
         router = _Router(graph, numbers, self.own_rows[numbers], pruning, k + 1)
-        routed = _with_lists(self._fitting(queries), router, "routed-queries")
+        # Given explicitly, because adaptive execution would size the tasks by bytes, not by work.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        asking = self._fitting(queries.repartition(tasks, "vec_id"))
+        routed = _with_lists(asking, router, "routed-queries")
         _, visits = _rows_per_list(routed, len(self.own_rows))
         parts, turns = -(-self.all_rows // block), -(-visits // block)
         # Of equal vectors, only the k + 1 with the smallest ids can be anyone's neighbours.
@@ -118,7 +129,7 @@ class VectorIndex:
             return pa.Table.from_batches(best_matches(asking, offered, k), BEST_SCHEMA)
 
         def matches(asking: DataFrame, lists: Column, floor: Column) -> DataFrame:
-            asking = asking.select("vec_id", "embedding", lists.alias("lists"), floor.alias("floor"))
+            asking = asking.withColumns({"lists": lists, "floor": floor})
             asked = _blocks(asking, own=("turn", turns), every=("part", parts))
             offered = _blocks(candidates.drop("copy"), own=("part", parts), every=("turn", turns))
             return asked.cogroup(offered).applyInArrow(rank_block, BEST)
@@ -135,13 +146,15 @@ class VectorIndex:
         held = first.select("query_id", F.array(F.struct("vec_id", "score")))
         return merged_ranking(better.union(held), k)
 
-    def recall(self, found: DataFrame, queries: DataFrame, k: int, sample_queries: int = 256) -> float:
-        """The share of true neighbours in `found`, for another sample of queries than `tune` takes."""
+    def recall(
+        self, found: DataFrame, queries: DataFrame, k: int, sample_queries: int = 256
+    ) -> float:
+        """The share of true neighbours in `found`, for another sample than `tune` takes."""
         sample = _sample(self._fitting(queries), sample_queries, seed=1)
         truth = exact_neighbours(self.stored.drop("lists"), sample, k)
         hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
-        share = F.avg(F.coalesce("hit", F.lit(0.0)))
-        return truth.join(hits, ["query_id", "vec_id"], "left").agg(F.coalesce(share, F.lit(1.0))).first()[0]
+        judged = truth.join(hits, ["query_id", "vec_id"], "left")
+        return judged.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
     def _fitting(self, queries: DataFrame) -> DataFrame:
         return _of_dimension(usable_vectors(queries), self.lists.centroids.shape[1] - 1)
