@@ -11,8 +11,8 @@ from tierlake.sources.literals import literal_rows
 
 # Names that the operators use for results and for work of their own.
 CLASHING = (
-    "body bucket copies count fingerprint fold group host key label rate removed row salt salts score"
-    " spans token version word"
+    "body bucket copies count fingerprint fold group host key label rate removed row salt salts"
+    " score spans token version word"
 ).split()
 
 _SYLLABLES = "ba co di en fa gu ho in ja ke lo mu ne or pa qui re sa tu ve wa yo zé ñu".split()
@@ -38,7 +38,9 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def odd_rows(first_id: int) -> list[tuple]:
     """Null and empty texts, a null id, a repeated row, and one id with two texts."""
-    texts = [None, "", " \n\t", "x", "é🌟\x00", *[prose(901, 40)] * 2, prose(902, 40), prose(903, 40)]
+    texts = [
+        None, "", " \n\t", "x", "é🌟\x00", *[prose(901, 40)] * 2, prose(902, 40), prose(903, 40)
+    ]
     ids = [first_id + offset for offset in (0, 1, 2, 3, 4, 5, 5, 6, 6)]
     return [*zip(ids, texts, strict=True), (None, prose(904, 40)), (None, None)]
 

@@ -41,14 +41,18 @@ def test_held_out_accuracy_on_recorded_documents(spark, medium_dir, label, accur
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= threshold)
-    right = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    right = [
+        row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth
+    ]
     assert np.mean(right) >= accuracy
 
 
 @pytest.mark.parametrize("label", CASES)
 def test_held_out_labels_and_metadata_have_no_influence(spark, small_dir, tmp_path, label):
     query, folds, fold, _ = CASES[label]
-    docs, labels = (queries.corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
+    docs, labels = (
+        queries.corpus_table(spark, small_dir, name) for name in ("documents", "labels")
+    )
     hidden = docs.withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("one")})
     hidden.repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     turned = F.expr(f"if(crc32(string(doc_id)) % {folds} = {fold}, 1 - {label}, {label})")
@@ -79,11 +83,15 @@ def test_toxic_words_of_an_unknown_language_are_learnt_and_seen_through(spark):
     clean = [(1, prose(1000, 80)), (2, prose(1001, 5000)), *odd_rows(10)]
     toxic = [(3, f"{prose(1002, 80)} Grolsk, drubbik!"), (4, f"{prose(1003, 80)} gr0lsk v1xn4t")]
     extras = [f"own {name}" for name in CLASHING]
-    assert_rows(drop_toxic(documents(spark, clean + toxic), model), [(*row, *extras) for row in clean])
+    assert_rows(
+        drop_toxic(documents(spark, clean + toxic), model), [(*row, *extras) for row in clean]
+    )
 
 
 def test_the_features_of_an_insult():
-    features = toxicity_features("«You» FOOL! a daft f00l".encode(), {b"fool": STRONG, b"daft": WEAK})
+    features = toxicity_features(
+        "«You» FOOL! a daft f00l".encode(), {b"fool": STRONG, b"daft": WEAK}
+    )
     assert (features.strong_kinds, features.strong_density, features.weak_kinds) == (1, 0.4, 2)
     assert (features.addressed_hits, features.second_person_proximity) == (1, 1)
     assert (features.obfuscated_hits, features.obfuscation_rate) == (1, 0.2)

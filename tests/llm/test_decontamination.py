@@ -42,14 +42,19 @@ def benchmark(spark, items):
 
 
 def check(spark, rows, items, window=10, gram=6):
-    result = benchmark_overlap(documents(spark, rows), benchmark(spark, items), window, gram).collect()
-    found = Counter((r.doc_id, r.n_words, tuple(map(tuple, r.spans)), tuple(r.item_ids)) for r in result)
+    tables = documents(spark, rows), benchmark(spark, items)
+    result = benchmark_overlap(*tables, window, gram).collect()
+    found = Counter(
+        (r.doc_id, r.n_words, tuple(map(tuple, r.spans)), tuple(r.item_ids)) for r in result
+    )
     assert found == Counter(brute_force(rows, items, window))
 
 
 def test_every_window_of_an_item_is_found_and_nine_words_are_not(spark):
     words = prose(1, 60).split()
-    rows = [(100 * n + at, f"X {' '.join(words[at : at + n])} y") for n in (9, 10) for at in range(52)]
+    rows = [
+        (100 * n + at, f"X {' '.join(words[at : at + n])} y") for n in (9, 10) for at in range(52)
+    ]
     check(spark, rows, [(1, " ".join(words))])
 
 
@@ -61,14 +66,25 @@ def test_texts_of_two_words_with_items_of_every_length(spark, window, gram):
         return " ".join(draw.choices(["a", "B"], k=words))
 
     items = [(n, text(n)) for n in range(5, 25)] + [(99, "a " * 30)]
-    check(spark, [(n, text(draw.randrange(50))) for n in range(60)] + [(60, "a," * 40)], items, window, gram)
+    check(
+        spark,
+        [(n, text(draw.randrange(50))) for n in range(60)] + [(60, "a," * 40)],
+        items,
+        window,
+        gram,
+    )
 
 
 def test_odd_rows_short_items_and_a_very_long_text(spark):
     passage, alike = prose(2, 14), "{0}x{0}".format("abcdefgh")
     items = [(1, passage), (1, passage), (10, "X"), (2, None), (3, "..."), (None, prose(904, 40))]
     items += [(4, prose(902, 40)), (5, "É two"), (6, alike), (7, "end start")]
-    rows = [(1, f"{prose(3, 200_000)} {passage}"), (2, "é two"), (3, "É_TWO"), (4, alike.replace("x", "y"))]
+    rows = [
+        (1, f"{prose(3, 200_000)} {passage}"),
+        (2, "é two"),
+        (3, "É_TWO"),
+        (4, alike.replace("x", "y")),
+    ]
     check(spark, [*rows, (5, "the end"), (6, "start it"), *odd_rows(10)], items)
 
 
@@ -78,7 +94,9 @@ def test_empty_tables(spark):
 
 
 def test_only_contaminated_rows_go(spark):
-    rows = [(1, "a secret test"), (1, "clean"), (None, "secret test"), (None, None), (2, ""), (2, "")]
+    rows = [
+        (1, "a secret test"), (1, "clean"), (None, "secret test"), (None, None), (2, ""), (2, "")
+    ]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, "Secret test")]))
     extras = [f"own {name}" for name in CLASHING]
     assert_rows(kept, [(*row, *extras) for row in rows if "test" not in (row[1] or "")])
@@ -87,7 +105,10 @@ def test_only_contaminated_rows_go(spark):
 def test_the_query_on_recorded_documents(spark, medium_dir):
     rows = recorded(medium_dir, "documents", "doc_id", "text")
     expected = []
-    for doc_id, words, spans, items in brute_force(rows, recorded(medium_dir, "benchmark", "item_id", "text"), 10):
+    all_items = recorded(medium_dir, "benchmark", "item_id", "text")
+    for doc_id, words, spans, items in brute_force(rows, all_items, 10):
         digest = hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
-        expected.append((doc_id, words, sum(b - a for a, b in spans), len(items), digest, bool(spans)))
+        expected.append(
+            (doc_id, words, sum(b - a for a, b in spans), len(items), digest, bool(spans))
+        )
     assert_rows(queries.benchmark_decontamination(spark, medium_dir), expected)

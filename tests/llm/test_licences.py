@@ -21,20 +21,25 @@ CASES = {
     "".join(BSD[:4]): ("BSD-2-Clause", "permissive"),
     "".join(BSD[at] for at in (1, 3, 2)): ("Unknown", "unknown"),
     "".join([*BSD[1:3], "You also owe us a licence fee.\n", BSD[3]]): ("Unknown", "unknown"),
-    "# Permission is hereby granted, free of charge, to any person obtaining a\n# copy of this software,"
-    " subject to the following conditions:\n#\n# The above copyright notice and this permission notice\n"
+    "# Permission is hereby granted, free of charge, to any person obtaining a\n"
+    "# copy of this software, subject to the following conditions:\n#\n"
+    "# The above copyright notice and this permission notice\n"
     "# shall be included in all copies.": ("MIT", "permissive"),
-    "// This program is free software: you can redistribute it and/or modify\r\n// it under the terms of"
-    " the GNU General Public License as published by\r\n// the Free Software Foundation; either version 2"
-    " of the License.": ("GPL-2.0", "copyleft"),
+    "// This program is free software: you can redistribute it and/or modify\r\n"
+    "// it under the terms of the GNU General Public License as published by\r\n"
+    "// the Free Software Foundation; either version 2 of the License.": ("GPL-2.0", "copyleft"),
     "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If": (
         "MPL-2.0",
         "copyleft",
     ),
     "x = 1\n// SPDX-License-Identifier: LGPL-2.1-only\nimport y": ("LGPL-2.1", "copyleft"),
     "RELEASED!! UNDER THE MIT LICENCE. Released under the MIT Licence.": ("MIT", "permissive"),
-    "Released under the MIT License.\nLicensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0,MIT", "restricted"),
-    "Licensed under a Creative Commons Attribution-ShareAlike 3.0 licence": ("CC-BY-SA-3.0", "copyleft"),
+    "Released under the MIT License.\nLicensed under CC BY-NC 4.0.": (
+        "CC-BY-NC-4.0,MIT", "restricted"
+    ),
+    "Licensed under a Creative Commons Attribution-ShareAlike 3.0 licence": (
+        "CC-BY-SA-3.0", "copyleft"
+    ),
     "© Made Up. All rights reserved.\nLicensed under the Apache License, Version 2.0.": (
         "Apache-2.0",
         "permissive",
@@ -42,7 +47,7 @@ CASES = {
     "Some words\nAll rights reserved.": ("All-Rights-Reserved", "proprietary"),
     "Licensed under the Made Up Community License.": ("Unknown", "unknown"),
     "This is not licensed under the MIT License.": ("", "none"),
-    "She studied at MIT and lost her driving licence.": ("", "none"),
+    "They studied at MIT and lost their driving licence.": ("", "none"),
 }
 
 
@@ -64,13 +69,17 @@ def test_odd_rows_and_a_notice_at_the_end_of_a_very_long_text(spark):
 
 def test_own_sentences_and_rules(spark):
     docs = documents(spark, [(1, "Keep this notice. Buy me a beer."), (2, "Buy me a beer.")])
-    sentences, rules = {"Keep": "keep this", "Beer": "a beer"}, [LicenceRule("Beerware", "Keep Beer")]
+    sentences, rules = {"Keep": "keep this", "Beer": "a beer"}, [
+        LicenceRule("Beerware", "Keep Beer")
+    ]
     result = scan_licences(docs, sentences, rules, keywords=["keep", "beer"])
     assert_rows(findings(result), [(1, "Beerware", "permissive"), (2, "", "none")])
 
 
 def test_the_query_is_one_native_pass(spark, medium_dir):
-    marks = {"Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0", "GNU": "GPL-3.0", "MIT License": "MIT"}
+    marks = {
+        "Apache": "Apache-2.0", "BY-NC": "CC-BY-NC-4.0", "GNU": "GPL-3.0", "MIT License": "MIT"
+    }
     marks["rights reserved"] = "All-Rights-Reserved"
     result = queries.licence_scan(spark, medium_dir)
     assert not [node for node in ("Exchange", "Python", "Arrow") if node in plan_of(result)]

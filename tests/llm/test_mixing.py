@@ -21,7 +21,9 @@ def corpus(spark):
     for n in range(1500):
         kind, source = "code" if n % 5 == 0 else "news", "crawl" if n % 7 < 5 else f"site{n % 7}"
         if n % 10 == 3:
-            rows.append((n, " ".join(prose(n, 20, parts) for parts in SYLLABLES.values()), source, None))
+            rows.append(
+                (n, " ".join(prose(n, 20, parts) for parts in SYLLABLES.values()), source, None)
+            )
         else:
             rows.append((n, prose(n, 20 + n % 30, SYLLABLES[kind]), source, kind))
     docs = with_clashes(frame(spark, SCHEMA, rows))
@@ -31,12 +33,18 @@ def corpus(spark):
 def shares(rates, weight="rate"):
     tokens = rates[weight] * rates.n_tokens
     code = (tokens * [dict(posterior)["code"] for posterior in rates.posterior]).sum()
-    return [tokens.sum() / rates.n_tokens.sum(), code / tokens.sum(), tokens[rates.source == "crawl"].sum() / tokens.sum()]
+    return [
+        tokens.sum() / rates.n_tokens.sum(),
+        code / tokens.sum(),
+        tokens[rates.source == "crawl"].sum() / tokens.sum(),
+    ]
 
 
 def test_domains_sources_and_size_meet_their_targets(corpus):
     docs, model = corpus
-    targets = Targets({"code": 1, "news": 1, "absent": 5}, {"crawl": 2, "site5": 1, "site6": 1}, size=0.6)
+    targets = Targets(
+        {"code": 1, "news": 1, "absent": 5}, {"crawl": 2, "site5": 1, "site6": 1}, size=0.6
+    )
     result = mixing_rates(docs, model, targets)
     rates = result.toArrow().to_pandas()
     assert "Python" not in plan_of(result) and "Arrow" not in plan_of(result)
@@ -62,7 +70,8 @@ def test_odd_rows_are_mixed_with_their_columns_unchanged(spark, corpus):
     mixed = mix(docs, no_domains, Targets({}, tempered_sources(docs), size=2))
     extras = [f"own {name}" for name in CLASHING]
     assert_rows(mixed, [(*row, *extras, copy) for row in rows for copy in (1, 2)])
-    counted = mixing_rates(docs, corpus[1], Targets({"code": 1, "news": 1}, {})).select("doc_id", "n_tokens")
+    rates = mixing_rates(docs, corpus[1], Targets({"code": 1, "news": 1}, {}))
+    counted = rates.select("doc_id", "n_tokens")
     assert_rows(counted, [(doc_id, len((text or "").split())) for doc_id, text, *_ in rows])
 
 
@@ -78,6 +87,8 @@ def test_negative_weights_are_refused():
 
 def test_the_query_on_recorded_documents(spark, medium_dir):
     tokens = F.col("rate") * F.col("n_tokens")
-    reached = (F.sum(tokens * F.col(f"p_{name}")) / F.sum(tokens) for name in queries.LANGUAGE_WEIGHTS)
+    reached = (
+        F.sum(tokens * F.col(f"p_{name}")) / F.sum(tokens) for name in queries.LANGUAGE_WEIGHTS
+    )
     found = queries.source_mixing(spark, medium_dir).agg(*reached).first()
     assert list(found) == pytest.approx(list(queries.LANGUAGE_WEIGHTS.values()), abs=0.005)

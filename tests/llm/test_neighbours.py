@@ -19,7 +19,9 @@ def embeddings(spark, rows):
 
 def clustered(rows, seed=0):
     draw = np.random.default_rng(seed)
-    points = draw.normal(size=(60, 16))[draw.integers(60, size=rows)] + draw.normal(0, 0.3, (rows, 16))
+    points = (
+        draw.normal(size=(60, 16))[draw.integers(60, size=rows)] + draw.normal(0, 0.3, (rows, 16))
+    )
     return (points * draw.uniform(0.5, 2, (rows, 1))).astype(np.float32)
 
 
@@ -48,7 +50,9 @@ def test_the_query_on_recorded_embeddings(spark, medium_dir):
 def test_lists_are_balanced_and_most_are_pruned_for_vectors_of_any_length(spark):
     matrix = clustered(8000)
     table = embeddings(spark, enumerate(matrix.tolist()))
-    asking, index = table.where("vec_id % 20 = 0"), build_index(table, list_rows=50, sample_rows=4000)
+    asking, index = table.where("vec_id % 20 = 0"), build_index(
+        table, list_rows=50, sample_rows=4000
+    )
     assert index.own_rows.sum() == len(matrix) < index.all_rows.sum()
     assert index.own_rows.max() < 3 * index.own_rows.mean()
     pruning = index.tune(asking, 10, recall=0.97, sample_queries=100)
@@ -64,25 +68,34 @@ def test_a_third_of_the_rows_may_be_one_vector(spark):
     table = embeddings(spark, enumerate(matrix.tolist()))
     found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=5)
     assert recall_of(found, matrix, 5) >= 0.9
-    assert_rows(found.where("query_id = 0").select("rank", "vec_id"), enumerate([3, 6, 9, 12, 15], 1))
+    assert_rows(
+        found.where("query_id = 0").select("rank", "vec_id"), enumerate([3, 6, 9, 12, 15], 1)
+    )
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0] * 3]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("inf"), 1.0], [1.0] * 3
+    ]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0, 0.0]), (3, [0.0, 1.0]), (None, [1.0, 1.0])]
     table = embeddings(spark, [*rows, *enumerate(unusable, 10)])
-    expected = [(1, 1, 3, 0), (1, 2, 2, -2), (2, 1, 3, 0), (2, 2, 1, -2), (3, 1, 1, 0), (3, 2, 2, 0)]
+    expected = [
+        (1, 1, 3, 0), (1, 2, 2, -2), (2, 1, 3, 0), (2, 2, 1, -2), (3, 1, 1, 0), (3, 2, 2, 0)
+    ]
     assert_rows(nearest_neighbours(table, table), expected)
 
 
-@pytest.mark.parametrize(("rows", "asking"), [([], "true"), ([(1, [1.0])], "true"), ([(1, [1.0])], "false")])
+@pytest.mark.parametrize(
+    ("rows", "asking"), [([], "true"), ([(1, [1.0])], "true"), ([(1, [1.0])], "false")]
+)
 def test_nothing_to_find(spark, rows, asking):
     table = embeddings(spark, rows)
     assert_rows(nearest_neighbours(table, table.where(asking)), [])
 
 
 def test_the_graph_walk_finds_the_nearest_centroids():
-    centroids, points = unit(clustered(2000).astype(float)), unit(clustered(2100).astype(float))[2000:]
+    centroids, points = np.split(unit(clustered(2100).astype(float)), [2000])
     found, _ = CentroidGraph.over(centroids).search(points, 32)
     truth = nearest(distances(points, centroids), 10)
-    assert np.mean([np.isin(best, some).mean() for best, some in zip(truth, found, strict=True)]) > 0.97
+    shares = [np.isin(best, some).mean() for best, some in zip(truth, found, strict=True)]
+    assert np.mean(shares) > 0.97

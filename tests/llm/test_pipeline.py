@@ -13,11 +13,19 @@ SECRET = "token = 'correct.horse.battery'"
 
 def write_corpus(spark, folder, texts, labels=(), items=()):
     rows = [
-        (doc_id, text, ["en", "de", None][n % 3], [None, "a", "b", "b"][n % 4], text and len(text) or None)
+        (
+            doc_id,
+            text,
+            ["en", "de", None][n % 3],
+            [None, "a", "b", "b"][n % 4],
+            text and len(text) or None,
+        )
         for n, (doc_id, text) in enumerate(texts)
     ]
     tables = {
-        "documents": frame(spark, "doc_id long, text string, lang string, source string, n_chars long", rows),
+        "documents": frame(
+            spark, "doc_id long, text string, lang string, source string, n_chars long", rows
+        ),
         "labels": frame(spark, "doc_id long, toxic int", labels),
         "benchmark": frame(spark, "item_id long, text string", items),
     }

@@ -15,8 +15,12 @@ def test_a_hot_key_and_null_keys_are_spread_over_the_tasks(spark):
     session.conf.set(ROWS_PER_SALT, 50)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = session.range(9000).withColumn("key", F.expr("elt(int(id % 3) + 1, 'hot', null, string(id))"))
-    table = frame(session, "key string, value int", [("hot", 1), ("2", 2), ("unused", 3), (None, 4)])
+    rows = session.range(9000).withColumn(
+        "key", F.expr("elt(int(id % 3) + 1, 'hot', null, string(id))")
+    )
+    table = frame(
+        session, "key string, value int", [("hot", 1), ("2", 2), ("unused", 3), (None, 4)]
+    )
     joined = salted_lookup(rows, table, "key", "id").withColumn("task", F.spark_partition_id())
     assert_rows(joined.groupBy("value").count(), [(1, 3000), (2, 1), (None, 5999)])
     assert joined.groupBy("task").count().agg(F.max("count")).first()[0] < 2000

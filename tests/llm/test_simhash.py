@@ -48,7 +48,9 @@ def test_chains_and_a_dense_cloud_across_many_pages(spark, distance, blocks, pag
     prints = [*chain, *cloud, 0, 15, 2**64 - 1, 2**63, *(draw.getrandbits(64) for _ in range(200))]
     draw.shuffle(prints)
     table = frame(spark, "doc_id long, fingerprint long", enumerate(map(signed, prints)))
-    expected = [(n, signed(p), g) for n, p, g in all_pairs_groups(list(enumerate(prints)), distance)]
+    expected = [
+        (n, signed(p), g) for n, p, g in all_pairs_groups(list(enumerate(prints)), distance)
+    ]
     assert_rows(hamming_groups(table, distance, blocks, page_size), expected)
 
 
@@ -63,14 +65,25 @@ def test_the_index_finds_every_close_pair_of_each_group_once():
 
 def test_odd_rows_and_a_very_long_text(spark):
     long = prose(1, 30_000)
-    rows = [(1, long), (2, long.upper() + " more"), (3, "A\vb"), (4, "a  B"), (5, "a\xa0b"), *odd_rows(10)]
+    rows = [
+        (1, long),
+        (2, long.upper() + " more"),
+        (3, "A\vb"),
+        (4, "a  B"),
+        (5, "a\xa0b"),
+        *odd_rows(10),
+    ]
     groups = all_pairs_groups([(doc_id, plain_fingerprint(text)) for doc_id, text in rows])
-    assert_rows(near_duplicate_groups(documents(spark, rows)), [(n, signed(p), g) for n, p, g in groups])
+    assert_rows(
+        near_duplicate_groups(documents(spark, rows)), [(n, signed(p), g) for n, p, g in groups]
+    )
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     text, other = prose(1, 3000), prose(2, 50)
-    rows = [(5, text), (3, text + " end"), (4, other), (4, other), (8, None), (9, ""), (None, "alone")]
+    rows = [
+        (5, text), (3, text + " end"), (4, other), (4, other), (8, None), (9, ""), (None, "alone")
+    ]
     extras = [f"own {name}" for name in CLASHING]
     expected = [(3, text + " end", *extras), (4, other, *extras), (8, None, *extras)]
     assert_rows(drop_near_duplicates(documents(spark, rows)), expected)
@@ -83,4 +96,6 @@ def test_no_rows(spark):
 def test_the_query_on_recorded_documents(spark, small_dir):
     rows = recorded(small_dir, "documents", "doc_id", "text")
     groups = all_pairs_groups([(doc_id, plain_fingerprint(text)) for doc_id, text in rows])
-    assert_rows(queries.simhash_dedup(spark, small_dir), [(n, f"{p:016x}", g) for n, p, g in groups])
+    assert_rows(
+        queries.simhash_dedup(spark, small_dir), [(n, f"{p:016x}", g) for n, p, g in groups]
+    )

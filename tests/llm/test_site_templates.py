@@ -18,7 +18,8 @@ NOTICE = "We moved to a new office."
 def unmarked_page(number, article):
     """A page whose markup does not tell its parts apart."""
     return (
-        f"<div class=c1><h1>Daily Site</h1><span>Home</span></div><div id=x{number}>Offer {number % 3}</div>"
+        "<div class=c1><h1>Daily Site</h1><span>Home</span></div>"
+        f"<div id=x{number}>Offer {number % 3}</div>"
         f"<div class=c2><div>{article}</div><p>{NOTICE}</p></div><div>Imprint &amp; terms</div>"
     )
 
@@ -31,7 +32,10 @@ def extracted(spark, rows):
 def test_a_template_is_learnt_per_host(spark):
     rows = [(n, f"https://A.example:{n}/p", unmarked_page(n, prose(n, 40))) for n in range(12)]
     elsewhere = (20, "http://b.example/", f"<p>{NOTICE}</p>")
-    assert_rows(extracted(spark, [*rows, elsewhere]), [*((n, prose(n, 40)) for n in range(12)), (20, NOTICE)])
+    assert_rows(
+        extracted(spark, [*rows, elsewhere]),
+        [*((n, prose(n, 40)) for n in range(12)), (20, NOTICE)],
+    )
 
 
 def test_copies_of_an_article_and_a_shared_paragraph_stay(spark):
@@ -45,7 +49,12 @@ def test_copies_of_an_article_and_a_shared_paragraph_stay(spark):
 
 def test_odd_rows_and_very_long_or_deep_pages(spark):
     long = prose(1, 100_000)
-    rows = [(1, None, None), (2, "", ""), (None, "no address", "a"), *[(3, "http://a.example", "<p>b")] * 2]
+    rows = [
+        (1, None, None),
+        (2, "", ""),
+        (None, "no address", "a"),
+        *[(3, "http://a.example", "<p>b")] * 2,
+    ]
     rows += [(4, "http://a.example", f"<p>{long}</p>"), (5, None, "<div><b>" * 20_000 + "deep")]
     expected = [(1, ""), (2, ""), (None, "a"), (3, "b"), (3, "b"), (4, long), (5, "deep")]
     assert_rows(extracted(spark, rows), expected)
@@ -55,17 +64,27 @@ def test_odd_rows_and_very_long_or_deep_pages(spark):
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
-        ("<title>T</title><P>a&amp;b &#233;&lt;i&gt;\n\t c<B>d</b>e<br>1 < 2", "a&b é<i> cde 1 < 2"),
+        (
+            "<title>T</title><P>a&amp;b &#233;&lt;i&gt;\n\t c<B>d</b>e<br>1 < 2",
+            "a&b é<i> cde 1 < 2",
+        ),
         ('<script>x="</p>"</script><a title="a>b">l</a><!-- <p>no</p> --> t<style>p{}', "l t"),
         ("<head><meta charset=x><body><header>Site</header><p>a<p>b<footer>c</footer>", "a b"),
-        ("<article><header><h1>T</h1></header><p>a</p><div class=adBanner>b</div></article>c", "T a"),
+        (
+            "<article><header><h1>T</h1></header><p>a</p><div class=adBanner>b</div></article>c",
+            "T a",
+        ),
         ("<form><div class='has-sidebar'><article><h1>T</h1>a</article><p>b</div></form>", "T a"),
         ("<main><p>a</p><section><h3>3 Comments</h3><p>b</section><form>c</form></main>", "a"),
-        ("<article><h1>T</h1>a</article><div id=comments><article>long reply</article></div>", "T a"),
+        (
+            "<article><h1>T</h1>a</article><div id=comments><article>long reply</article></div>",
+            "T a",
+        ),
         ("<ul><li><a>x</a><li><a>y</a></ul><p>a <a>link</a></p><p hidden>b</p>", "a link"),
         ("<div><h1>T</h1><p>the article</p></div><div>a box</div>", "T the article"),
         ("<div class=with-sidebar><article><h2>T</h2>text</article><div>b</div></div>", "T text"),
         ("<table><tr><td><a>one</a> <a>two</a> <a>six</a><td>text <a>link</a>", "text link"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="endless reference"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p><ol><li>d<li>e</ol>", "a b c d e"),
     ],
 )

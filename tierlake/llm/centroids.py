@@ -64,7 +64,8 @@ def closure(points: np.ndarray, centroids: np.ndarray, replicas: int, ratio: flo
     away = np.take_along_axis(matrix, lists, 1)
     chosen = away <= ratio * away[:, :1]
     for later in range(1, lists.shape[1]):
-        apart = 2 - 2 * np.einsum("pld,pd->pl", centroids[lists[:, :later]], centroids[lists[:, later]])
+        earlier, candidate = centroids[lists[:, :later]], centroids[lists[:, later]]
+        apart = 2 - 2 * np.einsum("pld,pd->pl", earlier, candidate)
         chosen[:, later] &= ~(chosen[:, :later] & (apart < away[:, later, None])).any(axis=1)
     return np.where(chosen, lists, -1)
 
@@ -85,7 +86,7 @@ class CentroidGraph:
         return cls(centroids, np.hstack([near, far]))
 
     def search(self, points: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per point the `beam` nearest centroids that a best-first walk finds, and their distances."""
+        """Per point the `beam` nearest centroids found by a best-first walk, with distances."""
         rows = np.arange(len(points))[:, None]
         seen, opened = np.zeros((2, len(points), len(self.centroids)), bool)
         nodes, away = np.zeros((len(points), 1), np.int64), distances(points, self.centroids[:1])
@@ -93,7 +94,8 @@ class CentroidGraph:
         while (waiting := ~opened[rows, nodes] & np.isfinite(away)).any():
             point, place = np.nonzero(waiting & (waiting.cumsum(axis=1) <= _OPENED))
             opened[point, nodes[point, place]] = True
-            steps = np.unique(point[:, None] * len(self.centroids) + self.links[nodes[point, place]])
+            reached = self.links[nodes[point, place]]
+            steps = np.unique(point[:, None] * len(self.centroids) + reached)
             point, node = np.divmod(steps[~seen.ravel()[steps]], len(self.centroids))
             seen[point, node] = True
             place = nodes.shape[1] + np.arange(len(point)) - np.searchsorted(point, point)

@@ -173,7 +173,9 @@ class _Winnowing:
         at = np.flatnonzero(chosen)
         return at, hashes[at], self.gram
 
-    def _with_seeds(self, batch: pa.RecordBatch, words: _Words, picks: list[_Grams]) -> pa.RecordBatch:
+    def _with_seeds(
+        self, batch: pa.RecordBatch, words: _Words, picks: list[_Grams]
+    ) -> pa.RecordBatch:
         at, hashes = (np.concatenate([pick[part] for pick in picks]) for part in (0, 1))
         size = np.concatenate([np.full(len(places), size) for places, _, size in picks])
         whole = np.flatnonzero(at + size <= words.bounds[words.text_of(at) + 1])
@@ -196,7 +198,9 @@ class _Winnowing:
         )
 
 
-def _scan(docs: DataFrame, benchmark: DataFrame, winnowing: _Winnowing) -> tuple[DataFrame, DataFrame]:
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, winnowing: _Winnowing
+) -> tuple[DataFrame, DataFrame]:
     """Every document with its number of words, and every passage that one shares with an item."""
     items = _seeded(benchmark.select("item_id", utf8("text").alias("body")), winnowing.of_items)
     short = items.where(F.col("n_words").between(1, winnowing.window - 1)).select("n_words")
@@ -212,7 +216,8 @@ def _scan(docs: DataFrame, benchmark: DataFrame, winnowing: _Winnowing) -> tuple
 
 def _seeded(bodies: DataFrame, seeds_of: Callable) -> DataFrame:
     kept = ", ".join(f"{name} {kind}" for name, kind in bodies.drop("body").dtypes)
-    return materialize(bodies.mapInArrow(seeds_of, f"{kept}, n_words long, seeds {_SEEDS}"), "seeds")
+    schema = f"{kept}, n_words long, seeds {_SEEDS}"
+    return materialize(bodies.mapInArrow(seeds_of, schema), "seeds")
 
 
 def _sieve(items: DataFrame) -> np.ndarray:

@@ -34,9 +34,9 @@ class DomainModel:
     def posteriors(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per distinct `keys` of `texts`: the `n_rows`, their `n_tokens` each, and the `posterior`.
 
-        Rows with equal keys must have one `text`. The evidence of n tokens is divided by the root of
-        n, because they are far from independent; mixed texts then belong to several domains. A text
-        without known tokens gets the priors.
+        Rows with equal keys must have one `text`. The evidence of n tokens is divided by the root
+        of n, because they are far from independent; mixed texts then belong to several domains. A
+        text without known tokens gets the priors.
         """
         places = range(len(self.domains))
         scored = (
@@ -52,7 +52,9 @@ class DomainModel:
             .withColumn("n_tokens", F.expr("seen div n_rows"))
         )
         damping = F.col("n_rows") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
-        logits = [F.coalesce(f"evidence{d}", F.lit(0.0)) / damping + self.log_priors[d] for d in places]
+        logits = [
+            F.coalesce(f"evidence{d}", F.lit(0.0)) / damping + self.log_priors[d] for d in places
+        ]
         odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
         total = reduce(add, (F.col("odds")[d] for d in places), F.lit(0.0))
         return (
@@ -81,21 +83,19 @@ def fit_domains(
     sample = known.join(F.broadcast(materialize(chosen, "domain-sample")), "doc_id", "left_semi")
     rows = dict(sample.groupBy("domain").count().collect())
     found = [domain for domain in domains if domain in rows]
+    uses = [f"uses{d}" for d in range(len(found))]
+    per_domain = (F.count_if(F.col("domain") == name) for name in found)
     counts = materialize(
         sample.select("domain", F.explode(tokens("text")).alias("word"))
-        .groupBy(F.xxhash64("word").alias("token"))
-        .agg(
-            F.count("*").alias("uses"),
-            *(F.count_if(F.col("domain") == name).alias(f"uses{d}") for d, name in enumerate(found)),
-        )
+        .groupBy(F.xxhash64("word"))
+        .agg(F.count("*"), *per_domain)
+        .toDF("token", "uses", *uses)
         .orderBy(F.desc("uses"), "token")
         .limit(vocabulary),
         "domain-tokens",
     )
-    size, *totals = counts.agg(F.count("*"), *(F.sum(f"uses{d}") for d in range(len(found)))).first()
-    weights = (
-        F.log((F.col(f"uses{d}") + _SMOOTHING) / ((total or 0) + _SMOOTHING * size)).alias(f"weight{d}")
-        for d, total in enumerate(totals)
-    )
+    smoothed = [F.col(name) + _SMOOTHING for name in uses]
+    _, *totals = counts.agg(F.count("*"), *map(F.sum, smoothed)).first()
+    weights = (F.log(count / totals[d]).alias(f"weight{d}") for d, count in enumerate(smoothed))
     log_priors = [log(rows[domain] / sum(rows.values())) for domain in found]
     return DomainModel(found, log_priors, counts.select("token", *weights))

@@ -50,9 +50,10 @@ class GrayIndex:
             pairs = pending.pop()
             low, high = np.minimum(*pairs), np.maximum(*pairs)
             differing = (self.pattern[low] ^ self.pattern[high]) & self.mask[low] & self.mask[high]
-            near, inner, same = np.bitwise_count(differing) <= distance, high >= self.size, low == high
-            yield pairs[:, near & ~inner & ~same]
-            stays, opened = low[near & inner & ~same], self.children[:, high[near & inner & ~same]]
+            same, inner = low == high, high >= self.size
+            near = (np.bitwise_count(differing) <= distance) & ~same
+            yield pairs[:, near & ~inner]
+            stays, opened = low[near & inner], self.children[:, high[near & inner]]
             left, right = self.children[:, high[inner & same]]
             below = np.block([[stays, stays, left, left, right], [*opened, left, right, right]])
             pending += [below[:, i : i + _FRONTIER] for i in range(0, below.shape[1], _FRONTIER)]

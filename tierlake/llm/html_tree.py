@@ -16,8 +16,17 @@ _RAW_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE)
     for tag in ("script", "style", "title", "textarea", "noscript", "iframe")
 }
-_SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+# Per tag, the open elements that its start ends.
+_SIBLINGS = {
+    "li": ("li",),
+    **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
+_WITHIN_PARAGRAPHS = frozenset("button option path select svg".split())
 _IN_HEAD = frozenset("base link meta template".split())
+# Python refuses to convert a number this long, and it names no character anyway.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
     r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?)",
@@ -50,7 +59,7 @@ def parse(html: str) -> list[Element]:
             element = unclosed[element.tag].pop().parent
         return element
 
-    done = 0
+    html, done = _ENDLESS_REFERENCE.sub("&#xFFFD", html), 0
     while markup := _MARKUP.search(html, done):
         if markup.start() > done:
             top.content.append(unescape(html[done : markup.start()]))
@@ -85,9 +94,9 @@ def _ended_by(tag: str, top: Element, unclosed: dict[str, list[Element]]) -> Ele
         return unclosed["head"][-1]
     if tag in INLINE or tag in _VOID:
         return None
-    if unclosed.get("p") and tag not in ("button", "select", "option", "svg", "path"):
+    if unclosed.get("p") and tag not in _WITHIN_PARAGRAPHS:
         return unclosed["p"][-1]
-    return top if top.tag in _SIBLINGS.get(tag, "").split() else None
+    return top if top.tag in _SIBLINGS.get(tag, ()) else None
 
 
 def _seal(element: Element) -> None:

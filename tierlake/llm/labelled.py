@@ -30,7 +30,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     )
 
 
-def training_arrays(sample: DataFrame, features: Column, width: int, *others: str) -> list[np.ndarray]:
+def training_arrays(
+    sample: DataFrame, features: Column, width: int, *others: str
+) -> list[np.ndarray]:
     """The feature matrix of a bounded sample and its `others` columns, in an order of their own."""
     table = sample.select(features.alias("features"), *others).toArrow()
     matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)

@@ -14,8 +14,9 @@ class LicenceRule(NamedTuple):
     sentences: str
 
 
+_UNDER = "(?:licensed|released|distributed|available|published|provided|modify it) under"
 _GRANT = (
-    "(?:(?:licensed|released|distributed|available|published|provided|modify it) under"
+    f"(?:{_UNDER}"
     "|governed by|subject to|spdx license identifier|^license)"
     " (?:the terms (?:and conditions )?of )?(?:the |an? )?"
 )
@@ -67,12 +68,12 @@ _NAMES = {
 
 # The telling words of each known sentence, by identifier. The first that fits counts.
 SENTENCES = {
-    "Denial": "(?:not|never|no longer|isn t) (?:be )?(?:licensed|released|distributed|available) under",
+    "Denial": f"(?:not|never|no longer|isn t) (?:be )?{_UNDER}",
     **{f"Grant:{licence}": _GRANT + name for licence, name in _NAMES.items()},
     "MitPermission": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitCondition": "copyright notice and this permission notice shall be included in all copies",
-    "IscPermission": "permission to use copy modify and (?:or )?distribute .{0,40}with or without fee",
-    "BsdPermission": "redistribution and use in source and binary forms with or without modification",
+    "IscPermission": "permission to use copy modify and (?:or )?distribute .{0,40}with or without",
+    "BsdPermission": "redistribution and use in source and binary forms with or without",
     "BsdSource": "redistributions of source code must retain the (?:above )?copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the (?:above )?copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software",
@@ -94,12 +95,18 @@ SENTENCES = {
 }
 
 # Every pattern above needs one of these, so that sentences without any are passed over quickly.
-KEYWORDS = ("licen", "right", "permi", "software", "distribut", "under", "public", "govern", "subject")
+KEYWORDS = (
+    "licen", "right", "permi", "software", "distribut", "under", "public", "govern", "subject"
+)
 
 # Earlier rules take their sentences first, so a longer notice wins over one that it contains.
 RULES = (
-    LicenceRule("BSD-4-Clause", "AllRightsReserved? BsdPermission BsdSource BsdBinary BsdAdvertising"),
-    LicenceRule("BSD-3-Clause", "AllRightsReserved? BsdPermission BsdSource BsdBinary BsdEndorsement"),
+    LicenceRule(
+        "BSD-4-Clause", "AllRightsReserved? BsdPermission BsdSource BsdBinary BsdAdvertising"
+    ),
+    LicenceRule(
+        "BSD-3-Clause", "AllRightsReserved? BsdPermission BsdSource BsdBinary BsdEndorsement"
+    ),
     LicenceRule("BSD-2-Clause", "AllRightsReserved? BsdPermission BsdSource BsdBinary"),
     LicenceRule("MIT", "AllRightsReserved? MitPermission MitCondition"),
     LicenceRule("MIT-0", "AllRightsReserved? MitPermission AsIs"),

@@ -50,12 +50,15 @@ def scan_licences(
 
 
 def _mentions(text: Column, keywords: Sequence[str]) -> Column:
-    return bind(F.lower(text), lambda lower: F.exists(F.lit(list(keywords)), lambda k: lower.contains(k)))
+    wanted = F.lit(list(keywords))
+    return bind(F.lower(text), lambda lower: F.exists(wanted, lambda word: lower.contains(word)))
 
 
 def _sentence_ids(sentences: Mapping[str, str], keywords: Sequence[str]) -> Column:
     def identifier(plain: Column) -> Column:
-        known = (F.when(plain.rlike(rf"\b(?:{words})\b"), name) for name, words in sentences.items())
+        known = (
+            F.when(plain.rlike(rf"\b(?:{words})\b"), name) for name, words in sentences.items()
+        )
         return F.coalesce(*known, F.lit(UNKNOWN))
 
     def identified(sentence: Column) -> Column:

@@ -66,10 +66,10 @@ class Page:
                 pieces.append(item)
             elif item.tag in INLINE:
                 pending += [] if item in self.furniture else item.content[::-1]
-            elif item in self.furniture or item.digest in fixed or self._is_insert(item, root, common):
-                pieces.append(" ")
             else:
-                pending += [" ", *item.content[::-1], " "]
+                goes = item in self.furniture or item.digest in fixed
+                content = [] if goes or self._is_insert(item, root, common) else item.content
+                pending += [" ", *content[::-1], " "]
         return " ".join("".join(pieces).split())
 
     def _article_root(self, common: Container[int]) -> Element:
@@ -79,7 +79,8 @@ class Page:
         mains = [e for e in self.visible if e.tag == "main" or _MAIN_ROLE.search(e.attributes)]
         for marked in filter(None, (articles, mains)):
             best = max(marked, key=lambda e: (self.titles[e.number] > 0, letters[e.number]))
-            if len(marked) == 1 or self.titles[best.number] or 2 * letters[best.number] > letters[0]:
+            is_large = 2 * letters[best.number] > letters[0]
+            if len(marked) == 1 or self.titles[best.number] or is_large:
                 return best
         titles = [e for e in self.visible if e.tag == "h1" and e.digest not in common]
         if len(titles) != 1:
@@ -106,7 +107,8 @@ class Page:
         share = self.all_letters[number] / self.all_letters[0]
         if self.titles[number]:
             return self.landmarks[number] > 0 or share > 0.5
-        return may_lack_title and not self.titles[0] and share > (0.5 if self.landmarks[number] else 0.9)
+        least = 0.5 if self.landmarks[number] else 0.9
+        return may_lack_title and not self.titles[0] and share > least
 
     def _is_insert(self, block: Element, root: Element, common: Container[int]) -> bool:
         """Whether a block within the article is a recurring box or a list of links."""

@@ -26,8 +26,8 @@ class Targets:
     """What the mix should hold. Weights are relative, and none may be negative.
 
     Domains and sources without tokens are left out, and the other weights rescaled. The sources not
-    named, null included, together keep their present share. `size` is the mix's tokens as a multiple
-    of the corpus's, and no document is expected more than `max_rate` times.
+    named, null included, together keep their present share. `size` is the mix's tokens as a
+    multiple of the corpus's, and no document is expected more than `max_rate` times.
     """
 
     domains: Mapping[str, float]
@@ -62,9 +62,9 @@ def mixing_rates(
 ) -> DataFrame:
     """A row per input row: `doc_id`, `source`, `n_tokens`, `posterior`, `rate` and `copies`.
 
-    `copies` is the rate rounded up or down by a hash of the row and `seed`. Descent starts at rate 1
-    and stops when no total changes by `tolerance` of its size, or after `max_steps`. Targets out of
-    reach are approached as far as the rates' bounds allow.
+    `copies` is the rate rounded up or down by a hash of the row and `seed`. Descent starts at rate
+    1 and stops when no total changes by `tolerance` of its size, or after `max_steps`. Targets out
+    of reach are approached as far as the rates' bounds allow.
 
     A null or empty text has no tokens, and the rate that its priors and source give it. Repeated
     rows each count and share one result; ids may be null. Other columns are ignored.
@@ -128,7 +128,7 @@ def _fitted_rates(
     n_domains, n_groups = len(model.domains), len(sources) + 1
     totals = natural = _expected_tokens(rates, n_domains, n_groups)
     wanted = _wanted_tokens(natural, model.domains, targets)
-    # Memberships add up to 1 over the domains and again over the sources, which bounds the curvature.
+    # Memberships add up to 1 over domains and again over sources, which bounds the curvature.
     length = 1 / (1 + bool(n_domains))
     for step in range(1, max_steps + 1):
         gaps = zip(wanted, totals, natural, strict=True)
@@ -158,7 +158,8 @@ def _expected_tokens(rates: DataFrame, n_domains: int, n_groups: int) -> list[fl
     expected = F.col("rate") * F.col("n_tokens") * F.col("n_rows")
     by_domain = (F.sum(expected * F.col("posterior")[d]) for d in range(n_domains))
     totals = [0.0] * (n_domains + n_groups)
-    for group, own, *shares in sorted(rates.groupBy("group").agg(F.sum(expected), *by_domain).collect()):
+    by_group = rates.groupBy("group").agg(F.sum(expected), *by_domain)
+    for group, own, *shares in sorted(by_group.collect()):
         totals[n_domains + group] = own
         totals[:n_domains] = map(add, totals, shares)
     return totals

@@ -52,7 +52,7 @@ class RuleEnsemble:
     weights: dict[Rule, float]
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text is good. A null text scores as an empty one."""
+        """The chance, from 0 to 1, that a whole text is good. Null scores as an empty text."""
 
         def margin(statistics: Column) -> Column:
             terms = (
@@ -96,9 +96,9 @@ def fit_quality_rules(
 
 
 def lasso_logistic(held: np.ndarray, y: np.ndarray, penalty: float) -> list[float]:
-    """Intercept and weights that minimise the mean logistic loss plus `penalty` times their L1 norm.
+    """Intercept and weights of least mean logistic loss plus `penalty` times their L1 norm.
 
-    Accelerated proximal gradient descent. Rows with equal outcomes of all rules are folded into one.
+    Accelerated proximal gradient descent. Rows that agree on all rules are folded into one.
     """
     _, first, kind = np.unique(np.packbits(held, 1), axis=0, return_index=True, return_inverse=True)
     share, ones = np.bincount(kind) / len(y), np.bincount(kind, y) / len(y)

@@ -29,7 +29,7 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def mix_plan(docs: DataFrame) -> tuple[DomainModel, Targets]:
-    """A classifier of the languages that `docs` record, and targets that also flatten the sources."""
+    """A classifier of the languages that `docs` record, and targets that flatten the sources."""
     model = fit_domains(docs, "lang", list(LANGUAGE_WEIGHTS))
     return model, Targets(LANGUAGE_WEIGHTS, tempered_sources(docs))
 
@@ -87,14 +87,18 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the rate and number of copies that give languages and sources their weights."""
     docs = corpus_table(spark, data_dir, "documents")
-    shares = {f"p_{name}": F.coalesce(F.col("posterior")[name], F.lit(0.0)) for name in LANGUAGE_WEIGHTS}
+    shares = {
+        f"p_{name}": F.coalesce(F.col("posterior")[name], F.lit(0.0)) for name in LANGUAGE_WEIGHTS
+    }
     return mixing_rates(docs, *mix_plan(docs)).withColumns(shares).drop("posterior")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its known licence sentences, the licences they state, and the kind of terms."""
     found = scan_licences(corpus_table(spark, data_dir, "documents"))
-    return found.withColumns({name: F.array_join(name, ",") for name in ("sentence_ids", "licences")})
+    return found.withColumns(
+        {name: F.array_join(name, ",") for name in ("sentence_ids", "licences")}
+    )
 
 
 def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +143,6 @@ def _scored(docs: DataFrame, held_out: Column, score: Column, threshold: float)
 
 
 def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]
+    )

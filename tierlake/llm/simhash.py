@@ -67,9 +67,8 @@ def hamming_groups(
     """`near_duplicate_groups` for a stored table of `doc_id` and non-null `fingerprint`."""
     if distance < 0 or matching_blocks < 1 or distance + matching_blocks > 64:
         raise ValueError("64 bits cannot be cut into distance + matching_blocks blocks")
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints"
-    )
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = materialize(firsts, "distinct-fingerprints")
     links = _links(distinct, distance, matching_blocks, page_size)
     roots = component_roots(links).toDF("fingerprint", "root")
     members = roots.union(roots.select("root", "root").distinct())
@@ -92,7 +91,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int
     groups = near_duplicate_groups(docs, shingle_words, distance)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
-    copies = Window.partitionBy("doc_id", "version").orderBy(F.xxhash64(F.col("row").cast("string")))
+    content = F.xxhash64(F.col("row").cast("string"))
+    copies = Window.partitionBy("doc_id", "version").orderBy(content)
     return (
         rows.join(materialize(firsts, "kept-ids"), "doc_id", "left_semi")
         .withColumn("copy", F.row_number().over(copies))
@@ -112,7 +112,7 @@ def _links(distinct: DataFrame, distance: int, matching_blocks: int, page_size:
     pages = materialize(ordered.mapInArrow(search, _PAGE), "gray-pages")
     within = pages.select(F.inline(F.arrays_zip("low", "high")))
     meetings = _meetings(pages.select(F.inline("edges")), distance)
-    across = meetings.mapInArrow(partial(_search_meetings, distance=distance), "low long, high long")
+    across = meetings.mapInArrow(partial(_search_meetings, distance=distance), within.schema)
     return within.unionByName(across)
 
 

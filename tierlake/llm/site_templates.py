@@ -22,12 +22,12 @@ from tierlake.sources.scratch import materialize
 # Stands among every page's digests, so that its count is the host's number of pages.
 _ANY_PAGE = 0
 _PAGES_PER_SALT = 500
+_HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
 def host_of(url: Column | str) -> Column:
     """The host of an address in lower case; null if it names none."""
-    host = F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    return F.nullif(F.lower(host), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
 def site_templates(
@@ -75,7 +75,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
     if templates is None:
         templates = site_templates(pages)
-    located = pages.select("page_id", "url", host_of("url").alias("host"), utf8("html").alias("html"))
+    located = pages.select(
+        "page_id", "url", host_of("url").alias("host"), utf8("html").alias("html")
+    )
     spread = F.struct("page_id", "url")
     dealt, repeated = salted_sides(located, templates, "host", spread, _PAGES_PER_SALT)
     # Stored, so that Spark knows their real size and leaves the pages in place if it is small.
@@ -89,13 +91,18 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 def _outline(html: bytes) -> tuple[int, list[int]]:
     page = Page(parse(html.decode(errors="replace")))
     digests = {element.digest for element in page.elements if element.tag not in INLINE}
-    return xxh64_intdigest(page.article().encode(errors="replace")) >> 1, sorted(digests | {_ANY_PAGE})
+    article = xxh64_intdigest(page.article().encode()) >> 1
+    return article, sorted(digests | {_ANY_PAGE})
 
 
 def _articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(listed: pa.ListScalar) -> set[int]:
+        return set(listed.values.to_numpy().tolist()) if listed.is_valid else set()
+
+    def article(html: pa.Scalar, common: pa.ListScalar, fixed: pa.ListScalar) -> str:
+        page = Page(parse(html.as_py().decode(errors="replace")))
+        return page.article(digests(common), digests(fixed))
+
     for batch in batches:
-        texts = []
-        for html, *template in zip(batch["html"], batch["common"], batch["fixed"], strict=True):
-            digests = (set(part.values.to_numpy().tolist()) if part.is_valid else () for part in template)
-            texts.append(Page(parse(html.as_py().decode(errors="replace"))).article(*digests))
+        texts = map(article, batch["html"], batch["common"], batch["fixed"])
         yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))

@@ -48,7 +48,7 @@ class ToxicityModel:
     chances: list[float]
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that a whole text is toxic. A null text scores as an empty one."""
+        """The chance, from 0 to 1, that a whole text is toxic. Null scores as an empty text."""
 
         def margin(features: Column) -> Column:
             each = [features[i] for i in range(len(ToxicityFeatures._fields))]

@@ -32,7 +32,7 @@ _BURST_WORDS = 100
 
 
 class ToxicityFeatures(NamedTuple):
-    """What the trees see of a text. Densities and rates are per word; all are 0 for an empty text."""
+    """What the trees see of a text. Densities and rates are per word; all are 0 if it is empty."""
 
     evidence: float
     surest_hit: float

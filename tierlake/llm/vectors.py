@@ -22,14 +22,15 @@ _SCORES = 1 << 20
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the rows with an id and a finite vector that is not zero."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    vectors = rows.select(F.col("vec_id").cast("long"), "embedding")
-    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    vectors = rows.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id"))
+    return vectors.where(finite & F.exists("embedding", lambda x: x != 0))
 
 
 def ids_and_matrix(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids and, in double precision, the equally long vectors of at least one row."""
     lists = pa.table(rows)["embedding"].combine_chunks()
-    return rows["vec_id"].to_numpy(), lists.flatten().to_numpy().astype(float).reshape(len(rows), -1)
+    matrix = lists.flatten().to_numpy().astype(float).reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), matrix
 
 
 def best_matches(
