@@ -34,7 +34,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that hold ten consecutive words of a benchmark item, or a whole shorter item."""
+    """Drop the rows that hold ten consecutive words of a benchmark item, or all of a short one."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
@@ -42,7 +42,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep every row, with its secrets blanked out and `n_chars` following any change."""
     before = docs.select(F.struct("*").alias("row"), "text")
     after = redact_secrets(before, fit_randomness(labelled_strings(docs)))
-    n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text")).otherwise(F.col("row.n_chars"))
+    is_changed = F.col("text") != F.col("row.text")
+    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return after.select(row.alias("row")).select("row.*")
 
