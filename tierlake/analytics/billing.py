@@ -51,6 +51,10 @@ def billed_against_list(
     the discount on annual plans.
     """
     months = _months_of_cycle(cycle_months)
+    # Decimals add up exactly. An amount too large for them is added as a double, not dropped.
+    exact = F.col("billing_amount").try_cast("decimal(26,10)")
+    huge = F.when(exact.isNull(), F.col("billing_amount"))
+    billed = F.zeroifnull(F.sum(exact)).cast("double") + F.zeroifnull(F.sum(huge))
     return (
         latest_per_key(events.where(F.isnotnull(USER)), [USER], BILLING_HISTORY.recency(events))
         .where(months.isNotNull() & F.isnotnull("billing_amount"))
@@ -58,7 +62,7 @@ def billed_against_list(
         .agg(
             F.count("*").alias("users"),
             money(F.count("*") * price_of(TIER, prices)).alias("list_mrr"),
-            (F.sum("billing_amount").cast("double") / months).alias("billed_mrr"),
+            (billed / months).alias("billed_mrr"),
         )
         .withColumn("mrr_gap", F.col("billed_mrr") - F.col("list_mrr"))
     )

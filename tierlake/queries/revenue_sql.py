@@ -150,7 +150,7 @@ WITH latest AS (
     QUALIFY row_number() OVER (PARTITION BY user_id
         ORDER BY transaction_date DESC, landed_at DESC, file_name DESC, line_no DESC) = 1)
 SELECT subscription_tier, billing_cycle, count(*) AS users, sum({sql.price()})::DOUBLE AS list_mrr,
-       sum(try_cast(doc ->> '$.billing.amount' AS DOUBLE))
+       sum(try_cast(doc ->> '$.billing.amount' AS DECIMAL(38, 10)))
            / if(billing_cycle = 'annual', 12, 1) AS billed_mrr,
        billed_mrr - list_mrr AS mrr_gap
 FROM latest
