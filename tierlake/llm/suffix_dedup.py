@@ -32,6 +32,7 @@ _PIECES_PER_LOAD = 32
 _BUCKETS_PER_LOAD = 2
 # Runs of an oversized bucket that are taken apart at a time.
 _RUNS_PER_SPLIT = 1 << 12
+_SLICE_BYTES = 1 << 22
 _KEY = ["doc_id", "version"]
 
 
@@ -148,17 +149,21 @@ def _parcels(bodies: DataFrame, buckets: _Buckets, packing: Packing, fan_out: in
     while strides[0] * fan_out < buckets.count:
         strides.insert(0, strides[0] * fan_out)
     parcels = bodies.mapInArrow(partial(buckets.deal, packing=packing, stride=strides[0]), PARCELS)
+    # Salted by the task that read the text, which stays the same if a lost task runs again.
+    parcels = parcels.withColumn("salt", F.spark_partition_id())
     for coarse, fine in pairwise(strides):
-        load = F.pmod(F.xxhash64("places"), F.lit(max(1, coarse // _BUCKETS_PER_LOAD)))
-        loads = parcels.withColumn("load", load).groupBy("destination", "load")
-        parcels = loads.applyInArrow(_redealer(packing, fine), PARCELS)
+        salted = parcels.withColumn("salt", F.col("salt") % max(1, coarse // _BUCKETS_PER_LOAD))
+        loads = salted.groupBy("destination", "salt")
+        parcels = loads.applyInArrow(_redealer(packing, fine), f"{PARCELS}, salt int")
     return parcels
 
 
 def _redealer(packing: Packing, stride: int) -> Callable[[Batches], Batches]:
     def redeal(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in map(packing.unpack, parcels):
-            yield packing.pack(runs.settled(), runs.addresses // stride)
+        for load in slices_of_bytes(parcels, "content", _SLICE_BYTES):
+            runs = packing.unpack(load).settled()
+            finer = packing.pack(runs, runs.addresses // stride)
+            yield finer.append_column("salt", pa.repeat(load["salt"][0], len(finer)))
 
     return redeal
 
@@ -184,7 +189,7 @@ def _spans(places: np.ndarray, depth: int) -> pa.RecordBatch:
 
 def _compressed(batches: Iterable[pa.RecordBatch]) -> Batches:
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in slices_of_bytes(batches, "body", 1 << 22):
+    for batch in slices_of_bytes(batches, "body", _SLICE_BYTES):
         bodies = batch["body"].to_pylist()
         sizes = pa.array(map(len, bodies), "int64")
         packed = pa.array(map(compress, bodies), "binary")
