@@ -15,9 +15,10 @@ _FURNITURE_TAGS = frozenset(
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs"
-    " complementary consent contentinfo cookie cookies dialog footer gdpr masthead menu menubar"
-    " modal nav navbar navigation newsletter notice pagination popup promo related share sharing"
-    " sidebar social sponsor sponsored subscribe toolbar".split()
+    " complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr login"
+    " masthead menu menubar modal nav navbar navigation newsletter notice pagination popup promo"
+    " recommended related share sharing side sidebar signup social sponsor sponsored subscribe"
+    " toolbar topbar widget".split()
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
