@@ -13,7 +13,7 @@ from tierlake.functions.json_text import (
     json_member,
     json_number,
     json_text,
-    with_members,
+    with_values,
 )
 from tierlake.functions.pricing import LIST_PRICES, Prices, money, price_of
 from tierlake.operators.latest import latest_per_key
@@ -119,7 +119,7 @@ def wrong_amounts(
         .when(beyond(-1), "underbilled")
     )
     return (
-        with_members(lines, "sent", LINE)
+        with_values(lines, "sent", LINE, [USER, TIER, "billing", "seats", "addons", "discount"])
         .where(json_kind(sent["billing"]) == "object")
         # A generator, so that the filter on the finding does not read the terms again for each use.
         .select(FILE, LINE_NO, F.inline(F.array(F.struct(*(v.alias(k) for k, v in terms.items())))))

@@ -31,7 +31,7 @@ _MAYBE_RESPELT = r'\A(?:[\[{"]|0\z|-?[0-9]++\.)'
 def with_texts(rows: DataFrame, name: str, line: str, fields: Sequence[str]) -> DataFrame:
     """Add a struct of the `json_text` of some `fields`; null unless `line` is exactly one object.
 
-    Cheaper than `with_members`: a line is tagged only if one of these fields may hold a fraction.
+    Cheaper than `with_values`: a line is tagged only if one of these fields may hold a fraction.
     """
 
     def as_sent(parsed: Column) -> Column:
@@ -44,13 +44,20 @@ def with_texts(rows: DataFrame, name: str, line: str, fields: Sequence[str]) ->
         )
         return F.struct(*texts)
 
-    schema = StructType([StructField(field, StringType()) for field in fields])
-    return rows.withColumn(name, _whole_object(F.col(line), schema, as_sent))
+    return rows.withColumn(name, _whole_object(line, F.col(line), _text_fields(fields), as_sent))
+
+
+def with_values(rows: DataFrame, name: str, line: str, fields: Sequence[str]) -> DataFrame:
+    """Add a struct of the values of some `fields`; null unless `line` is exactly one object."""
+    tagged, plain = _text_fields([f":{field}" for field in fields]), _text_fields(fields)
+    return rows.withColumn(
+        name, _whole_object(line, _tagged(line), tagged, lambda v: v.cast(plain))
+    )
 
 
 def with_members(rows: DataFrame, name: str, line: str) -> DataFrame:
     """Add a map of all fields to their values; null unless `line` is exactly one object."""
-    return rows.withColumn(name, _whole_object(_tagged(line), _MEMBERS, _by_plain_name))
+    return rows.withColumn(name, _whole_object(line, _tagged(line), _MEMBERS, _by_plain_name))
 
 
 def json_value(source: Column) -> Column:
@@ -66,8 +73,8 @@ def json_kind(value: Column) -> Column:
 
 def json_member(value: Column, name: str) -> Column:
     """The value of one field of an object; null for other kinds."""
-    field = StructType().add(f":{name}", "string")
-    return F.from_json(F.when(value.startswith("{"), value), field)[f":{name}"]
+    parsed = F.from_json(F.when(value.startswith("{"), value), _text_fields([f":{name}"]))
+    return parsed[f":{name}"]
 
 
 def json_members(value: Column) -> Column:
@@ -82,7 +89,7 @@ def json_items(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A number as it was spelt; null for other kinds."""
-    return F.when(json_kind(value) == "number", F.substring_index(value, ":", 1))
+    return _once(value, lambda v: F.when(_is_number(v), F.substring_index(v, ":", 1)))
 
 
 def json_text(value: Column) -> Column:
@@ -109,15 +116,21 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
 
 
-def _whole_object(line: Column, fields: DataType, use: Callable[[Column], Column]) -> Column:
-    """`use` of the line read as `fields`, if the line is one object and nothing else.
+def _text_fields(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _whole_object(
+    line: str, source: Column, fields: DataType, use: Callable[[Column], Column]
+) -> Column:
+    """`use` of the line's `source`, tagged or not, read as `fields`, if it is just one object.
 
     `from_json` stops after the first value and ignores whatever follows it. The line is therefore
     parsed as the first of two items in a wrapper, which ends with the line's own hash. No line can
     hold that, so the second item and the end are in place only if the line is one whole value.
     """
     seal = F.xxhash64(line)
-    wrapped = F.concat(F.lit('{"line":['), line, F.lit(',null],"end":'), seal, F.lit("}"))
+    wrapped = F.concat(F.lit('{"line":['), source, F.lit(',null],"end":'), seal, F.lit("}"))
     wrapper = StructType().add("line", ArrayType(fields)).add("end", "long").add("error", "string")
 
     def unwrap(parsed: Column) -> Column:
@@ -143,6 +156,10 @@ def _by_plain_name(members: Column) -> Column:
     return F.map_from_entries(plain)
 
 
+def _is_number(value: Column) -> Column:
+    return value.endswith(":") & ~value.startswith(":")
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 

@@ -16,6 +16,7 @@ from tierlake.functions.json_text import (
     json_value,
     with_members,
     with_texts,
+    with_values,
 )
 from tierlake.functions.text import is_blank
 from tierlake.schema import (
@@ -116,7 +117,8 @@ def parse_whole_events(lines: DataFrame, schema: StructType) -> DataFrame:
     }
     further = F.map_filter(sent, lambda name, value: ~name.isin(*EVENT_COLUMNS) & value.isNotNull())
     exact = F.transform_values(further, lambda _, value: json_source(value))
-    return _judged_by_members(lines, typed | {SENT: exact})
+    parsed = with_members(lines.where(~is_blank(LINE)), "_sent", LINE)
+    return _judged_by_values(parsed, typed | {SENT: exact})
 
 
 def sent_value(name: str) -> Column:
@@ -137,7 +139,9 @@ def good_events(lines: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
 def billed_events(lines: DataFrame) -> DataFrame:
     """`good_events` with their `channel`, `billing_cycle` and, if a number, `billing_amount`."""
     sent = F.col("_sent")
-    return good_only(_judged_by_members(lines, billing_columns(sent["channel"], sent["billing"])))
+    fields = [*EVENT_COLUMNS, "channel", "billing"]
+    parsed = with_values(lines.where(~is_blank(LINE)), "_sent", LINE, fields)
+    return good_only(_judged_by_values(parsed, billing_columns(sent["channel"], sent["billing"])))
 
 
 def billing_columns(channel: Column, billing: Column) -> dict[str, Column]:
@@ -156,9 +160,9 @@ def top_level_fields(lines: DataFrame) -> DataFrame:
     return members.select(*others, F.explode("_sent").alias("field_name", "value"))
 
 
-def _judged_by_members(lines: DataFrame, further: Mapping[str, Column]) -> DataFrame:
+def _judged_by_values(parsed: DataFrame, further: Mapping[str, Column]) -> DataFrame:
     texts = {name: json_text(F.col("_sent")[name]) for name in EVENT_COLUMNS}
-    return _judged(with_members(lines.where(~is_blank(LINE)), "_sent", LINE), texts | further)
+    return _judged(parsed, texts | further)
 
 
 def _judged(parsed: DataFrame, values: Mapping[str, Column]) -> DataFrame:
