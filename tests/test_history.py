@@ -19,7 +19,12 @@ from tests.support import (
     store,
 )
 from tierlake import TIER_HISTORY, Dimension, Table, read_table, refresh_history
-from tierlake.plans.history import backfill_history, repair_history, stage_refresh
+from tierlake.plans.history import (
+    backfill_history,
+    repair_history,
+    splice_late_events,
+    stage_refresh,
+)
 from tierlake.quality.history import history_faults, repaired_history
 from tierlake.sources.dataset import Dataset
 
@@ -222,3 +227,17 @@ def test_a_stopped_repair_quarantines_each_row_once(spark, lake, path, monkeypat
     repair_history(spark, lake.silver, path)
     assert_rows(read_table(spark, path), unplaceable)
     assert_rows(read_table(spark, lake.silver), [("1", "Basic", JAN, True, None)])
+
+
+def test_a_repair_and_a_splice_keep_the_carried_columns(spark, lake, path):
+    schema = f"{EVENT}, channel string"
+    first, late, last = ("1", "Basic", JAN, "web"), ("1", "Ultra", FEB, "shop"), (
+        "1", "Pro", MAR, "app"
+    )
+    for events in ([first], [late, last]):
+        refresh(spark, lake, events, schema=schema)
+    columns = "user_id", "subscription_tier", "transaction_date", "channel"
+    repair_history(spark, lake.silver, path)
+    assert_rows(read_table(spark, lake.silver).select(*columns), [first, last])
+    splice_late_events(spark, lake.bronze, lake.silver)
+    assert_rows(read_table(spark, lake.silver).select(*columns), [first, late, last])

@@ -209,6 +209,14 @@ def test_a_value_that_misfits_the_learnt_type_spoils_neither_its_event_nor_itsel
     ]
 
 
+def test_a_field_that_gets_its_type_late_leaves_older_rows_readable(spark, lake):
+    for number, (seats, evolve) in enumerate([(None, True), ("many", False), (3, True)]):
+        land(lake.landing, f"{number}.json", {"seats": seats})
+        ingest(spark, lake.landing, lake.bronze, evolve=evolve)
+    bronze = read_table(spark, lake.bronze).select("seats", F.col("sent_fields")["seats"])
+    assert_rows(bronze, [(None, None), (None, '"many"'), (3, "3")])
+
+
 def test_no_line_changes_what_another_one_reads(plain, tmp_path):
     sent = ["5", "9007199254740993", "2.50", '{"a":1}', '{"b":[true]}']
     lines = (f'{{"channel": {value}, "billing": {{"cycle": {value}}}}}' for value in sent)

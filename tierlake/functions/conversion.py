@@ -15,7 +15,8 @@ def exact_column(name: str) -> Column:
 def conform(written: StructType, wanted: StructType, within: Column | None = None) -> list[Column]:
     """Columns that give rows of the `written` schema the `wanted` one; new fields are null.
 
-    With `within`, they are taken from that struct rather than from the row.
+    So is text that was stored before its field had a type, and does not fit that. With `within`,
+    the fields are taken from that struct rather than from the row.
     """
     columns = []
     for field in wanted:
@@ -27,5 +28,5 @@ def conform(written: StructType, wanted: StructType, within: Column | None = Non
                 # A cast from a variant matches nested fields by name, a plain cast by position.
                 nested = isinstance(kind, _NESTED)
                 value = F.to_variant_object(value) if nested else value.cast("variant")
-        columns.append(value.cast(field.dataType).alias(field.name))
+        columns.append(value.try_cast(field.dataType).alias(field.name))
     return columns

@@ -13,6 +13,7 @@ from tierlake.analytics.timeline import TIER_HISTORY
 from tierlake.functions.conversion import conform, exact_column
 from tierlake.operators.scd2 import (
     ACTION,
+    LAST_SEEN,
     OTHERS,
     UNCHANGED,
     Dimension,
@@ -23,8 +24,9 @@ from tierlake.operators.scd2 import (
     pending_changes,
     with_action,
 )
+from tierlake.operators.sets import union_feeds
 from tierlake.quality.history import repaired_history, spliced_history, unplaceable_versions
-from tierlake.schema import ACTIVE, CORRUPT, END
+from tierlake.schema import ACTIVE, CORRUPT, END, EVENT_COLUMNS
 from tierlake.sources.json_schema import stored_form
 from tierlake.sources.table import SETTLED, Part, Table, read_table
 
@@ -73,9 +75,7 @@ def stage_refresh(
     feed = _with_others_packed(bronze.read(unseen), dimension)
     if unseen is not None:
         feed = feed.unionByName(_widened_like(feed, latest.read()), allowMissingColumns=True)
-    if silver.exists and OTHERS in feed.columns:
-        wider = {field.name: field for field in feed.schema[OTHERS].dataType}
-        silver.schema = StructType([wider.get(field.name, field) for field in silver.schema])
+    _take_wider_types(silver, feed)
     active = read_active(silver) if silver.exists else None
     classified = with_action(active, latest_rows(feed, dimension), dimension)
     latest.notes.update(source=_source_of(bronze, dimension), seen_version=bronze.version)
@@ -109,13 +109,14 @@ def backfill_history(
     spark: SparkSession, bronze_path: str, runs: DataFrame, silver_path: str
 ) -> None:
     """Replace silver with what the successful `runs` would have left; refreshes can follow."""
-    Table(spark, silver_path).replace(history_after_runs(read_table(spark, bronze_path), runs))
+    bronze = read_table(spark, bronze_path)
+    _replace_versions(Table(spark, silver_path), history_after_runs(bronze, runs), bronze)
 
 
 def splice_late_events(spark: SparkSession, bronze_path: str, silver_path: str) -> None:
     """Replace silver with a history in which every event, however late, has its place."""
-    silver = Table(spark, silver_path)
-    silver.replace(spliced_history(silver.read(), read_table(spark, bronze_path)))
+    silver, bronze = Table(spark, silver_path), read_table(spark, bronze_path)
+    _replace_versions(silver, spliced_history(silver.read(), bronze), bronze)
 
 
 def repair_history(spark: SparkSession, silver_path: str, quarantine_path: str) -> None:
@@ -130,7 +131,33 @@ def repair_history(spark: SparkSession, silver_path: str, quarantine_path: str)
     if quarantine.notes.get("taken_from") != state:
         quarantine.notes["taken_from"] = state
         quarantine.append(unplaceable_versions(damaged))
-    silver.replace(repaired_history(damaged))
+    _replace_versions(silver, repaired_history(damaged))
+
+
+def _replace_versions(silver: Table, versions: DataFrame, bronze: DataFrame | None = None) -> None:
+    """Store rebuilt `versions` with the further columns of their old rows, or else their events."""
+    sources = {}
+    if bronze is not None:
+        events = _with_others_packed(bronze, TIER_HISTORY)
+        _take_wider_types(silver, events)
+        sources["event"] = open_versions(events, TIER_HISTORY)
+    if silver.exists:
+        sources["version"] = silver.read()
+    rows = union_feeds(sources, "_source")
+    if further := rows.drop(*versions.columns, LAST_SEEN, "_source").columns:
+        start, rank = F.struct(*EVENT_COLUMNS).alias("_start"), F.struct("_source", ACTIVE, END)
+        others = F.max_by(F.struct(*map(exact_column, further)), rank).alias(OTHERS)
+        carriers = rows.groupBy(start).agg(others)
+        matched = versions.select("*", start).join(carriers, "_start", "left")
+        versions = matched.select(*versions.columns, f"{OTHERS}.*")
+    silver.replace(versions)
+
+
+def _take_wider_types(silver: Table, feed: DataFrame) -> None:
+    """From now on read silver's carried columns in the types that the feed has widened them to."""
+    if silver.exists and OTHERS in feed.columns:
+        wider = {field.name: field for field in feed.schema[OTHERS].dataType}
+        silver.schema = StructType([wider.get(field.name, field) for field in silver.schema])
 
 
 def _with_others_packed(feed: DataFrame, dimension: Dimension) -> DataFrame:
