@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from tierlake import Dimension, MergeRule
+from tierlake.analytics.arrivals import with_next_run
 from tierlake.analytics.timeline import latest_events, month_end_spans, tier_versions
 from tierlake.operators.latest import number_newest_first
 from tierlake.operators.merge import merge
@@ -59,6 +60,21 @@ def test_every_busy_key_is_found(rows):
     assert {row.key for row in rows.where(hot_keys(rows, ["key"])).collect()} == {"hot", None}
 
 
+def test_with_more_partitions_smaller_keys_count_as_hot(spark):
+    session = spark.newSession()
+    one_in_ten_thousand = session.range(1_000_000).selectExpr("greatest(id, 99) AS key")
+    assert hot_keys(one_in_ten_thousand, ["key"]) is None
+    session.conf.set("spark.sql.shuffle.partitions", 5_000)
+    assert 100 <= one_in_ten_thousand.where(hot_keys(one_in_ten_thousand, ["key"])).count() < 150
+
+
+def test_the_run_calendar_is_broadcast_whatever_spark_would_choose(spark, messy_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    data = Dataset(session, messy_dir)
+    assert "BroadcastHashJoin" in plan_of(with_next_run(data.events, data.runs))
+
+
 @pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'", None])
 def test_aggregates_do_not_depend_on_which_keys_are_hot(rows, hot):
     measures = {"total": (F.sum, F.col("value")), "low": (F.min, F.col("value"))}
