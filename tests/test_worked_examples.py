@@ -7,8 +7,9 @@ import pytest
 
 from tests.support import LANDED_EVENT, VERSION, assert_rows, frame, rows_of
 from tierlake import Period
-from tierlake.analytics import arrivals, billing, journeys, movements, revenue
+from tierlake.analytics import arrivals, billing, journeys, movements, price_books, revenue
 from tierlake.models import behaviour, forecast
+from tierlake.quality import feed
 from tierlake.sources.landing import billed_events
 
 QUARTER = Period(date(2026, 1, 1), date(2026, 3, 31))
@@ -176,6 +177,65 @@ def test_of_overlapping_versions_the_later_start_earns(spark):
     )
 
 
+def test_paths_of_equal_share_are_ranked_by_their_text(events):
+    expected = [(1, "Basic>Ultra", 1, 0.25), (2, "Premium>Basic", 1, 0.25)]
+    assert_rows(journeys.common_paths(events, count=2), expected)
+
+
+def test_only_payers_silent_for_more_than_the_limit_are_stale(events):
+    expected = [("ann", "Ultra", "2026-02-01", 58, 29.99), ("cat", "Basic", "2026-02-01", 58, 9.99)]
+    assert_rows(journeys.silent_subscribers(events, QUARTER.last, max_days=30), expected)
+
+
+def test_a_late_event_need_not_be_superseded(events):
+    first_of_march = arrivals.lateness_by_day(events).where("landing_day = '2026-03-01'")
+    assert_rows(first_of_march, [("2026-03-01", 3, 1, 0, 0, 28)])
+
+
+def test_tenure_percentiles_are_never_interpolated(spark):
+    ends = "2026-01-01", "2026-01-02", "2026-01-04", "2026-01-11", "2025-12-31", None
+    history = frame(spark, VERSION, [("1", "Basic", "2026-01-01", False, end) for end in ends])
+    assert_rows(journeys.tenure_percentiles(history), [("Basic", 4, 3.5, 1, 10, 10, 10)])
+
+
+def test_subtotals_leakage_and_locked_prices_of_three_active_rows(spark):
+    starts = [("1", "Basic", "2025-01-01"), ("1", "Basic", "2025-07-01"), ("2", " ultra", None)]
+    history = frame(spark, VERSION, [(*start, True, None) for start in starts])
+    assert_rows(
+        revenue.mrr_subtotals(history).where("all_tiers"),
+        [
+            (True, False, None, 2025, 2, 1, 19.98, 19.98),
+            (True, False, None, None, 1, 1, 0, 0),
+            (True, True, None, None, 3, 2, 19.98, 9.99),
+        ],
+    )
+    assert_rows(revenue.unpriced_tiers(history), [(" ultra", 1, "Ultra", 29.99)])
+    schema = "price_book string, subscription_tier string, valid_from date, tier_price int"
+    book = frame(
+        spark, schema, [("eu", "Basic", "2025-06-01", 8), ("eu", "Basic", "2026-01-01", 9)]
+    )
+    priced = price_books.mrr_under_price_books(history, book, QUARTER.last)
+    assert_rows(priced, [("eu", "Basic", 2, 9, 18, 8), ("eu", " ultra", 1, 0, 0, 0)])
+
+
+def test_a_conflict_is_decided_by_arrival_or_else_by_tier(spark, events):
+    rivals = [("ann", "Basic", "2026-02-01", "2026-02-02"), ("bob", "Ultra", *["2026-01-01"] * 2)]
+    assert_rows(
+        feed.conflicting_dates(events.union(frame(spark, LANDED_EVENT, rivals))),
+        [
+            ("ann", "2026-02-01", 2, 2, "Basic", "arrival", True),
+            ("bob", "2026-01-01", 2, 2, "Ultra", "tier", False),
+        ],
+    )
+
+
+def test_a_file_is_resent_only_with_every_line_equally_often(spark):
+    files = {"z": ("2026-01-01", "aab"), "y": ("2026-01-02", "aba"), "x": ("2026-01-03", "abb")}
+    rows = [(name, landed, line) for name, (landed, lines) in files.items() for line in lines]
+    lines = frame(spark, "file_name string, landed_at timestamp_ntz, raw_line string", rows)
+    assert_rows(feed.resent_files(lines), [("y", "z", 3)])
+
+
 def test_a_model_remembers_and_learns_from_years_long_past(spark):
     days = [f"2021-{month:02d}-01" for month in range(1, 12)]
     rows = [("1", ["Basic", "Cancelled"][n % 2], day, day) for n, day in enumerate(days)]
