@@ -98,6 +98,15 @@ def test_the_features_of_an_insult():
     assert not any(toxicity_features(b"", {})) and not any(text_statistics(b""))
 
 
+@pytest.mark.parametrize(
+    ("surety", "expected"), [(WEAK, (0, 0, 0)), (STRONG, (2, 1, 1 / 3)), (0.9, (2, 1, 1 / 3))]
+)
+def test_every_strong_word_counts_towards_bursts_and_address(surety, expected):
+    text = f"you are a fool {'and so on ' * 10} fool {'and so on ' * 40} fool"
+    found = toxicity_features(text.encode(), {b"fool": surety})
+    assert (found.strong_burst, found.addressed_hits, found.second_person_proximity) == expected
+
+
 def test_calibration_pools_violators_and_interpolates(spark):
     knots = isotonic_knots(np.array([1.0, 2, 3, 3, 4]), np.array([0, 1, 0, 1, 1]))
     assert knots == (pytest.approx([1, 8 / 3, 4]), pytest.approx([0, 2 / 3, 1]))

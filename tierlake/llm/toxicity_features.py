@@ -70,7 +70,7 @@ def toxicity_features(text: bytes, lexicon: Mapping[bytes, float]) -> ToxicityFe
     unmasked = [word for word in disguised if word in surety]
     found = [words[at] for at in hits] + unmasked
     weak, medium, strong = ([w for w in found if surety[w] >= g] for g in (WEAK, MEDIUM, STRONG))
-    harsh = [at for at in hits if surety[words[at]] == STRONG]
+    harsh = [at for at in hits if surety[words[at]] >= STRONG]
     gaps = [_gap_to_nearest(addressed, at) for at in harsh] if addressed else []
     bursts = (bisect_left(harsh, at + _BURST_WORDS) - i for i, at in enumerate(harsh))
     shares = character_shares(text)
