@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import VERSION, frame
+from tests.support import VERSION, frame, plan_of
 from tierlake import TIER_HISTORY
-from tierlake.operators.intervals import attach_versions, versions_on
+from tierlake.operators.intervals import attach_versions, effective_spans, versions_on
 
 DAYS = [date(2026, 2, 25) + timedelta(days=number) for number in range(10)]
 USERS = [None, "a", "b"]
@@ -49,3 +49,22 @@ def test_each_fact_gets_the_version_that_counts(spark, history):
     )
     counting = {user: version_that_counts(history, user, DAYS[4]) for user in USERS}
     assert dict(on_one_day.collect()) == {user: v for user, v in counting.items() if v}
+
+
+def test_deeply_nested_versions_of_one_user_show_again_in_turn(spark):
+    # Version i holds from day i to day 2n - 1 - i, so it counts on its first day and on its last.
+    count, first = 5000, date(2000, 1, 1)
+    nested = spark.range(count).selectExpr(
+        "'a'",
+        "string(id)",
+        f"date_add(date'{first}', int(id))",
+        "false",
+        f"date_add(date'{first}', int({2 * count - 1} - id))",
+    )
+    spans = effective_spans(frame(spark, VERSION, []).union(nested), TIER_HISTORY)
+    plan = plan_of(spans)
+    assert "collect_list" not in plan and plan.count("Exchange") == 2
+    days = (F.datediff(edge, F.lit(first)) for edge in ("since", "until"))
+    actual = spans.select(*days, F.col("subscription_tier").cast("int")).collect()
+    expected = [(day, day + 1, min(day, 2 * count - 2 - day)) for day in range(2 * count - 1)]
+    assert sorted(map(tuple, actual)) == expected

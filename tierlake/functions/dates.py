@@ -59,10 +59,6 @@ def month_ticks(day: Column) -> Column:
     return month_of(day).cast("long") * TICKS_PER_MONTH + (F.dayofmonth(day) - 1) * ticks_per_day
 
 
-def before_all_dates() -> Column:
-    return F.date_from_unix_date(F.lit(-(2**31)))
-
-
 def after_all_dates() -> Column:
     """Stands in for the null end of an open version wherever ends are compared."""
     return F.date_from_unix_date(F.lit(2**31 - 1))

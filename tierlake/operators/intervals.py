@@ -5,12 +5,13 @@ says. Where several versions of a key cover a day, the greatest by start, then t
 counts. Versions without a key or a start cover nothing.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierlake.functions.dates import Period, after_all_dates, before_all_dates
+from tierlake.functions.dates import Period, after_all_dates
 from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import Dimension
 from tierlake.operators.skew import PRECEDING, hot_keys, running_aggregate
@@ -19,6 +20,8 @@ from tierlake.schema import END
 SINCE = "since"
 UNTIL = "until"
 
+_VALUES = "_values"
+
 
 def versions_on(history: DataFrame, dimension: Dimension, day: date) -> DataFrame:
     """The key, start and tracked values of the version that counts for each key on `day`."""
@@ -31,22 +34,38 @@ def versions_on(history: DataFrame, dimension: Dimension, day: date) -> DataFram
 def effective_spans(history: DataFrame, dimension: Dimension) -> DataFrame:
     """Cut the history into spans [`SINCE`, `UNTIL`) that never overlap within a key.
 
-    Each span has the start and tracked values of the version that counts in it. An open span
-    lasts until `after_all_dates`.
+    Each span has the start and tracked values of the version that counts in it, and reaches from
+    one of the key's starts and ends to the next. An open span lasts until `after_all_dates`.
 
-    A key's versions meet in one array, but only after being reduced to one per start date and
-    tracked value. Its length thus follows the calendar, not the key's number of rows.
+    Versions are reduced to the strongest per start and end before a key's rows meet, so the
+    calendar alone bounds them. They are only ever sorted, never held in memory together. However
+    they overlap, n dates make at most n log n claims on spans.
     """
-    keys, priority = dimension.keys, _priority(dimension)
-    version = F.struct(F.struct(*priority).alias("values"), F.col(priority[0]).alias(SINCE), UNTIL)
-    return (
+    keys, strongest = dimension.keys, F.max(_VALUES).alias(_VALUES)
+    timeline = Window.partitionBy(*keys)
+    until = F.coalesce(END, after_all_dates()).alias(UNTIL)
+    versions = (
         _covering(history, dimension)
-        .groupBy(*keys, *priority)
-        .agg(F.max(F.coalesce(END, after_all_dates())).alias(UNTIL))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(version), asc=False).alias("_versions"))
-        .select(*keys, F.inline(_claim_days(F.col("_versions"))))
-        .select(*keys, "values.*", SINCE, UNTIL)
+        .withColumn(_VALUES, F.struct(*_priority(dimension)))
+        .groupBy(*keys, F.col(dimension.effective).alias(SINCE), until)
+        .agg(strongest)
+    )
+    numbered = (
+        versions.withColumn("_day", F.explode(F.array(SINCE, UNTIL)))
+        .withColumn("_span", F.dense_rank().over(timeline.orderBy("_day")))
+        .groupBy(*versions.columns)
+        .agg(F.min("_span").alias("_from"), F.max("_span").alias("_to"))
+    )
+    return (
+        _claims(numbered, keys)
+        .groupBy(*keys, "_from", "_to")
+        .agg(strongest, F.max(SINCE).alias(SINCE))
+        .withColumn("_span", F.explode(F.sequence("_from", F.col("_to") - 1)))
+        .groupBy(*keys, "_span")
+        .agg(strongest, F.max(SINCE).alias(SINCE))
+        .withColumn(UNTIL, F.lead(SINCE).over(timeline.orderBy("_span")))
+        .where(F.isnotnull(_VALUES))
+        .select(*keys, f"{_VALUES}.*", SINCE, UNTIL)
     )
 
 
@@ -97,30 +116,27 @@ def _covering(history: DataFrame, dimension: Dimension) -> DataFrame:
     return history.where(covers).select(*dimension.keys, *_priority(dimension), END)
 
 
-def _claim_days(versions: Column) -> Column:
-    """Let each version, strongest first, claim those of its days that are still free."""
-
-    def stretch(since: Column, until: Column) -> Column:
-        return F.struct(since.alias(SINCE), until.alias(UNTIL))
+def _claims(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each version's spans [`_from`, `_to`) as the nodes of a segment tree that make them up.
 
-    def within(stretches: Column, bounds: Column) -> Column:
-        def overlap(other: Column) -> Column:
-            cut = bounds.withField(SINCE, F.greatest(other[SINCE], bounds[SINCE]))
-            return cut.withField(UNTIL, F.least(other[UNTIL], bounds[UNTIL]))
+    A node's length is a power of two that divides its first span's number, so long versions share
+    their nodes. Further rows without values give the spans at both ends their first day.
+    """
+    low, high, size = F.col("_from"), F.col("_to"), F.pow(2, "_level").cast("long")
+    first, last = F.ceil(low / size), F.floor(high / size) - 1
 
-        return F.filter(F.transform(stretches, overlap), lambda cut: cut[SINCE] < cut[UNTIL])
+    def node(number: Column, is_needed: Column) -> list[Column]:
+        values = F.when((first <= last) & is_needed, F.col(_VALUES))
+        return [number * size, (number + 1) * size, values, F.lit(None)]
 
-    def claim(state: Column, version: Column) -> Column:
-        # Stronger versions start no earlier, so every day before this one's start is free.
-        before = F.array(stretch(before_all_dates(), version[SINCE]))
-        after = within(state["free"], stretch(version[UNTIL], after_all_dates()))
-        claimed = F.concat(state["claimed"], within(state["free"], version))
-        return F.struct(F.concat(before, after).alias("free"), claimed.alias("claimed"))
+    def dated(span: Column, day: str) -> list[Column]:
+        return [span.cast("long"), span.cast("long") + 1, F.lit(None), F.col(day)]
 
-    start = F.struct(
-        F.array(stretch(before_all_dates(), after_all_dates())).alias("free"),
-        F.slice(versions, 1, 0).alias("claimed"),
+    # A node is needed where its sibling lies outside the version, so that its parent does too.
+    nodes = [*node(first, first % 2 == 1), *node(last, last % 2 == 0)]
+    claims = F.stack(F.lit(4), *nodes, *dated(low, SINCE), *dated(high, UNTIL))
+    return (
+        versions.withColumn("_level", F.explode(F.sequence(F.lit(0), F.ceil(F.log2(high - low)))))
+        .select(*keys, claims.alias("_from", "_to", _VALUES, SINCE))
+        .where(F.isnotnull(_VALUES) | F.isnotnull(SINCE))
     )
-    resolved = F.aggregate(versions, start, claim, lambda state: state["claimed"])
-    overlapping = F.filter(versions, lambda this, at: this[UNTIL] > F.get(versions, at - 1)[SINCE])
-    return F.when(F.array_size(overlapping) == 0, versions).otherwise(resolved)
