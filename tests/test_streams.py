@@ -24,6 +24,7 @@ from tierlake.errors import LostProgressError
 from tierlake.functions.dates import cutoffs_passed
 from tierlake.operators import sieve
 from tierlake.queries import streams_sql
+from tierlake.schema import HISTORY_COLUMNS
 from tierlake.sources.dataset import Dataset
 from tierlake.streaming import feed, state, subscribers
 from tierlake.streaming.replay import replay_to_folder, replay_to_table
@@ -125,6 +126,31 @@ def test_a_streamed_history_ignores_an_event_behind_a_renewal(spark, run_with_st
     )
 
 
+def test_a_streamed_history_carries_the_columns_that_its_events_gain(spark, tmp_path, path):
+    january, february, march = "2026-01-01", "2026-02-01", "2026-03-01"
+    gained = {"a.b": F.create_map(F.lit("seats"), F.lit(2)), "last_seen": F.lit("theirs")}
+    batches = [
+        (january, {"1": "Basic", "2": "Basic"}, {"channel": F.lit("web")}),
+        (february, {"1": "Ultra", "2": "Basic"}, {"channel": F.lit("app"), **gained}),
+        (march, {"1": "Ultra", "3": "Basic"}, {}),
+    ]
+    for day, tiers, further in batches:
+        rows = frame(spark, LANDED_EVENT, [(*event, day, day) for event in tiers.items()])
+        rows = rows.withColumns(further)
+        rows.write.parquet(f"{tmp_path}/inbox/{day}")
+        subscribers.keep_history(stream_folder(spark, f"{tmp_path}/inbox", rows.schema), path)
+    carried = ["channel", "`a.b`.seats", "last_seen_2"]
+    assert_rows(
+        read_table(spark, path).select(*HISTORY_COLUMNS, *carried),
+        [
+            ("1", "Basic", january, False, february, "web", None, None),
+            ("1", "Ultra", february, True, None, "app", 2, "theirs"),
+            ("2", "Basic", january, True, None, "web", None, None),
+            ("3", "Basic", march, True, None, None, None, None),
+        ],
+    )
+
+
 @pytest.mark.parametrize("name", ["STREAM_LATEST_TIER", "STREAM_ACTIVITY_SPELLS"])
 def test_updates_are_merged_as_they_add_up(spark, messy_dir, path, run_with_stops, name):
     events = Dataset(spark, messy_dir).events

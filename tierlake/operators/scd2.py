@@ -7,9 +7,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tierlake.functions.conversion import exact_column
 from tierlake.operators.latest import latest_per_key
-from tierlake.schema import ACTIVE, END
+from tierlake.schema import ACTIVE, CORRUPT, END
+from tierlake.sources.json_schema import stored_form
 
 ACTION = "action"
 NEW = "new"
@@ -76,6 +79,19 @@ def expired_versions(history: DataFrame) -> DataFrame:
     return history.where(~F.col(ACTIVE))
 
 
+def with_others_packed(
+    feed: DataFrame, dimension: Dimension, reserved: Sequence[str] = ()
+) -> DataFrame:
+    """The dimension's columns, and any further ones in `OTHERS` under names free in a history."""
+    named = [name for name in feed.columns if name in (*dimension.columns, *dimension.tie_breakers)]
+    others = StructType([field for field in feed.schema if field.name not in (*named, CORRUPT)])
+    if not (others.names and dimension.carry_others):
+        return feed.select(*named)
+    renamed = stored_form(others, [ACTIVE, END, *reserved])
+    packed = F.struct(*map(exact_column, others.names)).cast(renamed)
+    return feed.select(*named, packed.alias(OTHERS))
+
+
 def latest_rows(feed: DataFrame, dimension: Dimension) -> DataFrame:
     """Reduce a feed to the one row per key that a merge applies; rows without a key are left out.
 
@@ -173,34 +189,41 @@ def advance_versions(active: DataFrame | None, batch: DataFrame, dimension: Dime
     row in `LAST_SEEN`, so the outcome is that of merging the latest rows of all batches so far.
     Comparing with the version itself would not do: after Basic in January and again in March, a
     late Premium dated February must be ignored.
+
+    A version keeps the further columns of the row that opened it, as `with_others_packed` finds
+    them. Columns that only one of `active` and `batch` has are null in the other's versions.
     """
-    keys = dimension.keys
+    keys, seen, held = dimension.keys, F.col(LAST_SEEN), F.col("_held")
     values = [name for name in dimension.columns if name not in keys]
-    arriving = F.struct(*dict.fromkeys([*dimension.recency(batch), *values]))
-    rows = batch.where(dimension.has_key()).select(*keys, arriving.alias(LAST_SEEN))
+    feed = with_others_packed(batch.where(dimension.has_key()), dimension, reserved=[LAST_SEEN])
+    arriving = F.struct(*dict.fromkeys([*dimension.recency(batch), *values])).alias(LAST_SEEN)
+    unpacked = (f"{name}.*" for name in _others(feed))
+    rows = feed.select(*dimension.columns, F.lit(False).alias(ACTIVE), arriving, *unpacked)
     if active is not None:
-        stored = active.select(*keys, LAST_SEEN, F.struct(*values).alias("_held"))
-        rows = rows.unionByName(stored, allowMissingColumns=True)
-    else:
-        rows = rows.withColumn("_held", F.lit(None).cast(batch.select(*values).schema))
-
-    seen, held = F.col(LAST_SEEN), F.col("_held")
-    closes = dimension.differ(held, seen)
+        rows = rows.unionByName(active.drop(END), allowMissingColumns=True)
+    further = [name for name in rows.columns if name not in (*dimension.columns, ACTIVE, LAST_SEEN)]
 
     def version(source: Column, is_active: bool) -> Column:
         return F.struct(
             *(source[name].alias(name) for name in values),
             F.lit(is_active).alias(ACTIVE),
             F.when(F.lit(not is_active), seen[dimension.effective]).alias(END),
+            *(source[name].alias(name) for name in further),
             F.when(F.lit(is_active), seen).alias(LAST_SEEN),
         )
 
+    opened = version(F.col("_latest"), True)
     versions = (
-        F.when(closes, F.array(version(held, False), version(seen, True)))
-        .when(held.isNull(), F.array(version(seen, True)))
+        F.when(dimension.differ(held, seen), F.array(version(held, False), opened))
+        .when(held.isNull(), F.array(opened))
         .otherwise(F.array(version(held, True)))
     )
-    folded = rows.groupBy(*keys).agg(F.max(seen).alias(LAST_SEEN), F.max(held).alias("_held"))
+    content = F.struct(*map(exact_column, [*values, *further]))
+    folded = rows.groupBy(*keys).agg(
+        F.max(seen).alias(LAST_SEEN),
+        F.max_by(content, seen).alias("_latest"),
+        F.first(F.when(F.col(ACTIVE), content), ignorenulls=True).alias("_held"),
+    )
     return folded.select(*keys, F.inline(versions))
 
 

@@ -23,11 +23,11 @@ from tierlake.operators.scd2 import (
     open_versions,
     pending_changes,
     with_action,
+    with_others_packed,
 )
 from tierlake.operators.sets import union_feeds
 from tierlake.quality.history import repaired_history, spliced_history, unplaceable_versions
-from tierlake.schema import ACTIVE, CORRUPT, END, EVENT_COLUMNS
-from tierlake.sources.json_schema import stored_form
+from tierlake.schema import ACTIVE, END, EVENT_COLUMNS
 from tierlake.sources.table import SETTLED, Part, Table, read_table
 
 
@@ -72,7 +72,7 @@ def stage_refresh(
         no_changes = pending_changes(latest.read(), dimension).drop(OTHERS).limit(0)
         return StagedRefresh(no_changes, publish=lambda: None)
 
-    feed = _with_others_packed(bronze.read(unseen), dimension)
+    feed = with_others_packed(bronze.read(unseen), dimension)
     if unseen is not None:
         feed = feed.unionByName(_widened_like(feed, latest.read()), allowMissingColumns=True)
     _take_wider_types(silver, feed)
@@ -138,7 +138,7 @@ def _replace_versions(silver: Table, versions: DataFrame, bronze: DataFrame | No
     """Store rebuilt `versions` with the further columns of their old rows, or else their events."""
     sources = {}
     if bronze is not None:
-        events = _with_others_packed(bronze, TIER_HISTORY)
+        events = with_others_packed(bronze, TIER_HISTORY)
         _take_wider_types(silver, events)
         sources["event"] = open_versions(events, TIER_HISTORY)
     if silver.exists:
@@ -160,16 +160,6 @@ def _take_wider_types(silver: Table, feed: DataFrame) -> None:
         silver.schema = StructType([wider.get(field.name, field) for field in silver.schema])
 
 
-def _with_others_packed(feed: DataFrame, dimension: Dimension) -> DataFrame:
-    """The dimension's columns, and any further ones in `OTHERS` under names free in silver."""
-    named = [name for name in feed.columns if name in (*dimension.columns, *dimension.tie_breakers)]
-    others = StructType([field for field in feed.schema if field.name not in (*named, CORRUPT)])
-    if not (others.names and dimension.carry_others):
-        return feed.select(*named)
-    packed = F.struct(*map(exact_column, others.names)).cast(stored_form(others, [ACTIVE, END]))
-    return feed.select(*named, packed.alias(OTHERS))
-
-
 def _widened_like(feed: DataFrame, held: DataFrame) -> DataFrame:
     if OTHERS not in held.columns or OTHERS not in feed.columns:
         return held

@@ -43,6 +43,7 @@ def keep_history(events: DataFrame, silver_path: str, dimension: Dimension = TIE
     """Merge the history after each batch, as if every merge had reread all events so far.
 
     The stream builds silver from nothing, and its active rows have the extra column `last_seen`.
+    Versions keep their events' further columns, also those that the stream gains on a restart.
     """
     stored = Table(events.sparkSession, silver_path)
     if stored.exists and LAST_SEEN not in stored.schema.names:
