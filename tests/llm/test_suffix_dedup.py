@@ -5,12 +5,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tests.llm.support import documents, odd_rows, prose, recorded
 from tests.support import assert_rows
 from tierlake.llm import queries
 from tierlake.llm.suffix_dedup import _plan_buckets, _versioned, remove_repeats
+from tierlake.llm.suffix_sort import Runs
 
 
 def brute_force(rows, depth):
@@ -58,11 +60,11 @@ def test_odd_rows_copies_and_a_very_long_text(spark):
     check(spark, rows, 50, bucket_suffixes=20_000)
 
 
-@pytest.mark.parametrize("depth", [1, 8, 13, 50])
-def test_texts_of_few_letters_dealt_in_several_shuffles(spark, depth):
+@pytest.mark.parametrize(("depth", "held"), [(1, 1), (8, 1), (13, 1), (50, 1), (13, 3), (50, 32)])
+def test_texts_of_few_letters_dealt_in_several_steps(spark, depth, held):
     draw = random.Random(depth)
     rows = [(n, "".join(draw.choices("ab", [1, 12], k=draw.randrange(300)))) for n in range(40)]
-    check(spark, rows, depth, bucket_suffixes=300, fan_out=3)
+    check(spark, rows, depth, bucket_suffixes=300, fan_out=3, held_buckets=held)
 
 
 def test_a_phrase_in_every_document_is_dealt_out_and_still_exact(spark):
@@ -73,6 +75,18 @@ def test_a_phrase_in_every_document_is_dealt_out_and_still_exact(spark):
     check(in_small_batches, rows, 50, bucket_suffixes=200)
 
 
+def test_longer_anchors_spread_common_words_and_keep_suffixes_in_runs(spark):
+    words, draw = prose(1, 12).split(), random.Random(0)
+    rows = [(n, " ".join(draw.choices(words, k=200))) for n in range(300)]
+    bodies = _versioned(documents(spark, rows))
+    buckets = _plan_buckets(bodies, 50, 2000)
+    runs = Runs.concat(list(buckets._dealt(map(Runs.of_texts, bodies.toArrow().to_batches()))))
+    assert len(buckets.oversized[0]) >= 10
+    assert np.bincount(runs.addresses, runs.lengths).max() <= 3 * 2000
+    assert runs.lengths.mean() >= 3
+    check(spark, rows, 50, bucket_suffixes=2000, fan_out=16)
+
+
 def test_no_rows(spark):
     check(spark, [], 50)
 

@@ -2,14 +2,14 @@
 
 Whether a window of `depth` bytes repeats needs no full suffix array: it is enough to order the
 suffixes through `depth` bytes. Spark deals them into buckets of bounded size so that equal ones
-meet, in one shuffle per digit of the bucket's number, and each bucket is radix-sorted by one task.
-Only bytes are compared, so results are exact; hashes merely choose the bucket.
+meet, and a task radix-sorts a few buckets, one after the other. Only bytes are compared, so results
+are exact; hashes merely choose the bucket.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,40 +25,45 @@ from tierlake.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-# Under half of the buckets can be oversized, so their list stays below 128 MB for any corpus.
+# Under half of the buckets can be oversized, so a list of them is below 128 MB for any corpus.
 _MAX_BUCKETS = 1 << 26
-# A load is what a task compares and packs at a time: this many pieces of 64 KB, or buckets.
-_PIECES_PER_LOAD = 32
+# A load is what a task compares and packs at a time: this many bytes of runs, or buckets.
+_LOAD_BYTES = 12 << 20
 _BUCKETS_PER_LOAD = 2
-# Runs of an oversized bucket that are taken apart at a time.
-_RUNS_PER_SPLIT = 1 << 12
 _SLICE_BYTES = 1 << 22
 _KEY = ["doc_id", "version"]
 
 
 def remove_repeats(
-    docs: DataFrame, depth: int = 50, bucket_suffixes: int = 1 << 20, fan_out: int = 2048
+    docs: DataFrame,
+    depth: int = 50,
+    bucket_suffixes: int = 1 << 20,
+    fan_out: int = 2048,
+    held_buckets: int = 32,
 ) -> DataFrame:
     """Cut out each byte covered by `depth` bytes that also start in a document with a smaller id.
 
     Returns a row per input row: `doc_id`, `n_bytes`, `removed` (the maximal `(start, end)` runs of
     UTF-8 bytes, end exclusive) and `kept` (the other bytes; a cut may split a character). A task
-    usually sorts `bucket_suffixes` at once, and one shuffle splits its input `fan_out` ways at
-    most; neither affects the result.
+    usually sorts `bucket_suffixes` at once and keeps up to `held_buckets` compressed, and one
+    shuffle splits its input `fan_out` ways at most. Their product is the bytes of text that need
+    only one shuffle; none of them affects the result.
 
     A null text is empty. Repeats within one document stay. Rows that share an id take nothing from
     each other, and a row without an id neither loses nor takes anything. Texts of any length are
     covered whole. Other columns are ignored, and no rows give no rows.
     """
-    if depth < 1 or fan_out < 2:
-        raise ValueError("depth must be at least 1, and fan_out at least 2")
+    if min(depth, bucket_suffixes, held_buckets) < 1 or fan_out < 2:
+        raise ValueError("depth and sizes must be at least 1, and fan_out at least 2")
     bodies = _versioned(docs)
     sortable = bodies.where(F.col("doc_id").isNotNull())
     packing = _packing_for(sortable, depth)
+    buckets = _plan_buckets(sortable, depth, bucket_suffixes)
+    held = min(held_buckets, -(-buckets.count // fan_out))
     spans = (
-        _parcels(sortable, _plan_buckets(sortable, depth, bucket_suffixes), packing, fan_out)
+        _parcels(sortable, buckets, packing, fan_out, held)
         .groupBy("destination")
-        .applyInArrow(_bucket_sorter(packing), "doc_id long, version long, start long, end long")
+        .applyInArrow(_sorter(packing, held), "doc_id long, version long, start long, end long")
         .groupBy(*_KEY)
         .agg(merged_spans(F.collect_list(F.struct("start", "end"))).alias("removed"))
     )
@@ -75,34 +80,42 @@ def remove_repeats(
 
 @dataclass(frozen=True)
 class _Buckets:
-    """How suffixes are dealt: by anchor, or one by one where the anchor's bucket is oversized."""
+    """How suffixes are dealt: by a short anchor, and where its bucket is oversized by a longer one.
+
+    `oversized` has a list of buckets for each length of anchor that was found too short. The last
+    length is the whole depth, at which only equal suffixes have to meet.
+    """
 
     depth: int
     count: int
-    oversized: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
+    oversized: tuple[np.ndarray, ...] = ()
+
+    @property
+    def grams(self) -> tuple[int, ...]:
+        return (self.depth + 4) // 5, (self.depth + 1) // 2, self.depth
 
     def measure(self, batches: Batches) -> Batches:
         """The suffixes that these texts would send to each bucket."""
-        for runs in self._loads(batches):
+        for runs in self._dealt(map(Runs.of_texts, batches)):
             used, which = np.unique(runs.addresses, return_inverse=True)
             sizes = np.bincount(which, runs.lengths * runs.is_open).astype(np.int64)
             yield pa.record_batch({"bucket": used, "suffixes": sizes})
 
     def deal(self, batches: Batches, packing: Packing, stride: int) -> Batches:
         """The runs of these texts, packed for every `stride` consecutive buckets."""
-        for runs in chain.from_iterable(map(self._uncrowded, self._loads(batches))):
+        for runs in _loads(self._dealt(map(Runs.of_texts, batches))):
             yield packing.pack(runs, runs.addresses // stride)
 
-    def _loads(self, batches: Batches) -> Iterator[Runs]:
-        pieces = (piece for batch in batches for piece in cut_runs(batch, self.depth))
-        return map(self._addressed, map(Runs.concat, batched(pieces, _PIECES_PER_LOAD)))
-
-    def _uncrowded(self, runs: Runs) -> Iterator[Runs]:
-        crowded = np.isin(runs.addresses, self.oversized) & runs.is_open
-        rows = np.flatnonzero(crowded)
-        yield runs.take(np.flatnonzero(~crowded)) if len(rows) else runs
-        for first in range(0, len(rows), _RUNS_PER_SPLIT):
-            yield self._addressed(runs.take(rows[first:][:_RUNS_PER_SPLIT]).singly(self.depth))
+    def _dealt(self, stretches: Iterable[Runs], level: int = 0) -> Iterator[Runs]:
+        gram = self.grams[level]
+        pieces = (piece for runs in stretches for piece in cut_runs(runs, self.depth, gram))
+        for runs in map(self._addressed, _loads(pieces)):
+            if level == len(self.oversized):
+                yield runs
+                continue
+            crowded = np.isin(runs.addresses, self.oversized[level]) & runs.is_open
+            yield runs.take(np.flatnonzero(~crowded))
+            yield from self._dealt([runs.take(np.flatnonzero(crowded))], level + 1)
 
     def _addressed(self, runs: Runs) -> Runs:
         """The runs with their bucket in place of their hash, and copies settled before the shuffle.
@@ -115,6 +128,19 @@ class _Buckets:
         return runs
 
 
+def _loads(parts: Iterable[Runs]) -> Iterator[Runs]:
+    """Consecutive parts, joined as soon as they fill a load."""
+    load, size = [], 0
+    for part in parts:
+        load.append(part)
+        size += part.places.nbytes + part.content.nbytes
+        if size >= _LOAD_BYTES:
+            joined, load, size = Runs.concat(load), [], 0
+            yield joined
+    if size:
+        yield Runs.concat(load)
+
+
 def _versioned(docs: DataFrame) -> DataFrame:
     """Id and bytes of each row, with a `version` that tells different texts of one id apart."""
     bodies = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("body"))
@@ -133,19 +159,26 @@ def _packing_for(bodies: DataFrame, depth: int) -> Packing:
 def _plan_buckets(bodies: DataFrame, depth: int, bucket_suffixes: int) -> _Buckets:
     total = bodies.agg(F.sum(F.length("body"))).first()[0] or 0
     buckets = _Buckets(depth, min(total // bucket_suffixes + 1, _MAX_BUCKETS))
-    oversized = (
-        bodies.mapInArrow(buckets.measure, "bucket long, suffixes long")
-        .groupBy("bucket")
-        .agg(F.sum("suffixes").alias("suffixes"))
-        .where(F.col("suffixes") > 2 * max(bucket_suffixes, total // buckets.count))
-        .select(F.col("bucket").cast("int"))
-    )
-    return replace(buckets, oversized=oversized.toArrow()["bucket"].to_numpy())
-
-
-def _parcels(bodies: DataFrame, buckets: _Buckets, packing: Packing, fan_out: int) -> DataFrame:
-    """All runs, packed by bucket. Cut into too many buckets at once, parcels would be tiny."""
-    strides = [1]
+    for _ in buckets.grams[:-1]:
+        oversized = (
+            bodies.mapInArrow(buckets.measure, "bucket long, suffixes long")
+            .groupBy("bucket")
+            .agg(F.sum("suffixes").alias("suffixes"))
+            .where(F.col("suffixes") > 2 * max(bucket_suffixes, total // buckets.count))
+            .select(F.col("bucket").cast("int"))
+            .toArrow()["bucket"]
+        )
+        if not len(oversized):
+            break
+        buckets = replace(buckets, oversized=(*buckets.oversized, oversized.to_numpy()))
+    return buckets
+
+
+def _parcels(
+    bodies: DataFrame, buckets: _Buckets, packing: Packing, fan_out: int, held: int
+) -> DataFrame:
+    """All runs, packed for every `held` buckets. Cut too many ways at once, parcels are tiny."""
+    strides = [held]
     while strides[0] * fan_out < buckets.count:
         strides.insert(0, strides[0] * fan_out)
     parcels = bodies.mapInArrow(partial(buckets.deal, packing=packing, stride=strides[0]), PARCELS)
@@ -168,7 +201,7 @@ def _redealer(packing: Packing, stride: int) -> Callable[[Batches], Batches]:
     return redeal
 
 
-def _bucket_sorter(packing: Packing) -> Callable[[Batches], Batches]:
+def _sorter(packing: Packing, buckets: int) -> Callable[[Batches], Batches]:
     def sort_bucket(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = packing.unpack(next(parcels))
         for more in map(packing.unpack, parcels):
@@ -178,7 +211,13 @@ def _bucket_sorter(packing: Packing) -> Callable[[Batches], Batches]:
             held = runs.take(np.flatnonzero(runs.is_open))
         yield _spans(repeated_places(held, packing.depth), packing.depth)
 
-    return sort_bucket
+    def sort_in_turn(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_bucket = pa.concat_batches(list(_redealer(packing, 1)(parcels)))
+        numbers = by_bucket["destination"].to_numpy()
+        for number in np.unique(numbers):
+            yield from sort_bucket(iter([by_bucket.filter(numbers == number)]))
+
+    return sort_bucket if buckets == 1 else sort_in_turn
 
 
 def _spans(places: np.ndarray, depth: int) -> pa.RecordBatch:

@@ -37,6 +37,13 @@ class Runs:
     places: np.ndarray
     content: pa.Array
 
+    @classmethod
+    def of_texts(cls, batch: pa.RecordBatch) -> Self:
+        """Each whole `body` as one stretch for `cut_runs`."""
+        places = np.zeros((FIELDS, len(batch)), np.int64)
+        places[DOC], places[VERSION] = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+        return cls(places, batch["body"])
+
     @classmethod
     def concat(cls, parts: Sequence[Self]) -> Self:
         places = np.concatenate([part.places for part in parts], axis=1)
@@ -70,26 +77,15 @@ class Runs:
         nothing = pa.scalar(b"", self.content.type)
         return Runs(self.places, pc.if_else(self.docs > earliest[kinds], nothing, self.content))
 
-    def singly(self, depth: int) -> Self:
-        """Each suffix of these open runs as a run of its own, addressed by a hash of its bytes."""
-        data, bounds = flat_bytes(self.content)
-        at = ranges(bounds[:-1], self.lengths)
-        places = np.repeat(self.places, self.lengths, axis=1)
-        places[START], places[LENGTH] = ranges(self.places[START], self.lengths), 1
-        places[ADDRESS] = _gram_hashes(data, depth)[at]
-        windows = np.lib.stride_tricks.sliding_window_view(data, depth)[at]
-        return Runs(places, binary_array(windows.ravel(), np.full(len(at), depth)))
-
 
-def cut_runs(batch: pa.RecordBatch, depth: int) -> Iterator[Runs]:
+def cut_runs(stretches: Runs, depth: int, gram: int) -> Iterator[Runs]:
     """All suffixes of at least `depth` bytes, as runs addressed by the anchor that they share.
 
-    A suffix's anchor is the smallest hash of a short string within its first `depth` bytes.
-    Suffixes that are equal that far have the same anchor, and so do most neighbours in a text.
+    A suffix's anchor is the smallest hash of `gram` consecutive bytes within its first `depth`.
+    Suffixes that are equal that far have the same anchor. So do most neighbours in a text if the
+    gram is short; a longer one makes shorter runs, but fewer suffixes share an anchor.
     """
-    data, bounds = flat_bytes(batch["body"])
-    docs, versions = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
-    gram = (depth + 4) // 5
+    data, bounds = flat_bytes(stretches.content)
     for base in range(0, len(data) - depth + 1, _STRIDE):
         piece = data[base : base + _STRIDE + depth - 1]
         anchors = sliding_min(_gram_hashes(piece, gram), depth - gram + 1)
@@ -101,8 +97,9 @@ def cut_runs(batch: pa.RecordBatch, depth: int) -> Iterator[Runs]:
         row = np.searchsorted(bounds, base + first, side="right") - 1
         inside = base + first + depth <= bounds[row + 1]
         first, lengths, row = first[inside], lengths[inside], row[inside]
-        starts, sizes = base + first - bounds[row], lengths + depth - 1
-        places = np.stack([docs[row], versions[row], starts, lengths, anchors[first]])
+        places, sizes = stretches.places.take(row, axis=1), lengths + depth - 1
+        places[START] += base + first - bounds[row]
+        places[LENGTH], places[ADDRESS] = lengths, anchors[first]
         yield Runs(places, binary_array(piece[ranges(first, sizes)], sizes))
 
 
