@@ -8,6 +8,7 @@ from tests.llm.support import CLASHING, odd_rows, prose, with_clashes
 from tests.support import assert_rows, frame, plan_of
 from tierlake.llm import queries
 from tierlake.llm.domains import fit_domains
+from tierlake.llm.joins import ROWS_PER_SALT
 from tierlake.llm.mixing import Targets, mix, mixing_rates, tempered_sources
 
 SYLLABLES = {"code": ["if", "for", "x"], "news": ["said", "the", "on"]}
@@ -63,6 +64,28 @@ def test_a_target_out_of_reach_is_approached_within_the_bounds(corpus):
     assert rates.rate.between(0, 2).all() and rates.rate[rates.doc_id % 5 == 1].max() < 0.5
 
 
+@pytest.fixture
+def salted_shuffles(spark):
+    """Joins as on a large corpus: no table is small enough to broadcast, and hot keys are split."""
+    settings = {ROWS_PER_SALT: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def test_each_of_many_sources_is_tempered(spark, salted_shuffles):
+    hot, small = 5_000, 10_000
+    sources = ["crawl"] * hot + [f"site{n}" for n in range(small)] + [None] * 300
+    rows = [(n, "a b c", source, "en") for n, source in enumerate(sources)]
+    docs = frame(spark, SCHEMA, rows).withColumnRenamed("kind", "lang")
+    rates = mixing_rates(docs, *queries.mix_plan(docs)).toArrow().to_pandas()
+    raised = (hot + small) / (hot**0.5 + small)
+    expected = [raised / hot**0.5] * hot + [raised] * small + [1] * 300
+    assert list(rates.sort_values("doc_id").rate) == pytest.approx(expected, abs=0.002)
+
+
 def test_odd_rows_are_mixed_with_their_columns_unchanged(spark, corpus):
     rows = [(*row, None, None) for row in odd_rows(0)] + [(20, prose(1, 100_000), "a", "code")]
     docs = with_clashes(frame(spark, SCHEMA, rows))
@@ -85,6 +108,12 @@ def test_negative_weights_are_refused():
         Targets({"code": -1}, {})
 
 
+def test_negative_weights_in_a_table_are_refused(spark, corpus):
+    weights = frame(spark, "source string, weight double", [("crawl", -1.0)])
+    with pytest.raises(ValueError, match="negative"):
+        mixing_rates(*corpus, Targets({}, weights))
+
+
 def test_the_query_on_recorded_documents(spark, medium_dir):
     tokens = F.col("rate") * F.col("n_tokens")
     reached = (

@@ -3,10 +3,11 @@
 A document belongs to each domain by its posterior, and wholly to its recorded source. Its rate is
 the number of times it is expected in the mix. The rates minimise the squared distance between the
 expected token totals and their targets, each divided by the total at rate 1. Projected gradient
-descent finds them: a step is one aggregation, whose result has a number per domain and source.
+descent finds them: a step joins a table with a row per source to the rates, and adds them up into
+the next such table. Only the totals per domain are collected, however many sources there are.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierlake.llm.domains import DomainModel
+from tierlake.llm.joins import salted_sides
+from tierlake.sources.literals import literal_rows
 from tierlake.sources.scratch import materialize
 
 _KEY = ["doc_id", "source", "version"]
@@ -25,31 +28,28 @@ _STEPS_PER_WRITE = 8
 class Targets:
     """What the mix should hold. Weights are relative, and none may be negative.
 
+    `sources` is a mapping, or a table of `source` and `weight` in which repeated sources add up.
     Domains and sources without tokens are left out, and the other weights rescaled. The sources not
     named, null included, together keep their present share. `size` is the mix's tokens as a
     multiple of the corpus's, and no document is expected more than `max_rate` times.
     """
 
     domains: Mapping[str, float]
-    sources: Mapping[str, float]
+    sources: Mapping[str, float] | DataFrame
     size: float = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self) -> None:
-        if min(self.size, self.max_rate, *self.domains.values(), *self.sources.values()) < 0:
+        listed = () if isinstance(self.sources, DataFrame) else self.sources.values()
+        if min(self.size, self.max_rate, *self.domains.values(), *listed) < 0:
             raise ValueError("weights, size and max_rate must not be negative")
 
 
-def tempered_sources(docs: DataFrame, power: float = 0.5, most: int = 1000) -> dict[str, float]:
-    """Weights that flatten the `most` largest sources: their bytes raised to `power`."""
-    sizes = (
-        docs.where(F.col("source").isNotNull())
-        .groupBy("source")
-        .agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size"))
-        .orderBy(F.desc("size"), "source")
-        .limit(most)
-    )
-    return {source: size**power for source, size in sizes.collect()}
+def tempered_sources(docs: DataFrame, power: float = 0.5) -> DataFrame:
+    """Every `source` with a `weight` that flattens them: its bytes raised to `power`."""
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)))
+    named = docs.where(F.col("source").isNotNull())
+    return named.groupBy("source").agg((size**power).alias("weight"))
 
 
 def mixing_rates(
@@ -116,65 +116,115 @@ def _fitted_rates(
     tolerance: float,
     seed: int,
 ) -> DataFrame:
-    sources = list(targets.sources)
-    # Group 0 holds the sources without a weight.
-    group = F.array_position(F.lit(sources).cast("array<string>"), F.col("source").cast("string"))
-    rates = materialize(
-        model.posteriors(docs.select(*_key_columns(), "text"), _KEY).withColumns(
-            {"group": F.coalesce(group, F.lit(0)).cast("int"), "rate": F.lit(1.0)}
-        ),
-        "memberships",
-    )
-    n_domains, n_groups = len(model.domains), len(sources) + 1
-    totals = natural = _expected_tokens(rates, n_domains, n_groups)
-    wanted = _wanted_tokens(natural, model.domains, targets)
+    n_domains = len(model.domains)
+    rates = stored = _starting_rates(docs, model, targets)
+    sources = _source_tokens(rates, n_domains)
+    sources = sources.withColumns({"size": F.col("now"), "before": F.col("now")})
+    natural, _ = _overall_tokens(sources, n_domains)
+    wanted, per_weight = _wanted_tokens(natural, sources, model.domains, targets)
     # Memberships add up to 1 over domains and again over sources, which bounds the curvature.
     length = 1 / (1 + bool(n_domains))
+    # The sources keep a column of pulls for each step that the stored rates do not include yet.
+    totals, rate, pending = natural, F.col("rate"), []
     for step in range(1, max_steps + 1):
         gaps = zip(wanted, totals, natural, strict=True)
         pulls = [length * (goal - now) / size if size else 0.0 for goal, now, size in gaps]
-        rates = rates.withColumn("rate", _stepped(pulls, n_domains, targets.max_rate))
+        pending.append(f"pull{len(pending)}")
+        rate = _stepped(rate, pulls, F.col(pending[-1]), targets.max_rate)
+        pulled = _source_pulls(sources, pending, per_weight, length)
+        rates = stored.join(pulled, ["group", "salt"], "left").withColumn("rate", rate)
         if step % _STEPS_PER_WRITE == 0:
-            rates = materialize(rates, "rates")
-        before, totals = totals, _expected_tokens(rates, n_domains, n_groups)
+            rates = materialize(rates.drop(*pending), "rates")
+            stored, rate, pending = rates.drop("size", "before"), F.col("rate"), []
+        sources = _source_tokens(rates, n_domains, ["size", "before", *pending])
+        before = totals
+        totals, largest_move = _overall_tokens(sources, n_domains)
         moves = zip(before, totals, natural, strict=True)
-        if all(abs(now - earlier) <= tolerance * size for earlier, now, size in moves):
+        settled = all(abs(now - earlier) <= tolerance * size for earlier, now, size in moves)
+        if settled and largest_move <= tolerance:
             break
     draw = F.shiftrightunsigned(F.xxhash64(*_KEY, F.lit(seed)), 11) / 2.0**53
     return rates.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
-def _stepped(pulls: list[float], n_domains: int, max_rate: float) -> Column:
-    """The rate after one gradient step, projected back between 0 and `max_rate`."""
+def _starting_rates(docs: DataFrame, model: DomainModel, targets: Targets) -> DataFrame:
+    """The documents at rate 1, each with its source's `weight`, if any, and a `salt` for joins."""
+    weights = targets.sources
+    if not isinstance(weights, DataFrame):
+        listed = [(source, float(weight)) for source, weight in weights.items()]
+        weights = literal_rows(docs.sparkSession, listed, "source string, weight double")
+    group = F.col("source").cast("string").alias("group")
+    weights = weights.groupBy(group).agg(F.sum("weight").cast("double").alias("weight"))
+    posteriors = model.posteriors(docs.select(*_key_columns(), "text"), _KEY)
+    memberships = materialize(posteriors.select("*", group), "memberships")
+    dealt, repeated = salted_sides(memberships, weights, "group", F.struct(*_KEY))
+    weighted = dealt.join(materialize(repeated, "source-weights"), ["group", "salt"], "left")
+    return materialize(weighted.withColumn("rate", F.lit(1.0)), "rates")
+
+
+def _stepped(rate: Column, pulls: list[float], own_pull: Column, max_rate: float) -> Column:
+    """`rate` after one gradient step, projected back between 0 and `max_rate`.
+
+    `pulls` are those of the domains, followed by the one for sources without an `own_pull`.
+    """
+    n_domains = len(pulls) - 1
     # Rounding keeps the order in which tasks add up from reaching the rates.
     pull = F.expr(f"array({', '.join(f'{pull:.9e}D' for pull in pulls)})")
     by_domain = (F.col("posterior")[d] * pull[d] for d in range(n_domains))
-    moved = reduce(add, by_domain, F.col("rate") + pull[F.col("group") + n_domains])
+    moved = reduce(add, by_domain, rate + F.coalesce(own_pull, pull[n_domains]))
     return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
 
-def _expected_tokens(rates: DataFrame, n_domains: int, n_groups: int) -> list[float]:
-    """The expected tokens of each domain, followed by those of each group of sources."""
+def _source_pulls(
+    sources: DataFrame, pending: list[str], per_weight: float, length: float
+) -> DataFrame:
+    """Each source with a weight, once per salt, with its `pending` pulls; the last one is new."""
+    pull = F.try_divide(length * (per_weight * F.col("weight") - F.col("now")), F.col("size"))
+    return sources.where(F.isnotnull("weight")).select(
+        "group",
+        F.explode(F.sequence(F.lit(0), "last_salt")).alias("salt"),
+        "size",
+        F.col("now").alias("before"),
+        *pending[:-1],
+        F.round(F.zeroifnull(pull), 10).alias(pending[-1]),
+    )
+
+
+def _source_tokens(rates: DataFrame, n_domains: int, carried: Sequence[str] = ()) -> DataFrame:
+    """A stored row per source, with the tokens expected of it `now` and their part per domain."""
     expected = F.col("rate") * F.col("n_tokens") * F.col("n_rows")
-    by_domain = (F.sum(expected * F.col("posterior")[d]) for d in range(n_domains))
-    totals = [0.0] * (n_domains + n_groups)
-    by_group = rates.groupBy("group").agg(F.sum(expected), *by_domain)
-    for group, own, *shares in sorted(by_group.collect()):
-        totals[n_domains + group] = own
-        totals[:n_domains] = map(add, totals, shares)
-    return totals
-
-
-def _wanted_tokens(natural: list[float], domains: list[str], targets: Targets) -> list[float]:
-    def shared_out(amount: float, weights: list[float], sizes: list[float]) -> list[float]:
-        usable = [weight if size else 0.0 for weight, size in zip(weights, sizes, strict=True)]
-        return [amount * weight / (sum(usable) or 1) for weight in usable]
-
-    by_domain, (unnamed, *named) = natural[: len(domains)], natural[len(domains) :]
-    domain_weights = [targets.domains.get(domain, 0.0) for domain in domains]
-    wanted = [
-        *shared_out(unnamed + sum(named), domain_weights, by_domain),
-        unnamed,
-        *shared_out(sum(named), list(targets.sources.values()), named),
-    ]
-    return [targets.size * amount for amount in wanted]
+    sources = rates.groupBy("group").agg(
+        *(F.max(name).alias(name) for name in ("weight", *carried)),
+        F.max("salt").alias("last_salt"),
+        F.sum(expected).alias("now"),
+        *(F.sum(expected * F.col("posterior")[d]).alias(f"domain{d}") for d in range(n_domains)),
+    )
+    return materialize(sources, "source-tokens")
+
+
+def _overall_tokens(sources: DataFrame, n_domains: int) -> tuple[list[float], float]:
+    """The expected tokens of each domain, followed by those of all sources without a weight.
+
+    Also the largest change that the last step made to any other source, as a share of its size.
+    """
+    parts = [*(f"domain{d}" for d in range(n_domains)), F.when(F.isnull("weight"), F.col("now"))]
+    move = F.try_divide(F.abs(F.col("now") - F.col("before")), F.col("size"))
+    found = sources.agg(*map(F.sum, parts), F.max(move)).first()
+    *totals, largest_move = (value or 0.0 for value in found)
+    return totals, largest_move
+
+
+def _wanted_tokens(
+    natural: list[float], sources: DataFrame, domains: list[str], targets: Targets
+) -> tuple[list[float], float]:
+    """The targets of the `natural` totals, and the tokens that a source is due per unit weight."""
+    usable = F.when(F.col("size") > 0, F.col("weight"))
+    found = sources.where(F.isnotnull("weight")).agg(F.sum("size"), F.sum(usable), F.min("weight"))
+    named, all_weight, least_weight = (value or 0.0 for value in found.first())
+    if least_weight < 0:
+        raise ValueError("weights must not be negative")
+    *by_domain, unnamed = natural
+    sizes = zip(domains, by_domain, strict=True)
+    weights = [targets.domains.get(domain, 0.0) if size else 0.0 for domain, size in sizes]
+    wanted = [*((unnamed + named) * weight / (sum(weights) or 1) for weight in weights), unnamed]
+    return [targets.size * amount for amount in wanted], targets.size * named / (all_weight or 1)
