@@ -86,6 +86,22 @@ def test_each_of_many_sources_is_tempered(spark, salted_shuffles):
     assert list(rates.sort_values("doc_id").rate) == pytest.approx(expected, abs=0.002)
 
 
+@pytest.mark.parametrize(
+    ("rare", "share"),
+    [
+        (("los dos " * 50, "crawl", "es"), 0.14 / (0.14 + 0.5)),
+        (("the one " * 50, "site", "en"), 1 / (1 + 99**0.5)),
+    ],
+    ids=["language", "source"],
+)
+def test_a_hundredth_of_the_corpus_is_raised_to_its_target(spark, rare, share):
+    rows = [(n, *(rare if n < 10 else ("the one " * 50, "crawl", "en"))) for n in range(1000)]
+    docs = frame(spark, SCHEMA, rows).withColumnRenamed("kind", "lang")
+    rates = mixing_rates(docs, *queries.mix_plan(docs)).toArrow().to_pandas()
+    expected = [share / 0.01] * 10 + [(1 - share) / 0.99] * 990
+    assert list(rates.sort_values("doc_id").rate) == pytest.approx(expected, abs=0.005)
+
+
 def test_odd_rows_are_mixed_with_their_columns_unchanged(spark, corpus):
     rows = [(*row, None, None) for row in odd_rows(0)] + [(20, prose(1, 100_000), "a", "code")]
     docs = with_clashes(frame(spark, SCHEMA, rows))
@@ -121,3 +137,12 @@ def test_the_query_on_recorded_documents(spark, medium_dir):
     )
     found = queries.source_mixing(spark, medium_dir).agg(*reached).first()
     assert list(found) == pytest.approx(list(queries.LANGUAGE_WEIGHTS.values()), abs=0.005)
+
+
+def test_descent_goes_on_until_a_rare_language_has_its_share(spark, medium_dir):
+    docs = queries.corpus_table(spark, medium_dir, "documents")
+    docs = docs.where("lang != 'es' OR pmod(xxhash64(doc_id), 30) = 0")
+    tokens = F.col("rate") * F.col("n_tokens")
+    reached = F.sum(tokens * F.col("posterior")["es"]) / F.sum(tokens)
+    [found] = mixing_rates(docs, *queries.mix_plan(docs)).agg(reached).first()
+    assert found == pytest.approx(queries.LANGUAGE_WEIGHTS["es"], abs=0.001)

@@ -10,6 +10,8 @@ the next such table. Only the totals per domain are collected, however many sour
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count, islice
+from math import inf
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -31,13 +33,13 @@ class Targets:
     `sources` is a mapping, or a table of `source` and `weight` in which repeated sources add up.
     Domains and sources without tokens are left out, and the other weights rescaled. The sources not
     named, null included, together keep their present share. `size` is the mix's tokens as a
-    multiple of the corpus's, and no document is expected more than `max_rate` times.
+    multiple of the corpus's. Rates have no ceiling unless `max_rate` sets one.
     """
 
     domains: Mapping[str, float]
     sources: Mapping[str, float] | DataFrame
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = inf
 
     def __post_init__(self) -> None:
         listed = () if isinstance(self.sources, DataFrame) else self.sources.values()
@@ -56,15 +58,15 @@ def mixing_rates(
     docs: DataFrame,
     model: DomainModel,
     targets: Targets,
-    max_steps: int = 40,
+    max_steps: int | None = None,
     tolerance: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:
     """A row per input row: `doc_id`, `source`, `n_tokens`, `posterior`, `rate` and `copies`.
 
     `copies` is the rate rounded up or down by a hash of the row and `seed`. Descent starts at rate
-    1 and stops when no total changes by `tolerance` of its size, or after `max_steps`. Targets out
-    of reach are approached as far as the rates' bounds allow.
+    1 and stops when no total changes by `tolerance` of its size, or after `max_steps` if given.
+    Targets out of reach are approached as far as the rates' bounds allow.
 
     A null or empty text has no tokens, and the rate that its priors and source give it. Repeated
     rows each count and share one result; ids may be null. Other columns are ignored.
@@ -85,7 +87,7 @@ def mix(
     docs: DataFrame,
     model: DomainModel,
     targets: Targets,
-    max_steps: int = 40,
+    max_steps: int | None = None,
     tolerance: float = 1e-3,
     seed: int = 0,
 ) -> DataFrame:
@@ -112,7 +114,7 @@ def _fitted_rates(
     docs: DataFrame,
     model: DomainModel,
     targets: Targets,
-    max_steps: int,
+    max_steps: int | None,
     tolerance: float,
     seed: int,
 ) -> DataFrame:
@@ -126,7 +128,7 @@ def _fitted_rates(
     length = 1 / (1 + bool(n_domains))
     # The sources keep a column of pulls for each step that the stored rates do not include yet.
     totals, rate, pending = natural, F.col("rate"), []
-    for step in range(1, max_steps + 1):
+    for step in islice(count(1), max_steps):
         gaps = zip(wanted, totals, natural, strict=True)
         pulls = [length * (goal - now) / size if size else 0.0 for goal, now, size in gaps]
         pending.append(f"pull{len(pending)}")
