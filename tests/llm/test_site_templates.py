@@ -38,6 +38,21 @@ def test_a_template_is_learnt_per_host(spark):
     )
 
 
+@pytest.mark.parametrize("boxes", [1, 50])
+def test_the_boxes_of_a_small_section_of_a_large_site_go(spark, boxes):
+    def page(number, section):
+        inserts = "".join(f"<div>Box {box} of section {section}</div>" for box in range(boxes))
+        return f"<article><p>{prose(number, 40)}<p>Desk {section}{inserts}<p>{NOTICE}</article>"
+
+    rows = [(n, f"//a.example/{n}", page(n, n % 12)) for n in range(300)]
+    expected = [(n, f"{prose(n, 40)} Desk {n % 12}") for n in range(300)]
+    rows += [(None, "//a.example", page(n, n)) for n in (0, 0, 1)] + [(300, "//a.example", None)]
+    expected += [(None, f"{prose(n, 40)} Desk {n}") for n in (0, 0, 1)] + [(300, "")]
+    rows += [(301, "//b.example", f"<p>{prose(0, 40)}<div>Box 0 of section 0</div>")]
+    expected += [(301, f"{prose(0, 40)} Box 0 of section 0")]
+    assert_rows(extracted(spark, rows), expected)
+
+
 def test_copies_of_an_article_and_a_shared_paragraph_stay(spark):
     texts = [[prose(0, 30)]] * 40 + [[prose(n, 30), *["A saying."] * (n % 2)] for n in range(1, 9)]
     rows = [

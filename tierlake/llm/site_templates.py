@@ -3,7 +3,8 @@
 A first pass hashes every block's subtree, and Spark counts the hashes per host. A second pass
 deletes the subtrees that many of the host's pages have, and reads the article from the rest. Pages
 are parsed twice rather than stored, and move between machines only if the templates are too many to
-broadcast.
+broadcast. A host with few templates hands all of them to each page. The pages of any other host are
+parsed once more, to look up their own subtrees by host and digest.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tierlake.llm.columns import per_text, utf8
-from tierlake.llm.html_tree import INLINE, parse
+from tierlake.llm.html_tree import INLINE, Element, parse
 from tierlake.llm.joins import join_salted, salted_lookup, salted_sides
 from tierlake.llm.main_text import Page
 from tierlake.sources.scratch import materialize
@@ -22,6 +23,8 @@ from tierlake.sources.scratch import materialize
 # Stands among every page's digests, so that its count is the host's number of pages.
 _ANY_PAGE = 0
 _PAGES_PER_SALT = 500
+# Up to so many templates of a host travel as one list. It changes the speed, never the answer.
+_LISTED_PER_HOST = 500
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 
 
@@ -31,13 +34,17 @@ def host_of(url: Column | str) -> Column:
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = 3, common_share: float = 0.1, fixed_share: float = 0.8
+    pages: DataFrame,
+    min_pages: int = 3,
+    common_share: float = 0.1,
+    fixed_share: float = 0.8,
+    common_pages: int = 20,
 ) -> DataFrame:
-    """Per `host`, the digests of its `common` subtrees and, among them, its `fixed` ones.
+    """A row per common subtree: its `host`, its `digest`, and whether it `is_fixed` as well.
 
     A subtree is common or fixed if that share of the host's pages, and at least `min_pages`, have
-    it. Pages with the same article count as one, so copies do not turn it into template. A host has
-    at most `1 / common_share` times as many common subtrees as its average page has subtrees.
+    it. On `common_pages` it is common however large the host, so each section's template is found.
+    Pages with the same article count as one, so copies do not turn it into template.
     """
     outline = per_text(_outline, "struct<article: long, digests: array<long>>", "html")
     counts = materialize(
@@ -56,12 +63,8 @@ def site_templates(
     share = F.col("pages") / F.col("of")
     return (
         salted_lookup(counts.where(F.col("digest") != _ANY_PAGE), sites, "host", "digest")
-        .where(share >= common_share)
-        .groupBy("host")
-        .agg(
-            F.collect_list("digest").alias("common"),
-            F.collect_list(F.when(share >= fixed_share, F.col("digest"))).alias("fixed"),
-        )
+        .where((share >= common_share) | (F.col("pages") >= common_pages))
+        .select("host", "digest", (share >= fixed_share).alias("is_fixed"))
     )
 
 
@@ -78,21 +81,61 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     located = pages.select(
         "page_id", "url", host_of("url").alias("host"), utf8("html").alias("html")
     )
-    spread = F.struct("page_id", "url")
-    dealt, repeated = salted_sides(located, templates, "host", spread, _PAGES_PER_SALT)
-    # Stored, so that Spark knows their real size and leaves the pages in place if it is small.
+    templates = materialize(templates, "common-subtrees")
+    sizes = templates.groupBy("host").count()
+    large = materialize(sizes.where(F.col("count") > _LISTED_PER_HOST), "large-templates")
+    listed = _with_host_templates(*(t.join(large, "host", "anti") for t in (located, templates)))
+    matched = _with_own_templates(*(t.join(large, "host", "semi") for t in (located, templates)))
     return (
-        join_salted(dealt, materialize(repeated, "site-templates"), "host")
+        listed.unionByName(matched)
         .select("page_id", "url", "html", "common", "fixed")
         .mapInArrow(_articles, located.select("page_id", "url").schema.add("text", "string"))
     )
 
 
+def _with_host_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add to each page all `common` and `fixed` digests of its host."""
+    lists, spread = _digest_lists(templates, "host"), F.struct("page_id", "url")
+    dealt, repeated = salted_sides(pages, lists, "host", spread, _PAGES_PER_SALT)
+    # Stored, so that Spark knows their real size and leaves the pages in place if it is small.
+    return join_salted(dealt, materialize(repeated, "site-templates"), "host")
+
+
+def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add to each page those `common` and `fixed` digests of its host that it has itself."""
+    # Pages of a host whose hashes collide share a longer list, which gives the same articles.
+    pages = pages.withColumn("page", F.xxhash64("page_id", "url", "html"))
+    digests = per_text(_page_digests, "array<long>", "html").alias("digests")
+    subtrees = materialize(pages.select("host", "page", digests), "page-subtrees").select(
+        "host", "page", F.explode("digests").alias("digest")
+    )
+    key = F.struct("host", "digest").alias("key")
+    known = templates.select(key, "is_fixed")
+    sides = salted_sides(subtrees.select("*", key), known, "key", "page")
+    lists = _digest_lists(join_salted(*sides, "key", "inner"), "host", "page")
+    return pages.join(materialize(lists, "page-templates"), ["host", "page"], "left").drop("page")
+
+
+def _digest_lists(templates: DataFrame, *keys: str) -> DataFrame:
+    return templates.groupBy(*keys).agg(
+        F.collect_set("digest").alias("common"),
+        F.collect_set(F.when(F.col("is_fixed"), F.col("digest"))).alias("fixed"),
+    )
+
+
 def _outline(html: bytes) -> tuple[int, list[int]]:
     page = Page(parse(html.decode(errors="replace")))
-    digests = {element.digest for element in page.elements if element.tag not in INLINE}
     article = xxh64_intdigest(page.article().encode()) >> 1
-    return article, sorted(digests | {_ANY_PAGE})
+    return article, _block_digests(page.elements)
+
+
+def _page_digests(html: bytes) -> list[int]:
+    return _block_digests(parse(html.decode(errors="replace")))
+
+
+def _block_digests(elements: list[Element]) -> list[int]:
+    digests = {element.digest for element in elements if element.tag not in INLINE}
+    return sorted(digests | {_ANY_PAGE})
 
 
 def _articles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
