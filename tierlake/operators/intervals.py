@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tierlake.functions.dates import Period, after_all_dates
 from tierlake.operators.latest import latest_per_key
 from tierlake.operators.scd2 import Dimension
+from tierlake.operators.sizing import spread_by_keys
 from tierlake.operators.skew import PRECEDING, hot_keys, running_aggregate
 from tierlake.schema import END
 
@@ -21,6 +22,8 @@ SINCE = "since"
 UNTIL = "until"
 
 _VALUES = "_values"
+# About how many rows a version puts through sorts, as its two ends, its claims and its spans.
+_SORTED_PER_VERSION = 20
 
 
 def versions_on(history: DataFrame, dimension: Dimension, day: date) -> DataFrame:
@@ -39,7 +42,8 @@ def effective_spans(history: DataFrame, dimension: Dimension) -> DataFrame:
 
     Versions are reduced to the strongest per start and end before a key's rows meet, so the
     calendar alone bounds them. They are only ever sorted, never held in memory together. However
-    they overlap, n dates make at most n log n claims on spans.
+    they overlap, n dates make at most n log n claims on spans. The history is counted first, so
+    that a longer one gets more tasks rather than larger ones.
     """
     keys, strongest = dimension.keys, F.max(_VALUES).alias(_VALUES)
     timeline = Window.partitionBy(*keys)
@@ -51,7 +55,8 @@ def effective_spans(history: DataFrame, dimension: Dimension) -> DataFrame:
         .agg(strongest)
     )
     numbered = (
-        versions.withColumn("_day", F.explode(F.array(SINCE, UNTIL)))
+        spread_by_keys(versions, keys, _SORTED_PER_VERSION * history.count())
+        .withColumn("_day", F.explode(F.array(SINCE, UNTIL)))
         .withColumn("_span", F.dense_rank().over(timeline.orderBy("_day")))
         .groupBy(*versions.columns)
         .agg(F.min("_span").alias("_from"), F.max("_span").alias("_to"))
