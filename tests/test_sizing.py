@@ -1,12 +1,15 @@
 """A larger table is sorted by more tasks, not by larger ones, and gives the same rows."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tierlake import TIER_HISTORY
+from tierlake import TIER_HISTORY, Table, cluster
 from tierlake.operators.intervals import effective_spans
 from tierlake.operators.sizing import SORTED_ROWS_PER_TASK
+from tierlake.plans.maintenance import read_with_files
 
 PER_TASK = 1_000
 SIZES = [3_000, 12_000]
@@ -42,3 +45,15 @@ def test_spans_are_cut_in_tasks_of_bounded_size(spark, tight, count):
 
     assert largest_partition(spans(tight)) < PER_TASK / 8
     assert rows_of(spans(tight)) == rows_of(spans(spark))
+
+
+@pytest.mark.parametrize("count", SIZES)
+def test_clustered_files_hold_what_a_task_can_sort(tight, path, count):
+    Table(tight, path).append(events(tight, count))
+    cluster(tight, path, ["subscription_tier"])
+    stored, tier = read_with_files(tight, path), F.col("subscription_tier")
+    totals = F.count("*").alias("rows"), F.min(tier).alias("low"), F.max(tier).alias("high")
+    files = sorted(stored.groupBy("file_no").agg(*totals).collect())
+    assert max(file.rows for file in files) < 2 * PER_TASK
+    assert all(earlier.high <= later.low for earlier, later in pairwise(files))
+    assert rows_of(stored.drop("data_file", "file_no")) == rows_of(events(tight, count))

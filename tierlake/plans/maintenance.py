@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tierlake.errors import TableNotFoundError
 from tierlake.operators.layout import into_z_order, quantiles
+from tierlake.operators.sizing import task_count
 from tierlake.operators.tiering import due_for_merge
 from tierlake.sources.table import UPDATE, Part, Table
 
@@ -54,12 +55,14 @@ def cluster(
     target_bytes: int = TARGET_FILE_BYTES,
     min_files: int = 1,
 ) -> Rewrite:
-    """Rewrite the table into even files, in the order of one column or the Z-order of several."""
+    """Rewrite the table into even files, in the order of one column or the Z-order of several.
+
+    One task sorts each file, so files stay below `target_bytes` where their rows would not fit it.
+    """
     job = _Job(Table(spark, path), target_bytes)
     for parts in job.groups():
         count = max(min_files, job.file_count(job.size_of(parts)))
-        ordered = into_z_order(job.placed(parts), columns, "_place", count)
-        job.write(ordered, parts, ", ".join(columns))
+        job.write(_sorted_files(job.placed(parts), columns, count), parts, ", ".join(columns))
     return job.publish()
 
 
@@ -160,6 +163,12 @@ def _part_totals(table: Table) -> tuple[dict[Part, int], dict[Part, int]]:
     return files, sizes
 
 
+def _sorted_files(placed: DataFrame, columns: Sequence[str], min_files: int) -> DataFrame:
+    """The rows in order, in `min_files` partitions or as many more as their sort needs."""
+    count = max(min_files, task_count(placed.sparkSession, placed.count()))
+    return into_z_order(placed, columns, "_place", count)
+
+
 def _continues(fresh: DataFrame, last_in_order: DataFrame, column: str) -> Column:
     """True for the values from the end of the stored order up to the bulk's highest; never null."""
     end = last_in_order.agg(F.max(column)).toArrow().column(0)[0].as_py()
