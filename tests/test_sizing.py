@@ -10,6 +10,7 @@ from tierlake import TIER_HISTORY, Table, cluster
 from tierlake.operators.intervals import effective_spans
 from tierlake.operators.sizing import SORTED_ROWS_PER_TASK
 from tierlake.plans.maintenance import read_with_files
+from tierlake.quality.feed import conflicting_dates
 
 PER_TASK = 1_000
 SIZES = [3_000, 12_000]
@@ -57,3 +58,10 @@ def test_clustered_files_hold_what_a_task_can_sort(tight, path, count):
     assert max(file.rows for file in files) < 2 * PER_TASK
     assert all(earlier.high <= later.low for earlier, later in pairwise(files))
     assert rows_of(stored.drop("data_file", "file_no")) == rows_of(events(tight, count))
+
+
+@pytest.mark.parametrize("count", SIZES)
+def test_conflicts_are_found_in_tasks_of_bounded_size(spark, tight, count):
+    conflicts = conflicting_dates(events(tight, count))
+    assert largest_partition(conflicts) < PER_TASK / 4
+    assert rows_of(conflicts) == rows_of(conflicting_dates(events(spark, count)))

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tierlake.operators.sizing import spread_by_keys
 from tierlake.sources.scratch import materialize
 
 # An aggregate that gives the same result when applied in steps, such as `F.sum` or `F.max`.
@@ -25,6 +26,9 @@ SLOTS = 16_384
 # The session setting for the number of rows up to which a key is never worth splitting.
 MIN_HOT_ROWS = "spark.tierlake.minHotRows"
 
+# Room for an aggregate within keys and for the windows that follow it in the same task.
+_SORTS_PER_ROW = 4
+
 
 class BusyKeys(NamedTuple):
     """`matches` is true for every busy key, and for the few others in the same hash `slots`."""
@@ -77,7 +81,8 @@ def aggregate_within_keys(
 
     Windows and aggregates over the key can then follow without another shuffle. A hot key is
     aggregated before its rows are brought together, so it arrives as one row per group. `hot`
-    tells those keys, as `hot_keys` does; it changes the speed, never the answer.
+    tells those keys, as `hot_keys` does; it changes the speed, never the answer. The rows are
+    counted first, so that a larger table gets more partitions rather than larger ones.
     """
     inputs = [value.alias(name) for name, (_, value) in measures.items()]
     values = rows.select(*keys, *group_by, *inputs)
@@ -88,7 +93,7 @@ def aggregate_within_keys(
 
     if hot is not None:
         values = values.where(~hot).union(aggregate(values.where(hot)))
-    return aggregate(values.repartition(*keys))
+    return aggregate(spread_by_keys(values, keys, _SORTS_PER_ROW * rows.count()))
 
 
 def running_aggregate(
