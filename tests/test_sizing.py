@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
-from tierlake import TIER_HISTORY, Table, cluster
+from tierlake import TIER_HISTORY, Table, cluster, recluster
 from tierlake.operators.intervals import effective_spans
 from tierlake.operators.sizing import SORTED_ROWS_PER_TASK
 from tierlake.plans.maintenance import read_with_files
 from tierlake.quality.feed import conflicting_dates
+from tierlake.streaming.replay import replay_to_table
 
 PER_TASK = 1_000
 SIZES = [3_000, 12_000]
@@ -65,3 +66,14 @@ def test_conflicts_are_found_in_tasks_of_bounded_size(spark, tight, count):
     conflicts = conflicting_dates(events(tight, count))
     assert largest_partition(conflicts) < PER_TASK / 4
     assert rows_of(conflicts) == rows_of(conflicting_dates(events(spark, count)))
+
+
+def test_replayed_appends_are_reclustered_in_tasks_of_bounded_size(tight, path):
+    rows, totals = events(tight, 12_000), []
+    for _ in replay_to_table(rows, F.col("user_id").cast("int") % 2 * 2, path, batch_count=3):
+        recluster(tight, path, "transaction_date")
+        totals.append(Table(tight, path).read().count())
+    stored = read_with_files(tight, path)
+    assert totals == [6_000, 6_000, 12_000]
+    assert stored.groupBy("data_file").count().agg(F.max("count")).first()[0] < 2 * PER_TASK
+    assert rows_of(stored.drop("data_file", "file_no")) == rows_of(rows)

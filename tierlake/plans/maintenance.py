@@ -92,7 +92,7 @@ def recluster(
             merged = earlier[len(earlier) + 1 - due :]
             together = job.placed(fresh).where(belongs).union(job.placed(merged))
             count = job.file_count(size + job.size_of(merged))
-            job.write(into_z_order(together, [column], "_place", count), [*fresh, *merged], order)
+            job.write(_sorted_files(together, [column], count), [*fresh, *merged], order)
     return job.publish()
 
 

@@ -41,16 +41,15 @@ def replay_to_folder(
 def replay_to_table(rows: DataFrame, batch: Column, path: str, batch_count: int) -> Iterator[int]:
     """Append the rows of batches 0 to `batch_count` - 1 to a table, pausing after each.
 
-    All batches are written in one pass, and each is then published by a commit of its own.
+    Each batch is filtered out and written by itself. Writing all in one pass would make every task
+    sort what it reads by batch.
     """
-    spark = rows.sparkSession
-    staged = Table(spark, path).stage(rows, label=batch, maxRecordsPerFile=_ROWS_PER_FILE)
-    if beyond := {part.label for part in staged} - set(map(str, range(batch_count))):
+    filled = {number for (number,) in rows.select(batch).distinct().collect()}
+    if beyond := [str(number) for number in filled - set(range(batch_count))]:
         raise ValueError(f"rows belong to batches that would never be delivered: {sorted(beyond)}")
     for number in range(batch_count):
-        table = Table(spark, path)
-        parts = [part for part in staged if part.label == str(number)]
-        added = [replace(part, label="", added_in=table.version + 1) for part in parts]
+        table, due = Table(rows.sparkSession, path), rows.where(batch == number)
+        added = table.stage(due, maxRecordsPerFile=_ROWS_PER_FILE) if number in filled else []
         table.commit([*table.parts, *added], rows.schema, rows_kept=True)
         yield number
 
