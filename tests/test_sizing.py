@@ -1,5 +1,6 @@
 """A larger table is sorted by more tasks, not by larger ones, and gives the same rows."""
 
+from datetime import date
 from itertools import pairwise
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tierlake import TIER_HISTORY, Table, cluster, recluster
+from tierlake.analytics.timeline import each_month
+from tierlake.models import behaviour
 from tierlake.operators.intervals import effective_spans
 from tierlake.operators.sizing import SORTED_ROWS_PER_TASK
 from tierlake.plans.maintenance import read_with_files
@@ -77,3 +80,15 @@ def test_replayed_appends_are_reclustered_in_tasks_of_bounded_size(tight, path):
     assert totals == [6_000, 6_000, 12_000]
     assert stored.groupBy("data_file").count().agg(F.max("count")).first()[0] < 2 * PER_TASK
     assert rows_of(stored.drop("data_file", "file_no")) == rows_of(rows)
+
+
+def test_training_examples_are_built_in_tasks_of_bounded_size(spark, tight, monkeypatch):
+    def examples(session):
+        return behaviour.month_end_examples(events(session, 3_000), date(2024, 6, 30), 3)
+
+    expected, spans = examples(spark), []
+    monkeypatch.setattr(behaviour, "each_month", lambda s: spans.append(s) or each_month(s))
+    actual = examples(tight)
+    assert largest_partition(spans[0]) < PER_TASK / 4
+    assert rows_of(actual.past) == rows_of(expected.past)
+    assert rows_of(actual.present) == rows_of(expected.present)
