@@ -26,6 +26,11 @@ _STRING_OR_NUMBER = rf'"({_STRING_BODY})(?:"|\\?\z)|({_NUMBER})(?=\s*+[,}}\]])'
 _TAGGED = rf'"([^":]++):"|("):({_STRING_BODY}")'
 # How all texts begin that the parser may have made of a number spelt otherwise.
 _MAYBE_RESPELT = r'\A(?:[\[{"]|0\z|-?[0-9]++\.)'
+_VALID_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+# Digits that decide something: they may overflow 64 bits, or their leading zero is an error.
+_TELLING_DIGITS = r"9[0-9]{18,}+|[0-9]{20,}+|(?<!\.)0[0-9]++"
+_STRUCTURE = rf'(?:[^"0-9]++|"{_STRING_BODY}"(?=\s*+:)|{_TELLING_DIGITS})*+'
+_NEXT_CONTENT = rf'\G({_STRUCTURE})(?:("){_VALID_BODY}"|[0-9]++)'
 
 
 def with_texts(rows: DataFrame, name: str, line: str, fields: Sequence[str]) -> DataFrame:
@@ -60,6 +65,15 @@ def with_members(rows: DataFrame, name: str, line: str) -> DataFrame:
     return rows.withColumn(name, _whole_object(line, _tagged(line), _MEMBERS, _by_plain_name))
 
 
+def json_shape(source: Column | str) -> Column:
+    """The text with 0 for the content of strings and numbers: `{"a": "0", "b": [0, 0.0]}`.
+
+    It has the same names and kinds, and is valid JSON exactly if `source` is. A whole number fits
+    64 bits exactly if it did before.
+    """
+    return F.regexp_replace(source, _NEXT_CONTENT, r"$1$2\0$2")
+
+
 def json_value(source: Column) -> Column:
     """The value that some JSON text stands for."""
     return F.get(json_items(_tagged(F.concat(F.lit("["), source, F.lit("]")))), 0)

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from tierlake.functions.json_text import json_items, json_kind, json_members, json_number
+from tierlake.functions.json_text import (
+    json_items,
+    json_kind,
+    json_members,
+    json_number,
+    json_shape,
+)
 from tierlake.schema import LINE
 from tierlake.sources.landing import top_level_fields
 
@@ -37,21 +43,23 @@ def field_profile(lines: DataFrame, depth: int) -> DataFrame:
     """Per `path` in the lines: its `type`, how often it is `present`, and how often `null`.
 
     The type is bigint, double, boolean, string, struct or array; `void` if only nulls were seen,
-    and `mixed` if several kinds were.
+    and `mixed` if several kinds were. Lines that differ only in the content of their values are
+    counted together, so that each shape is parsed and taken apart once.
     """
     path, value = F.col("path"), F.col("value")
-    nodes = top_level_fields(lines.select(LINE)).select(F.array("field_name").alias("path"), value)
+    shapes = lines.groupBy(json_shape(LINE).alias(LINE)).count()
+    nodes = top_level_fields(shapes).select("count", F.array("field_name").alias("path"), value)
     for level in range(1, depth):
         opens = (F.size(path) == level) & json_kind(value).isin("object", "array")
         itself = F.array(F.struct(path, value))
         opened = F.when(opens, F.concat(itself, _children())).otherwise(itself)
-        nodes = nodes.select(F.inline(opened))
+        nodes = nodes.select("count", F.inline(opened))
     whole = json_number(value).try_cast("long").isNotNull()
     kind = F.when(whole, "bigint").otherwise(json_kind(value))
     kinds = F.collect_set("kind")
     return (
         nodes.groupBy(path, kind.alias("kind"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .replace(_TYPES, subset="kind")
         .groupBy(path)
         .agg(
