@@ -1,11 +1,12 @@
-"""A larger table is sorted by more tasks, not by larger ones, and gives the same rows."""
+"""A larger table is handled by more tasks, not by larger ones, and gives the same rows."""
 
-from datetime import date
+from datetime import date, datetime
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.datasets import write_dataset
 from tests.support import rows_of
 from tierlake import TIER_HISTORY, Table, cluster, recluster
 from tierlake.analytics.timeline import each_month
@@ -14,6 +15,8 @@ from tierlake.operators.intervals import effective_spans
 from tierlake.operators.sizing import SORTED_ROWS_PER_TASK
 from tierlake.plans.maintenance import read_with_files
 from tierlake.quality.feed import conflicting_dates
+from tierlake.queries.history import silver_extra_columns
+from tierlake.streaming.ingest import events_for
 from tierlake.streaming.replay import replay_to_table
 
 PER_TASK = 1_000
@@ -92,3 +95,18 @@ def test_training_examples_are_built_in_tasks_of_bounded_size(spark, tight, monk
     assert largest_partition(spans[0]) < PER_TASK / 4
     assert rows_of(actual.past) == rows_of(expected.past)
     assert rows_of(actual.present) == rows_of(expected.present)
+
+
+def test_a_drop_in_one_stored_file_is_parsed_by_all_tasks(spark, tmp_path, monkeypatch):
+    session, drops = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+    def recorded(bronze, lines, **options):
+        drops.append(lines)
+        return events_for(bronze, lines, **options)
+
+    monkeypatch.setattr("tierlake.queries.history.events_for", recorded)
+    lines = [("file", n, datetime(2025, 1, 15), f'{{"user_id": "{n}"}}') for n in range(400)]
+    silver = silver_extra_columns(session, write_dataset(tmp_path, landing_lines=lines))
+    assert silver.count() == len(lines)
+    assert largest_partition(drops[0]) < len(lines) / 4

@@ -122,7 +122,9 @@ def silver_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     by_tier_then_place = replace(TIER_HISTORY, tie_breakers=(TIER, FILE, LINE_NO))
     for in_drop in between_cutoffs(LANDED, DROP_CUTOFFS):
         bronze = Table(spark, lake.bronze)
-        append_events(bronze, good_only(events_for(bronze, lines.where(in_drop), evolve=True)))
+        # A drop may lie in a few of the stored files, whose tasks would then parse it alone.
+        drop = lines.where(in_drop).repartition(FILE, LINE_NO)
+        append_events(bronze, good_only(events_for(bronze, drop, evolve=True)))
         refresh_history(spark, lake.bronze, lake.silver, by_tier_then_place)
     further = billing_columns(sent_value("channel"), sent_value("billing"))
     return read_table(spark, lake.silver).select(
