@@ -8,7 +8,7 @@ from statistics import mean
 import pandas as pd
 import pytest
 
-from tests.support import assert_matches_sql, frame, run_sql
+from tests.support import LANDED_EVENT, assert_matches_sql, frame, run_sql
 from tierlake.models import behaviour, segments
 from tierlake.queries import models, models_sql
 from tierlake.sources.dataset import Dataset
@@ -73,6 +73,18 @@ def test_rows_that_land_later_have_no_influence(spark, messy_dir):
     assert examples(events) == examples(events.where("landed_at < '2024-07-01'"))
 
 
+@pytest.mark.parametrize("months_ahead", [1, 3, 12])
+def test_each_month_is_labelled_with_the_state_that_followed(spark, months_ahead):
+    tiers = {1: "Basic", 2: "Ultra", 3: "Paused", 4: "Premium", 9: "Cancelled", 11: "Basic"}
+    states = ["Basic", "Ultra", "Other", *["Premium"] * 5, "Other", "Other", "Basic", "Basic"]
+    rows = [("a", tier, *[f"2024-{month:02}-10"] * 2) for month, tier in tiers.items()]
+    events, moves = frame(spark, LANDED_EVENT, rows), Counter()
+    examples = behaviour.month_end_examples(events, date(2024, 12, 31), months_ahead)
+    for row in examples.past.collect():
+        moves[row.tier_state, row.outcome] += row.weight
+    assert moves == Counter(zip(states, states[months_ahead:]))
+
+
 @pytest.mark.parametrize("dataset", ["messy_dir", "population_dir"])
 def test_segments_are_tighter_than_grouping_by_the_largest_share(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

@@ -4,15 +4,17 @@ from datetime import date, datetime
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.datasets import write_dataset
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from tierlake import TIER_HISTORY, Table, cluster, recluster
 from tierlake.analytics.timeline import each_month
 from tierlake.models import behaviour
 from tierlake.operators.intervals import effective_spans
 from tierlake.operators.sizing import SORTED_ROWS_PER_TASK
+from tierlake.operators.skew import aggregate_within_keys
 from tierlake.plans.maintenance import read_with_files
 from tierlake.quality.feed import conflicting_dates
 from tierlake.queries.history import silver_extra_columns
@@ -97,6 +99,47 @@ def test_training_examples_are_built_in_tasks_of_bounded_size(spark, tight, monk
     assert rows_of(actual.present) == rows_of(expected.present)
 
 
+@pytest.mark.parametrize("with_total", [False, True])
+@pytest.mark.parametrize("different_rows", [1, 6_000])
+def test_a_hot_key_that_fills_a_file_is_sorted_in_tasks_of_bounded_size(
+    tight, monkeypatch, different_rows, with_total
+):
+    rows = tight.range(6_600, numPartitions=2).selectExpr(
+        "if(id < 6000, 'hot', string(id % 50)) AS key", f"nullif(id % {different_rows}, 5) AS value"
+    )
+    day = (F.col("value") % 7).alias("day")
+    measures = {"total": (F.sum, F.lit(1))} if with_total else {}
+    measures |= {"last": (F.max, F.struct("value")), "least": (F.min, F.expr("string(value)"))}
+    expected = rows.groupBy("key", day).agg(*(how(value) for how, value in measures.values()))
+    agg, sorted_inputs = GroupedData.agg, []
+
+    def recorded(groups, *columns):
+        result = agg(groups, *columns)
+        if "SortAggregate" in plan_of(result).splitlines()[1]:
+            sorted_inputs.append(groups._df)
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(GroupedData, "agg", recorded)
+        actual = aggregate_within_keys(rows, ["key"], [day], measures, F.col("key") == "hot")
+    assert max(map(largest_partition, sorted_inputs)) < PER_TASK / 2
+    assert rows_of(actual) == rows_of(expected)
+
+
+@pytest.mark.parametrize(("readers", "partitions"), [(2, 200), (60, 240)])
+def test_large_reading_tasks_need_not_sort_what_they_send(tight, readers, partitions):
+    rows, copies = tight.range(60_000, numPartitions=readers), {"copies": (F.sum, F.lit(1))}
+    counted = aggregate_within_keys(rows, ["id"], [], copies, hot=None)
+    assert f", {partitions}), REPARTITION_BY_NUM" in plan_of(counted)
+
+
+def test_examples_are_not_sorted_once_there_is_a_row_for_every_month(spark, monkeypatch):
+    monkeypatch.setattr(behaviour, "materialize", lambda rows, purpose: rows)
+    examples = behaviour.month_end_examples(events(spark, 6), date(2074, 6, 30), 3)
+    by_month, _ = plan_of(examples.past).split("Generate")
+    assert "Sort" not in by_month
+
+
 def test_a_drop_in_one_stored_file_is_parsed_by_all_tasks(spark, tmp_path, monkeypatch):
     session, drops = spark.newSession(), []
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

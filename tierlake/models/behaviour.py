@@ -41,12 +41,21 @@ class Examples:
 def month_end_examples(
     events: DataFrame, as_of: date, months_ahead: int, prices: Prices = LIST_PRICES
 ) -> Examples:
-    """Describe each user at every month end from their first event to `as_of`, as known then."""
+    """Describe each user at every month end from their first event to `as_of`, as known then.
+
+    One old event makes hundreds of month ends, so all windows run on the spans between events.
+    The months themselves are counted as they are made, and never sorted.
+    """
     now = month_number(as_of)
     known = events.where((F.to_date(LANDED) <= as_of) & (F.col(DATE) <= as_of))
     timeline, month = per_user(MONTH), F.col(MONTH)
     before = F.lag(STATE).over(timeline)
     changed = F.isnotnull("left_state")
+    # A span lasts a month or more, so an outcome lies at most `months_ahead` spans further on.
+    coming = {
+        f"span_plus_{step}": F.lead(F.struct(MONTH, STATE), step).over(timeline)
+        for step in range(1, months_ahead + 1)
+    }
     spans = (
         month_end_spans(
             known,
@@ -63,15 +72,18 @@ def month_end_examples(
                 "entered": F.max(F.when(changed, month)).over(timeline),
                 "changes": _band(F.count_if(changed).over(timeline), [1, 2, 4, 7]),
                 "lapses": _band(F.count_if("lapsed").over(timeline), [1, 2, 4]),
+                **coming,
             }
         )
     )
+    due = month + months_ahead
+    begun = [F.when(F.col(span)[MONTH] <= due, F.col(span)[STATE]) for span in coming]
     examples = each_month(spans).withColumns(
         {
             "age": _band(month - F.col("joined"), [1, 3, 6, 12]),
             "time_in_state": _band(month - F.coalesce("entered", "joined"), [1, 3, 6, 12]),
             "silence": _band(F.datediff(month_end(month), DATE), [16, 32, 46, 92, 183]),
-            _OUTCOME: F.lead(STATE, months_ahead).over(timeline),
+            _OUTCOME: F.when(due <= now, F.coalesce(*reversed(begun), STATE)),
         }
     )
     # Only the present needs user ids. Without them, the past folds into one row per description.

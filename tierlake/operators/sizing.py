@@ -18,12 +18,19 @@ def task_count(spark: SparkSession, sorted_rows: int) -> int:
     return max(1, math.ceil(sorted_rows / int(spark.conf.get(SORTED_ROWS_PER_TASK, "2000000"))))
 
 
-def spread_by_keys(rows: DataFrame, keys: Sequence[str], sorted_rows: int) -> DataFrame:
+def spread_by_keys(
+    rows: DataFrame, keys: Sequence[str], sorted_rows: int, most_sent: int = 0
+) -> DataFrame:
     """Partition `rows` by `keys`, finely enough for later steps that sort `sorted_rows` in all.
 
-    What would fit a single task is left to adaptive execution.
+    What would fit a single task is left to adaptive execution. Beyond Spark's bypass threshold of
+    partitions, a task also sorts all that it sends. So the threshold is passed only once it would
+    leave each partition more to sort than `most_sent`, the most rows that one task now has.
     """
     spark = rows.sparkSession
     if (tasks := task_count(spark, sorted_rows)) == 1:
         return rows.repartition(*keys)
+    threshold = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if sorted_rows < threshold * most_sent:
+        tasks = min(tasks, threshold)
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

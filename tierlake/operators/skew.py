@@ -7,10 +7,11 @@ route, on which many tasks share their rows. All other keys are shuffled once.
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-from tierlake.operators.sizing import spread_by_keys
+from tierlake.operators.sizing import spread_by_keys, task_count
 from tierlake.sources.scratch import materialize
 
 # An aggregate that gives the same result when applied in steps, such as `F.sum` or `F.max`.
@@ -28,6 +29,8 @@ MIN_HOT_ROWS = "spark.tierlake.minHotRows"
 
 # Room for an aggregate within keys and for the windows that follow it in the same task.
 _SORTS_PER_ROW = 4
+# Spark finds each group's least or greatest value of these types by sorting all rows of a task.
+_SORTED_TYPES = (ArrayType, BinaryType, StringType, StructType)
 
 
 class BusyKeys(NamedTuple):
@@ -86,14 +89,12 @@ def aggregate_within_keys(
     """
     inputs = [value.alias(name) for name, (_, value) in measures.items()]
     values = rows.select(*keys, *group_by, *inputs)
-
-    def aggregate(part: DataFrame) -> DataFrame:
-        groups = part.groupBy(*(name for name in part.columns if name not in measures))
-        return groups.agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
-
+    counts = _count_rows(values, F.lit(False) if hot is None else hot)
     if hot is not None:
-        values = values.where(~hot).union(aggregate(values.where(hot)))
-    return aggregate(spread_by_keys(values, keys, _SORTS_PER_ROW * rows.count()))
+        pieces = _spread_for_sorting(values.where(hot), measures, counts.hot, counts.most_hot)
+        values = values.where(~hot).union(_aggregate(pieces, measures))
+    spread = spread_by_keys(values, keys, _SORTS_PER_ROW * counts.total, counts.most_ordinary)
+    return _aggregate(spread, measures)
 
 
 def running_aggregate(
@@ -141,6 +142,47 @@ def join_summary(
     return rows.join(materialize(summary, "summary"), list(keys), how)
 
 
+def _aggregate(values: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    groups = values.groupBy(*(name for name in values.columns if name not in measures))
+    return groups.agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+
+
+def _count_rows(rows: DataFrame, hot: Column) -> Row:
+    """The numbers of all rows and of hot ones, and the most of either kind that one task has."""
+    per_task = rows.groupBy(F.spark_partition_id()).agg(
+        F.count_if(hot).alias("hot"), F.count_if(~hot).alias("ordinary")
+    )
+    return per_task.select(
+        F.zeroifnull(F.sum("hot") + F.sum("ordinary")).alias("total"),
+        F.zeroifnull(F.sum("hot")).alias("hot"),
+        F.zeroifnull(F.max("hot")).alias("most_hot"),
+        F.zeroifnull(F.max("ordinary")).alias("most_ordinary"),
+    ).first()
+
+
+def _spread_for_sorting(
+    values: DataFrame, measures: Mapping[str, Measure], row_count: int, most_sent: int
+) -> DataFrame:
+    """Share the rows of hot keys among enough tasks, if their aggregate takes a large sort.
+
+    One key may fill whole files, so the task that reads its rows must not be the one to sort them.
+    Rows that tie and were read by the same task stay together, and are folded without a sort.
+    """
+    totals = {
+        name: (combine, value)
+        for name, (combine, value) in measures.items()
+        if combine not in (F.min, F.max)
+        or not isinstance(values.schema[name].dataType, _SORTED_TYPES)
+    }
+    sorted_rows = _SORTS_PER_ROW * row_count
+    if len(totals) == len(measures) or task_count(values.sparkSession, sorted_rows) == 1:
+        return values
+    marked = values.withColumn("_read_by", F.spark_partition_id())
+    ties = [name for name in marked.columns if name not in totals]
+    spread = spread_by_keys(marked, ties, sorted_rows, most_sent)
+    return (_aggregate(spread, totals) if totals else _fold(spread)).select(*values.columns)
+
+
 def _aggregate_by_blocks(
     rows: DataFrame,
     keys: Sequence[str],
