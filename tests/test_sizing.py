@@ -133,6 +133,14 @@ def test_large_reading_tasks_need_not_sort_what_they_send(tight, readers, partit
     assert f", {partitions}), REPARTITION_BY_NUM" in plan_of(counted)
 
 
+@pytest.mark.parametrize(("readers", "partitions"), [(2, 200), (60, 240)])
+def test_storing_the_hot_groups_leaves_the_number_of_tasks_as_it_is(tight, readers, partitions):
+    rows, copies = tight.range(60_000, numPartitions=readers), {"copies": (F.sum, F.lit(1))}
+    counted = aggregate_within_keys(rows, ["id"], [], copies, F.col("id") < 10, store_hot=True)
+    assert f", {partitions}), REPARTITION_BY_NUM" in plan_of(counted)
+    assert plan_of(counted).count("Range (") == 1
+
+
 def test_examples_are_not_sorted_once_there_is_a_row_for_every_month(spark, monkeypatch):
     monkeypatch.setattr(behaviour, "materialize", lambda rows, purpose: rows)
     examples = behaviour.month_end_examples(events(spark, 6), date(2074, 6, 30), 3)

@@ -75,10 +75,12 @@ def test_the_run_calendar_is_broadcast_whatever_spark_would_choose(spark, messy_
     assert "BroadcastHashJoin" in plan_of(with_next_run(data.events, data.runs))
 
 
+@pytest.mark.parametrize("store_hot", [False, True])
 @pytest.mark.parametrize("hot", ["true", "false", "key <=> 'hot'", None])
-def test_aggregates_do_not_depend_on_which_keys_are_hot(rows, hot):
+def test_aggregates_do_not_depend_on_which_keys_are_hot(rows, hot, store_hot):
     measures = {"total": (F.sum, F.col("value")), "low": (F.min, F.col("value"))}
-    result = aggregate_within_keys(rows, ["key"], ["day"], measures, hot and F.expr(hot))
+    hot = hot and F.expr(hot)
+    result = aggregate_within_keys(rows, ["key"], ["day"], measures, hot, store_hot=store_hot)
     expected = rows.groupBy("key", "day").agg(F.sum("value"), F.min("value"))
     assert rows_of(result) == rows_of(expected)
 

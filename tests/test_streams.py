@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -30,6 +31,9 @@ from tierlake.streaming import feed, state, subscribers
 from tierlake.streaming.replay import replay_to_folder, replay_to_table
 from tierlake.streaming.runner import stream_folder
 
+# How a plan shows one reading of a stream's batch.
+BATCH_SCAN = "Scan ExistingRDD"
+
 # Jobs that take their input in any order, by the statement of their result.
 IN_ANY_ORDER = {
     "STREAM_LATEST_TIER": subscribers.keep_latest,
@@ -61,6 +65,34 @@ def run_with_stops(spark, tmp_path, path, monkeypatch):
     return run
 
 
+@pytest.fixture
+def plans_by_batch(spark, tmp_path, path, monkeypatch):
+    """Run a job on two batches with a hot user, and give the plans of all that each batch ran."""
+    plans, kind = [], type(spark.range(0))
+    write, collect = DataFrameWriter.parquet, kind.collect
+
+    def written(writer, *args, **options):
+        plans[-1] += plan_of(writer._df)
+        write(writer, *args, **options)
+
+    def collected(rows):
+        plans[-1] += plan_of(rows)
+        return collect(rows)
+
+    def run(job):
+        users, inbox = ["hot"] * 100 + ["1", "2"], str(tmp_path / "inbox")
+        days = {"Basic": "2026-01-01", "Ultra": "2026-02-01"}
+        events = [(user, tier, day, day) for user in users for tier, day in days.items()]
+        monkeypatch.setattr(DataFrameWriter, "parquet", written)
+        monkeypatch.setattr(kind, "collect", collected)
+        for _ in replay_to_folder(frame(spark, LANDED_EVENT, events), F.month("landed_at"), inbox):
+            plans.append("")
+            job(stream_folder(spark, inbox, LANDED_EVENT), path)
+        return plans
+
+    return run
+
+
 @pytest.mark.parametrize("name", IN_ANY_ORDER)
 def test_shuffled_batches_and_stops_change_nothing(spark, messy_dir, run_with_stops, name):
     events = Dataset(spark, messy_dir).events
@@ -106,6 +138,36 @@ def test_alerts_survive_other_cuts_and_stops(spark, messy_dir, run_with_stops):
     assert_matches_sql(alerts, messy_dir, streams_sql.STREAM_TIER_CHANGE_ALERTS)
 
 
+def test_spells_fetch_their_state_once_and_reduce_hot_users_while_counting(plans_by_batch):
+    first, second = plans_by_batch(subscribers.keep_activity_spells)
+    assert (first.count(BATCH_SCAN), second.count(BATCH_SCAN)) == (3, 4)
+    assert second.count("LeftSemi") == 1
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_spells_count_repeats_and_skip_rows_without_user_or_date(spark, run_with_stops, copies):
+    events = [
+        ("1", "Basic", "2025-01-01", "2026-01-01"),
+        ("1", None, "2025-04-01", "2026-01-01"),
+        ("", "Basic", "1969-12-31", "2026-01-01"),
+        (None, "Basic", "2025-01-01", "2026-02-01"),
+        ("1", "Basic", None, "2026-02-01"),
+        ("1", "Basic", "2025-02-15", "2026-03-01"),
+        ("1", "Basic", "2025-01-01", "2026-03-01"),
+        ("", "", "1970-02-15", "2026-03-01"),
+    ]
+    rows = frame(spark, LANDED_EVENT, events * copies + [("2", None, "2025-01-01", "2026-03-01")])
+    assert_rows(
+        run_with_stops(subscribers.keep_activity_spells, rows, F.month("landed_at")),
+        [
+            ("1", "2025-01-01", "2025-04-01", 4 * copies),
+            ("", "1969-12-31", "1969-12-31", copies),
+            ("", "1970-02-15", "1970-02-15", copies),
+            ("2", "2025-01-01", "2025-01-01", 1),
+        ],
+    )
+
+
 def test_a_streamed_history_ignores_an_event_behind_a_renewal(spark, run_with_stops):
     events = [
         ("1", "Basic", "2026-01-01", "2026-01-01"),

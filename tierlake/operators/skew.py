@@ -79,6 +79,8 @@ def aggregate_within_keys(
     group_by: Sequence[Column | str],
     measures: Mapping[str, Measure],
     hot: Column | None,
+    *,
+    store_hot: bool = False,
 ) -> DataFrame:
     """Aggregate by `keys` and `group_by`, leaving all groups of a key in one partition.
 
@@ -86,12 +88,22 @@ def aggregate_within_keys(
     aggregated before its rows are brought together, so it arrives as one row per group. `hot`
     tells those keys, as `hot_keys` does; it changes the speed, never the answer. The rows are
     counted first, so that a larger table gets more partitions rather than larger ones.
+
+    With `store_hot`, the scan that counts also aggregates the hot keys into scratch space, so they
+    need no scan of their own. That suits measures of numbers and dates, which take no sort.
     """
     inputs = [value.alias(name) for name, (_, value) in measures.items()]
     values = rows.select(*keys, *group_by, *inputs)
-    counts = _count_rows(values, F.lit(False) if hot is None else hot)
-    if hot is not None:
+    if hot is None:
+        counts = _count_rows(values, F.lit(False))
+    elif store_hot:
+        tally = materialize(_tally_by_task(values, measures, hot), "hot-groups")
+        counts = _count_rows(tally, F.col("_hot"), tallied=True)
+        pieces = tally.where("_hot").select(*values.columns)
+    else:
+        counts = _count_rows(values, hot)
         pieces = _spread_for_sorting(values.where(hot), measures, counts.hot, counts.most_hot)
+    if hot is not None:
         values = values.where(~hot).union(_aggregate(pieces, measures))
     spread = spread_by_keys(values, keys, _SORTS_PER_ROW * counts.total, counts.most_ordinary)
     return _aggregate(spread, measures)
@@ -147,10 +159,25 @@ def _aggregate(values: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     return groups.agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
 
 
-def _count_rows(rows: DataFrame, hot: Column) -> Row:
-    """The numbers of all rows and of hot ones, and the most of either kind that one task has."""
-    per_task = rows.groupBy(F.spark_partition_id()).agg(
-        F.count_if(hot).alias("hot"), F.count_if(~hot).alias("ordinary")
+def _tally_by_task(values: DataFrame, measures: Mapping[str, Measure], hot: Column) -> DataFrame:
+    """What each task reads: a row per group of a hot key and one for all else, with `COPIES`."""
+    marked = values.withColumns({"_hot": hot, "_read_by": F.spark_partition_id()})
+    only_hot = {name: F.when(F.col("_hot"), F.col(name)) for name in values.columns}
+    counted = marked.withColumns({**only_hot, COPIES: F.lit(1)})
+    return _aggregate(counted, {**measures, COPIES: (F.sum, F.col(COPIES))})
+
+
+def _count_rows(rows: DataFrame, hot: Column, *, tallied: bool = False) -> Row:
+    """The numbers of all rows and of hot ones, and the most of either kind that one task has.
+
+    With `tallied`, those are the rows and tasks that a result of `_tally_by_task` stands for.
+    """
+
+    def count(kind: Column) -> Column:
+        return F.sum(F.when(kind, F.col(COPIES)).otherwise(0)) if tallied else F.count_if(kind)
+
+    per_task = rows.groupBy("_read_by" if tallied else F.spark_partition_id()).agg(
+        count(hot).alias("hot"), count(~hot).alias("ordinary")
     )
     return per_task.select(
         F.zeroifnull(F.sum("hot") + F.sum("ordinary")).alias("total"),

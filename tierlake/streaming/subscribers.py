@@ -131,9 +131,10 @@ def keep_activity_spells(events: DataFrame, spells_path: str, max_gap_days: int
             F.col(DATE).alias("last_date"),
             F.lit(1).alias("event_count"),
         )
-        pieces = _together(arrived, held_rows(spells, arrived, [USER]))
+        pieces = _together(arrived, _stored_once(held_rows(spells, arrived, [USER])))
+        hot = hot_users(batch)
         joined = (
-            aggregate_within_keys(pieces, [USER], ["first_date"], measures, hot_users(batch))
+            aggregate_within_keys(pieces, [USER], ["first_date"], measures, hot, store_hot=True)
             .withColumn("breaks", F.datediff("first_date", reach) > max_gap_days)
             .withColumn("spell", F.count_if("breaks").over(timeline))
             .groupBy(USER, "spell")
