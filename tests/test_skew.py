@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from tierlake import Dimension, MergeRule
-from tierlake.analytics.arrivals import with_next_run
+from tierlake.analytics.arrivals import known_tier_changes, with_next_run
 from tierlake.analytics.timeline import latest_events, month_end_spans, tier_versions
 from tierlake.operators.latest import number_newest_first
 from tierlake.operators.merge import merge
@@ -142,6 +142,13 @@ def test_without_hot_users_a_timeline_takes_one_scan_and_one_shuffle(spark, smal
         assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_latest_events_come_from_the_sort_that_finds_the_tier_changes(spark, small_dir):
+    calm = spark.newSession()
+    calm.conf.set(MIN_HOT_ROWS, 10**9)
+    plan = plan_of(known_tier_changes(Dataset(calm, small_dir).events, with_latest=True))
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort", "Window [")] == [1] * 4
+
+
 def test_latest_events_are_reduced_before_their_one_shuffle(spark, small_dir):
     after, before = plan_of(latest_events(Dataset(spark, small_dir).events)).split("Exchange")
     assert "partial_max" in before and "Window" not in after

@@ -138,6 +138,46 @@ def test_alerts_survive_other_cuts_and_stops(spark, messy_dir, run_with_stops):
     assert_matches_sql(alerts, messy_dir, streams_sql.STREAM_TIER_CHANGE_ALERTS)
 
 
+def test_alerts_and_their_state_come_from_one_pass_over_the_batch(spark, lake, plans_by_batch):
+    history = store(spark, lake.silver, VERSION, [("1", "Ultra", "2025-01-01", True, None)]).read()
+    first, second = plans_by_batch(
+        lambda events, path: subscribers.alert_tier_changes(events, history, path)
+    )
+    # The scan for hot users shows twice in a plan, though both uses share one run of it.
+    assert (first.count(BATCH_SCAN), second.count(BATCH_SCAN)) == (4, 5)
+    assert sum("FileScan" in step and "is_active" in step for step in first.splitlines()) == 1
+
+
+@pytest.mark.parametrize("copies", [1, 50])
+def test_alerts_remember_the_events_that_raise_none(spark, run_with_stops, copies):
+    active = [(user, "Basic", "2026-01-01", True, None) for user in ("silent", "silent", None)]
+    history = frame(spark, VERSION, active)
+    events = [
+        ("renewed", "Basic", "2026-01-01", "2026-01-01"),
+        ("renewed", "Basic", "2026-01-20", "2026-01-20"),
+        ("renewed", "Ultra", "2026-01-02", "2026-01-21"),
+        ("renewed", "Ultra", "2026-01-10", "2026-02-01"),
+        ("", "Ultra", "2026-01-05", None),
+        (None, "Ultra", "2026-02-01", "2026-02-01"),
+        ("silent", None, "2099-01-01", "2026-02-01"),
+        ("silent", "Ultra", None, "2026-02-01"),
+        *((user, "Premium", "2026-03-01", "2026-03-01") for user in ("renewed", "silent", "")),
+    ]
+    alerts = run_with_stops(
+        lambda events, path: subscribers.alert_tier_changes(events, history, path),
+        frame(spark, LANDED_EVENT, events * copies),
+        F.coalesce(F.month("landed_at"), F.lit(1)),
+    )
+    moves = [("renewed", "Basic", 10.0), ("silent", "Basic", 10.0), ("", "Ultra", -10.0)]
+    assert_rows(
+        alerts,
+        [
+            (user, "2026-03-01 00:00:00", tier, "Premium", "2026-03-01", change)
+            for user, tier, change in moves
+        ],
+    )
+
+
 def test_spells_fetch_their_state_once_and_reduce_hot_users_while_counting(plans_by_batch):
     first, second = plans_by_batch(subscribers.keep_activity_spells)
     assert (first.count(BATCH_SCAN), second.count(BATCH_SCAN)) == (3, 4)

Sort each batch once in stream_tier_change_alerts

Symptom: Each batch was scanned, sorted and shuffled once to update the known tiers and again to find the alerts.
Evidence: The state update alone shuffled 99 of 342 MB, although the sort for the alerts already passes each user's latest event.
Fix: That sort now also yields the latest events (new option with_latest of known_tier_changes). Its result is stored and feeds both the state and the alerts; the starting history is reduced once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 1179 s, shuffle 4.03 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 3.70 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 5793 -> 4500 s, shuffle 24.73 -> 17.61 GB, spill 0.00 -> 0.00 GB, read 25.79 -> 24.04 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1332 -> 1098 s, shuffle 3.68 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.42 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tierlake.analytics.timeline import TIER_HISTORY, complete_events, hot_users, per_user
 from tierlake.operators.scd2 import versions_from_observations
-from tierlake.operators.skew import COPIES, PRECEDING, aggregate_within_keys, running_aggregate
+from tierlake.operators.skew import (
+    CLOSING,
+    COPIES,
+    PRECEDING,
+    aggregate_within_keys,
+    running_aggregate,
+)
 from tierlake.schema import DATE, HISTORY_COLUMNS, LANDED, TIER, USER
 
 NEXT_RUN = "next_run"
@@ -13,14 +19,19 @@ NEXT_RUN = "next_run"
 _BROADCAST_CALENDAR_ROWS = 1_000_000
 
 
-def known_tier_changes(events: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def known_tier_changes(
+    events: DataFrame, known: DataFrame | None = None, *, with_latest: bool = False
+) -> DataFrame:
     """The events whose arrival gave a user a first tier or another one, with the `from_tier`.
 
     A user's known tier is that of their latest complete event among those that have landed.
     Events with the same `landed_at` arrive together. `known` holds at most one event per user
     that is taken as known from the start.
+
+    With `with_latest`, the result also holds each of `events` that ends up as its user's latest,
+    and for a hot user up to one more per hour. Those that change no tier have a null `from_tier`.
     """
-    rows = complete_events(events).select(USER, TIER, DATE, LANDED, F.col(LANDED).alias("arrival"))
+    rows = complete_events(events).select(USER, TIER, DATE, LANDED, F.lit(True).alias("is_new"))
     if known is not None:
         rows = rows.unionByName(known, allowMissingColumns=True)
     event, previous = F.struct(DATE, LANDED, TIER), F.col(PRECEDING)
@@ -28,14 +39,17 @@ def known_tier_changes(events: DataFrame, known: DataFrame | None = None) -> Dat
         rows,
         [USER],
         # The latest event of an arrival goes first, so that none of the others can win in between.
-        order_by=["arrival", F.desc(DATE), F.desc(TIER)],
-        blocks=_hour_of("arrival"),
+        order_by=["is_new", LANDED, F.desc(DATE), F.desc(TIER)],
+        blocks=["is_new", *_hour_of(LANDED)],
         measure=(F.max, event),
         hot=hot_users(events),
+        closing=with_latest,
     )
-    changes = previous.isNull() | ((event > previous) & (F.col(TIER) != previous[TIER]))
-    return compared.where(F.isnotnull("arrival") & changes).select(
-        USER, LANDED, previous[TIER].alias("from_tier"), TIER, DATE
+    wins = F.col("is_new") & (previous.isNull() | (event > previous))
+    changes = F.isnotnull(LANDED) & (previous.isNull() | (F.col(TIER) != previous[TIER]))
+    wanted = changes | (event == F.col(CLOSING)) if with_latest else changes
+    return compared.where(wins & wanted).select(
+        USER, LANDED, F.when(changes, previous[TIER]).alias("from_tier"), TIER, DATE
     )
 
 

@@ -22,6 +22,7 @@ Measure = tuple[Combine, Column]
 COPIES = "_copies"
 COPY_NO = "_copy_no"
 PRECEDING = "_preceding"
+CLOSING = "_closing"
 
 SLOTS = 16_384
 # The session setting for the number of rows up to which a key is never worth splitting.
@@ -119,6 +120,7 @@ def running_aggregate(
     *,
     blocks_descend: bool = False,
     unfold: bool = False,
+    closing: bool = False,
 ) -> DataFrame:
     """Add `PRECEDING`: the `measure` over the key's earlier rows, null for the first.
 
@@ -129,17 +131,20 @@ def running_aggregate(
     Identical rows of a hot key are folded into one. `COPIES` says how many rows each row stands
     for, and the measure may use it. With `unfold`, each is repeated that often afterwards, and
     `COPY_NO` counts the repeats from 1.
+
+    With `closing`, the same sort also gives `CLOSING`: the measure over the key's rows up to the
+    end of the row's block. A key that is not hot is one block.
     """
     aggregate, value = measure
     ordinary = rows if hot is None else rows.where(~hot)
     ones = dict.fromkeys([COPIES, COPY_NO] if unfold else [COPIES], F.lit(1).cast("long"))
-    preceding = aggregate(value).over(_earlier(keys, order_by))
-    whole = ordinary.withColumns(ones).withColumn(PRECEDING, preceding)
+    totals = _running_totals(aggregate(value), keys, order_by, closing)
+    whole = ordinary.withColumns(ones).withColumns(totals)
     if hot is None:
         return whole
     folded = _fold(rows.where(hot)).withColumn("_block", F.struct(*blocks))
     block_order = F.desc("_block") if blocks_descend else F.asc("_block")
-    split = _aggregate_by_blocks(folded, keys, order_by, block_order, measure)
+    split = _aggregate_by_blocks(folded, keys, order_by, block_order, measure, closing)
     return whole.unionByName(_unfold(split) if unfold else split)
 
 
@@ -216,6 +221,7 @@ def _aggregate_by_blocks(
     order_by: Sequence[Column | str],
     block_order: Column,
     measure: Measure,
+    closing: bool,
 ) -> DataFrame:
     aggregate, value = measure
     rows, total = rows.withColumn("_value", value), aggregate(F.col("_value"))
@@ -228,12 +234,22 @@ def _aggregate_by_blocks(
     is_row = F.isnotnull(COPIES)
     return (
         rows.unionByName(openers, allowMissingColumns=True)
-        .withColumn(PRECEDING, total.over(_earlier([*keys, "_block"], [is_row, *order_by])))
+        .withColumns(_running_totals(total, [*keys, "_block"], [is_row, *order_by], closing))
         .where(is_row)
         .drop("_block", "_value")
     )
 
 
+def _running_totals(
+    total: Column, partition_by: Sequence[str], order_by: Sequence[Column | str], closing: bool
+) -> dict[str, Column]:
+    earlier = _earlier(partition_by, order_by)
+    frames = {PRECEDING: earlier}
+    if closing:
+        frames[CLOSING] = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {name: total.over(frame) for name, frame in frames.items()}
+
+
 def _fold(rows: DataFrame) -> DataFrame:
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
     # Always true. Every use of the result then needs the count, so all share one scan and shuffle.

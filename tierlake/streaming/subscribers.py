@@ -90,13 +90,17 @@ def alert_tier_changes(
 
     def alert(alerts: Table, batch: DataFrame) -> None:
         state = state_of(alerts, "latest")
-        known = _stored_once(held_rows(state, batch, [USER]))
+        known = held_rows(state, batch, [USER])
         if known is None:
             known = latest_events(complete_events(active_versions(history)).select(*EVENT_COLUMNS))
-        update_rows(state, [USER], latest_events(_together(complete_events(batch), known)))
+        known = _stored_once(known)
+        # One sort of the batch finds both the alerts and the events that the state must take in.
+        winners = materialize(known_tier_changes(batch, known, with_latest=True), "tier-changes")
+        unsaved = _together(winners, None if state.exists else known)
+        update_rows(state, [USER], latest_events(unsaved))
 
         step = price_of(TIER, prices) - price_of("from_tier", prices)
-        changes = known_tier_changes(batch, known).where(F.isnotnull("from_tier"))
+        changes = winners.where(F.isnotnull("from_tier"))
         alerts.append(
             changes.select(
                 USER,
